@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from slotcast.operators.groups import union_all
 from slotcast.plans.history import HISTORY_TABLES, snapshot
 from slotcast.run import days_between
+from slotcast.sinks.database import Database
 from slotcast.sinks.partitions import PartitionedTables
 from slotcast.sources import SCHEMAS, Tables
 
@@ -75,6 +76,10 @@ class History:
         self.store.drop([(day,)])
         self.store.purge()
 
+    def mirror_day(self, day: str, database: Database) -> None:
+        """Make the database's history tables equal these for one day, stored or withdrawn."""
+        database.replace_where("save_date", day, self.read([day]))
+
     def backfill(
         self, tables: Tables, first: date, last: date, clock: str, step: int = DAYS_PER_STEP
     ) -> list[str]:

@@ -1,25 +1,2 @@
-WITH profiled AS (
-    SELECT 'slot' AS table_name, to_json(slot) AS cells FROM slot
-    UNION ALL SELECT 'slot_seg', to_json(slot_seg) FROM slot_seg
-    UNION ALL SELECT 'slot_stb_model', to_json(slot_stb_model) FROM slot_stb_model
-    UNION ALL SELECT 'seg', to_json(seg) FROM seg
-    UNION ALL SELECT 'nudge_text', to_json(nudge_text) FROM nudge_text
-    UNION ALL SELECT 'stb_info', to_json(stb_info) FROM stb_info
-    UNION ALL SELECT 'stb_model', to_json(stb_model) FROM stb_model
-    UNION ALL SELECT 'exposure', to_json(exposure) FROM exposure
-    UNION ALL SELECT 'exposure_slot_attr', to_json(exposure_slot_attr) FROM exposure_slot_attr
-    UNION ALL SELECT 'nudge', to_json(nudge) FROM nudge
-    UNION ALL SELECT 'suggest', to_json(suggest) FROM suggest
-    UNION ALL SELECT 'system_setting', to_json(system_setting) FROM system_setting
-)
-SELECT
-    table_name, column_name, count(cells) AS row_count,
-    count(cells) - count(cells ->> column_name) AS null_count,
-    count(*) FILTER ((cells ->> column_name) = '') AS empty_count,
-    count(DISTINCT cells ->> column_name) AS distinct_count
-FROM information_schema.columns LEFT JOIN profiled USING (table_name)
-WHERE table_name IN (
-    'slot', 'slot_seg', 'slot_stb_model', 'seg', 'nudge_text', 'stb_info', 'stb_model', 'exposure',
-    'exposure_slot_attr', 'nudge', 'suggest', 'system_setting'
-)
-GROUP BY 1, 2
+-- uses: column_profile
+SELECT * FROM column_profile

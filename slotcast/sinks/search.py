@@ -49,7 +49,8 @@ class SearchCluster:
         the same documents again instead of adding copies.
         """
         self._request("PUT", f"/{index}")
-        pairs = documents.select(bulk_pair(index, F.col("doc_id"), F.col("document")).cast("binary"))
+        lines = bulk_pair(index, F.col("doc_id"), F.col("document"))
+        pairs = documents.select(lines.cast("binary").alias("pair"))
 
         def post_partition(batches: Iterable) -> Iterator:
             for chunk in self._chunks(pair for batch in batches for pair in batch[0].to_pylist()):
