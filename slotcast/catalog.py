@@ -15,12 +15,14 @@ PACKAGES = ("slotcast.reports", "slotcast.models", "slotcast.previews")
 
 
 def all_queries() -> dict[str, Query]:
-    """Every public function of those packages whose first arguments are ``spark`` and ``source``."""
+    """Every public function of those packages that takes ``spark`` and ``source`` first."""
     found = {}
     for package in map(import_module, PACKAGES):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+            functions = inspect.getmembers(import_module(module.name), inspect.isfunction)
+            for name, function in functions:
                 is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "source"]:
+                arguments = list(inspect.signature(function).parameters)
+                if is_own and arguments[:2] == ["spark", "source"]:
                     found[name] = function
     return found

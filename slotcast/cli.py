@@ -11,7 +11,7 @@ from dataclasses import asdict
 from datetime import date, datetime, time
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.catalog import all_queries
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, run_daily
@@ -19,6 +19,7 @@ from slotcast.jobs.devices import export_bulk_files, export_devices
 from slotcast.jobs.landing import DEVICE_RANGES, extract_devices, land_snapshot
 from slotcast.jobs.search import current_loads, go_live
 from slotcast.jobs.shared_store import SharedPolicyStore
+from slotcast.plans.documents import compare_versions
 from slotcast.run import DAY_FORMAT, Run
 from slotcast.sinks.database import Database
 from slotcast.sinks.search import SearchCluster
@@ -42,6 +43,7 @@ OPTIONS = {
     "--on-invalid": {"choices": [mode.value for mode in OnInvalid], "default": OnInvalid.FAIL},
     "--promote": {"action": BooleanOptionalAction, "default": True},
     "--clock": {"type": time.fromisoformat, "default": time(12), "help": "the daily build's time"},
+    "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
 }
 
 
@@ -60,6 +62,13 @@ def _run(args: Namespace) -> Run:
     return Run(args.run_time or datetime.now().replace(microsecond=0), **chosen)
 
 
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show(truncate=60)
+
+
 def daily(spark: SparkSession, args: Namespace) -> dict:
     """Build, validate and publish a day's policy; for tomorrow's, also write history."""
     run, target = _run(args), PolicyTarget(spark, args.target)
@@ -114,6 +123,12 @@ def versions(spark: SparkSession, args: Namespace) -> dict:
     return {"current": current and current.name, "documents": sizes}
 
 
+def diff(spark: SparkSession, args: Namespace) -> None:
+    """List the slots whose documents differ between two stored policy versions."""
+    policy = PolicyTarget(spark, args.target).policy
+    _deliver(compare_versions(policy.read(args.before), policy.read(args.after)), args)
+
+
 def search_load(spark: SparkSession, args: Namespace) -> dict:
     """Load the current policy and device versions into a search cluster and switch its aliases."""
     stores = [root and VersionStore(spark, root) for root in (args.policy, args.devices)]
@@ -158,16 +173,11 @@ def stream(spark: SparkSession, args: Namespace) -> None:
 
 
 def report(spark: SparkSession, args: Namespace) -> None:
-    """Run a report, model or preview; store its result or show the first rows."""
+    """Run a report, model or preview."""
     query = all_queries()[args.name]
-    run = _run(args)
-    offered = {"run": run, "clock": f"{args.clock:%H%M%S}"}
+    offered = {"run": _run(args), "clock": f"{args.clock:%H%M%S}"}
     taken = {name: offered[name] for name in inspect.signature(query).parameters if name in offered}
-    result = query(spark, _tables(spark, args), **taken)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
-        result.show(truncate=60)
+    _deliver(query(spark, _tables(spark, args), **taken), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -207,6 +217,10 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("store", help="a device target, or <daily target>/policy")
     sub.add_argument("--switch-to", metavar="VERSION", help="promote it, or roll back to it")
 
+    sub = command(diff, "--target", "--output")
+    sub.add_argument("before")
+    sub.add_argument("after")
+
     sub = command(search_load)
     sub.add_argument("--cluster", required=True, help="a JSON file of cluster settings")
     sub.add_argument("--policy", help="<daily target>/policy")
@@ -219,9 +233,8 @@ def build_parser() -> ArgumentParser:
     sub.add_argument("--files-per-batch", type=int)
     sub.add_argument("--every", help="keep running at this interval, such as '1 minute'")
 
-    sub = command(report, "--source", *run, "--clock")
+    sub = command(report, "--source", *run, "--clock", "--output")
     sub.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
-    sub.add_argument("--output", help="a new folder for the whole result, as Parquet")
     return parser
 
 

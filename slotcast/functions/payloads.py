@@ -46,9 +46,9 @@ def decode_json(text: Column) -> Column:
     return F.when(reached_marker, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
-def json_kind(value: Column) -> Column:
-    """Which of JSON's six types a variant holds; null for SQL null."""
-    first = F.to_json(value).substr(1, 1)
+def json_kind(text: Column) -> Column:
+    """Which of JSON's six types a valid JSON text holds."""
+    first = F.regexp_substr(text, F.lit(r"\S"))
     return (
         F.when(first == "{", "object")
         .when(first == "[", "array")

@@ -1,8 +1,8 @@
 """The rules that decide whether a slot belongs to a day's policy.
 
 They read ``start_dt``, ``end_dt`` and ``nudge_id``, and compare times as text, so a mistyped time
-still sorts somewhere. ``day`` is ``yyyyMMdd`` as a literal or a column; ``clock`` is the build's
-time of day as ``HHmmss``.
+still sorts somewhere. ``day`` is ``yyyyMMdd`` and ``clock`` is the build's time of day as
+``HHmmss``; a string stands for that value, not for a column.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slotcast.functions.times import SECONDS_PER_DAY, clock_seconds, midnight, parse_time
+from slotcast.functions.times import SECONDS_PER_DAY, clock_seconds, midnight
+
+Text = str | Column
 
 # The message kind that is timed to one channel.
 TIMED_KIND = "14"
@@ -19,11 +21,11 @@ DAY_OPENS = "000000"
 DAY_CLOSES = "235959"
 
 
-def _at(day: str | Column, clock: str) -> Column:
+def _at(day: Text, clock: Text) -> Column:
     return F.concat(F.lit(day), F.lit(clock))
 
 
-def _starts_within(day: str | Column) -> Column:
+def _starts_within(day: Text) -> Column:
     return F.col("start_dt").between(_at(day, DAY_OPENS), _at(day, DAY_CLOSES))
 
 
@@ -42,26 +44,46 @@ def specific_time() -> Column:
     return F.when(is_timed(), F.col("start_dt"))
 
 
-def active_at_midnight(day: str | Column) -> Column:
+def active_at_midnight(day: Text) -> Column:
     """The slot is running when the day begins. It then stays in for the whole day."""
     return _at(day, DAY_OPENS).between(F.col("start_dt"), effective_end())
 
 
-def starts_on_day(day: str | Column, clock: str) -> Column:
+def starts_on_day(day: Text, clock: Text) -> Column:
     """The slot starts during the day and is not over by the build's time of day."""
     return _starts_within(day) & (effective_end() > _at(day, clock))
 
 
-def timed_on_day(day: str | Column) -> Column:
+def timed_on_day(day: Text) -> Column:
     """A timed slot starts during the day, however early it ends."""
     return _starts_within(day) & is_timed()
 
 
-def is_active(day: str | Column, clock: str) -> Column:
+def is_active(day: Text, clock: Text) -> Column:
     """Any of the three rules admits the slot."""
     return active_at_midnight(day) | starts_on_day(day, clock) | timed_on_day(day)
 
 
+def active_span(clock: str) -> Column:
+    """The three rules for all days at once: the slot is active if the day begins within the span.
+
+    Two of the rules concern only the day on which the slot starts. Where they admit it, its period
+    is widened to take in that day's midnight.
+    """
+    first_day = F.substring("start_dt", 1, 8)
+    admitted = starts_on_day(first_day, clock) | timed_on_day(first_day)
+    first_midnight = F.when(admitted, _at(first_day, DAY_OPENS))
+    return F.struct(
+        F.least("start_dt", first_midnight).alias("first"),
+        F.greatest(effective_end(), first_midnight).alias("last"),
+    )
+
+
+def covers(span: Column, day: Text) -> Column:
+    """Whether an :func:`active_span` includes the day."""
+    return _at(day, DAY_OPENS).between(span["first"], span["last"])
+
+
 def may_be_active(first_day: str, last_day: str) -> Column:
     """Implied by being active on one of the days, and plain enough for a scan to evaluate."""
     opens, closes = first_day + DAY_OPENS, last_day + DAY_CLOSES
@@ -69,8 +91,6 @@ def may_be_active(first_day: str, last_day: str) -> Column:
     return (start <= closes) & ((F.col("end_dt") >= opens) | (start >= opens))
 
 
-def seconds_after_build(clock: str) -> Column:
-    """How long after the build for its first day a slot was saved; that build runs a day ahead."""
-    first_day = midnight(parse_time(F.col("start_dt")))
-    build = first_day - SECONDS_PER_DAY + clock_seconds(F.lit(clock))
-    return parse_time(F.col("apply_dt")) - build
+def first_build(starts: Column, clock: str) -> Column:
+    """When the build for a slot's first day runs: a day ahead, at ``clock``. All in seconds."""
+    return midnight(starts) - SECONDS_PER_DAY + clock_seconds(clock)

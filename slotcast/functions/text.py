@@ -16,6 +16,7 @@ IMAGE_URL = "/nudge/{file}"
 # Tokens that editors type into manual text where a colour belongs.
 ACCENT_TOKEN = "ㅴacc_colorㅴ"
 BASE_TOKEN = "ㅴbase_colorㅴ"
+ANY_TOKEN = r"ㅴ\w+ㅴ"
 
 
 def fill(pattern: str, **values: Column) -> Column:

@@ -1,7 +1,7 @@
 """Schedule times, which are ``yyyyMMddHHmmss`` text without a zone.
 
-Arithmetic is done on plain second counts. A detour through timestamps would let the session's time
-zone shift the values that fall into a daylight-saving gap.
+Arithmetic is done on plain second counts. Zoned timestamps would let the session's time zone shift
+the values that fall into a daylight-saving gap.
 """
 
 from __future__ import annotations
@@ -11,20 +11,25 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
-_TIME_SHAPE = r"\A(?!0000)[0-9]{8}([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+_TIME_SHAPE = r"\A(?!0000)[0-9]{12}[0-5][0-9]\z"
 
 
-def clock_seconds(clock: Column) -> Column:
+def _epoch() -> Column:
+    return F.expr("TIMESTAMP_NTZ '1970-01-01'")
+
+
+def clock_seconds(clock: str) -> int:
     """Seconds since midnight of an ``HHmmss`` text."""
-    hours, minutes, seconds = (clock.substr(at, 2).try_cast("bigint") for at in (1, 3, 5))
-    return hours * 3600 + minutes * 60 + seconds
+    return int(clock[:2]) * 3600 + int(clock[2:4]) * 60 + int(clock[4:])
 
 
 def parse_time(text: Column) -> Column:
     """Seconds since 1970, or null unless the text is exactly 14 digits of an existing time."""
-    days = F.unix_date(F.try_to_date(text.substr(1, 8), "yyyyMMdd")).cast("bigint")
-    seconds = days * SECONDS_PER_DAY + clock_seconds(text.substr(9, 6))
-    return F.when(text.rlike(_TIME_SHAPE), seconds)
+    # Taking the digits apart as a number is several times faster than Spark's pattern parser.
+    digits = text.try_cast("bigint")
+    month_to_minute = [F.floor(digits / 100**place) % 100 for place in (4, 3, 2, 1)]
+    minute = F.try_make_timestamp_ntz(F.floor(digits / 100**5), *month_to_minute, F.lit(0))
+    return F.when(text.rlike(_TIME_SHAPE), (minute - _epoch()).cast("bigint") + digits % 100)
 
 
 def midnight(seconds: Column) -> Column:
@@ -34,6 +39,5 @@ def midnight(seconds: Column) -> Column:
 
 def format_time(seconds: Column) -> Column:
     """The inverse of :func:`parse_time`."""
-    elapsed = seconds.cast("bigint").cast("interval second")
-    moment = F.lit("1970-01-01").cast("timestamp_ntz") + elapsed
+    moment = _epoch() + seconds.cast("interval second")
     return F.translate(moment.cast("string"), "-: ", "")

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 from slotcast.jobs.history import History, Replaced
 from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, render_policy
 from slotcast.plans.history import HISTORY_TABLES
+from slotcast.plans.policy import POLICY_TABLES
 from slotcast.run import Run
 from slotcast.sinks.partitions import PartitionedTables
 from slotcast.sinks.run_log import RunLog
@@ -130,7 +131,7 @@ def run_daily(
 
     Any failure is raised. Calling this again with the same ``run`` finishes what is missing.
     """
-    tables = open_tables(target.spark, source)
+    tables = open_tables(target.spark, source, POLICY_TABLES)
     counts = publish_policy(tables, target, run, on_invalid)
     if not counts.published:
         log.warning("no documents for %s: the published policy and history stay", run.day)

@@ -16,10 +16,9 @@ def land_snapshot(spark: SparkSession, source: Source, folder: str) -> ParquetSo
 
     Every schema is checked before the first row is copied.
     """
-    tables = open_tables(spark, source)
-    checked = dict(zip(SCHEMAS, concurrently(spark, tables.__getitem__, SCHEMAS)))
+    tables = open_tables(spark, source, SCHEMAS)
     snapshot = ParquetSource(spark, folder)
-    concurrently(spark, lambda name: checked[name].write.parquet(snapshot.location(name)), SCHEMAS)
+    concurrently(spark, lambda name: tables[name].write.parquet(snapshot.location(name)), SCHEMAS)
     return snapshot
 
 

@@ -10,7 +10,7 @@ from slotcast.operators.staging import materialize, scratch_scope
 from slotcast.plans.audience import listed_segments, with_refusal
 from slotcast.plans.devices import PROFILE_SCHEMA, device_profiles
 from slotcast.plans.slots import live_segments
-from slotcast.sinks.deltas import MAX_DELTAS, DeltaTables, Frames
+from slotcast.sinks.deltas import DELTA, MAX_DELTAS, DeltaTables, Frames
 from slotcast.sources import Tables
 
 
@@ -19,10 +19,12 @@ def _newest(profiles: DataFrame) -> DataFrame:
 
 
 def _advances(reports: DataFrame, stored: DataFrame) -> DataFrame:
-    """The batch's profiles that are newer than the stored ones, which come along as ``previous``."""
-    # Naming the batch's devices lets Spark drop all other stored rows before it settles them.
+    """The batch's profiles that are newer than the ``stored`` ones, with those as ``previous``.
+
+    Only the stored rows of the batch's devices are settled, not the whole table.
+    """
     affected = stored.join(reports.select("stb_id").distinct(), "stb_id", "left_semi")
-    previous = affected.select("stb_id", F.struct(*stored.columns).alias("previous"))
+    previous = _newest(affected).select("stb_id", F.struct(*stored.columns).alias("previous"))
     paired = device_profiles(reports).join(previous, "stb_id", "left")
     return paired.where(F.col("previous").isNull() | (F.col("seq") > F.col("previous.seq")))
 
@@ -48,7 +50,8 @@ class ProfileTable:
     def merge(self, reports: DataFrame) -> int:
         """Upsert a batch of reports, and return how many devices it changed."""
         writes = F.coalesce("previous.writes", F.lit(0)) + 1
-        changed = _advances(reports, self.read()).withColumn("writes", writes)
+        stored = self._store.deltas()["profiles"].select("stb_id", "seq", "writes")
+        changed = _advances(reports, stored).withColumn("writes", writes)
         return self._store.append({"profiles": changed})["profiles"]
 
 
@@ -86,7 +89,7 @@ class AudienceCounts:
     def merge(self, reports: DataFrame) -> None:
         """Count each changed device into its new segments and out of its old ones."""
         with scratch_scope():
-            changed = materialize(_advances(reports, self._store.read()["profiles"]))
+            changed = materialize(_advances(reports, self._store.deltas()["profiles"].drop(DELTA)))
             joins = changed.drop("previous").withColumn("devices", F.lit(1))
             leaves = changed.select("previous.*", F.lit(-1).alias("devices"))
             moves = listed_segments(with_refusal(joins.unionByName(leaves)))

@@ -82,7 +82,7 @@ class StoredPolicy:
             edits = deltas[table].select(key, DELTA).toDF("edited_id", "edited_in")
             outdated = (F.col(key) == F.col("edited_id")) & (F.col(DELTA) < F.col("edited_in"))
             rows = rows.join(edits, outdated, "left_anti")
-        latest = {table: latest_per_key(deltas[table], [key], DELTA) for table, key in EDITED.items()}
+        latest = {name: latest_per_key(deltas[name], [key], DELTA) for name, key in EDITED.items()}
         return {"rows": rows, **latest}
 
     def read(self) -> DataFrame:

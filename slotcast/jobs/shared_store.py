@@ -33,13 +33,13 @@ class SharedPolicyStore:
         return self.store.read("rejected")
 
     def replace_day(self, tables: Tables, run: Run, on_invalid: str = OnInvalid.FAIL) -> Replaced:
-        """Put the run's documents in place of those for its day and version, even if it has none."""
+        """Put the run's documents, even none, in place of those for its day and version."""
         rendered = render_policy(tables, run)
         if OnInvalid(on_invalid) is OnInvalid.FAIL:
             require_decodable(rendered)
         day = [(run.stb_ver, run.log_time)]
         deleted = self.store.count(day)["documents"]
         written = self.store.replace(day, rendered._asdict())
-        counts = {"deleted": deleted, "written": written["documents"], "rejected": written["rejected"]}
+        counts = dict(deleted=deleted, written=written["documents"], rejected=written["rejected"])
         self.runs.record(run, counts)
         return Replaced(deleted, written["documents"])

@@ -18,7 +18,7 @@ SEED = 7
 
 
 def device_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> DataFrame:
-    """The cluster of each device that has a segment, and how far it lies from the cluster's mean."""
+    """The cluster of each device that has a segment, and its distance from the cluster's mean."""
     tables = open_tables(spark, source)
     devices = materialize(segment_sets(memberships(current_devices(tables), tables)))
     return _with_distances(materialize(_with_clusters(devices, clusters)))

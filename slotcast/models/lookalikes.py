@@ -16,6 +16,8 @@ from slotcast.operators.staging import materialize
 from slotcast.plans.audience import current_devices, memberships, segment_sizes
 from slotcast.sources import Source, Tables, open_tables
 
+PAGE_SIZE = 16
+
 
 def segment_lookalikes(spark: SparkSession, source: Source, suggestions: int = 5) -> DataFrame:
     """The best ``suggestions`` further segments of each device, with one membership held back.
@@ -27,7 +29,7 @@ def segment_lookalikes(spark: SparkSession, source: Source, suggestions: int = 5
 
 
 def visible_members(tables: Tables) -> DataFrame:
-    """All memberships, less one for each held-out device that has several, picked by its ``seq``."""
+    """All memberships, less one for each held-out device that has several, picked by ``seq``."""
     devices = (
         memberships(current_devices(tables), tables)
         .groupBy("stb_id", "seq")
@@ -45,7 +47,7 @@ def suggest_segments(members: DataFrame, suggestions: int) -> DataFrame:
     """``(stb_id, suggestion_no, seg_id, score)``: each device's best segments that it is not in.
 
     A device with ``n`` segments finds them within the first ``n + suggestions`` places of its peer
-    group's ranking or, if that is shorter, of the overall ranking. No other place is looked up.
+    group's ranking or, if that is shorter, of the overall ranking. It fetches just those pages.
     """
     members = materialize(members)
     sizes = materialize(segment_sizes(members))
@@ -57,52 +59,52 @@ def suggest_segments(members: DataFrame, suggestions: int) -> DataFrame:
             F.collect_list("seg_id").alias("segments"),
         )
     )
-    shares = sizes.select(
-        "seg_id", (F.col("devices") / sizes.agg(F.sum("devices")).scalar()).alias("share")
-    )
-    votes = (
-        devices.select("peer_group", F.explode("segments").alias("seg_id"))
-        .groupBy("peer_group", "seg_id")
-        .agg(F.count("*").alias("votes"))
-        .join(shares, "seg_id")
-    )
-    # The overall ranking rides along as a group without an id and without votes.
-    rankings = _ranked(votes.unionByName(shares.withColumn("votes", F.lit(0)), True))
-    groups = rankings.where(F.col("place") == 1).select("peer_group", "peers", "length")
-    places = rankings.select("peer_group", "place", "seg_id", "weight")
+    pages = materialize(_ranking_pages(devices, sizes))
+    groups = pages.where(F.col("page") == 0).select("peer_group", "peers", "places")
 
     depth = F.size("segments") + suggestions
-    wanted = devices.join(groups, "peer_group").select(
-        "stb_id",
-        "peer_group",
-        "peers",
-        (F.col("length") < depth).alias("runs_short"),
-        F.explode(F.sequence(F.lit(1), depth)).alias("place"),
+    wanted = devices.join(groups, "peer_group").withColumn(
+        "page", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / PAGE_SIZE)))
     )
-    from_peers = wanted.join(places, ["peer_group", "place"])
-    from_everyone = wanted.where("runs_short").join(
-        places.where(F.col("peer_group").isNull()).drop("peer_group"), "place"
+    from_peers = wanted.join(pages.select("peer_group", "page", "entries"), ["peer_group", "page"])
+    from_everyone = wanted.where(F.col("places") < depth).join(
+        pages.where(F.col("peer_group").isNull()).select("page", "entries"), "page"
     )
+    new = F.filter("entries", lambda entry: ~F.array_contains("segments", entry["seg_id"]))
     best_first = Window.partitionBy("stb_id").orderBy(F.desc("score"), "seg_id")
     return (
         from_peers.unionByName(from_everyone)
+        .select("stb_id", "peers", F.slice(new, 1, suggestions).alias("entries"))
+        .repartition("stb_id")
+        .select("stb_id", "peers", F.inline("entries"))
         .groupBy("stb_id", "seg_id")
         .agg(F.max(F.col("weight") / (F.col("peers") + 1)).alias("score"))
-        .join(members, ["stb_id", "seg_id"], "left_anti")
         .select("stb_id", F.row_number().over(best_first).alias("suggestion_no"), "seg_id", "score")
         .where(F.col("suggestion_no") <= suggestions)
     )
 
 
-def _ranked(votes: DataFrame) -> DataFrame:
-    """Number each group's segments by ``weight``. All peers vote for the segment they share."""
+def _ranking_pages(devices: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each peer group's segments, best first, in pages. The null group is the overall ranking."""
+    all_memberships = sizes.agg(F.sum("devices")).scalar()
+    shares = sizes.select("seg_id", (F.col("devices") / all_memberships).alias("share"))
+    votes = (
+        devices.select("peer_group", F.explode("segments").alias("seg_id"))
+        .groupBy("peer_group", "seg_id")
+        .agg(F.count("*").alias("votes"))
+        .join(shares, "seg_id")
+        .unionByName(shares.withColumn("votes", F.lit(0)), allowMissingColumns=True)
+    )
     weight = F.col("votes") + F.col("share")
     ranked = scan_groups(
         votes.withColumns({"weight": weight, "descending": -weight}),
         keys=["peer_group"],
         order=["descending", "seg_id"],
         place=before("sum", F.lit(1)),
-        length=overall("sum", F.lit(1)),
+        places=overall("sum", F.lit(1)),
+        # All peers vote for the segment that makes them peers.
         peers=overall("max", F.col("votes")),
     )
-    return materialize(ranked.withColumn("place", F.col("place") + 1))
+    page = F.floor(F.col("place") / PAGE_SIZE).alias("page")
+    entries = F.sort_array(F.collect_list(F.struct("place", "seg_id", "weight"))).alias("entries")
+    return ranked.groupBy("peer_group", "peers", "places", page).agg(entries)

@@ -1,20 +1,24 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node merges into the neighbour with the lowest hash. The graph shrinks by a
-constant factor on average, so even long chains take a logarithmic number of passes, and a giant
-component is never gathered in one place.
+In each pass every node merges into the lowest-ranked node that it is seen to be connected with,
+under a fresh random ranking. The graph shrinks by a constant factor on average, so even long chains
+take a logarithmic number of passes, and a giant component is never gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """``(node, component)`` for both ends of all ``(a, b)`` edges. The label is some member."""
+    """``(node, component)`` for the ends of all bigint ``(a, b)`` edges, labelled by a member."""
     edges = materialize(edges.select("a", "b"))
     passes = [_leaders(edges, seed=0)]
     while not (edges := _contract(edges, passes[-1])).isEmpty():
@@ -22,24 +26,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = passes.pop()
     while passes:
-        labels = _follow(passes.pop(), labels)
+        followed = passes.pop().join(labels.toDF("leader", "next"), "leader", "left")
+        labels = followed.select("node", F.coalesce("next", "leader"))
     return labels.toDF("node", "component")
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    lower_end = F.when(
-        F.xxhash64(F.lit(seed), "a") < F.xxhash64(F.lit(seed), "b"), F.col("a")
-    ).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    lowest = F.min_by("offer", F.xxhash64(F.lit(seed), "offer"))
-    leaders = offers.groupBy("node").agg(lowest.alias("leader"))
-    # Moving on to the leader's own leader costs one join and saves about half of the passes.
-    return materialize(_follow(leaders, leaders))
-
-
-def _follow(leaders: DataFrame, onward: DataFrame) -> DataFrame:
-    followed = leaders.join(onward.toDF("leader", "next"), "leader", "left")
-    return followed.select("node", F.coalesce("next", "leader").alias("leader"))
+    """``(node, leader)``. Paths within an Arrow batch are followed at once, which saves passes."""
+
+    def rank(node: str) -> Column:
+        # This hash maps bigints one to one, so ranks never tie.
+        return F.xxhash64(F.lit(seed), node)
+
+    def offers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ranks = np.concatenate([batch["rank_a"], batch["rank_b"]])
+            _, first_seen, ends = np.unique(ranks, return_index=True, return_inverse=True)
+            nodes = np.concatenate([batch["a"], batch["b"]])[first_seen]
+            ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+            while (root[ends[0]] != root[ends[1]]).any():
+                np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+                while (root[root] != root).any():
+                    root = root[root]
+            yield pa.record_batch({"node": nodes, "offer": nodes[root]})
+
+    ranked = edges.withColumns({"rank_a": rank("a"), "rank_b": rank("b")})
+    offered = ranked.mapInArrow(offers, "node bigint, offer bigint")
+    leader = F.min_by("offer", rank("offer")).alias("leader")
+    return materialize(offered.groupBy("node").agg(leader))
 
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
 
-_DIGEST_WORDS = 3
-_HEX_DIGITS_PER_WORD = 15
-
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -36,13 +33,8 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 def set_digests(members: DataFrame, key: str, member: Column) -> DataFrame:
     """``(key, digest)``, where keys with the same set of members get the same digest.
 
-    The digest combines 180 bits of each member's SHA-256 in any order, so that sets of any size are
+    The digest combines 128 hash bits of each member in any order, so that sets of any size are
     compared without ever being collected. A member must not be null or occur twice for a key.
     """
-    hashed = members.select(key, F.sha2(member.cast("string"), 256).alias("hash"))
-    words = [
-        F.conv(F.substring("hash", 1 + word * _HEX_DIGITS_PER_WORD, _HEX_DIGITS_PER_WORD), 16, 10)
-        for word in range(_DIGEST_WORDS)
-    ]
-    digest = F.concat_ws(":", F.count("*"), *(F.bit_xor(word.cast("bigint")) for word in words))
-    return hashed.groupBy(key).agg(digest.alias("digest"))
+    words = [F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)]
+    return members.groupBy(key).agg(F.concat_ws(":", F.count("*"), *words).alias("digest"))

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions.payloads import json_kind
 from slotcast.operators.groups import union_all
 from slotcast.operators.staging import materialize
 
-LEVELS_PER_PASS = 4
+LEVELS_PER_PASS = 5
 
 
 def json_values(documents: DataFrame, key: str, document: Column) -> DataFrame:
@@ -18,34 +17,44 @@ def json_values(documents: DataFrame, key: str, document: Column) -> DataFrame:
     The root is ``$``, a member adds ``.name`` and an item adds ``[]``. A pass opens several levels
     without a shuffle, and only containers that lie deeper still go into another one.
     """
-    roots = documents.select(key, F.lit("$").alias("path"), document.alias("unopened"))
-    nodes = roots.withColumn("json_type", json_kind(F.col("unopened")))
+    nodes = documents.select(key, F.lit("$").alias("path"), document.alias("unopened"))
+    nodes = nodes.withColumn("json_type", F.lit(None).cast("string"))
     finished = []
     while True:
         for _ in range(LEVELS_PER_PASS):
-            nodes = nodes.select(key, F.inline(_node_and_children()))
+            nodes = _open_one_level(nodes, key)
         nodes = materialize(nodes)
-        finished.append(nodes.where(F.col("unopened").isNull() & F.col("json_type").isNotNull()))
+        finished.append(nodes.where(F.col("json_type").isNotNull()))
         nodes = nodes.where(F.col("unopened").isNotNull())
         if nodes.isEmpty():
             return union_all(finished).select(key, "path", "json_type")
 
 
-def _node(path: Column, json_type: Column, unopened: Column) -> Column:
-    return F.struct(path.alias("path"), json_type.alias("json_type"), unopened.alias("unopened"))
-
-
-def _node_and_children() -> Column:
-    path, json_type, value = F.col("path"), F.col("json_type"), F.col("unopened")
-
-    def child(step: Column, inner: Column) -> Column:
-        return _node(F.concat(path, step), json_kind(inner), inner)
-
-    members = F.transform(
-        F.map_entries(value.cast("map<string, variant>")),
-        lambda entry: child(F.concat(F.lit("."), entry["key"]), entry["value"]),
+def _open_one_level(nodes: DataFrame, key: str) -> DataFrame:
+    """Give each unopened value its type, and add its children as new unopened values."""
+    value, members, items, position = map(F.col, ("unopened", "members", "items", "position"))
+    json_type = (
+        F.when(members.isNotNull(), "object")
+        .when(items.isNotNull(), "array")
+        .when(value.isNull(), F.col("json_type"))
+        .when(F.is_variant_null(value), "null")
+        .when(F.schema_of_variant(value) == "STRING", "string")
+        .when(F.schema_of_variant(value) == "BOOLEAN", "boolean")
+        .otherwise("number")
+    )
+    children = F.coalesce(F.map_values(members), items, F.array())
+    # A null in front of the children stands for the value itself.
+    family = F.posexplode(F.concat(F.array(F.lit(None)), children)).alias("position", "unopened")
+    step = F.coalesce(F.concat(F.lit("."), F.get("names", position - 1)), F.lit("[]"))
+    return (
+        nodes.withColumn("members", value.try_cast("map<string, variant>"))
+        .withColumn("items", value.try_cast("array<variant>"))
+        .withColumns({"json_type": json_type, "names": F.map_keys(members)})
+        .select(key, "path", "json_type", "names", family)
+        .select(
+            key,
+            F.concat("path", F.when(position > 0, step).otherwise("")).alias("path"),
+            "unopened",
+            F.when(position == 0, F.col("json_type")).alias("json_type"),
+        )
     )
-    items = F.transform(value.cast("array<variant>"), lambda item: child(F.lit("[]"), item))
-    children = F.when(json_type == "object", members).when(json_type == "array", items)
-    itself = F.array(_node(path, json_type, F.lit(None).cast("variant")))
-    return F.coalesce(F.concat(itself, children), itself)

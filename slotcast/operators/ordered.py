@@ -18,7 +18,8 @@ from slotcast.operators.staging import materialize
 
 Aggregate = Literal["sum", "min", "max"]
 
-_GROUP, _CHUNK = "_group", "_chunk"
+CHUNK = "_chunk"
+_GROUP = "_group"
 
 
 def _add(left: Column, right: Column) -> Column:
@@ -71,26 +72,31 @@ def overall(aggregate: Aggregate, value: Column) -> Scan:
 def scan_groups(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
 ) -> DataFrame:
-    """Add one column per scan, computed within each ``keys`` group in ascending ``order``.
+    """Add one column per scan, computed within each ``keys`` group in ascending ``order``."""
+    return scan_chunks(in_chunks(rows, keys, order), keys, order, **scans).drop(CHUNK)
+
+
+def in_chunks(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add the ``CHUNK`` column. Rows that tie on keys and order cannot be parted."""
+    return rows.repartitionByRange(*keys, *order).withColumn(CHUNK, F.spark_partition_id())
 
-    Rows that tie on keys and order stay in one chunk, so ``order`` should tell them apart.
-    """
-    ranged = rows.repartitionByRange(*keys, *order).withColumn(_CHUNK, F.spark_partition_id())
-    # Range borders come from a sample, so they are fixed on storage before being read repeatedly.
-    chunked = materialize(ranged).withColumn(_GROUP, F.struct(*keys))
 
-    piece = Window.partitionBy(*keys, _CHUNK)
+def scan_chunks(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **scans: Scan
+) -> DataFrame:
+    """:func:`scan_groups` for rows that are in chunks already, so that scans can be chained."""
+    # Chunk borders come from a sample, so they are fixed on storage before being read repeatedly.
+    chunked = materialize(rows).withColumn(_GROUP, F.struct(*keys))
+    piece = Window.partitionBy(*keys, CHUNK)
     local = chunked.withColumns(
         {name: scan.over(scan.value, piece, order) for name, scan in scans.items()}
     )
+    merged = [
+        scan.merge(F.col(name), F.col(f"_carried_{name}")).alias(name)
+        for name, scan in scans.items()
+    ]
     carried = F.broadcast(_carried_over_borders(chunked, scans))
-    return local.join(carried, [_GROUP, _CHUNK], "left").select(
-        *rows.columns,
-        *(
-            scan.merge(F.col(name), F.col(f"_carried_{name}")).alias(name)
-            for name, scan in scans.items()
-        ),
-    )
+    return local.join(carried, [_GROUP, CHUNK], "left").select(*rows.columns, *merged)
 
 
 def _carried_over_borders(chunked: DataFrame, scans: Mapping[str, Scan]) -> DataFrame:
@@ -100,18 +106,18 @@ def _carried_over_borders(chunked: DataFrame, scans: Mapping[str, Scan]) -> Data
     the list of such groups, to two rows per shuffle partition, so both are safe to broadcast.
     """
     outer_groups = F.explode(F.array(F.min(_GROUP), F.max(_GROUP))).alias(_GROUP)
-    borders = chunked.groupBy(_CHUNK).agg(outer_groups)
+    borders = chunked.groupBy(CHUNK).agg(outer_groups)
     totals = (
-        chunked.join(F.broadcast(borders), [_GROUP, _CHUNK], "left_semi")
-        .groupBy(_GROUP, _CHUNK)
+        chunked.join(F.broadcast(borders), [_GROUP, CHUNK], "left_semi")
+        .groupBy(_GROUP, CHUNK)
         .agg(*(_AGGREGATES[scan.aggregate](scan.value).alias(name) for name, scan in scans.items()))
     )
     group = Window.partitionBy(_GROUP)
     return totals.select(
         _GROUP,
-        _CHUNK,
+        CHUNK,
         *(
-            scan.over(F.col(name), group, [_CHUNK]).alias(f"_carried_{name}")
+            scan.over(F.col(name), group, [CHUNK]).alias(f"_carried_{name}")
             for name, scan in scans.items()
         ),
     )

@@ -1,7 +1,7 @@
 """The results of reports and previews, stated a second time in plain SQL for DuckDB.
 
 The statements lie in ``sql`` folders beside the code. They take the direct route that the Spark
-plans avoid for scale, and assume the example run, so tests can compare the two. A first line such as
+plans avoid for scale, and assume the example run, so tests can compare the two. A first line like
 ``-- uses: active, live_seg`` names other statements that are put in front as a ``WITH`` clause.
 """
 

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.ids import exact_id
 from slotcast.operators.staging import materialize
 from slotcast.plans.devices import device_profiles
-from slotcast.plans.slots import live_segments
+from slotcast.plans.slots import known_menus, live_segments
 from slotcast.sources import Tables
 
 
@@ -22,6 +22,11 @@ def current_devices(tables: Tables) -> DataFrame:
     return with_refusal(device_profiles(tables["stb_info"]))
 
 
+def refused_menus(tables: Tables) -> Column:
+    """The existing menus that a device names as refused, sorted so that equal choices match."""
+    return F.array_intersect(known_menus(tables), "exclude_menu_ids")
+
+
 def listed_segments(devices: DataFrame) -> DataFrame:
     """One row per device and distinct ``seg_id`` that it lists, whether or not the id exists."""
     items = devices.withColumn("item", F.explode(F.array_distinct("seg_ids")))

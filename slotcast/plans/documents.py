@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.payloads import decode_json, decode_text
-from slotcast.operators.staging import materialize
+from slotcast.operators.staging import materialize_all
 from slotcast.plans.policy import (
     ADDRESS_COLUMNS,
     MESSAGE_COLUMNS,
@@ -17,8 +17,10 @@ from slotcast.plans.policy import (
     POLICY_COLUMNS,
     address,
     slot_messages,
+    slot_targets,
 )
 from slotcast.run import Run
+from slotcast.session import task_count
 from slotcast.sources import Tables
 
 OK, BAD_EXT_INFO, BAD_TXT = "ok", "bad_ext_info", "bad_txt"
@@ -26,6 +28,9 @@ OK, BAD_EXT_INFO, BAD_TXT = "ok", "bad_ext_info", "bad_txt"
 # The two menus with display keys of their own.
 GUIDE_MENU, BREAK_MENU = "menu001", "menu009"
 
+# The keys that differ from run to run even if nothing was edited.
+RUN_STAMPS = ("@timestamp", "nudge_date", "log_time")
+
 # A rejected row is the whole policy row, the reason, and what an editor needs to repair the slot.
 REJECTED_COLUMNS = {
     **POLICY_COLUMNS,
@@ -77,12 +82,9 @@ def prune_by_menu(fields: Mapping[str, Column]) -> dict[str, Column]:
     return {**fields, **{name: F.when(kept, fields[name]) for name, kept in kept_if.items()}}
 
 
-def _json_members(fields: Mapping[str, Column]) -> Column:
-    """The non-null fields as the inside of a JSON object, without the braces."""
+def _json_object(fields: Mapping[str, Column]) -> Column:
     members = F.struct(*(value.alias(name) for name, value in fields.items()))
-    text = F.to_json(members, {"ignoreNullFields": "true"})
-    # Cutting at the last brace, rather than by length, keeps the object from being rendered twice.
-    return F.regexp_extract(text, r"(?s)\A\{(.*)\}\z", 1)
+    return F.to_json(members, {"ignoreNullFields": "true"})
 
 
 def _message_fields(run: Run) -> dict[str, Column]:
@@ -106,22 +108,24 @@ def render_policy(tables: Tables, run: Run) -> RenderedPolicy:
     decoded = with_decoded_payloads(slot_messages(tables, run))
     is_ok = F.col("status") == OK
     repair_columns = [name for name in REJECTED_COLUMNS if name not in ADDRESS_COLUMNS]
-    slots = materialize(
-        decoded.withColumn("reason", F.col("status")).select(
-            "slot_id",
-            "lookup_fault",
-            F.when(is_ok, _json_members(_message_fields(run))).alias("message"),
-            F.when(~is_ok, F.struct(*repair_columns)).alias("broken"),
-        )
+    message_without_opening = F.substr(_json_object(_message_fields(run)), F.lit(2))
+    rendered = decoded.withColumn("reason", F.col("status")).select(
+        "slot_id",
+        "lookup_fault",
+        F.when(is_ok, message_without_opening).alias("message"),
+        F.when(~is_ok, F.struct(*repair_columns)).alias("broken"),
     )
+    # A few bytes of targets become kilobytes of documents, so their size must not decide the tasks.
+    spread_targets = slot_targets(tables, run).repartition(task_count(rendered.sparkSession))
+    slots, targets = materialize_all(rendered, spread_targets)
 
     sound = slots.where(F.col("message").isNotNull()).drop("broken")
-    addressee = _json_members({name: blank_null(name) for name in ADDRESS_COLUMNS})
-    document = F.concat(F.lit("{"), addressee, F.lit(","), F.col("message"), F.lit("}"))
+    addressee = _json_object({name: blank_null(name) for name in ADDRESS_COLUMNS})
+    document = F.concat(F.rtrim(addressee, F.lit("}")), F.lit(","), "message")
     broken = slots.where(F.col("broken").isNotNull()).select("lookup_fault", "broken.*")
     return RenderedPolicy(
-        documents=address(sound, tables).select(document.alias("document")),
-        rejected=address(broken, tables).select(*REJECTED_COLUMNS),
+        documents=address(sound, targets, tables).select(document.alias("document")),
+        rejected=address(broken, targets, tables).select(*REJECTED_COLUMNS),
     )
 
 
@@ -133,6 +137,33 @@ def repair_list(rejected: DataFrame) -> DataFrame:
     return repairs.withColumnRenamed("slot_ext_info", "ext_info")
 
 
+def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The slots whose stored documents were ``added``, ``removed`` or ``changed``, stamps aside.
+
+    Each slot's documents are reduced to a count and a checksum before anything is shuffled.
+    """
+    content = F.map_filter("fields", lambda name, _: ~name.isin(*RUN_STAMPS))
+    checksum = F.xxhash64(F.sort_array(F.map_entries(content))).cast("decimal(20)")
+    change = (
+        F.when(F.col("documents_before") == 0, "added")
+        .when(F.col("documents_after") == 0, "removed")
+        .when(F.col("imbalance") != 0, "changed")
+    )
+    return (
+        before.withColumn("is_new", F.lit(False))
+        .unionByName(after.withColumn("is_new", F.lit(True)))
+        .withColumn("fields", F.from_json("document", "map<string, string>"))
+        .groupBy(F.col("fields.slot_id").cast("bigint").alias("slot_id"))
+        .agg(
+            F.count_if(~F.col("is_new")).alias("documents_before"),
+            F.count_if("is_new").alias("documents_after"),
+            F.sum(F.when(F.col("is_new"), checksum).otherwise(-checksum)).alias("imbalance"),
+        )
+        .select("slot_id", change.alias("change"), "documents_before", "documents_after")
+        .where(F.col("change").isNotNull())
+    )
+
+
 def document_fields(documents: DataFrame, schema: str) -> DataFrame:
     """Add the keys named in the DDL ``schema`` to stored documents as columns."""
     parsed = documents.withColumn("fields", F.from_json("document", schema))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
-from slotcast.plans.slots import live_segments, with_active_days
+from slotcast.plans.slots import live_segments, per_active_day, with_spans
 from slotcast.sources import SCHEMAS, Tables
 
 # Each history table and the source table that it copies.
@@ -26,10 +26,10 @@ def snapshot(tables: Tables, history_table: str, days: Sequence[str], clock: str
     stay repeated, and segments need not be live.
     """
     source = HISTORY_TABLES[history_table]
-    rows = with_active_days(tables["slot"], days, clock)
+    rows = with_spans(tables["slot"], days, clock)
     if source != "slot":
-        rows = tables[source].join(rows.select("slot_id", "active_days"), "slot_id")
-    return rows.select(F.explode("active_days").alias("save_date"), *SCHEMAS[source].names)
+        rows = tables[source].join(rows.select("slot_id", "span"), "slot_id")
+    return per_active_day(rows, days, "save_date").select("save_date", *SCHEMAS[source].names)
 
 
 def sent_per_segment(history: Tables, tables: Tables) -> DataFrame:

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from slotcast.functions.schedule import specific_time
 from slotcast.functions.text import image_url
 from slotcast.plans.lookups import fail_on_fault, with_display_rules, with_text
-from slotcast.plans.slots import join_device_models, join_live_segments, select_active
+from slotcast.plans.slots import join_models, join_targets, select_active
 from slotcast.run import Run
-from slotcast.sources import Tables
+from slotcast.sources import SCHEMAS, Tables
+
+POLICY_TABLES = tuple(table for table in SCHEMAS if table != "stb_info")
 
 # The columns of a policy row, in the order that consumers know.
 POLICY_COLUMNS = {
@@ -88,13 +90,18 @@ def slot_messages(tables: Tables, run: Run) -> DataFrame:
     )
 
 
-def address(messages: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each message for everyone it targets, adding the address columns."""
-    targeted = join_live_segments(messages, tables)
-    checked = fail_on_fault(targeted, "lookup_fault", ["slot_id", "seg_id", "seg"])
-    return join_device_models(checked, tables)
+def slot_targets(tables: Tables, run: Run) -> DataFrame:
+    """The segments and groups of the active slots. Ids alone go through these joins, not texts."""
+    return join_targets(select_active(tables["slot"], run).select("slot_id"), tables)
+
+
+def address(messages: DataFrame, targets: DataFrame, tables: Tables) -> DataFrame:
+    """Repeat each message for every target and model of its slot, adding the address columns."""
+    addressed = targets.join(messages, "slot_id")
+    return join_models(fail_on_fault(addressed, "lookup_fault", targets.columns), tables)
 
 
 def build_policy(tables: Tables, run: Run) -> DataFrame:
     """The run's policy rows. Nothing is deduplicated, decoded or sorted."""
-    return address(slot_messages(tables, run), tables).select(*POLICY_COLUMNS)
+    rows = address(slot_messages(tables, run), slot_targets(tables, run), tables)
+    return rows.select(*POLICY_COLUMNS)

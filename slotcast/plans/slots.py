@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions.schedule import effective_end, is_active, may_be_active
+from slotcast.functions.schedule import active_span, covers, effective_end, is_active, may_be_active
 from slotcast.functions.text import segment_label
 from slotcast.functions.times import parse_time
 from slotcast.run import Run
@@ -19,23 +19,31 @@ def select_active(slots: DataFrame, run: Run) -> DataFrame:
     return slots.where(may_be_active(run.day, run.day) & is_active(run.day, run.clock))
 
 
-def with_active_days(slots: DataFrame, days: Sequence[str], clock: str) -> DataFrame:
-    """The slots that are active on any of ``days``, listed in ``active_days``.
+def with_spans(slots: DataFrame, days: Sequence[str], clock: str) -> DataFrame:
+    """The slots that may be active on some of ``days``, with their active ``span``."""
+    return slots.where(may_be_active(min(days), max(days))).withColumn("span", active_span(clock))
 
-    The days stay in an array so that joins handle each slot once, however long it runs.
+
+def per_active_day(rows: DataFrame, days: Sequence[str], name: str) -> DataFrame:
+    """One row for each of ``days`` in the row's ``span``, with the day in column ``name``.
+
+    Done after the joins, this lets them handle each slot once, however long it runs.
     """
-    active_days = F.filter(F.lit(list(days)), lambda day: is_active(day, clock))
-    return (
-        slots.where(may_be_active(min(days), max(days)))
-        .withColumn("active_days", active_days)
-        .where(F.size("active_days") > 0)
-    )
+    daily = rows.withColumn(name, F.explode(F.lit(list(days))))
+    return daily.where(covers(F.col("span"), F.col(name)))
+
+
+def with_seconds(slots: DataFrame, **times: Column) -> DataFrame:
+    """Add each of ``times`` parsed to seconds, or null where it is not a real time."""
+    # Behind a one-row generator the parsing is not copied into every filter that uses its result.
+    parsed = F.struct(*(parse_time(text).alias(name) for name, text in times.items()))
+    return slots.select("*", F.inline(F.array(parsed)))
 
 
 def with_periods(slots: DataFrame) -> DataFrame:
     """The slots with a sound schedule, with their inclusive ``starts`` and ``ends`` in seconds."""
-    bounds = {"starts": parse_time(F.col("start_dt")), "ends": parse_time(effective_end())}
-    return slots.withColumns(bounds).where(F.col("starts") <= F.col("ends"))
+    periods = with_seconds(slots, starts=F.col("start_dt"), ends=effective_end())
+    return periods.where(F.col("starts") <= F.col("ends"))
 
 
 def screen_order() -> Column:
@@ -62,20 +70,35 @@ def live_links(tables: Tables) -> DataFrame:
 
 def join_live_segments(slots: DataFrame, tables: Tables) -> DataFrame:
     """One row per link to a live segment, adding ``seg_id`` and ``seg``. Repeated links repeat."""
-    # Labels are attached to the narrow links, so the wide slot rows are shuffled only by slot.
-    return slots.join(tables["slot_seg"].join(live_segments(tables), "seg_id"), "slot_id")
+    return slots.join(tables["slot_seg"], "slot_id").join(live_segments(tables), "seg_id")
+
+
+def group_links(slots: DataFrame, tables: Tables) -> DataFrame:
+    """``(slot_id, stb_group)``: all group links, plus a null one for each of ``slots`` without any.
+
+    An inner join with these gives what an outer join with the links would. Unlike that, it can be
+    split by Spark when one slot holds a large part of the links.
+    """
+    links = tables["slot_stb_model"].withColumnRenamed("stb_type", "stb_group")
+    linked = links.select("slot_id").distinct()
+    unlinked = slots.select("slot_id").join(linked, "slot_id", "left_anti")
+    return links.unionByName(unlinked, allowMissingColumns=True)
+
+
+def join_models(rows: DataFrame, tables: Tables) -> DataFrame:
+    """One row per ``stb_model`` of the row's group. A group without models stays, with null."""
+    models = tables["stb_model"].selectExpr("stb_type AS stb_group", "model AS stb_model")
+    return rows.join(models, "stb_group", "left")
 
 
-def join_device_models(slots: DataFrame, tables: Tables) -> DataFrame:
-    """One row per group link and model. A slot without links stays, with null in both columns."""
-    models = tables["stb_model"].toDF("stb_group", "stb_model")
-    groups = tables["slot_stb_model"].toDF("slot_id", "stb_group")
-    return slots.join(groups, "slot_id", "left").join(models, "stb_group", "left")
+def join_targets(slots: DataFrame, tables: Tables) -> DataFrame:
+    """One row per live segment link and group link of each slot."""
+    return join_live_segments(slots, tables).join(group_links(slots, tables), "slot_id")
 
 
 def fan_out(slots: DataFrame, tables: Tables) -> DataFrame:
     """The grain of the policy: slots times live segment links times device groups times models."""
-    return join_device_models(join_live_segments(slots, tables), tables)
+    return join_models(join_targets(slots, tables), tables)
 
 
 def with_menu(slots: DataFrame, tables: Tables) -> DataFrame:

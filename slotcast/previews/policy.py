@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, publish_policy, run_daily
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.operators.staging import scratch_folder
-from slotcast.plans.documents import document_fields, repair_list
+from slotcast.plans.documents import compare_versions, document_fields, repair_list
 from slotcast.plans.lookups import RULE_COLUMNS
+from slotcast.plans.policy import POLICY_TABLES
 from slotcast.run import EXAMPLE_RUN, Run
+from slotcast.sinks.files import DOCUMENTS, no_rows
 from slotcast.sources import Source, open_tables
 
 # How much later in the day than the regular build a rebuild is tried.
@@ -31,23 +33,21 @@ def rebuild_today(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -
 
     ``history_slots`` shows that the rebuild left the day's history as the daily job wrote it.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, POLICY_TABLES)
     target = PolicyTarget(spark, scratch_folder(spark))
     rebuild = replace(run.shifted(days=run.day_offset, hours=REBUILD_HOURS), day_offset=0)
-    for build in (run, rebuild):
-        run_daily(tables, target, build, OnInvalid.QUARANTINE)
+    run_daily(tables, target, run, OnInvalid.QUARANTINE)
+    published = run_daily(tables, target, rebuild, OnInvalid.QUARANTINE).published
 
+    # An empty rebuild leaves the earlier version visible, whose documents are not the rebuild's.
     documents = document_fields(
-        target.policy.read(),
+        target.policy.read() if published else no_rows(spark, DOCUMENTS),
         "slot_id bigint, seg_id bigint, stb_group string, stb_model string, nudge_date string, "
         "log_time string",
-    ).drop("document")
-    current = target.policy.current()
-    # An empty rebuild leaves the earlier version visible, whose documents are not the rebuild's.
-    is_rebuilt = current is not None and current.name == rebuild.version
+    )
     history_slots = target.history.read()["slot_hist"].count()
-    return documents.where(F.lit(is_rebuilt)).select(
-        F.lit(rebuild.version).alias("version"),
+    return documents.drop("document").select(
+        F.lit(target.policy.current().name if published else "").alias("version"),
         "*",
         F.lit(history_slots).cast("bigint").alias("history_slots"),
     )
@@ -56,7 +56,7 @@ def rebuild_today(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -
 def policy_documents(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
     """Publish the policy, and return each JSON document with its main keys and number of keys."""
     target = PolicyTarget(spark, scratch_folder(spark))
-    publish_policy(open_tables(spark, source), target, run, OnInvalid.QUARANTINE)
+    publish_policy(open_tables(spark, source, POLICY_TABLES), target, run, OnInvalid.QUARANTINE)
     rules = ", ".join(f"{name} string" for name in RULE_COLUMNS)
     documents = document_fields(
         target.policy.read(),
@@ -68,18 +68,29 @@ def policy_documents(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN
 
 
 def policy_quarantine(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
-    """Publish the policy, and return the slots it had to set aside, as a repair list for editors."""
+    """Publish the policy, and return the slots it set aside as a repair list for editors."""
     target = PolicyTarget(spark, scratch_folder(spark))
-    publish_policy(open_tables(spark, source), target, run, OnInvalid.QUARANTINE)
+    publish_policy(open_tables(spark, source, POLICY_TABLES), target, run, OnInvalid.QUARANTINE)
     return repair_list(target.rejected(run.version))
 
 
+def policy_version_diff(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
+    """Publish the previous day's policy and the run's; return the slots whose documents differ."""
+    tables = open_tables(spark, source, POLICY_TABLES)
+    target = PolicyTarget(spark, scratch_folder(spark))
+    versions = []
+    for build in (run.shifted(days=-1), run):
+        published = publish_policy(tables, target, build, OnInvalid.QUARANTINE).published
+        versions.append(target.policy.read() if published else no_rows(spark, DOCUMENTS))
+    return compare_versions(*versions)
+
+
 def policy_replace_day(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
     """Fill a shared store with two days and two software versions, then rebuild one of them.
 
     Returns the documents per slot that the store ends up with.
     """
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, POLICY_TABLES)
     store = SharedPolicyStore(spark, scratch_folder(spark))
     builds = (
         run.shifted(days=-1),

@@ -5,10 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.ids import split_ids
-from slotcast.operators.ordered import after, before, scan_groups
+from slotcast.functions.ids import exact_id, split_ids
+from slotcast.operators.ordered import after, before, in_chunks, scan_chunks
 from slotcast.operators.staging import materialize
-from slotcast.plans.audience import current_devices, memberships, segment_sets, with_refusal
+from slotcast.plans.audience import (
+    current_devices,
+    listed_segments,
+    memberships,
+    refused_menus,
+    segment_sets,
+    with_refusal,
+)
 from slotcast.plans.slots import known_menus, live_links, live_segments, select_active
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.sources import Source, open_tables
@@ -17,14 +24,18 @@ from slotcast.sources import Source, open_tables
 def segment_audiences(spark: SparkSession, source: Source) -> DataFrame:
     """Every live segment's devices, those willing to get messages, and its share of all devices."""
     tables = open_tables(spark, source)
-    devices = current_devices(tables)
-    sizes = (
-        memberships(devices, tables)
-        .groupBy("seg_id")
+    # Every device also lists null, so that the same pass counts all devices.
+    items = F.explode(F.array_distinct(F.concat("seg_ids", F.array(F.lit(None)))))
+    counts = materialize(
+        current_devices(tables)
+        .withColumn("item", items)
+        .groupBy("item")
         .agg(F.count("*").alias("devices"), F.count_if(~F.col("refuses_all")).alias("willing"))
     )
-    share = F.try_divide("devices", devices.agg(F.count("*")).scalar())
-    return live_segments(tables).join(sizes, "seg_id", "left").withColumn("share", share).fillna(0)
+    everyone = counts.where(F.col("item").isNull()).select("devices").scalar()
+    sizes = counts.select(exact_id(F.col("item")).alias("seg_id"), "devices", "willing")
+    audiences = live_segments(tables).join(sizes.dropna(), "seg_id", "left")
+    return audiences.withColumn("share", F.col("devices") / everyone).fillna(0)
 
 
 def menu_opt_outs(spark: SparkSession, source: Source) -> DataFrame:
@@ -32,11 +43,12 @@ def menu_opt_outs(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     # Devices with the same opt-outs are counted together before the menus multiply the rows.
     alike = (
-        memberships(current_devices(tables), tables)
-        .groupBy("seg_id", "refuses_all", "exclude_menu_ids")
+        listed_segments(current_devices(tables).withColumn("refused", refused_menus(tables)))
+        .groupBy("seg_id", "refuses_all", "refused")
         .count()
+        .join(live_segments(tables), "seg_id")
     )
-    refuses = F.col("refuses_all") | F.array_contains("exclude_menu_ids", F.col("menu_id"))
+    refuses = F.col("refuses_all") | F.array_contains("refused", F.col("menu_id"))
     return (
         alike.withColumn("menus", known_menus(tables))
         .withColumn("menu_id", F.explode("menus"))
@@ -79,7 +91,7 @@ def _holders(links: DataFrame, holder: str, name: str) -> DataFrame:
 
 
 def segment_cover_plan(spark: SparkSession, source: Source, picks: int = 10) -> DataFrame:
-    """Up to ``picks`` segments for a campaign, each adding the most willing devices not yet reached.
+    """Up to ``picks`` segments for a campaign, each adding the most willing, unreached devices.
 
     Devices with the same segments are merged first, and each pick is one aggregation over the rest.
     """
@@ -105,7 +117,8 @@ def segment_cover_plan(spark: SparkSession, source: Source, picks: int = 10) ->
         plan.append((number, best.seg_id, best.gain, covered, covered / total))
         unreached = unreached.where(~F.array_contains("segments", best.seg_id))
     return spark.createDataFrame(
-        plan, "round_no int, seg_id bigint, new_devices bigint, covered bigint, covered_share double"
+        plan,
+        "round_no int, seg_id bigint, new_devices bigint, covered bigint, covered_share double",
     )
 
 
@@ -121,21 +134,23 @@ def device_profile_changes(spark: SparkSession, source: Source) -> DataFrame:
         _item_set("exclude_menu_ids").alias("menus"),
         "refuses_all",
     )
-    compared = scan_groups(
-        with_refusal(reports.distinct()).select("stb_id", "seq", profile.alias("profile")),
-        keys=["stb_id"],
-        order=["seq"],
-        previous=before("max", F.struct("seq", "profile")),
-    )
+    device, order = ["stb_id"], ["seq"]
+    profiles = with_refusal(reports.distinct()).select("stb_id", "seq", profile.alias("profile"))
+    previous = before("max", F.struct("seq", "profile"))
+    compared = scan_chunks(in_chunks(profiles, device, order), device, order, previous=previous)
+
     segments = F.col("profile.segments")
     earlier_segments = F.coalesce("previous.profile.segments", F.array())
-    changes = compared.where(~F.col("profile").eqNullSafe(F.col("previous.profile"))).select(
-        "stb_id",
-        F.col("seq").alias("from_seq"),
-        F.size(F.array_except(segments, earlier_segments)).alias("segments_added"),
-        F.size(F.array_except(earlier_segments, segments)).alias("segments_removed"),
-        F.size("profile.menus").alias("refused_menus"),
-        "profile.refuses_all",
+    figures = {
+        "segments_added": F.size(F.array_except(segments, earlier_segments)),
+        "segments_removed": F.size(F.array_except(earlier_segments, segments)),
+        "refused_menus": F.size("profile.menus"),
+        "refuses_all": F.col("profile.refuses_all"),
+    }
+    changes = (
+        compared.where(~F.col("profile").eqNullSafe(F.col("previous.profile")))
+        .withColumns(figures)
+        .drop("profile", "previous")
     )
-    spans = scan_groups(changes, ["stb_id"], ["from_seq"], to_seq=after("min", F.col("from_seq")))
-    return spans.select(*changes.columns[:2], "to_seq", *changes.columns[2:])
+    spans = scan_chunks(changes, device, order, to_seq=after("min", F.col("seq")))
+    return spans.select("stb_id", F.col("seq").alias("from_seq"), "to_seq", *figures)

@@ -121,7 +121,8 @@ def segment_rules(
         .join(companions, "first")
         .withColumn("items", F.array_intersect("items", "companions"))
     )
-    triples = count_together(conditional, ["first"]).toDF("a", "b", "c", "devices").where(is_frequent)
+    counted = count_together(conditional, ["first"]).toDF("a", "b", "c", "devices")
+    triples = counted.where(is_frequent)
 
     rules = pairs.selectExpr(
         "stack(2, array(a), b, array(b), a) AS (leading, then_seg)", "devices"

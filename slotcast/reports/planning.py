@@ -10,14 +10,22 @@ from pyspark.sql import functions as F
 from slotcast.functions.schedule import (
     DAY_CLOSES,
     DAY_OPENS,
+    covers,
+    first_build,
     is_active,
     is_timed,
     may_be_active,
-    seconds_after_build,
 )
 from slotcast.functions.times import format_time, parse_time
 from slotcast.operators.ordered import before, scan_groups
-from slotcast.plans.slots import live_links, live_segments, with_active_days, with_periods
+from slotcast.plans.slots import (
+    live_links,
+    live_segments,
+    per_active_day,
+    with_periods,
+    with_seconds,
+    with_spans,
+)
 from slotcast.run import EXAMPLE_RUN, Run, days_between
 from slotcast.sources import Source, open_tables
 
@@ -31,13 +39,10 @@ def history_daily_churn(spark: SparkSession, source: Source, run: Run = EXAMPLE_
     first, last = run.target_month()
     days = days_between(first - timedelta(days=1), last)
     steps = F.arrays_zip(F.lit(days[:-1]), F.lit(days[1:]))
-    was, now = F.col("was"), F.col("now")
+    was, now = (covers(F.col("span"), F.col(day)) for day in ("day_before", "save_date"))
     return (
-        open_tables(spark, source)["slot"]
-        .where(may_be_active(days[0], days[-1]))
+        with_spans(open_tables(spark, source)["slot"], days, run.clock)
         .select("*", F.inline(steps).alias("day_before", "save_date"))
-        .withColumn("was", is_active(F.col("day_before"), run.clock))
-        .withColumn("now", is_active(F.col("save_date"), run.clock))
         .where(was | now)
         .groupBy("save_date", F.coalesce("exposure_id", F.lit("")).alias("exposure_id"))
         .agg(
@@ -54,10 +59,9 @@ def schedule_calendar(
     """What each live segment will get from the next ``days`` builds, empty days included."""
     tables = open_tables(spark, source)
     coming = run.coming_days(days)
+    links = with_spans(tables["slot"], coming, run.clock).join(live_links(tables), "slot_id")
     scheduled = (
-        with_active_days(tables["slot"], coming, run.clock)
-        .join(live_links(tables), "slot_id")
-        .withColumn("target_day", F.explode("active_days"))
+        per_active_day(links, coming, "target_day")
         .groupBy("target_day", "seg_id")
         .agg(
             F.count("*").alias("slots"),
@@ -76,11 +80,12 @@ def slots_missed_by_builds(
 
     They were either saved after that build had run, or are over by its time of day.
     """
+    slots = with_periods(open_tables(spark, source)["slot"])
     first_day = F.substring("start_dt", 1, 8)
     is_late = F.col("delay") > 0
     return (
-        with_periods(open_tables(spark, source)["slot"])
-        .withColumn("delay", seconds_after_build(clock))
+        with_seconds(slots, saved=F.col("apply_dt"))
+        .withColumn("delay", F.col("saved") - first_build(F.col("starts"), clock))
         .select(
             "slot_id",
             first_day.alias("first_day"),
@@ -92,6 +97,22 @@ def slots_missed_by_builds(
     )
 
 
+def build_hour_losses(spark: SparkSession, source: Source) -> DataFrame:
+    """Per day and full hour, how many slots starting that day a build at that hour would leave out.
+
+    A build keeps its own time of day, so the later it runs, the more short slots it takes for over.
+    """
+    clocks = F.lit([f"{hour:02d}0000" for hour in range(24)])
+    is_lost = ~is_active(F.col("target_day"), F.col("clock"))
+    return (
+        with_periods(open_tables(spark, source)["slot"])
+        .withColumn("target_day", F.substring("start_dt", 1, 8))
+        .select("*", F.posexplode(clocks).alias("build_hour", "clock"))
+        .groupBy("target_day", "build_hour")
+        .agg(F.count("*").alias("starting_slots"), F.count_if(is_lost).alias("lost_slots"))
+    )
+
+
 def segment_coverage_gaps(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
     """The stretches of the run's month, to the second, in which a live segment has no message."""
     tables = open_tables(spark, source)
@@ -109,7 +130,10 @@ def segment_coverage_gaps(spark: SparkSession, source: Source, run: Run = EXAMPL
         "seg_id", (closes + 1).alias("starts"), (closes + 1).alias("ends")
     )
     swept = scan_groups(
-        periods.unionByName(month_ends), ["seg_id"], ["starts"], covered=before("max", F.col("ends"))
+        periods.unionByName(month_ends),
+        keys=["seg_id"],
+        order=["starts"],
+        covered=before("max", F.col("ends")),
     )
     first_free = F.coalesce(F.col("covered") + 1, opens)
     return swept.where(first_free < F.col("starts")).select(
@@ -122,17 +146,12 @@ def segment_coverage_gaps(spark: SparkSession, source: Source, run: Run = EXAMPL
 
 def channel_timed_lineup(spark: SparkSession, source: Source) -> DataFrame:
     """Each channel's timed messages in their daily order, with the seconds since the one before."""
+    slots = open_tables(spark, source)["slot"].where(is_timed())
     timed = (
-        open_tables(spark, source)["slot"]
-        .where(is_timed())
-        .select(
-            "slot_id",
-            "service_id",
-            F.substring("start_dt", 1, 8).alias("target_day"),
-            F.col("start_dt").alias("specific_time"),
-            parse_time(F.col("start_dt")).alias("starts"),
-        )
+        with_seconds(slots, starts=F.col("start_dt"))
         .dropna(subset=["service_id", "starts"])
+        .withColumn("target_day", F.substring("start_dt", 1, 8))
+        .select("slot_id", "service_id", "target_day", "start_dt", "starts")
     )
     lineup = scan_groups(
         timed,
@@ -145,7 +164,7 @@ def channel_timed_lineup(spark: SparkSession, source: Source) -> DataFrame:
         "slot_id",
         "service_id",
         "target_day",
-        "specific_time",
+        F.col("start_dt").alias("specific_time"),
         (F.col("earlier") + 1).alias("turn"),
         (F.col("starts") - F.col("previous")).alias("gap_seconds"),
     )

@@ -9,15 +9,15 @@ from slotcast.functions.payloads import json_kind
 from slotcast.functions.schedule import active_at_midnight, starts_on_day, timed_on_day
 from slotcast.plans.documents import with_decoded_payloads
 from slotcast.plans.lookups import RULE_COLUMNS, fail_on_fault, with_display_rules, with_text
-from slotcast.plans.policy import build_policy
-from slotcast.plans.slots import join_device_models, join_live_segments, select_active
+from slotcast.plans.policy import NO_EXT_INFO, POLICY_TABLES, build_policy
+from slotcast.plans.slots import group_links, join_live_segments, join_models, select_active
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.sources import Source, Tables, open_tables
 
 
 def policy_rows(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
     """The whole policy: one row per active slot, live segment link, device group and model."""
-    return build_policy(open_tables(spark, source), run)
+    return build_policy(open_tables(spark, source, POLICY_TABLES), run)
 
 
 def active_slots(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
@@ -41,7 +41,8 @@ def live_slot_segments(spark: SparkSession, source: Source, run: Run = EXAMPLE_R
 def slot_device_models(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
     """The device models that each active slot targets. Its all-models flag is only passed on."""
     tables = open_tables(spark, source)
-    targeted = join_device_models(select_active(tables["slot"], run), tables)
+    slots = select_active(tables["slot"], run)
+    targeted = join_models(slots.join(group_links(slots, tables), "slot_id"), tables)
     return targeted.select("slot_id", "all_stb_mdl_yn", "stb_group", "stb_model")
 
 
@@ -66,9 +67,10 @@ def slot_display_rules(spark: SparkSession, source: Source) -> DataFrame:
 def decode_slot_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """Every slot's decoded wording, and whether the slot would break a build once it is active."""
     decoded = with_decoded_payloads(_worded_slots(open_tables(spark, source)))
+    ext_kind = json_kind(F.coalesce("ext_info", F.lit(NO_EXT_INFO)))
     return decoded.select(
         "slot_id",
         "status",
         F.col("txt_items").alias("txt"),
-        json_kind(F.col("ext_value")).alias("ext_kind"),
+        F.when(F.col("ext_value").isNotNull(), ext_kind).alias("ext_kind"),
     )

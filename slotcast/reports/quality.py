@@ -55,7 +55,8 @@ def schedule_validation(spark: SparkSession, source: Source) -> DataFrame:
 
 def reference_audit(spark: SparkSession, source: Source) -> DataFrame:
     """For each foreign key, the rows that hold null and those that point at nothing."""
-    tables = open_tables(spark, source)
+    involved = {name for table, _, target in RELATIONS for name in (table, target)}
+    tables = open_tables(spark, source, involved)
 
     def audit(table: str, column: str, target: str) -> DataFrame:
         uses = tables[table].select(column, F.lit(True).alias("is_use"))
@@ -81,7 +82,7 @@ def reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
     """Rows, nulls, empty texts and exact distinct values of every column of every table."""
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, SCHEMAS)
 
     def cells(table: str) -> DataFrame:
         names = SCHEMAS[table].names
@@ -128,10 +129,10 @@ def ext_info_field_types(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_slots(spark: SparkSession, source: Source) -> DataFrame:
     """Slots with the same schedule, content and targets as another, and the one to keep.
 
-    Slots are compared by SHA-256 digests, so neither texts nor link sets have to be shuffled whole.
+    Slots are compared by digests, so neither texts nor link sets have to be shuffled whole.
     """
     tables = open_tables(spark, source)
-    content = F.struct(*(name for name in SCHEMAS["slot"].names if name not in _BOOKKEEPING_COLUMNS))
+    content = F.struct(*tables["slot"].drop(*_BOOKKEEPING_COLUMNS).columns)
     contents = tables["slot"].select("slot_id", F.sha2(F.to_json(content), 256).alias("signature"))
     # Few slots repeat their content, so only their links need to be compared.
     suspects = materialize(_repeated_signatures(contents).select("slot_id", "signature"))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.groups import set_digests
 from slotcast.operators.staging import materialize, materialize_all
-from slotcast.plans.audience import current_devices, listed_segments, memberships
-from slotcast.plans.slots import live_links, with_active_days, with_menu
+from slotcast.plans.audience import current_devices, listed_segments, refused_menus
+from slotcast.plans.slots import live_links, live_segments, per_active_day, with_menu, with_spans
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.session import task_count
 from slotcast.sources import Source, Tables, open_tables
@@ -17,11 +17,12 @@ from slotcast.sources import Source, Tables, open_tables
 SKETCH_BITS = 14
 SMALL_SKETCH_BYTES = 1024
 DAYS_PER_WEEK = 7
+WHOLE_WEEK = "week"
 
 
-def _sketch(device: Column) -> Column:
+def _device_sketch() -> Column:
     # Sketches skip empty text, which is a device id like any other, so ids are hashed first.
-    return F.hll_sketch_agg(F.when(device.isNotNull(), F.xxhash64(device)), SKETCH_BITS)
+    return F.hll_sketch_agg(F.xxhash64("stb_id"), SKETCH_BITS).alias("sketch")
 
 
 def _willing_devices(tables: Tables) -> DataFrame:
@@ -30,8 +31,8 @@ def _willing_devices(tables: Tables) -> DataFrame:
 
 def audience_sketches(tables: Tables) -> DataFrame:
     """``(seg_id, sketch)``: the willing devices of each live segment, to be stored and reused."""
-    members = memberships(_willing_devices(tables), tables)
-    return members.groupBy("seg_id").agg(_sketch(F.col("stb_id")).alias("sketch"))
+    sketches = listed_segments(_willing_devices(tables)).groupBy("seg_id").agg(_device_sketch())
+    return sketches.join(live_segments(tables), "seg_id").drop("seg")
 
 
 def estimate_reach(links: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -74,21 +75,27 @@ def approx_daily_reach(spark: SparkSession, source: Source, run: Run = EXAMPLE_R
     """About how many devices each menu reaches on each of the next seven days, and in the week."""
     tables = open_tables(spark, source)
     days = run.coming_days(DAYS_PER_WEEK)
-    # Slots collapse to the days on which a menu serves a segment before they meet any device.
-    served = materialize(
-        with_menu(with_active_days(tables["slot"], days, run.clock), tables)
-        .join(live_links(tables), "slot_id")
-        .groupBy("seg_id", "menu_id")
-        .agg(*(F.some(F.array_contains("active_days", day)).alias(day) for day in days))
+    spans = [*days, WHOLE_WEEK]
+    slots = with_menu(with_spans(tables["slot"], days, run.clock), tables)
+    # Slots collapse to the spans in which a menu serves a segment, and devices to one sketch per
+    # segment and set of refused menus. Only these two summaries are joined.
+    served = (
+        per_active_day(slots.join(live_links(tables), "slot_id"), days, "day")
+        .select("seg_id", "menu_id", F.explode(F.array("day", F.lit(WHOLE_WEEK))).alias("span"))
+        .distinct()
     )
-    devices = {day: F.when(F.col(day), F.col("stb_id")) for day in days} | {"week": F.col("stb_id")}
+    audiences = (
+        listed_segments(_willing_devices(tables).withColumn("refused", refused_menus(tables)))
+        .groupBy("seg_id", "refused")
+        .agg(_device_sketch())
+    )
+    served, audiences = materialize_all(served, audiences)
     reach = (
-        listed_segments(_willing_devices(tables))
-        .join(served, "seg_id")
-        .where(~F.array_contains("exclude_menu_ids", F.col("menu_id")))
-        .groupBy("menu_id")
-        .agg(*(F.hll_sketch_estimate(_sketch(ids)).alias(span) for span, ids in devices.items()))
+        audiences.join(served, "seg_id")
+        .where(~F.array_contains("refused", F.col("menu_id")))
+        .groupBy("menu_id", "span")
+        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("reach"))
     )
     menus = tables["exposure"].select("menu_id").dropna().distinct()
-    every_menu = menus.join(reach, "menu_id", "left").fillna(0)
-    return every_menu.unpivot("menu_id", list(devices), "span", "reach")
+    grid = menus.withColumn("span", F.explode(F.lit(spans)))
+    return grid.join(reach, ["menu_id", "span"], "left").fillna(0)

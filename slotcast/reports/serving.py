@@ -5,17 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.schedule import DAY_CLOSES, is_active
+from slotcast.functions.schedule import DAY_CLOSES, is_active, may_be_active
 from slotcast.functions.text import image_url
 from slotcast.operators.ordered import before, overall, scan_groups
 from slotcast.plans.slots import (
     fan_out,
-    join_device_models,
-    join_live_segments,
+    group_links,
+    join_models,
+    join_targets,
     live_segments,
     screen_order,
     select_active,
-    with_active_days,
     with_menu,
 )
 from slotcast.run import EXAMPLE_RUN, Run
@@ -32,9 +32,13 @@ def policy_day_diff(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN)
     A slot that is active on both days has the same rows on both, so only the others are fanned out.
     """
     tables = open_tables(spark, source)
-    slots = with_active_days(tables["slot"], [run.shifted(days=-1).day, run.day], run.clock)
-    change = F.when(F.array_contains("active_days", run.day), "added").otherwise("removed")
-    changing = slots.where(F.size("active_days") == 1).select("slot_id", change.alias("change"))
+    today, tomorrow = run.shifted(days=-1).day, run.day
+    was, will_be = is_active(today, run.clock), is_active(tomorrow, run.clock)
+    changing = (
+        tables["slot"]
+        .where(may_be_active(today, tomorrow) & (was != will_be))
+        .select("slot_id", F.when(will_be, "added").otherwise("removed").alias("change"))
+    )
     return (
         fan_out(changing, tables)
         .groupBy("slot_id", "seg_id", _blank("stb_group"), _blank("stb_model"), "change")
@@ -45,8 +49,7 @@ def policy_day_diff(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN)
 def policy_serving_lists(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
     """The policy as numbered slot lists, one per segment, device model and menu."""
     tables = open_tables(spark, source)
-    slots = with_menu(select_active(tables["slot"], run), tables)
-    entries = fan_out(slots, tables).select(
+    entries = with_menu(fan_out(select_active(tables["slot"], run), tables), tables).select(
         "seg_id", _blank("stb_model"), _blank("menu_id"), "slot_id", screen_order().alias("place")
     )
     numbered = scan_groups(
@@ -81,7 +84,7 @@ def policy_fanout(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -
         )
     )
     targets = (
-        join_device_models(slots, tables)
+        join_models(slots.join(group_links(slots, tables), "slot_id"), tables)
         .groupBy("slot_id", "stb_group", "stb_model")
         .count()
         .groupBy("slot_id")
@@ -116,14 +119,12 @@ def policy_volume_cube(spark: SparkSession, source: Source, run: Run = EXAMPLE_R
     """
     tables = open_tables(spark, source)
     dimensions = ["menu_id", "nudge_type", "stb_group"]
-    slots = with_menu(select_active(tables["slot"], run), tables)
     # Models are no dimension, so each group carries their number instead of a row for each.
-    models = tables["stb_model"].groupBy("stb_type").agg(F.count("*").alias("models"))
+    models = tables["stb_model"].groupBy("stb_type").count().toDF("stb_group", "models")
     weighted = (
-        join_live_segments(slots.join(tables["nudge"], "nudge_id", "left"), tables)
-        .join(tables["slot_stb_model"], "slot_id", "left")
-        .join(models, "stb_type", "left")
-        .withColumnRenamed("stb_type", "stb_group")
+        with_menu(join_targets(select_active(tables["slot"], run), tables), tables)
+        .join(tables["nudge"], "nudge_id", "left")
+        .join(models, "stb_group", "left")
     )
     cube = weighted.cube(*dimensions).agg(
         F.grouping_id().cast("int").alias("rolled_up"),

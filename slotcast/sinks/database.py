@@ -48,9 +48,10 @@ class Database:
                 for table, rows in frames.items():
                     target, columns = self._names.get(table, table), ", ".join(rows.columns)
                     execute(f"DELETE FROM {target} WHERE {column} = ?", value)
-                    moved = execute(f"INSERT INTO {target} ({columns}) SELECT * FROM {staging[table]}")
+                    staged = f"SELECT * FROM {staging[table]}"
+                    moved = execute(f"INSERT INTO {target} ({columns}) {staged}")
                     if moved != expected[table]:
-                        raise RuntimeError(f"{moved} rows staged for {table}, not {expected[table]}")
+                        raise RuntimeError(f"{table} got {moved} rows instead of {expected[table]}")
         finally:
             with self.transaction() as execute:
                 for name in staging.values():

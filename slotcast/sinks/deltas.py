@@ -36,9 +36,13 @@ class DeltaTables:
         self._settle = settle
         self._max_deltas = max_deltas
 
+    def deltas(self) -> dict[str, DataFrame]:
+        """The stored rows of every table, not yet settled."""
+        return self._tables.read_all()
+
     def read(self) -> dict[str, DataFrame]:
         """The current rows of every table."""
-        settled = self._settle(self._tables.read_all())
+        settled = self._settle(self.deltas())
         schemas = self._tables.schemas
         return {table: settled[table].select(schema.names) for table, schema in schemas.items()}
 

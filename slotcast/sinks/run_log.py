@@ -32,7 +32,7 @@ class RunLog:
         labels = {"version": run.version, "stb_ver": run.stb_ver, "target_day": run.day}
         for attempt in count(1):
             lines = "".join(
-                json.dumps({**labels, "attempt": attempt, "metric": metric, "row_count": rows}) + "\n"
+                json.dumps(dict(labels, attempt=attempt, metric=metric, row_count=rows)) + "\n"
                 for metric, rows in counts.items()
             )
             if (self._root / f"{run.version}-{run.stb_ver}-{attempt}.json").create_text(lines):

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from abc import abstractmethod
 from collections import ChainMap
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from slotcast.session import prepare
+from slotcast.session import concurrently, prepare
 from slotcast.sources.schemas import SCHEMAS, check_schema
 
 Tables = Mapping[str, DataFrame]
@@ -57,12 +57,14 @@ class ParquetSource(DeclaredTables):
         return self.spark.read.schema(SCHEMAS[table]).parquet(location)
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
-    """The tables of a Parquet folder, or ``source`` itself if it is a mapping already."""
-    if isinstance(source, Mapping):
-        prepare(spark)
-        return source
-    return ParquetSource(spark, source)
+def open_tables(spark: SparkSession, source: Source, needed: Iterable[str] = ()) -> Tables:
+    """The tables of a Parquet folder, or ``source`` itself if it is a mapping already.
+
+    The ``needed`` tables are opened and checked right away, all at once; others on first use.
+    """
+    tables = source if isinstance(source, Mapping) else ParquetSource(spark, source)
+    concurrently(prepare(spark), tables.__getitem__, needed)
+    return tables
 
 
 def overlay(tables: Tables, **replacements: DataFrame) -> Tables:

@@ -6,24 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slotcast.functions.schedule import seconds_after_build
-from slotcast.functions.times import parse_time
+from slotcast.functions.schedule import first_build
 from slotcast.operators.groups import latest_per_key
+from slotcast.plans.slots import with_seconds
 from slotcast.sinks.deltas import DELTA, DeltaTables, Frames
 from slotcast.streaming.feeds import resumable
 
 
 def hourly_edits(slots: DataFrame, clock: str) -> DataFrame:
-    """Per hour and placement, the slots ``saved`` and those that missed their build at ``clock``."""
+    """Per hour and placement, the slots ``saved`` and those that missed the build at ``clock``."""
     hour_start = F.concat(F.substring("apply_dt", 1, 10), F.lit("0000"))
     placement = F.coalesce("exposure_id", F.lit(""))
+    too_late = F.col("saved_at") > first_build(F.col("starts"), clock)
     return (
-        slots.where(parse_time(F.col("apply_dt")).isNotNull())
+        with_seconds(slots, starts=F.col("start_dt"), saved_at=F.col("apply_dt"))
+        .where(F.col("saved_at").isNotNull())
         .groupBy(hour_start.alias("hour_start"), placement.alias("exposure_id"))
-        .agg(
-            F.count("*").alias("saved"),
-            F.count_if(seconds_after_build(clock) > 0).alias("after_build"),
-        )
+        .agg(F.count("*").alias("saved"), F.count_if(too_late).alias("after_build"))
     )
 
 

@@ -33,7 +33,8 @@ class PolicyFeed:
     def per_slot(self) -> DataFrame:
         """For every slot that has yielded rows, its stored ``documents`` and ``rejected`` rows."""
         documents, rejected = self.read()
-        served = document_fields(documents, "slot_id bigint").selectExpr("slot_id", "true AS served")
+        slot_ids = document_fields(documents, "slot_id bigint")
+        served = slot_ids.selectExpr("slot_id", "true AS served")
         return (
             served.union(rejected.selectExpr("slot_id", "false AS served"))
             .groupBy("slot_id")

@@ -11,7 +11,13 @@ LEAST, GREATEST = -(2**63), 2**63 - 1
 DAYS = ["20231231", "20240101", "20240113", "20240114", "20240115", "20240116", "20240131"]
 CLOCKS = ["000000", "000001", "115959", "120000", "120001", "180000", "203000", "235959"]
 # 02:30 on 10 March 2024 does not exist in the test session's time zone.
-RARE_TIMES = ["99991231235959", "00010102000000", "19691231235959", "20240310023000", "20240229120000"]
+RARE_TIMES = [
+    "99991231235959",
+    "00010102000000",
+    "19691231235959",
+    "20240310023000",
+    "20240229120000",
+]
 MISTYPED_TIMES = [
     None,
     "",
@@ -70,7 +76,7 @@ SEGMENT_IDS = [-7, 0, *range(1, 30), GREATEST]
 
 
 def awkward_rows(seed: int = 1, slots: int = 300, reports: int = 900) -> dict[str, list]:
-    """Rows for every table. One slot, segment, template and device each hold a third of the rows."""
+    """Rows for every table. One slot, segment, template and device each hold a third of them."""
     random = Random(seed)
     pick = random.choice
 
@@ -127,10 +133,13 @@ def awkward_rows(seed: int = 1, slots: int = 300, reports: int = 900) -> dict[st
     slot[2].update(start_dt="20240110000000", end_dt="20240120000000", text_id=1, ext_info=None)
     slot_seg += [(slot_ids[2], pick(SEGMENT_IDS[:20])) for _ in range(len(slot_seg) // 2)]
 
-    device_ids = [f"d{number}" for number in range(reports // 4)] + ["D1", "d1 ", "", 'q"\n\\', None]
-    menus = [None, None, "", "menu001", "menu003,menu003", " menu003,MENU001", "menu003,menu009,menu001"]
+    device_ids = [f"d{number}" for number in range(reports // 4)]
+    device_ids += ["D1", "d1 ", "", 'q"\n\\', None]
+    menus = [None, None, "", "menu001", "menu003,menu003"]
+    menus += [" menu003,MENU001", "menu003,menu009,menu001"]
+    opt_outs = ["Y", "N", "N", "y", "", None]
     stb_info = [
-        (hot("factory", device_ids), segment_list(), pick(menus), pick(["Y", "N", "N", "y", "", None]), seq)
+        (hot("factory", device_ids), segment_list(), pick(menus), pick(opt_outs), seq)
         for seq in [LEAST, GREATEST, *random.sample(range(-5000, 5000), reports)]
     ]
     flags = [("N", "Y")] * 20 + [("Y", "Y"), ("N", "N"), (None, "Y"), ("N", "y"), ("N ", "Y")]
@@ -142,7 +151,18 @@ def awkward_rows(seed: int = 1, slots: int = 300, reports: int = 900) -> dict[st
             (seg_id, pick(["a", "", " 가 ", None]), *(flags[0] if seg_id == 1 else pick(flags)))
             for seg_id in SEGMENT_IDS
         ],
-        "nudge_text": [*DEFAULT_ROWS["nudge_text"], (3, 'q"\\ <b>\n\t😀', "ㅴacc_colorㅴ /"), (4, "", "")],
+        "nudge_text": [
+            *DEFAULT_ROWS["nudge_text"],
+            (3, 'q"\\ <b>\n\t😀', "ㅴacc_colorㅴ /"),
+            (4, "", ""),
+        ],
         "stb_info": stb_info + random.sample(stb_info, reports // 10),
-        "stb_model": [*DEFAULT_ROWS["stb_model"], ("G1", "m3"), ("G2", "m1"), ("G2", None), ("G2", ""), (None, "m9")],
+        "stb_model": [
+            *DEFAULT_ROWS["stb_model"],
+            ("G1", "m3"),
+            ("G2", "m1"),
+            ("G2", None),
+            ("G2", ""),
+            (None, "m9"),
+        ],
     }

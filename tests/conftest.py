@@ -12,9 +12,10 @@ from tests.support import AT_SCALE, settings, write_source
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
+    """A local session in which a failed task gets a second attempt, as it would on a cluster."""
     scratch = tmp_path_factory.mktemp("spark")
     session = (
-        SparkSession.builder.master("local[*]")
+        SparkSession.builder.master("local[*,2]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

@@ -19,7 +19,7 @@ from slotcast.sources import SCHEMAS
 
 # The code tables and segments that a test gets unless it brings its own.
 DEFAULT_ROWS = {
-    "seg": [(1, "all", "N", "Y"), (2, "kids", "N", "Y"), (8, "old", "Y", "Y"), (9, "off", "N", "N")],
+    "seg": [(1, "all", "N", "Y"), (2, "kid", "N", "Y"), (8, "old", "Y", "Y"), (9, "off", "N", "N")],
     "nudge_text": [(1, "Hi", "now"), (2, "Hi", None)],
     "stb_model": [("G0", "m1"), ("G0", "m2"), ("G1", "m3")],
     "exposure": [

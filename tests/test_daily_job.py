@@ -6,6 +6,7 @@ import pytest
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, UndecodableRows, run_daily
 from slotcast.jobs.history import History, Replaced
 from slotcast.jobs.shared_store import SharedPolicyStore
+from slotcast.plans.documents import compare_versions
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sources import open_tables, overlay
 from tests.support import bag, failing_at, slot
@@ -72,7 +73,8 @@ def test_a_late_restart_completes_history_without_displacing_a_newer_policy(
     write = target.history.store.replace
 
     def dying(partitions, frames):
-        return write(partitions, {**frames, "slot_hist": failing_at(frames["slot_hist"], "slot_id", 2)})
+        doomed = failing_at(frames["slot_hist"], "slot_id", 2)
+        return write(partitions, {**frames, "slot_hist": doomed})
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
         patch.setattr(target.history.store, "replace", dying)
@@ -112,7 +114,20 @@ def test_the_shared_store_empties_a_day_even_if_its_new_build_is_empty(
 def test_a_source_that_fails_midway_changes_nothing(spark, target, sound):
     run_daily(sound, target, RUN)
     tables = open_tables(spark, sound)
-    unreadable = overlay(tables, slot_stb_model=failing_at(tables["slot_stb_model"], "stb_type", "G0"))
+    links = failing_at(tables["slot_stb_model"], "stb_type", "G0")
+    unreadable = overlay(tables, slot_stb_model=links)
     with pytest.raises(Exception, match="task lost"):
         run_daily(unreadable, target, RUN.shifted(days=1))
     assert (list(target.policy.versions()), target.history.days()) == ([RUN.version], [RUN.day])
+
+
+def test_a_version_diff_sees_edits_but_not_run_stamps(target, source_of):
+    links = [(number, 1) for number in range(1, 6)]
+    edited = [slot(1), slot(2, ext_info='{"rank":2}'), slot(3), slot(5)]
+    later = RUN.shifted(days=1)
+    run_daily(source_of(slot=map(slot, range(1, 5)), slot_seg=links), target, RUN)
+    run_daily(source_of(slot=edited, slot_seg=[*links, (3, 1), (3, 1)]), target, later)
+    diff = compare_versions(target.policy.read(RUN.version), target.policy.read(later.version))
+    assert bag(diff) == bag(
+        [(2, "changed", 1, 1), (3, "changed", 1, 3), (4, "removed", 1, 0), (5, "added", 0, 1)]
+    )

@@ -1,6 +1,7 @@
 """The sketch-based reports stay within their error bounds of the exact figures."""
 
 from collections import Counter, defaultdict
+from itertools import product
 from math import ceil, floor
 
 from slotcast.reports.planning import QUANTILES, approx_schedule_quantiles
@@ -39,9 +40,10 @@ def test_daily_reach_estimates(spark, any_source):
     audience = sets_by(stated(any_source, "membership"), "seg_id", "stb_id")
     linked = sets_by(stated(any_source, "live_link"), "slot_id", "seg_id")
     willing = willing_devices(any_source)
-    menus = dict(zip(*(column(any_source, "exposure", name) for name in ("exposure_id", "menu_id"))))
+    placements = run_sql(any_source, "FROM exposure").to_pylist()
+    menus = {row["exposure_id"]: row["menu_id"] for row in placements}
     days = [str(day) for day in range(20240115, 20240122)]
-    served = {(menu, span): set() for menu in set(menus.values()) - {None} for span in [*days, "week"]}
+    served = {key: set() for key in product(set(menus.values()) - {None}, [*days, "week"])}
     for slot in stated(any_source, "active_on", where="clock = '120000'"):
         if (menu := menus.get(slot["exposure_id"])) and slot["day"] in days:
             for span in (slot["day"], "week"):
@@ -50,8 +52,9 @@ def test_daily_reach_estimates(spark, any_source):
     rows = approx_daily_reach(spark, any_source).collect()
     assert sorted((row.menu_id, row.span) for row in rows) == sorted(served)
     for menu, span, reach in rows:
-        targeted = set().union(*(audience[seg_id] for seg_id in served[menu, span])) & willing.keys()
-        assert_close(reach, sum(menu not in willing[stb_id]["exclude_menu_ids"] for stb_id in targeted))
+        targeted = set().union(*(audience[seg_id] for seg_id in served[menu, span]))
+        devices = [willing[stb_id] for stb_id in targeted & willing.keys()]
+        assert_close(reach, sum(menu not in device["exclude_menu_ids"] for device in devices))
 
 
 def test_schedule_quantiles(spark, any_source):
@@ -75,7 +78,8 @@ def test_schedule_quantiles(spark, any_source):
 def test_heavy_hitters(spark, any_source):
     rows = approx_heavy_hitters(spark, any_source).collect()
     for table, name in HOT_KEY_COLUMNS:
-        counts = Counter(str(value) for value in column(any_source, table, name) if value is not None)
+        values = column(any_source, table, name)
+        counts = Counter(str(value) for value in values if value is not None)
         total = counts.total()
         found = {row.item: row for row in rows if row.source_column == f"{table}.{name}"}
         assert {item for item, count in counts.items() if count >= 0.01 * total} <= found.keys()

@@ -76,10 +76,11 @@ def test_successive_refreshes_equal_full_builds(spark, tmp_path, awkward_source)
         return kept.join(deleted.select(key), key, "left_anti")
 
     for step in range(3):
+        end_dt, use_yn = F.lit(f"202{3 + step}1231235959"), F.lit("NYY"[step])
         changes = Changes(
-            slots=tables["slot"].where(f"slot_id % 4 = {step}").withColumn("end_dt", F.lit(f"202{3 + step}9")),
+            slots=tables["slot"].where(f"slot_id % 4 = {step}").withColumn("end_dt", end_dt),
             deleted_slots=tables["slot"].where(f"slot_id % 7 = {step}"),
-            segments=tables["seg"].where(f"seg_id % {step + 2} = 1").withColumn("use_yn", F.lit("NYY"[step])),
+            segments=tables["seg"].where(f"seg_id % {step + 2} = 1").withColumn("use_yn", use_yn),
             deleted_segments=tables["seg"].where(f"seg_id % 9 = {step}"),
         )
         policy.apply(changes)

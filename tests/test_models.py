@@ -2,13 +2,16 @@ from collections import Counter, defaultdict
 from itertools import islice
 from statistics import mean
 
-import pandas as pd
 import pytest
 
 from slotcast.models.clusters import device_clusters
 from slotcast.models.lookalikes import segment_lookalikes
 from slotcast.models.propensity import opt_out_propensity
-from tests.support import report, sets_by, stated
+from tests.support import bag, report, sets_by, stated
+
+
+def is_held_out(stb_id: str) -> bool:
+    return stb_id.endswith(tuple("0123"))
 
 
 def segments_of(source: str) -> dict[str, set]:
@@ -16,7 +19,7 @@ def segments_of(source: str) -> dict[str, set]:
 
 
 def test_propensity_ranks_and_calibrates_on_held_out_devices(spark, sample_source):
-    scored = pd.DataFrame(map(lambda row: row.asDict(), opt_out_propensity(spark, sample_source).collect()))
+    scored = opt_out_propensity(spark, sample_source).toPandas()
     held_out = scored[scored.held_out]
     refusing, accepting = (held_out.label == 1).sum(), (held_out.label == 0).sum()
     rank_sum = held_out.score.rank()[held_out.label == 1].sum()
@@ -28,12 +31,13 @@ def test_every_device_gets_a_score_that_depends_only_on_its_segments(spark, any_
     segments, scores = segments_of(any_source), {}
     rows = opt_out_propensity(spark, any_source).collect()
     assert sorted(row[:3] for row in rows) == sorted(
-        (device["stb_id"], device["exclude_all_yn"] == "Y", device["stb_id"].endswith(tuple("0123")))
+        (device["stb_id"], device["exclude_all_yn"] == "Y", is_held_out(device["stb_id"]))
         for device in stated(any_source, "device")
     )
     for row in rows:
         assert 0 <= row.score <= 1
-        assert scores.setdefault(frozenset(segments[row.stb_id]), row.score) == pytest.approx(row.score)
+        first_of_its_kind = scores.setdefault(frozenset(segments[row.stb_id]), row.score)
+        assert row.score == pytest.approx(first_of_its_kind)
 
 
 def test_held_out_labels_do_not_affect_the_scores(spark, source_of):
@@ -52,13 +56,14 @@ def test_held_out_labels_do_not_affect_the_scores(spark, source_of):
 def squared_distances(sets: list[set]) -> list[float]:
     means = {item: count / len(sets) for item, count in Counter(i for s in sets for i in s).items()}
     norm = sum(value**2 for value in means.values())
-    return [norm + sum((1 - means[item]) ** 2 - means[item] ** 2 for item in items) for items in sets]
+    extra = {item: (1 - value) ** 2 - value**2 for item, value in means.items()}
+    return [norm + sum(extra[item] for item in items) for items in sets]
 
 
 def test_cluster_distances_are_exact_and_equal_devices_stay_together(spark, any_source):
     segments, clusters, placed = segments_of(any_source), defaultdict(list), {}
     rows = device_clusters(spark, any_source).collect()
-    assert sorted(row[:2] for row in rows) == sorted((key, len(items)) for key, items in segments.items())
+    assert bag(row[:2] for row in rows) == bag((key, len(items)) for key, items in segments.items())
     for row in rows:
         clusters[row.cluster_id].append(row)
         assert placed.setdefault(frozenset(segments[row.stb_id]), row.cluster_id) == row.cluster_id
@@ -70,7 +75,8 @@ def test_cluster_distances_are_exact_and_equal_devices_stay_together(spark, any_
 
 def test_clusters_explain_more_than_a_single_mean(spark, sample_source):
     single = sum(squared_distances(list(segments_of(sample_source).values())))
-    assert sum(row.distance for row in device_clusters(spark, sample_source).collect()) <= 0.88 * single
+    clustered = sum(row.distance for row in device_clusters(spark, sample_source).collect())
+    assert clustered <= 0.88 * single
 
 
 def test_identical_devices_form_one_cluster(spark, source_of):
@@ -82,7 +88,7 @@ def visible_and_hidden(source: str) -> tuple[dict, dict]:
     visible, hidden = dict(segments_of(source)), {}
     for device in stated(source, "device"):
         stb_id, items = device["stb_id"], sorted(visible.get(device["stb_id"], []))
-        if len(items) > 1 and stb_id.endswith(tuple("0123")):
+        if len(items) > 1 and is_held_out(stb_id):
             hidden[stb_id] = items[device["seq"] % len(items)]
             visible[stb_id].remove(hidden[stb_id])
     return visible, hidden
@@ -99,13 +105,14 @@ def suggestions(spark, source: str) -> dict[str, list]:
 def test_lookalikes_are_the_best_five_of_all_candidates(spark, awkward_source, at_scale):
     visible, _ = visible_and_hidden(awkward_source)
     sizes = Counter(item for items in visible.values() for item in items)
-    group = {key: min(items, key=lambda item: (sizes[item], item)) for key, items in visible.items()}
+    group = {key: min((sizes[item], item) for item in items) for key, items in visible.items()}
     votes = Counter((group[key], item) for key, items in visible.items() for item in items)
     expected = {
-        key: sorted(sizes.keys() - items, key=lambda item: (-votes[group[key], item], -sizes[item], item))[:5]
+        key: sorted(sizes.keys() - items, key=lambda i: (-votes[group[key], i], -sizes[i], i))[:5]
         for key, items in visible.items()
     }
-    assert suggestions(spark, awkward_source) == {key: best for key, best in expected.items() if best}
+    found = suggestions(spark, awkward_source)
+    assert found == {key: best for key, best in expected.items() if best}
 
 
 def test_lookalikes_run_out_only_with_the_candidates(spark, source_of, empty_source):
@@ -116,7 +123,8 @@ def test_lookalikes_run_out_only_with_the_candidates(spark, source_of, empty_sou
 
 def test_lookalikes_find_hidden_segments_more_often_than_popularity(spark, sample_source):
     visible, hidden = visible_and_hidden(sample_source)
-    popular = [item for item, _ in Counter(i for items in visible.values() for i in items).most_common()]
+    sizes = Counter(item for items in visible.values() for item in items)
+    popular = [item for item, _ in sizes.most_common()]
     suggested = suggestions(spark, sample_source)
     by_model = mean(item in suggested[key] for key, item in hidden.items())
     by_popularity = mean(

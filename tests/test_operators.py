@@ -18,7 +18,7 @@ from slotcast.operators.groups import set_digests
 from slotcast.operators.ordered import after, before, overall, scan_groups
 from slotcast.operators.similarity import similar_sets
 from slotcast.operators.staging import materialize_all, scratch_folder, scratch_scope
-from tests.support import bag
+from tests.support import bag, settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
 
@@ -27,7 +27,10 @@ def test_scans_equal_plain_windows_when_groups_span_chunks(spark):
     random = Random(1)
     keys = ["hot"] * 10 + [None] * 5 + list("abcdefghijklmnop")
     rows = spark.createDataFrame(
-        [(random.choice(keys), at, random.choice([None, random.randint(-99, 99)])) for at in range(900)],
+        [
+            (random.choice(keys), at, random.choice([None, random.randint(-99, 99)]))
+            for at in range(900)
+        ],
         "key string, at int, value bigint",
     )
     group = Window.partitionBy("key")
@@ -54,12 +57,15 @@ def test_scans_equal_plain_windows_when_groups_span_chunks(spark):
     )
 
 
-def test_components_of_a_long_chain_a_star_a_cycle_and_a_loop(spark):
+@pytest.mark.parametrize("batch_rows", ["1", "50", "10000"])
+def test_components_of_a_long_chain_a_star_a_cycle_and_a_loop(spark, batch_rows):
     chain, star = range(600), range(1000, 1300)
     edges = [(node, node + 1) for node in chain[:-1]] + [(node, 1000) for node in star]
     edges += [(-1, -2), (-2, -3), (-3, -1), (-2, -1), (2000, 2000)]
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}):
+        labelled = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()
     found = defaultdict(set)
-    for node, label in connected_components(spark.createDataFrame(edges, "a long, b long")).collect():
+    for node, label in labelled:
         found[label].add(node)
     assert sorted(found.values(), key=min) == [{-1, -2, -3}, set(chain), set(star), {2000}]
     assert all(label in nodes for label, nodes in found.items())
@@ -79,17 +85,20 @@ def test_cooccurrence_counts_across_stripe_borders(spark):
 @pytest.mark.parametrize("threshold", [Fraction(1, 5), Fraction(1, 2), Fraction(1)], ids=str)
 def test_the_similarity_join_misses_no_pair(spark, threshold):
     random = Random(3)
-    sets = [{int(random.expovariate(0.15)) for _ in range(random.randint(1, 12))} for _ in range(150)]
+    sets = [
+        {int(random.expovariate(0.15)) for _ in range(random.randint(1, 12))} for _ in range(150)
+    ]
     sets += sets[:5]
     members = [(set_id, member) for set_id, items in enumerate(sets) for member in items]
-    assert bag(similar_sets(spark.createDataFrame(members, "set_id int, member int"), threshold)) == bag(
+    found = similar_sets(spark.createDataFrame(members, "set_id int, member int"), threshold)
+    assert bag(found) == bag(
         (a, b, len(left), len(right), len(left & right))
         for (a, left), (b, right) in combinations(enumerate(sets), 2)
         if Fraction(len(left & right), len(left | right)) >= threshold
     )
 
 
-@pytest.mark.parametrize("broad_share", [0, 1 / 8, 1e9], ids=["over_63_broad", "mixed", "none_broad"])
+@pytest.mark.parametrize("broad_share", [0, 1 / 8, 1e9], ids=["too_many", "some", "none"])
 def test_partner_counts_do_not_depend_on_which_keys_are_broad(spark, monkeypatch, broad_share):
     monkeypatch.setattr(partners, "BROAD_SHARE", broad_share)
     random = Random(4)

@@ -8,7 +8,9 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from slotcast.functions.ids import exact_id, split_ids
-from slotcast.functions.payloads import decode_json, decode_text, json_kind
+from slotcast.functions.payloads import decode_json, decode_text
+from slotcast.reports.policy import decode_slot_payloads
+from tests.support import bag, slot
 
 BAD = object()
 
@@ -56,7 +58,8 @@ def test_long_texts_are_decoded_whole(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.lists(st.text()), min_size=20))
 def test_any_list_of_strings_round_trips(spark, lists):
-    expected = {json.dumps(items, ensure_ascii=ascii): items for items in lists for ascii in (True, False)}
+    expected = {json.dumps(items): items for items in lists}
+    expected |= {json.dumps(items, ensure_ascii=False): items for items in lists}
     assert apply(spark, decode_text, expected) == expected
 
 
@@ -68,7 +71,8 @@ def test_json_decoding_agrees_with_a_strict_parser_on_mutated_documents(spark):
         text = random.choice(seeds)
         for _ in range(random.randint(1, 2)):
             at = random.randrange(len(text) + 1)
-            text = text[:at] + random.choice(["", *'[]{},:"\\ \n1x']) + text[at + random.randint(0, 1) :]
+            inserted = random.choice(["", *'[]{},:"\\ \n1x'])
+            text = text[:at] + inserted + text[at + random.randint(0, 1) :]
         texts.add(text)
     decoded = apply(spark, lambda text: F.to_json(decode_json(text)), texts)
     assert {text: strict_json(value) for text, value in decoded.items()} == {
@@ -76,18 +80,21 @@ def test_json_decoding_agrees_with_a_strict_parser_on_mutated_documents(spark):
     }
 
 
-def test_json_kinds(spark):
-    expected = {
+def test_extra_data_is_classified_only_if_it_is_sound(spark, source_of):
+    kinds = {
         " [] ": "array",
         "{}": "object",
         '"null"': "string",
         "-1e3": "number",
+        "1e400": "number",
         "false": "boolean",
         "null": "null",
         "nul": None,
-        None: None,
+        None: "array",
     }
-    assert apply(spark, lambda text: json_kind(decode_json(text)), expected) == expected
+    source = source_of(slot=[slot(number, ext_info=text) for number, text in enumerate(kinds)])
+    decoded = decode_slot_payloads(spark, source).select("slot_id", "ext_kind")
+    assert bag(decoded) == bag(enumerate(kinds.values()))
 
 
 def test_id_lists_are_split_without_cleaning(spark):

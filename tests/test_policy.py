@@ -4,6 +4,7 @@ import pytest
 
 from slotcast.plans.lookups import RULE_COLUMNS
 from slotcast.previews.policy import daily_run, policy_documents
+from slotcast.reports.messages import display_rule_gaps
 from slotcast.reports.policy import policy_rows, render_slot_text, slot_display_rules
 from tests.support import AT_SCALE, DEFAULT_ROWS, bag, settings, slot, stated
 
@@ -131,3 +132,15 @@ def test_an_ambiguous_timing_is_harmless_for_slots_without_policy_rows(
     with settings(spark, session_settings):
         assert [row.slot_id for row in policy_rows(spark, source).collect()] == [1]
         assert dict(daily_run(spark, source).collect())["published"] == 1
+
+
+def test_the_rule_report_names_blank_dropped_and_ambiguous_timings(spark, source_of):
+    slots = [slot(number, exposure_id=str(number)) for number in (1, 2, 3, 6)]
+    gaps = display_rule_gaps(spark, source_of(slot=slots, exposure_slot_attr=AMBIGUOUS_TIMINGS))
+    assert bag(gaps.select("exposure_id", "rule", "problem")) == bag(
+        [
+            ("3", "display_general_policy", "ambiguous"),
+            ("6", "display_general_policy", "dropped"),
+            ("6", "display_epg_policy", "blank"),
+        ]
+    )

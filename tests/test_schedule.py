@@ -1,11 +1,12 @@
-from datetime import datetime, timedelta
+from calendar import timegm
+from datetime import datetime
 from itertools import product
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from slotcast.functions.schedule import is_active, may_be_active
+from slotcast.functions.schedule import active_span, covers, is_active, may_be_active
 from slotcast.functions.times import format_time, parse_time
 from slotcast.reports.policy import active_slots
 from slotcast.run import Run
@@ -52,18 +53,20 @@ def test_a_midnight_build_keeps_the_morning_slots_that_a_noon_build_drops(spark,
     assert active_slots(spark, source, Run(datetime(2024, 1, 14, 12))).count() == 0
 
 
-def test_the_scan_bound_never_excludes_an_active_slot(spark):
-    times = [day + clock for day, clock in product(DAYS, CLOCKS)] + MISTYPED_TIMES
+def test_the_scan_bound_and_the_span_agree_with_the_rules(spark):
+    times = [day + clock for day, clock in product(DAYS, [*CLOCKS, "0", " ", "9"])] + MISTYPED_TIMES
     slots = spark.createDataFrame(
         product(times, times, ["1", "14", None]), "start_dt string, end_dt string, nudge_id string"
     )
     for clock in ("000000", "120000", "235959"):
         active = slots.where(is_active("20240115", clock))
         assert set(bag(active.select(may_be_active("20240115", "20240115")))) == {(True,)}
+        assert bag(slots.where(covers(active_span(clock), "20240115"))) == bag(active)
 
 
 def test_mistyped_times_parse_to_null(spark):
-    texts = [*MISTYPED_TIMES, "20230229000000", "20240115235960", "202401150800001", "00001231000000"]
+    near_misses = ["20230229000000", "20240115235960", "202401150800001", "00001231000000"]
+    texts = MISTYPED_TIMES + near_misses
     frame = spark.createDataFrame([(text,) for text in texts], "text string")
     assert bag(frame.select(parse_time(F.col("text")))) == {(None,): len(texts)}
 
@@ -71,9 +74,10 @@ def test_mistyped_times_parse_to_null(spark):
 @settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.datetimes().map(lambda moment: moment.replace(microsecond=0)), min_size=50))
 def test_real_times_round_trip_through_seconds(spark, moments):
-    moments += [datetime(2024, 3, 10, 2, 30), datetime(1582, 10, 10), datetime(9999, 12, 31, 23, 59, 59)]
+    moments += [datetime(2024, 3, 10, 2, 30), datetime(1582, 10, 10)]
+    moments += [datetime(1, 1, 1), datetime(9999, 12, 31, 23, 59, 59)]
     expected = [
-        (f"{moment.year:04d}{moment:%m%d%H%M%S}", (moment - datetime(1970, 1, 1)) // timedelta(seconds=1))
+        (f"{moment.year:04d}{moment:%m%d%H%M%S}", timegm(moment.timetuple()))
         for moment in moments
     ]
     seconds = parse_time(F.col("text"))

@@ -1,5 +1,4 @@
 import io
-import json
 from unittest.mock import MagicMock
 from urllib.error import HTTPError
 
@@ -44,7 +43,7 @@ def test_every_document_arrives_once_despite_retries(spark, source, cluster, tmp
 @pytest.mark.parametrize(
     ("fault", "message"), [("refuses", "mapping conflict"), ("loses_one", "19 of 20")]
 )
-def test_aliases_move_only_once_a_load_is_complete(spark, source, cluster, tmp_path, fault, message):
+def test_aliases_move_only_after_a_complete_load(spark, source, cluster, tmp_path, fault, message):
     search_index_load(spark, source, RUN.shifted(days=-1), cluster)
     before = cluster.aliases()
     (tmp_path / fault).touch()
@@ -74,10 +73,12 @@ def test_requests_carry_the_headers_and_give_up_on_a_cluster_that_stays_busy(mon
 
     monkeypatch.setattr(search, "urlopen", MagicMock(side_effect=busy))
     # The address and the key are made up for this test.
-    cluster = SearchCluster("https://search.invalid/", {"Authorization": "ApiKey none"}, first_pause=0)
+    headers = {"Authorization": "ApiKey none"}
+    cluster = SearchCluster("https://search.invalid/", headers, first_pause=0)
     with pytest.raises(SearchError, match="503: try later"):
         cluster.has_index("i")
     request = search.urlopen.call_args.args[0]
-    assert (request.full_url, request.get_header("Authorization")) == ("https://search.invalid/i", "ApiKey none")
+    assert request.full_url == "https://search.invalid/i"
+    assert request.get_header("Authorization") == "ApiKey none"
     assert search.urlopen.call_count == cluster.attempts
     assert "ApiKey" not in repr(cluster)

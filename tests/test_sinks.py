@@ -89,7 +89,8 @@ def test_a_version_cannot_be_rewritten(spark, tmp_path):
 
 def test_a_replaced_partition_shrinks_or_empties_and_others_stay(spark, tmp_path):
     store = two_tables(spark, tmp_path)
-    store.replace([("01",), ("02",), ("03",)], both(spark, ("01", 1), ("01", 2), ("02", 3), ("03", 4)))
+    rows = both(spark, ("01", 1), ("01", 2), ("02", 3), ("03", 4))
+    store.replace([("01",), ("02",), ("03",)], rows)
     assert store.replace([("01",), ("02",)], both(spark, ("01", 5))) == {"left": 1, "right": 1}
     assert bag(store.read("right")) == bag([("01", 5), ("03", 4)])
     store.replace([("03",)], both(spark))
@@ -136,10 +137,12 @@ def test_bulk_pairs_survive_small_files_small_splits_and_hostile_ids(spark, tmp_
     ids = [f'{number}\n{{"index":{{"_index":가' for number in range(200)]
     rows = [(key, json.dumps({"id": key})) for key in ids]
     folder = tmp_path / "bulk"
-    write_bulk_files(spark.createDataFrame(rows, "id string, document string"), "i", "id", str(folder), 7)
+    frame = spark.createDataFrame(rows, "id string, document string")
+    write_bulk_files(frame, "i", "id", str(folder), per_file=7)
     for file in folder.glob("part-*"):
         lines = [json.loads(line) for line in file.read_text(encoding="utf-8").splitlines()]
         for action, source in zip(lines[::2], lines[1::2], strict=True):
             assert action == {"index": {"_index": "i", "_id": source["id"]}}
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "97"}):
-        assert bag(read_bulk_files(spark, str(folder))) == bag((key, "i", text) for key, text in rows)
+        read_back = bag(read_bulk_files(spark, str(folder)))
+    assert read_back == bag((key, "i", text) for key, text in rows)

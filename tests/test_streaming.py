@@ -1,5 +1,6 @@
 """Each stream is fed out of order, stopped, and made to redo a batch as it would after a crash."""
 
+from collections import Counter
 from pathlib import Path
 from random import Random
 
@@ -29,7 +30,8 @@ def drive(spark, tmp_path):
             for name, rows in shuffled.items():
                 (tmp_path / name).mkdir(exist_ok=True)
                 for file in files:
-                    pq.write_table(arrow_table(name, rows[file::3]), tmp_path / name / f"{file}.parquet")
+                    location = tmp_path / name / f"{file}.parquet"
+                    pq.write_table(arrow_table(name, rows[file::3]), location)
             catch_up(follow(*(read_feed(spark, name, f"{tmp_path}/{name}", 1) for name in tables)))
             if files == (0, 1):
                 # Without its commit marker, the batch counts as written but never acknowledged.
@@ -62,9 +64,10 @@ def test_audiences_end_as_a_full_count(spark, tmp_path, drive, awkward_source):
 def test_the_policy_feed_holds_every_policy_row_once(spark, tmp_path, drive, awkward_source):
     feed, tables = PolicyFeed(spark, f"{tmp_path}/out"), open_tables(spark, awkward_source)
     drive(feed.root, lambda slots: feed.follow(slots, tables, RUN), slot=ROWS["slot"])
-    lost = {row["slot_id"]: row["lost_rows"] for row in stated(awkward_source, "policy_quarantine")}
+    repairs = stated(awkward_source, "policy_quarantine")
+    lost = Counter({row["slot_id"]: row["lost_rows"] for row in repairs})
     assert bag(feed.per_slot()) == bag(
-        (row["slot_id"], row["row_count"] - lost.get(row["slot_id"], 0), lost.get(row["slot_id"], 0))
+        (row["slot_id"], row["row_count"] - lost[row["slot_id"]], lost[row["slot_id"]])
         for row in stated(awkward_source, "policy_fanout")
         if row["row_count"]
     )
@@ -83,7 +86,8 @@ def test_links_meet_their_slots_whichever_comes_first(spark, tmp_path, drive, aw
 
 
 def test_edit_counts_take_in_rows_that_are_years_late(spark, tmp_path, drive):
-    saved = ["20240109120000", "20240109120001", "20240109125959", "20200101000000", "20240230000000"]
+    saved = ["20240109120000", "20240109120001", "20240109125959"]
+    saved += ["20200101000000", "20240230000000"]
     slots = [slot(number, apply_dt=moment) for number, moment in enumerate(saved * 3)]
     slots.append(slot(99, apply_dt="20240109123000", exposure_id=None, start_dt="soon"))
     counts = EditCounts(spark, f"{tmp_path}/out")
