@@ -76,6 +76,11 @@ def daily(spark: SparkSession, args: Namespace) -> dict:
     return {"version": run.version, **counts.metrics()}
 
 
+def status(spark: SparkSession, args: Namespace) -> None:
+    """Show the rows and slots that a daily target holds per dataset and day."""
+    _deliver(PolicyTarget(spark, args.target).inventory(), args)
+
+
 def replace_day(spark: SparkSession, args: Namespace) -> dict:
     """Replace one day and software version in a shared document store."""
     store = SharedPolicyStore(spark, args.target)
@@ -194,6 +199,7 @@ def build_parser() -> ArgumentParser:
 
     run = ("--run-time", "--day-offset", "--stb-ver")
     command(daily, "--source", "--target", *run, "--on-invalid")
+    command(status, "--target", "--output")
     command(replace_day, "--source", "--target", *run, "--on-invalid")
     command(devices, "--source", "--target", "--run-time", "--promote")
     command(bulk_files, "--source", "--target", "--run-time")

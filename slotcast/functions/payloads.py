@@ -18,19 +18,23 @@ _LIST_DIALECT = {
     "allowUnquotedControlChars": "true",
 }
 
-
-def is_text_list(text: Column) -> Column:
-    """Whether the text is one bracketed list of single- or double-quoted strings. Never null."""
-    return F.coalesce(text.rlike(_STRING_LIST), F.lit(False))
+_KIND_BY_OPENING = {
+    "{": "object",
+    "[": "array",
+    '"': "string",
+    "t": "boolean",
+    "f": "boolean",
+    "n": "null",
+}
 
 
 def decode_text(text: Column) -> Column:
-    """The strings of a text list as ``array<string>``.
+    """The items of exactly one bracketed list of single- or double-quoted strings.
 
     The shape is checked first because ``from_json`` alone accepts numbers, nulls and trailing junk.
     """
     items = F.from_json(F.regexp_replace(text, _FINAL_COMMA, "]"), "array<string>", _LIST_DIALECT)
-    return F.when(is_text_list(text), items)
+    return F.when(text.rlike(_STRING_LIST), items)
 
 
 def decode_json(text: Column) -> Column:
@@ -48,12 +52,5 @@ def decode_json(text: Column) -> Column:
 
 def json_kind(text: Column) -> Column:
     """Which of JSON's six types a valid JSON text holds."""
-    first = F.regexp_substr(text, F.lit(r"\S"))
-    return (
-        F.when(first == "{", "object")
-        .when(first == "[", "array")
-        .when(first == '"', "string")
-        .when(first.isin("t", "f"), "boolean")
-        .when(first == "n", "null")
-        .when(first.isNotNull(), "number")
-    )
+    kinds = F.map_from_arrays(F.lit(list(_KIND_BY_OPENING)), F.lit(list(_KIND_BY_OPENING.values())))
+    return F.coalesce(kinds[F.regexp_substr(text, F.lit(r"\S"))], F.lit("number"))

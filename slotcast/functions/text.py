@@ -39,13 +39,12 @@ def image_url(file: Column) -> Column:
     return fill(IMAGE_URL, file=file)
 
 
-def template_text(front: Column, back: Column, base: Column, accent: Column) -> Column:
-    """A JSON array of the two coloured halves. A half with a missing piece is JSON null."""
-    halves = F.array(
+def template_halves(front: Column, back: Column, base: Column, accent: Column) -> Column:
+    """An array of the two coloured halves of a template. A half with a missing piece is null."""
+    return F.array(
         fill(FRONT_HALF, text=front, base=base, accent=accent),
         fill(BACK_HALF, text=back, base=base),
     )
-    return F.to_json(halves)
 
 
 def manual_text(text: Column, base: Column, accent: Column) -> Column:

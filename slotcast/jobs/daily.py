@@ -7,10 +7,12 @@ from dataclasses import dataclass, field
 from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.jobs.history import History, Replaced
-from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, render_policy
+from slotcast.operators.groups import union_all
+from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, document_fields, render_policy
 from slotcast.plans.history import HISTORY_TABLES
 from slotcast.plans.policy import POLICY_TABLES
 from slotcast.run import Run
@@ -80,6 +82,21 @@ class PolicyTarget:
         """The rows that the run with this version name set aside."""
         return self.quarantine.read("rejected", [(version,)])
 
+    def inventory(self) -> DataFrame:
+        """Rows and slots per day in the visible policy and each history table, as stored."""
+        policy = document_fields(self.policy.read(), "slot_id bigint, nudge_date string")
+        datasets = {
+            "policy": policy.withColumn("save_date", F.substring("nudge_date", 1, 8)),
+            **self.history.read(),
+        }
+        rows = union_all(
+            stored.select(F.lit(name).alias("dataset"), "save_date", "slot_id")
+            for name, stored in datasets.items()
+        )
+        return rows.groupBy("dataset", F.col("save_date").alias("target_day")).agg(
+            F.count("*").alias("row_count"), F.count_distinct("slot_id").alias("slots")
+        )
+
     def list_versions(self) -> DataFrame:
         """Every stored policy: its target day, its size, and whether readers see it."""
         current = self.policy.current()

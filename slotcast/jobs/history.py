@@ -21,6 +21,12 @@ log = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 16
 
+_WHAT_ROWS_ARE = {
+    "slot_hist": "slots",
+    "slot_seg_hist": "segment_links",
+    "slot_stb_model_hist": "group_links",
+}
+
 
 @dataclass(frozen=True)
 class Replaced:
@@ -52,7 +58,8 @@ class History:
     def row_counts(self, days: Sequence[str]) -> DataFrame:
         """``(table_name, save_date, row_count)`` for each table and day, 0 where there is none."""
         calendar = self.store.spark.range(1).select(
-            F.explode(F.lit(list(days))).alias("save_date"), F.lit(0).alias("stored")
+            F.explode(F.lit(list(days)).cast("array<string>")).alias("save_date"),
+            F.lit(0).alias("stored"),
         )
         rows = union_all(
             stored.select("save_date", F.lit(1).alias("stored"))
@@ -62,6 +69,12 @@ class History:
         )
         return rows.groupBy("table_name", "save_date").agg(F.sum("stored").alias("row_count"))
 
+    def day_sizes(self) -> DataFrame:
+        """One row per stored day, with the rows that each table holds for it."""
+        per_day = self.row_counts(self.days()).groupBy("save_date")
+        sizes = per_day.pivot("table_name", list(self.store.schemas)).sum("row_count")
+        return sizes.withColumnsRenamed(_WHAT_ROWS_ARE)
+
     def replace_days(self, tables: Tables, days: Sequence[str], clock: str) -> dict[str, Replaced]:
         """Snapshot ``days`` as a build at ``clock`` sees them, in place of what they held."""
         partitions = [(day,) for day in days]

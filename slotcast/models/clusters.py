@@ -25,12 +25,14 @@ def device_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> D
 
 
 def _with_clusters(devices: DataFrame, clusters: int) -> DataFrame:
+    if devices.isEmpty():
+        return devices.withColumn("cluster_id", F.lit(0))
     hashing = HashingTF(inputCol="segments", outputCol="features", numFeatures=DIMENSIONS)
     vectors = hashing.setBinary(True).transform(devices)
-    # K-means needs at least two different points.
-    if not vectors.selectExpr("min(hash(features)) < max(hash(features))").first()[0]:
-        return devices.withColumn("cluster_id", F.lit(0))
-    learner = KMeans(k=clusters, predictionCol="cluster_id", maxIter=MAX_ITERATIONS, seed=SEED)
+    # Only the row solver copes with fewer distinct points than clusters.
+    learner = KMeans(
+        k=clusters, predictionCol="cluster_id", maxIter=MAX_ITERATIONS, seed=SEED, solver="row"
+    )
     return learner.fit(vectors).transform(vectors).drop("features")
 
 

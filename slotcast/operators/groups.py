@@ -31,10 +31,12 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], *totals: Column) ->
 
 
 def set_digests(members: DataFrame, key: str, member: Column) -> DataFrame:
-    """``(key, digest)``, where keys with the same set of members get the same digest.
+    """``(key, size, digest)``, where keys with the same set of members get the same digest.
 
     The digest combines 128 hash bits of each member in any order, so that sets of any size are
     compared without ever being collected. A member must not be null or occur twice for a key.
     """
     words = [F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)]
-    return members.groupBy(key).agg(F.concat_ws(":", F.count("*"), *words).alias("digest"))
+    size = F.count("*")
+    digest = F.concat_ws(":", size, *words)
+    return members.groupBy(key).agg(size.alias("size"), digest.alias("digest"))

@@ -3,24 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from operator import call
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.payloads import decode_json, decode_text
-from slotcast.operators.staging import materialize_all
+from slotcast.operators.salting import SaltedRows
+from slotcast.operators.staging import materialize
 from slotcast.plans.policy import (
     ADDRESS_COLUMNS,
     MESSAGE_COLUMNS,
     NO_EXT_INFO,
     POLICY_COLUMNS,
-    address,
+    check_lookups,
+    slot_addresses,
     slot_messages,
-    slot_targets,
 )
 from slotcast.run import Run
-from slotcast.session import task_count
+from slotcast.session import concurrently
 from slotcast.sources import Tables
 
 OK, BAD_EXT_INFO, BAD_TXT = "ok", "bad_ext_info", "bad_txt"
@@ -50,9 +52,15 @@ class RenderedPolicy(NamedTuple):
 
 
 def with_decoded_payloads(slots: DataFrame) -> DataFrame:
-    """Decode ``txt`` and ``ext_info`` into ``txt_items`` and ``ext_value``, and add ``status``."""
+    """Decode ``txt`` and ``ext_info`` into ``txt_items`` and ``ext_value``, and add ``status``.
+
+    Only manual text has to be parsed. A template's items are its halves, provided both exist.
+    """
+    halves = F.col("halves")
+    has_both_halves = halves[0].isNotNull() & halves[1].isNotNull()
+    items = F.when(halves.isNull(), decode_text(F.col("txt"))).when(has_both_halves, halves)
     decoded = {
-        "txt_items": decode_text(F.col("txt")),
+        "txt_items": items,
         "ext_value": decode_json(F.coalesce("ext_info", F.lit(NO_EXT_INFO))),
     }
     status = (
@@ -88,44 +96,48 @@ def _json_object(fields: Mapping[str, Column]) -> Column:
 
 
 def _message_fields(run: Run) -> dict[str, Column]:
-    ext_value = F.col("ext_value")
+    ext_value, blank = F.col("ext_value"), F.lit("").cast("variant")
     fields = {name: blank_null(name) for name in MESSAGE_COLUMNS}
     fields["txt"] = F.col("txt_items")
-    fields["ext_info"] = F.when(F.is_variant_null(ext_value), F.lit("").cast("variant")).otherwise(
-        ext_value
-    )
+    fields["ext_info"] = F.when(F.is_variant_null(ext_value), blank).otherwise(ext_value)
     fields["@timestamp"] = F.lit(run.time.isoformat())
     fields["polling_time"] = F.lit(run.polling_time)
     return prune_by_menu(fields)
 
 
+def _rendered_slots(tables: Tables, run: Run) -> DataFrame:
+    """Each active slot as a ``message``, its JSON after the opening brace, or as ``broken``."""
+    decoded = with_decoded_payloads(slot_messages(tables, run))
+    is_ok = F.col("status") == OK
+    message = F.substr(_json_object(_message_fields(run)), F.lit(2))
+    broken = F.struct(*(name for name in REJECTED_COLUMNS if name not in ADDRESS_COLUMNS))
+    return decoded.withColumn("reason", F.col("status")).select(
+        "slot_id",
+        "lookup_fault",
+        F.when(is_ok, message).alias("message"),
+        F.when(~is_ok, broken).alias("broken"),
+    )
+
+
 def render_policy(tables: Tables, run: Run) -> RenderedPolicy:
     """Split the run's policy into finished documents and rows that cannot be decoded.
 
     A slot's payloads are decoded and its part of the JSON is rendered once. The fan-out then only
     puts the four address keys in front of that text.
     """
-    decoded = with_decoded_payloads(slot_messages(tables, run))
-    is_ok = F.col("status") == OK
-    repair_columns = [name for name in REJECTED_COLUMNS if name not in ADDRESS_COLUMNS]
-    message_without_opening = F.substr(_json_object(_message_fields(run)), F.lit(2))
-    rendered = decoded.withColumn("reason", F.col("status")).select(
-        "slot_id",
-        "lookup_fault",
-        F.when(is_ok, message_without_opening).alias("message"),
-        F.when(~is_ok, F.struct(*repair_columns)).alias("broken"),
+    steps = (
+        lambda: materialize(_rendered_slots(tables, run)),
+        lambda: SaltedRows(slot_addresses(tables, run), "slot_id"),
     )
-    # A few bytes of targets become kilobytes of documents, so their size must not decide the tasks.
-    spread_targets = slot_targets(tables, run).repartition(task_count(rendered.sparkSession))
-    slots, targets = materialize_all(rendered, spread_targets)
-
+    slots, addresses = concurrently(tables["slot"].sparkSession, call, steps)
     sound = slots.where(F.col("message").isNotNull()).drop("broken")
-    addressee = _json_object({name: blank_null(name) for name in ADDRESS_COLUMNS})
-    document = F.concat(F.rtrim(addressee, F.lit("}")), F.lit(","), "message")
     broken = slots.where(F.col("broken").isNotNull()).select("lookup_fault", "broken.*")
+
+    address = _json_object({name: blank_null(name) for name in ADDRESS_COLUMNS})
+    document = F.concat(F.rtrim(address, F.lit("}")), F.lit(","), "message")
     return RenderedPolicy(
-        documents=address(sound, targets, tables).select(document.alias("document")),
-        rejected=address(broken, targets, tables).select(*REJECTED_COLUMNS),
+        documents=check_lookups(addresses.join(sound)).select(document.alias("document")),
+        rejected=check_lookups(addresses.join(broken)).select(*REJECTED_COLUMNS),
     )
 
 

@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.functions.text import manual_text, template_text
+from slotcast.functions.text import manual_text, template_halves
 from slotcast.sources import Tables
 
 # Names of the two colours in the settings table.
@@ -56,19 +56,18 @@ def _colors(settings: DataFrame) -> Column:
 
 
 def with_text(slots: DataFrame, tables: Tables) -> DataFrame:
-    """Add ``txt``, the coloured wording, and ``text_fault``.
+    """Add ``txt``, the coloured wording, the ``halves`` of its template, and ``text_fault``.
 
     A slot that names a template never falls back on its manual text, even if the template is gone.
     """
     base, accent = F.col("colors.base"), F.col("colors.accent")
-    wording = F.when(
-        F.col("text_id").isNotNull(),
-        template_text(F.col("front_text"), F.col("back_text"), base, accent),
-    ).otherwise(manual_text(F.col("manual_text"), base, accent))
+    halves = template_halves(F.col("front_text"), F.col("back_text"), base, accent)
+    wording = F.coalesce(F.to_json("halves"), manual_text(F.col("manual_text"), base, accent))
     fault = F.when(F.col("colors.ambiguous"), "system_setting has several rows for one colour")
     return (
         slots.join(tables["nudge_text"], "text_id", "left")
         .withColumn("colors", _colors(tables["system_setting"]))
+        .withColumn("halves", F.when(F.col("text_id").isNotNull(), halves))
         .withColumns({"txt": wording, "text_fault": fault})
         .drop("colors", "front_text", "back_text")
     )

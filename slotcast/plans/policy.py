@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.schedule import specific_time
 from slotcast.functions.text import image_url
 from slotcast.plans.lookups import fail_on_fault, with_display_rules, with_text
-from slotcast.plans.slots import join_models, join_targets, select_active
+from slotcast.plans.slots import fan_out, select_active
 from slotcast.run import Run
 from slotcast.sources import SCHEMAS, Tables
 
@@ -90,18 +90,17 @@ def slot_messages(tables: Tables, run: Run) -> DataFrame:
     )
 
 
-def slot_targets(tables: Tables, run: Run) -> DataFrame:
-    """The segments and groups of the active slots. Ids alone go through these joins, not texts."""
-    return join_targets(select_active(tables["slot"], run).select("slot_id"), tables)
+def slot_addresses(tables: Tables, run: Run) -> DataFrame:
+    """``slot_id`` and the address columns of every policy row. No text goes through these joins."""
+    return fan_out(select_active(tables["slot"], run).select("slot_id"), tables)
 
 
-def address(messages: DataFrame, targets: DataFrame, tables: Tables) -> DataFrame:
-    """Repeat each message for every target and model of its slot, adding the address columns."""
-    addressed = targets.join(messages, "slot_id")
-    return join_models(fail_on_fault(addressed, "lookup_fault", targets.columns), tables)
+def check_lookups(rows: DataFrame) -> DataFrame:
+    """Fail on an ambiguous lookup. It counts only once its message has met an address."""
+    return fail_on_fault(rows, "lookup_fault", ["slot_id", *ADDRESS_COLUMNS])
 
 
 def build_policy(tables: Tables, run: Run) -> DataFrame:
     """The run's policy rows. Nothing is deduplicated, decoded or sorted."""
-    rows = address(slot_messages(tables, run), slot_targets(tables, run), tables)
-    return rows.select(*POLICY_COLUMNS)
+    rows = slot_addresses(tables, run).join(slot_messages(tables, run), "slot_id")
+    return check_lookups(rows).select(*POLICY_COLUMNS)

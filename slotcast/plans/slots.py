@@ -62,10 +62,10 @@ def live_segments(tables: Tables) -> DataFrame:
     return tables["seg"].where(is_live()).select("seg_id", label.alias("seg"))
 
 
-def live_links(tables: Tables) -> DataFrame:
-    """``(slot_id, seg_id)``: every link to a live segment, once."""
-    links = tables["slot_seg"].where(F.col("slot_id").isNotNull()).distinct()
-    return links.join(live_segments(tables), "seg_id", "left_semi").select("slot_id", "seg_id")
+def per_live_segment(slots: DataFrame, tables: Tables, *columns: str | Column) -> DataFrame:
+    """``seg_id``, ``slot_id`` and the slot's ``columns``, once however often the link repeats."""
+    links = slots.select("slot_id", *columns).join(tables["slot_seg"], "slot_id").distinct()
+    return links.join(live_segments(tables).select("seg_id"), "seg_id")
 
 
 def join_live_segments(slots: DataFrame, tables: Tables) -> DataFrame:

@@ -19,6 +19,7 @@ from slotcast.sources import Source, open_tables
 
 # How much later in the day than the regular build a rebuild is tried.
 REBUILD_HOURS = 6
+OLDER_STB_VER = "v531"
 
 
 def daily_run(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
@@ -94,7 +95,7 @@ def policy_replace_day(spark: SparkSession, source: Source, run: Run = EXAMPLE_R
     store = SharedPolicyStore(spark, scratch_folder(spark))
     builds = (
         run.shifted(days=-1),
-        replace(run, stb_ver="v531"),
+        replace(run, stb_ver=OLDER_STB_VER),
         run,
         run.shifted(hours=REBUILD_HOURS),
     )

@@ -7,6 +7,8 @@ UNION ALL SELECT 'rejected', count(*) FROM built WHERE status <> 'ok'
 UNION ALL SELECT 'published', count(*) FROM built WHERE status = 'ok'
 UNION ALL SELECT table_name || '_deleted', 0 FROM history_table
 UNION ALL
-SELECT table_name || '_inserted', count(*) FILTER (day = '20240115' AND clock = '120000')
+SELECT table_name || '_inserted', count(*) FILTER (
+    day = '20240115' AND clock = '120000' AND EXISTS (FROM built WHERE status = 'ok')
+)
 FROM history_table LEFT JOIN history_on USING (table_name)
 GROUP BY table_name

@@ -16,7 +16,7 @@ from slotcast.plans.audience import (
     segment_sets,
     with_refusal,
 )
-from slotcast.plans.slots import known_menus, live_links, live_segments, select_active
+from slotcast.plans.slots import known_menus, live_segments, per_live_segment, select_active
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.sources import Source, open_tables
 
@@ -66,7 +66,7 @@ def segment_retirement_impact(
 ) -> DataFrame:
     """What switching a segment off would cost: the active slots and devices that have no other."""
     tables = open_tables(spark, source)
-    links = live_links(tables).join(select_active(tables["slot"], run), "slot_id", "left_semi")
+    links = per_live_segment(select_active(tables["slot"], run), tables)
     members = memberships(current_devices(tables), tables)
     return (
         live_segments(tables)

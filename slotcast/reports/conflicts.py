@@ -14,7 +14,7 @@ from slotcast.operators.components import connected_components
 from slotcast.operators.groups import with_group_totals
 from slotcast.operators.ordered import before, in_chunks, scan_chunks, scan_groups
 from slotcast.operators.staging import materialize
-from slotcast.plans.slots import live_links, with_periods
+from slotcast.plans.slots import per_live_segment, with_periods
 from slotcast.sources import Source, Tables, open_tables
 
 PLACEMENT = ["seg_id", "exposure_id"]
@@ -23,7 +23,8 @@ SPOT = [*PLACEMENT, "slot_idx"]
 
 def _bookings(tables: Tables, place: list[str]) -> DataFrame:
     """The period of each slot on each live segment, if all columns of its ``place`` are known."""
-    booked = with_periods(tables["slot"]).join(live_links(tables), "slot_id")
+    slots = with_periods(tables["slot"])
+    booked = per_live_segment(slots, tables, "exposure_id", "slot_idx", "starts", "ends")
     return booked.select(*place, "slot_id", "starts", "ends").dropna(subset=place)
 
 

@@ -73,11 +73,11 @@ def segment_families(spark: SparkSession, source: Source, threshold: Fraction =
 
     segments = (
         live_segments(tables)
-        .join(segment_sizes(members), "seg_id", "left")
+        .join(audiences, "seg_id", "left")
         .join(families.toDF("seg_id", "component"), "seg_id", "left")
         .select(
             "seg_id",
-            F.coalesce("devices", F.lit(0)).alias("devices"),
+            F.coalesce("size", F.lit(0)).alias("devices"),
             F.coalesce("component", "seg_id").alias("component"),
         )
     )

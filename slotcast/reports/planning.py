@@ -19,9 +19,9 @@ from slotcast.functions.schedule import (
 from slotcast.functions.times import format_time, parse_time
 from slotcast.operators.ordered import before, scan_groups
 from slotcast.plans.slots import (
-    live_links,
     live_segments,
     per_active_day,
+    per_live_segment,
     with_periods,
     with_seconds,
     with_spans,
@@ -59,7 +59,8 @@ def schedule_calendar(
     """What each live segment will get from the next ``days`` builds, empty days included."""
     tables = open_tables(spark, source)
     coming = run.coming_days(days)
-    links = with_spans(tables["slot"], coming, run.clock).join(live_links(tables), "slot_id")
+    slots = with_spans(tables["slot"], coming, run.clock)
+    links = per_live_segment(slots, tables, "span", "nudge_id", "exposure_id")
     scheduled = (
         per_active_day(links, coming, "target_day")
         .groupBy("target_day", "seg_id")

@@ -139,7 +139,8 @@ def duplicate_slots(spark: SparkSession, source: Source) -> DataFrame:
 
     def target_set(table: str, column: str) -> DataFrame:
         links = tables[table].dropna().join(suspects, "slot_id", "left_semi").distinct()
-        return set_digests(links, "slot_id", F.col(column)).toDF("slot_id", f"{column}_set")
+        digests = set_digests(links, "slot_id", F.col(column))
+        return digests.selectExpr("slot_id", f"digest AS {column}_set")
 
     signature = F.to_json(F.struct("signature", "seg_id_set", "stb_type_set"))
     signed = (

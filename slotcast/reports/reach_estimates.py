@@ -8,14 +8,21 @@ from pyspark.sql import functions as F
 from slotcast.operators.groups import set_digests
 from slotcast.operators.staging import materialize, materialize_all
 from slotcast.plans.audience import current_devices, listed_segments, refused_menus
-from slotcast.plans.slots import live_links, live_segments, per_active_day, with_menu, with_spans
+from slotcast.plans.slots import (
+    live_segments,
+    per_active_day,
+    per_live_segment,
+    with_menu,
+    with_spans,
+)
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.session import task_count
 from slotcast.sources import Source, Tables, open_tables
 
-# 2^14 registers: at most 16 kB per sketch, a standard error of 0.8%, and exact for small audiences.
+# 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
 SMALL_SKETCH_BYTES = 1024
+MAX_GATHERED_SEGMENTS = 1_000
 DAYS_PER_WEEK = 7
 WHOLE_WEEK = "week"
 
@@ -36,39 +43,35 @@ def audience_sketches(tables: Tables) -> DataFrame:
 
 
 def estimate_reach(links: DataFrame, sketches: DataFrame) -> DataFrame:
-    """``(slot_id, reach)`` for any distinct ``(slot_id, seg_id)`` links, from stored sketches.
+    """``(slot_id, segments, reach)`` for any distinct ``(slot_id, seg_id)`` links, from sketches.
 
     Each distinct set of segments is estimated once, so equal sets get equal estimates.
     """
     sets = materialize(set_digests(links, "slot_id", F.col("seg_id")))
-    one_per_set = materialize(sets.groupBy("digest").agg(F.min("slot_id").alias("slot_id")))
-    # The few large sketches are linked most often. Joining them last keeps their copies out of the
-    # shuffle whenever Spark finds them small enough to broadcast.
+    one_per_set = materialize(sets.groupBy("digest", "size").agg(F.min("slot_id").alias("slot_id")))
     is_small = F.length("sketch") <= SMALL_SKETCH_BYTES
-    merged = F.hll_union_agg(F.coalesce("small", "large"))
-    estimates = materialize(
-        links.join(one_per_set, "slot_id")
-        .join(sketches.where(is_small).toDF("seg_id", "small"), "seg_id", "left")
-        .repartition(task_count(links.sparkSession), "digest")
-        .join(sketches.where(~is_small).toDF("seg_id", "large"), "seg_id", "left")
-        .groupBy("digest")
-        .agg(F.hll_sketch_estimate(merged).alias("reach"))
-    )
-    return sets.join(estimates, "digest").select("slot_id", "reach")
+    small = sketches.where(is_small).selectExpr("seg_id", "sketch AS small")
+    large = sketches.where(~is_small).selectExpr("seg_id", "sketch AS large")
+
+    def merged(parts: DataFrame) -> DataFrame:
+        reach = F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("small", "large")))
+        return parts.join(large, "seg_id", "left").groupBy("digest").agg(reach.alias("reach"))
+
+    # The few large sketches are linked most often. Bringing each set together before they are
+    # joined keeps their copies out of the shuffle. A huge set is merged where its parts lie.
+    parts = links.join(one_per_set, "slot_id").join(small, "seg_id", "left")
+    is_huge = F.col("size") > MAX_GATHERED_SEGMENTS
+    gathered = parts.where(~is_huge).repartition(task_count(links.sparkSession), "digest")
+    estimates = materialize(merged(gathered).unionByName(merged(parts.where(is_huge))))
+    return sets.join(estimates, "digest").selectExpr("slot_id", "size AS segments", "reach")
 
 
 def approx_slot_reach(spark: SparkSession, source: Source) -> DataFrame:
     """For every slot, past or planned, its live segments and about how many devices they hold."""
     tables = open_tables(spark, source)
-    links, sketches = materialize_all(live_links(tables), audience_sketches(tables))
-    segments = links.groupBy("slot_id").agg(F.count("*").alias("segments"))
-    return (
-        tables["slot"]
-        .select("slot_id")
-        .join(segments, "slot_id", "left")
-        .join(estimate_reach(links, sketches), "slot_id", "left")
-        .fillna(0)
-    )
+    links = per_live_segment(tables["slot"], tables)
+    estimates = estimate_reach(*materialize_all(links, audience_sketches(tables)))
+    return tables["slot"].select("slot_id").join(estimates, "slot_id", "left").fillna(0)
 
 
 def approx_daily_reach(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
@@ -80,7 +83,7 @@ def approx_daily_reach(spark: SparkSession, source: Source, run: Run = EXAMPLE_R
     # Slots collapse to the spans in which a menu serves a segment, and devices to one sketch per
     # segment and set of refused menus. Only these two summaries are joined.
     served = (
-        per_active_day(slots.join(live_links(tables), "slot_id"), days, "day")
+        per_active_day(per_live_segment(slots, tables, "menu_id", "span"), days, "day")
         .select("seg_id", "menu_id", F.explode(F.array("day", F.lit(WHOLE_WEEK))).alias("span"))
         .distinct()
     )

@@ -22,6 +22,7 @@ SPLIT_KEYS = {
 }
 
 FETCH_ROWS = 10_000
+MAX_BROADCAST_ROWS = 10_000
 
 
 class JdbcSource(DeclaredTables):
@@ -51,9 +52,12 @@ class JdbcSource(DeclaredTables):
         key = SPLIT_KEYS.get(table)
         rows = self._read(relation, self._ranges(relation, key).predicates() if key else None)
         check_schema(table, rows.schema)
-        return rows.select(
+        declared = rows.select(
             [F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[table]]
         )
+        # Spark cannot size a database table, and would shuffle whatever a code list is joined to.
+        is_short = key is None and rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
+        return F.broadcast(declared) if is_short else declared
 
     def _ranges(self, relation: str, key: str) -> KeyRanges:
         bounds = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {relation}) bounds"

@@ -36,6 +36,9 @@ def test_a_day_in_the_life_of_a_policy_target(spark, call, source, tmp_path):
     assert call("backfill", *places, "2024-01-12", "2024-01-14") == ["20240112", "20240114"]
     assert len(call("withdraw-day", "--target", tmp_path, "2024-01-13")["unreferenced"]) == 3
     assert PolicyTarget(spark, str(tmp_path)).history.days() == ["20240112", "20240114"]
+    call("status", "--target", tmp_path, "--output", tmp_path / "status")
+    stored = bag(spark.read.parquet(f"{tmp_path}/status"))
+    assert {("policy", "20240113", 1, 1), ("slot_hist", "20240114", 2, 2)} <= stored.keys()
 
 
 def test_a_device_export_is_promoted_separately(call, source, tmp_path):

@@ -7,7 +7,7 @@ from math import ceil, floor
 from slotcast.reports.planning import QUANTILES, approx_schedule_quantiles
 from slotcast.reports.quality import HOT_KEY_COLUMNS, approx_heavy_hitters
 from slotcast.reports.reach_estimates import approx_daily_reach, approx_slot_reach
-from tests.support import run_sql, sets_by, stated
+from tests.support import report, run_sql, sets_by, slot, stated
 
 
 def column(source: str, table: str, name: str) -> list:
@@ -36,6 +36,19 @@ def test_slot_reach_estimates(spark, any_source):
         assert_close(reach, len(willing & set().union(*(audience[seg_id] for seg_id in segments))))
 
 
+def test_slot_reach_for_thousands_of_segments_and_for_a_broad_one(spark, source_of):
+    source = source_of(
+        slot=[slot(1), slot(2), slot(3)],
+        seg=[(seg_id, "", "N", "Y") for seg_id in range(3001)],
+        slot_seg=[*((1, seg_id) for seg_id in range(1, 3001)), (2, 0), (2, 1), (3, 1)],
+        stb_info=[report(f"d{number}", number, f"0,{number}") for number in range(20_000)],
+    )
+    rows = sorted(approx_slot_reach(spark, source).collect())
+    assert [row.segments for row in rows] == [3000, 2, 1]
+    for row, exact in zip(rows, [3000, 20_000, 1]):
+        assert_close(row.reach, exact)
+
+
 def test_daily_reach_estimates(spark, any_source):
     audience = sets_by(stated(any_source, "membership"), "seg_id", "stb_id")
     linked = sets_by(stated(any_source, "live_link"), "slot_id", "seg_id")
@@ -44,10 +57,10 @@ def test_daily_reach_estimates(spark, any_source):
     menus = {row["exposure_id"]: row["menu_id"] for row in placements}
     days = [str(day) for day in range(20240115, 20240122)]
     served = {key: set() for key in product(set(menus.values()) - {None}, [*days, "week"])}
-    for slot in stated(any_source, "active_on", where="clock = '120000'"):
-        if (menu := menus.get(slot["exposure_id"])) and slot["day"] in days:
-            for span in (slot["day"], "week"):
-                served[menu, span] |= linked[slot["slot_id"]]
+    for row in stated(any_source, "active_on", where="clock = '120000'"):
+        if (menu := menus.get(row["exposure_id"])) and row["day"] in days:
+            for span in (row["day"], "week"):
+                served[menu, span] |= linked[row["slot_id"]]
 
     rows = approx_daily_reach(spark, any_source).collect()
     assert sorted((row.menu_id, row.span) for row in rows) == sorted(served)
@@ -59,11 +72,11 @@ def test_daily_reach_estimates(spark, any_source):
 
 def test_schedule_quantiles(spark, any_source):
     values = defaultdict(list)
-    for slot in stated(any_source, "timed_slot", where="starts <= ends"):
-        kind = slot["nudge_id"] or ""
-        values[kind, "duration"].append((slot["ends"] - slot["starts"]).total_seconds())
-        if slot["saved_at"]:
-            values[kind, "lead"].append((slot["starts"] - slot["saved_at"]).total_seconds())
+    for row in stated(any_source, "timed_slot", where="starts <= ends"):
+        kind = row["nudge_id"] or ""
+        values[kind, "duration"].append((row["ends"] - row["starts"]).total_seconds())
+        if row["saved_at"]:
+            values[kind, "lead"].append((row["starts"] - row["saved_at"]).total_seconds())
 
     rows = approx_schedule_quantiles(spark, any_source).collect()
     assert sorted((row.nudge_id, row.measure) for row in rows) == sorted(values)

@@ -79,9 +79,11 @@ def test_clusters_explain_more_than_a_single_mean(spark, sample_source):
     assert clustered <= 0.88 * single
 
 
-def test_identical_devices_form_one_cluster(spark, source_of):
-    source = source_of(stb_info=[report(f"d{number}", number, "1,2") for number in range(5)])
-    assert {row[1:] for row in device_clusters(spark, source).collect()} == {(2, 0, 0.0)}
+@pytest.mark.parametrize("lists", [["1,2"], ["1", "2", "1,2"]])
+def test_fewer_kinds_of_device_than_clusters_are_fitted_exactly(spark, source_of, lists):
+    reports = [report(f"d{number}", number, items) for number, items in enumerate(lists * 5)]
+    rows = device_clusters(spark, source_of(stb_info=reports)).collect()
+    assert {(row.cluster_id, row.distance) for row in rows} == {(n, 0) for n in range(len(lists))}
 
 
 def visible_and_hidden(source: str) -> tuple[dict, dict]:

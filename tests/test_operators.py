@@ -124,7 +124,7 @@ def test_set_digests_are_equal_exactly_for_equal_sets(spark):
     sets = [["a", "b"], ["b", "a"], ["ab"], ["a"], ["a", ""], [""], ["a", "b", "c"]]
     members = [(key, member) for key, items in enumerate(sets) for member in items]
     frame = spark.createDataFrame(members, "key int, member string")
-    digests = dict(set_digests(frame, "key", F.col("member")).collect())
+    digests = dict(set_digests(frame, "key", F.col("member")).drop("size").collect())
     assert digests[0] == digests[1] and len(set(digests.values())) == len(sets) - 1
 
 

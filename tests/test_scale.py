@@ -10,6 +10,7 @@ from slotcast.jobs.daily import OnInvalid, PolicyTarget, run_daily
 from slotcast.jobs.history import History
 from slotcast.operators.ordered import CHUNK, in_chunks
 from slotcast.plans.devices import device_profiles
+from slotcast.plans.documents import render_policy
 from slotcast.reports.policy import active_slots, policy_rows
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sources import open_tables, overlay
@@ -70,6 +71,13 @@ def test_the_rows_of_a_hot_slot_come_from_many_tasks(spark, source_of, at_scale,
     assert len(tasks) > 80_000 and tasks.value_counts(normalize=True).max() < 0.3
 
 
+def test_the_documents_of_a_hot_slot_are_written_by_many_tasks(spark, source_of, at_scale):
+    source = source_of(slot=[slot(1), slot(2)], slot_seg=[(1, 1), *[(2, 1)] * 60_000])
+    documents = render_policy(open_tables(spark, source), RUN).documents
+    tasks = documents.select(F.spark_partition_id().alias("task")).toPandas().task
+    assert len(tasks) == 60_001 and tasks.value_counts(normalize=True).max() < 0.3
+
+
 def test_a_hot_group_is_cut_into_even_chunks(spark, at_scale):
     rows = spark.range(24_000).withColumn("key", F.when(F.col("id") % 3 > 0, F.col("id")))
     chunks = in_chunks(rows, ["key"], ["id"]).toPandas()
