@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.groups import latest_per_key
-from slotcast.plans.slots import fan_out, select_active
+from slotcast.operators.staging import materialize, scratch_scope
+from slotcast.plans.slots import fan_out, only_slots, select_active
 from slotcast.run import Run
 from slotcast.sinks.deltas import DELTA, MAX_DELTAS, DeltaTables, Frames
 from slotcast.sinks.files import no_rows
@@ -52,8 +53,8 @@ def _without(rows: DataFrame, ids: DataFrame, key: str) -> DataFrame:
     return rows.join(ids.select(key), key, "left_anti")
 
 
-def _saved(edits: DataFrame) -> DataFrame:
-    return edits.where(~F.col("deleted")).drop("deleted")
+def _edited(rows: DataFrame, edits: DataFrame, key: str) -> DataFrame:
+    return _without(rows, edits, key).unionByName(edits.where(~F.col("deleted")).drop("deleted"))
 
 
 class StoredPolicy:
@@ -91,23 +92,24 @@ class StoredPolicy:
 
     def build(self) -> int:
         """Start over from a full build, and return its number of rows."""
-        rows = self._rows(self._tables["slot"], self._tables["seg"])
-        return self._store.reset({"rows": rows, **Changes().edits(self._spark)})["rows"]
+        no_edits = Changes().edits(self._spark)
+        return self._store.reset({"rows": self._rows(self._tables), **no_edits})["rows"]
 
     def apply(self, changes: Changes) -> int:
         """Replace the rows of the changed slots and segments, and return how many were inserted."""
         edits, earlier = changes.edits(self._spark), self._store.read()
-        changed, untouched = {}, {}
-        for table, key in EDITED.items():
-            before = _without(self._tables[table], earlier[table], key)
-            before = before.unionByName(_saved(earlier[table]))
-            untouched[table] = _without(before, edits[table], key)
-            changed[table] = _saved(edits[table])
-
-        of_changed_slots = self._rows(changed["slot"], untouched["seg"].unionByName(changed["seg"]))
-        of_changed_segments = self._rows(untouched["slot"], changed["seg"])
-        rows = of_changed_slots.unionByName(of_changed_segments)
-        return self._store.append({"rows": rows, **edits})["rows"]
-
-    def _rows(self, slots: DataFrame, segments: DataFrame) -> DataFrame:
-        return fan_out(select_active(slots, self._run), overlay(self._tables, seg=segments))
+        edited = {
+            table: _edited(_edited(self._tables[table], earlier[table], key), edits[table], key)
+            for table, key in EDITED.items()
+        }
+        links = self._tables["slot_seg"]
+        of_slots = links.join(edits["slot"], "slot_id", "left_semi")
+        of_segments = links.join(edits["seg"], "seg_id", "left_semi")
+        affected = of_slots.unionByName(_without(of_segments, edits["slot"], "slot_id"))
+        with scratch_scope():
+            affected = materialize(affected)
+            tables = only_slots(overlay(self._tables, slot_seg=affected, **edited), affected)
+            return self._store.append({"rows": self._rows(tables), **edits})["rows"]
+
+    def _rows(self, tables: Tables) -> DataFrame:
+        return fan_out(select_active(tables["slot"], self._run), tables)

@@ -11,7 +11,7 @@ from slotcast.functions.schedule import active_span, covers, effective_end, is_a
 from slotcast.functions.text import segment_label
 from slotcast.functions.times import parse_time
 from slotcast.run import Run
-from slotcast.sources import Tables
+from slotcast.sources import Tables, overlay
 
 
 def select_active(slots: DataFrame, run: Run) -> DataFrame:
@@ -62,6 +62,13 @@ def live_segments(tables: Tables) -> DataFrame:
     return tables["seg"].where(is_live()).select("seg_id", label.alias("seg"))
 
 
+def only_slots(tables: Tables, slot_ids: DataFrame) -> Tables:
+    """The source cut down to a batch of slots, so that no other slot's links are shuffled."""
+    wanted = slot_ids.select("slot_id").distinct()
+    names = ("slot", "slot_seg", "slot_stb_model")
+    return overlay(tables, **{name: tables[name].join(wanted, "slot_id", "semi") for name in names})
+
+
 def per_live_segment(slots: DataFrame, tables: Tables, *columns: str | Column) -> DataFrame:
     """``seg_id``, ``slot_id`` and the slot's ``columns``, once however often the link repeats."""
     links = slots.select("slot_id", *columns).join(tables["slot_seg"], "slot_id").distinct()

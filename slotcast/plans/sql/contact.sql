@@ -2,7 +2,7 @@
 -- Every pair of an active slot and a device that it targets.
 SELECT
     slot_id, stb_id, menu_id, slot_idx,
-    exclude_all_yn <> 'Y' AND NOT coalesce(list_contains(exclude_menu_ids, menu_id), false) AS accepts
+    exclude_all_yn <> 'Y' AND list_contains(exclude_menu_ids, menu_id) IS NOT TRUE AS accepts
 FROM (
     SELECT DISTINCT slot_id, stb_id
     FROM active JOIN live_link USING (slot_id) JOIN membership USING (seg_id)

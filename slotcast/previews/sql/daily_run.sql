@@ -1,6 +1,7 @@
 -- uses: active, addressee, decode_slot_payloads, history_on, history_table
 WITH built AS (
-    SELECT status FROM active JOIN addressee USING (slot_id) JOIN decode_slot_payloads USING (slot_id)
+    SELECT status
+    FROM active JOIN addressee USING (slot_id) JOIN decode_slot_payloads USING (slot_id)
 )
 SELECT 'selected' AS metric, count(*) AS row_count FROM built
 UNION ALL SELECT 'rejected', count(*) FROM built WHERE status <> 'ok'

@@ -1,2 +1,3 @@
 -- uses: active
-SELECT '20240115' AS save_date, slot_id, stb_type FROM slot_stb_model SEMI JOIN active USING (slot_id)
+SELECT '20240115' AS save_date, slot_id, stb_type
+FROM slot_stb_model SEMI JOIN active USING (slot_id)

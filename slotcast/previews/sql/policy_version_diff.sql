@@ -1,5 +1,5 @@
 -- uses: document_on
-SELECT slot_id, if(documents_before = 0, 'added', 'removed') AS change, documents_before, documents_after
+SELECT slot_id, if(documents_before = 0, 'added', 'removed') AS change, * EXCLUDE (slot_id)
 FROM (
     SELECT
         slot_id,

@@ -21,7 +21,8 @@ from slotcast.sources import Source, Tables, open_tables
 
 # 2^14 registers: at most 16 kB per sketch and a standard error of 0.8%.
 SKETCH_BITS = 14
-SMALL_SKETCH_BYTES = 1024
+# At most 8 MB. All other sketches are shuffled.
+BROADCAST_SKETCHES = 500
 MAX_GATHERED_SEGMENTS = 1_000
 DAYS_PER_WEEK = 7
 WHOLE_WEEK = "week"
@@ -49,17 +50,23 @@ def estimate_reach(links: DataFrame, sketches: DataFrame) -> DataFrame:
     """
     sets = materialize(set_digests(links, "slot_id", F.col("seg_id")))
     one_per_set = materialize(sets.groupBy("digest", "size").agg(F.min("slot_id").alias("slot_id")))
-    is_small = F.length("sketch") <= SMALL_SKETCH_BYTES
-    small = sketches.where(is_small).selectExpr("seg_id", "sketch AS small")
-    large = sketches.where(~is_small).selectExpr("seg_id", "sketch AS large")
+    # Copies of a few large, often linked sketches would make up most of the shuffle. Those few are
+    # broadcast instead, and joined only after each set's other sketches have been brought together.
+    popular = materialize(
+        sketches.join(links.groupBy("seg_id").count(), "seg_id")
+        .orderBy(F.desc(F.col("count") * F.length("sketch")))
+        .limit(BROADCAST_SKETCHES)
+        .selectExpr("seg_id", "sketch AS popular_sketch")
+    )
+    others = sketches.join(popular, "seg_id", "left_anti")
 
     def merged(parts: DataFrame) -> DataFrame:
-        reach = F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("small", "large")))
-        return parts.join(large, "seg_id", "left").groupBy("digest").agg(reach.alias("reach"))
+        reach = F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("sketch", "popular_sketch")))
+        complete = parts.join(F.broadcast(popular), "seg_id", "left")
+        return complete.groupBy("digest").agg(reach.alias("reach"))
 
-    # The few large sketches are linked most often. Bringing each set together before they are
-    # joined keeps their copies out of the shuffle. A huge set is merged where its parts lie.
-    parts = links.join(one_per_set, "slot_id").join(small, "seg_id", "left")
+    parts = links.join(one_per_set, "slot_id").join(others, "seg_id", "left")
+    # A huge set is not brought into one task, but merged where its parts lie.
     is_huge = F.col("size") > MAX_GATHERED_SEGMENTS
     gathered = parts.where(~is_huge).repartition(task_count(links.sparkSession), "digest")
     estimates = materialize(merged(gathered).unionByName(merged(parts.where(is_huge))))

@@ -15,7 +15,8 @@ changed AS (
     SELECT *, coalesce(lag(segments) OVER reports, []) AS earlier
     FROM report
     WINDOW reports AS (PARTITION BY stb_id ORDER BY seq)
-    QUALIFY (segments, menus, refuses_all) IS DISTINCT FROM lag((segments, menus, refuses_all)) OVER reports
+    QUALIFY (segments, menus, refuses_all)
+        IS DISTINCT FROM lag((segments, menus, refuses_all)) OVER reports
 )
 SELECT
     stb_id, seq AS from_seq, lead(seq) OVER (PARTITION BY stb_id ORDER BY seq) AS to_seq,

@@ -4,7 +4,7 @@ WITH today AS (
     FROM active_on WHERE clock = '120000'
 ),
 yesterday AS (
-    SELECT * REPLACE (strftime(strptime(save_date, '%Y%m%d') + INTERVAL 1 DAY, '%Y%m%d') AS save_date)
+    SELECT * REPLACE (strftime(strptime(save_date, '%Y%m%d')::DATE + 1, '%Y%m%d') AS save_date)
     FROM today
 )
 SELECT

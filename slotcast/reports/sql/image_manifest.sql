@@ -1,5 +1,5 @@
 -- uses: active
-SELECT *, CASE WHEN active_slots > 0 THEN 'serve' WHEN later_slots > 0 THEN 'upcoming' ELSE 'unused' END AS state
+SELECT *, if(active_slots > 0, 'serve', if(later_slots > 0, 'upcoming', 'unused')) AS state
 FROM (
     SELECT
         '/nudge/' || file_saved_name AS img_url,

@@ -1,6 +1,8 @@
 -- uses: active, addressee, live_seg
 SELECT *, CASE
-    WHEN segment_links = 0 THEN 'no_segment' WHEN live_links = 0 THEN 'no_live_segment' ELSE 'selected'
+    WHEN segment_links = 0 THEN 'no_segment'
+    WHEN live_links = 0 THEN 'no_live_segment'
+    ELSE 'selected'
 END AS outcome
 FROM (
     SELECT

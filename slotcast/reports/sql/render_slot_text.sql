@@ -5,7 +5,8 @@ SELECT
         text_id IS NULL,
         manual_text.replace('ㅴacc_colorㅴ', accent).replace('ㅴbase_colorㅴ', base),
         to_json([
-            format('<span style="color:{}">{}</span><span style="color:{}"><b>', base, front_text, accent),
+            format('<span style="color:{}">{}</span>', base, front_text)
+                || format('<span style="color:{}"><b>', accent),
             format('</b></span><span style="color:{}">{}</span>', base, back_text)
         ])::VARCHAR
     ) AS txt

@@ -5,7 +5,7 @@ SELECT * FROM (
         if(start_dt IS NOT NULL AND starts IS NULL, 'bad_start', NULL),
         if(end_dt IS NOT NULL AND ends IS NULL, 'bad_end', NULL),
         if(ends < starts, 'ends_before_start', NULL),
-        if(starts IS NOT NULL AND end_dt IS NULL AND nudge_id IS DISTINCT FROM '14', 'instant_only', NULL)
+        if(starts = ends AND end_dt IS NULL AND coalesce(nudge_id, '') <> '14', 'instant_only', NULL)
     ]) AS problem, start_dt, end_dt, apply_user_id
     FROM timed_slot
 )

@@ -6,7 +6,8 @@ WITH opening AS (
     SELECT seg_id, ends + INTERVAL 1 SECOND FROM booking
 ),
 gap AS (
-    SELECT seg_id, opens, least(TIMESTAMP '2024-02-01', min(starts) FILTER (starts > opens)) AS closes
+    SELECT
+        seg_id, opens, least(TIMESTAMP '2024-02-01', min(starts) FILTER (starts > opens)) AS closes
     FROM opening LEFT JOIN booking USING (seg_id)
     WHERE opens >= TIMESTAMP '2024-01-01' AND opens < TIMESTAMP '2024-02-01'
     GROUP BY seg_id, opens

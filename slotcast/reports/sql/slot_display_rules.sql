@@ -7,7 +7,10 @@ SELECT
     timed.show_time AS display_specific_policy,
     other.show_time || ',' || other.roll_time AS display_general_policy
 FROM slot
-LEFT JOIN (FROM exposure_slot_attr WHERE (exposure_id, nudge_id) = ('2', '2')) guide USING (exposure_id)
-LEFT JOIN (FROM exposure_slot_attr WHERE (exposure_id, nudge_id) = ('1', '1')) pause USING (exposure_id)
-LEFT JOIN (FROM exposure_slot_attr WHERE (exposure_id, nudge_id) = ('1', '14')) timed USING (exposure_id)
+LEFT JOIN (FROM exposure_slot_attr WHERE (exposure_id, nudge_id) = ('2', '2')) guide
+    USING (exposure_id)
+LEFT JOIN (FROM exposure_slot_attr WHERE (exposure_id, nudge_id) = ('1', '1')) pause
+    USING (exposure_id)
+LEFT JOIN (FROM exposure_slot_attr WHERE (exposure_id, nudge_id) = ('1', '14')) timed
+    USING (exposure_id)
 LEFT JOIN (FROM exposure_slot_attr WHERE exposure_id NOT IN ('1', '2')) other USING (exposure_id)

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from slotcast.sinks.partitions import PartitionedTables
+from slotcast.operators.groups import union_all
+from slotcast.sinks.partitions import Partition, PartitionedTables
 
 Frames = Mapping[str, DataFrame]
 
@@ -19,8 +21,8 @@ class DeltaTables:
     """Tables stored as numbered deltas, which ``settle`` resolves when they are read.
 
     ``settle`` gets every table with a ``delta`` column that sorts in the order of the appends, and
-    returns their current rows. An append costs only its own rows. Once ``max_deltas`` have piled
-    up, they are replaced by their settled form.
+    returns one delta with the same effect. An append costs only its own rows. Once ``max_deltas``
+    have piled up the newest are settled into one, and large old ones are rarely written again.
     """
 
     def __init__(
@@ -48,16 +50,29 @@ class DeltaTables:
 
     def append(self, frames: Frames) -> dict[str, int]:
         """Add one delta to all tables at once, and return the rows written per table."""
-        written = self._tables.replace([self._next_delta()], frames)
+        written = self._add(frames, in_place_of=[])
         if len(self._tables.partitions()) > self._max_deltas:
-            self.reset(self.read())
+            newest = self._worth_merging()
+            self._add(self._settle(self._tables.read_all(newest)), in_place_of=newest)
         return written
 
     def reset(self, frames: Frames) -> dict[str, int]:
-        """Replace all deltas by one. Their files stay until the next reset, for slow readers."""
-        self._tables.purge()
-        return self._tables.replace([self._next_delta()], frames, drop=self._tables.partitions())
+        """Start over with these rows, and return how many were written per table."""
+        return self._add(frames, in_place_of=self._tables.partitions())
 
-    def _next_delta(self) -> tuple[str]:
+    def _add(self, frames: Frames, in_place_of: Sequence[Partition]) -> dict[str, int]:
+        if in_place_of:
+            # Replaced files are freed one replacement later, which gives slow readers time.
+            self._tables.purge()
         last = max((int(number) for (number,) in self._tables.partitions()), default=0)
-        return (f"{last + 1:010d}",)
+        return self._tables.replace([(f"{last + 1:010d}",)], frames, drop=in_place_of)
+
+    def _worth_merging(self) -> list[Partition]:
+        """The newest deltas, back to the first that has more rows than they have together."""
+        rows = union_all(table.select(DELTA) for table in self.deltas().values())
+        sizes = Counter({(delta,): count for delta, count in rows.groupBy(DELTA).count().collect()})
+        older = self._tables.partitions()
+        chosen = [older.pop(), older.pop()]
+        while older and sizes[older[-1]] <= sum(sizes[delta] for delta in chosen):
+            chosen.append(older.pop())
+        return chosen

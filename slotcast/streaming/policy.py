@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.operators.staging import scratch_scope
 from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, document_fields, render_policy
+from slotcast.plans.slots import only_slots
 from slotcast.run import Run
 from slotcast.sinks.files import DOCUMENTS
 from slotcast.sinks.partitions import PartitionedTables
@@ -49,7 +50,7 @@ class PolicyFeed:
 
         def append(batch: DataFrame, number: int) -> None:
             with scratch_scope():
-                rendered = render_policy(overlay(tables, slot=batch), run)
+                rendered = render_policy(only_slots(overlay(tables, slot=batch), batch), run)
                 self._store.replace([(f"{number:010d}",)], rendered._asdict())
 
         return resumable(slots, self.root).foreachBatch(append)

@@ -122,15 +122,28 @@ def test_a_partition_value_cannot_escape_its_folder(spark, tmp_path):
         two_tables(spark, tmp_path).replace([("../x",)], both(spark))
 
 
-def test_deltas_read_the_same_across_compactions(spark, tmp_path):
+def summed(spark, root):
     def settle(deltas):
-        return {"total": deltas["total"].agg(F.sum("id").alias("id"))}
+        return {"sums": deltas["sums"].groupBy("id").agg(F.sum("n").alias("n"))}
+
+    return DeltaTables(spark, str(root), {"sums": "id bigint, n bigint"}, settle, max_deltas=2)
 
-    store = DeltaTables(spark, str(tmp_path), {"total": "id bigint"}, settle, max_deltas=2)
+
+def test_deltas_read_the_same_across_compactions(spark, tmp_path):
+    store = summed(spark, tmp_path)
     for appended in range(1, 8):
-        store.append({"total": spark.range(5)})
-        assert store.read()["total"].first().id == 10 * appended
-    assert len(list(tmp_path.glob("total/*/delta=*"))) <= 4
+        store.append({"sums": spark.range(5).selectExpr("0L AS id", "id AS n")})
+        assert store.read()["sums"].first().n == 10 * appended
+    assert len(list(tmp_path.glob("sums/*/delta=*"))) <= 4
+
+
+def test_small_deltas_are_compacted_without_rewriting_a_large_one(spark, tmp_path):
+    store = summed(spark, tmp_path)
+    for size in (100, 1, 2, 1, 2):
+        store.append({"sums": spark.range(size).selectExpr("id", "1L AS n")})
+    assert bag(store.read()["sums"].select("n")) == {(5,): 1, (3,): 1, (1,): 98}
+    stored = bag(store.deltas()["sums"].select("delta"))
+    assert len(stored) == 2 and stored[("0000000001",)] == 100
 
 
 def test_bulk_pairs_survive_small_files_small_splits_and_hostile_ids(spark, tmp_path):
