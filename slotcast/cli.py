@@ -31,6 +31,8 @@ from slotcast.streaming.feeds import catch_up, read_feed
 from slotcast.streaming.history import LiveSegmentHistory
 from slotcast.streaming.policy import PolicyFeed
 
+log = logging.getLogger(__name__)
+
 STREAMS = ("profiles", "audiences", "policy", "segment-history", "edits")
 
 # Options that several commands share.
@@ -59,7 +61,9 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
 
 def _run(args: Namespace) -> Run:
     chosen = {name: getattr(args, name) for name in ("day_offset", "stb_ver") if name in args}
-    return Run(args.run_time or datetime.now().replace(microsecond=0), **chosen)
+    run = Run(args.run_time or datetime.now().replace(microsecond=0), **chosen)
+    log.info("to repeat this run, pass --run-time %s", run.time.isoformat())
+    return run
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -153,7 +157,7 @@ def extract(spark: SparkSession, args: Namespace) -> dict:
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Follow the files that arrive in <inbox>/<table>."""
 
-    def feed(table: str):
+    def feed(table: str) -> DataFrame:
         return read_feed(spark, table, f"{args.inbox}/{table}", args.files_per_batch)
 
     match args.name:
@@ -163,14 +167,15 @@ def stream(spark: SparkSession, args: Namespace) -> None:
             writer = LiveAudiences(spark, args.target).follow(feed("stb_info"))
         case "edits":
             writer = EditCounts(spark, args.target).follow(feed("slot"), f"{args.clock:%H%M%S}")
-        case "segment-history":
+        case "segment-history" if args.run_time:
             history = LiveSegmentHistory(spark, args.target)
             writer = history.follow(feed("slot"), feed("slot_seg"), _run(args))
-        case "policy" if args.source:
+        case "policy" if args.run_time and args.source:
             policy = PolicyFeed(spark, args.target)
             writer = policy.follow(feed("slot"), _tables(spark, args), _run(args))
         case _:
-            raise SystemExit("the policy stream needs --source for its static tables")
+            # These two serve one day, which must not change when they are resumed.
+            raise SystemExit("this stream needs --run-time, and the policy stream also --source")
     if args.every:
         writer.trigger(processingTime=args.every).start().awaitTermination()
     else:

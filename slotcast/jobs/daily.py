@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.jobs.history import History, Replaced
 from slotcast.operators.groups import union_all
+from slotcast.operators.staging import scratch_scope
 from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, document_fields, render_policy
 from slotcast.plans.history import HISTORY_TABLES
 from slotcast.plans.policy import POLICY_TABLES
@@ -124,20 +125,24 @@ def publish_policy(
     If an earlier attempt of this run got that far, its version stands and the pointer stays where
     it is, so a late restart cannot displace a newer policy.
     """
+    purpose = {"log_time": run.log_time, "stb_ver": run.stb_ver}
     if version := target.policy.versions().get(run.version):
+        if not purpose.items() <= version.notes.items():
+            raise FileExistsError(f"version {run.version} is another build: {version.notes}")
         log.info("version %s is already published", run.version)
         return RunCounts(version.documents, version.notes["rejected"])
 
     strict = OnInvalid(on_invalid) is OnInvalid.FAIL
-    rendered = render_policy(tables, run)
-    rejected = 0
-    if strict:
-        require_decodable(rendered)
-    else:
-        set_aside = {"rejected": rendered.rejected}
-        rejected = target.quarantine.replace([(run.version,)], set_aside)["rejected"]
-    notes = {"log_time": run.log_time, "stb_ver": run.stb_ver, "rejected": rejected}
-    version = target.policy.publish(rendered.documents, run.version, notes=notes)
+    with scratch_scope():
+        rendered = render_policy(tables, run)
+        rejected = 0
+        if strict:
+            require_decodable(rendered)
+        else:
+            set_aside = {"rejected": rendered.rejected}
+            rejected = target.quarantine.replace([(run.version,)], set_aside)["rejected"]
+        notes = {**purpose, "rejected": rejected}
+        version = target.policy.publish(rendered.documents, run.version, notes=notes)
     return RunCounts(version.documents if version else 0, rejected)
 
 

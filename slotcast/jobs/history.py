@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 
 DAYS_PER_STEP = 16
 
-_WHAT_ROWS_ARE = {
+_SIZE_COLUMNS = {
     "slot_hist": "slots",
     "slot_seg_hist": "segment_links",
     "slot_stb_model_hist": "group_links",
@@ -73,7 +73,7 @@ class History:
         """One row per stored day, with the rows that each table holds for it."""
         per_day = self.row_counts(self.days()).groupBy("save_date")
         sizes = per_day.pivot("table_name", list(self.store.schemas)).sum("row_count")
-        return sizes.withColumnsRenamed(_WHAT_ROWS_ARE)
+        return sizes.withColumnsRenamed(_SIZE_COLUMNS)
 
     def replace_days(self, tables: Tables, days: Sequence[str], clock: str) -> dict[str, Replaced]:
         """Snapshot ``days`` as a build at ``clock`` sees them, in place of what they held."""

@@ -134,7 +134,7 @@ def render_policy(tables: Tables, run: Run) -> RenderedPolicy:
     broken = slots.where(F.col("broken").isNotNull()).select("lookup_fault", "broken.*")
 
     address = _json_object({name: blank_null(name) for name in ADDRESS_COLUMNS})
-    document = F.concat(F.rtrim(address, F.lit("}")), F.lit(","), "message")
+    document = F.concat(F.btrim(address, F.lit("}")), F.lit(","), "message")
     return RenderedPolicy(
         documents=check_lookups(addresses.join(sound)).select(document.alias("document")),
         rejected=check_lookups(addresses.join(broken)).select(*REJECTED_COLUMNS),

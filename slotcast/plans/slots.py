@@ -69,7 +69,7 @@ def only_slots(tables: Tables, slot_ids: DataFrame) -> Tables:
     return overlay(tables, **{name: tables[name].join(wanted, "slot_id", "semi") for name in names})
 
 
-def per_live_segment(slots: DataFrame, tables: Tables, *columns: str | Column) -> DataFrame:
+def per_live_segment(slots: DataFrame, tables: Tables, *columns: str) -> DataFrame:
     """``seg_id``, ``slot_id`` and the slot's ``columns``, once however often the link repeats."""
     links = slots.select("slot_id", *columns).join(tables["slot_seg"], "slot_id").distinct()
     return links.join(live_segments(tables).select("seg_id"), "seg_id")

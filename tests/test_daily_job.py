@@ -27,6 +27,7 @@ def sound(source_of):
 
 @pytest.fixture
 def broken(source_of):
+    """Five policy rows, one of them from a slot that is corrupted on purpose."""
     return source_of(slot=[slot(1), slot(2, ext_info="{", manual_text=None)], **LINKS)
 
 
@@ -40,6 +41,13 @@ def test_a_rerun_replaces_history_and_adds_no_version(target, sound):
     assert dict(recorded.collect()) == second.metrics()
 
 
+def test_another_build_cannot_pass_for_a_restart(target, sound):
+    run_daily(sound, target, replace(RUN, day_offset=0))
+    with pytest.raises(FileExistsError, match="another build"):
+        run_daily(sound, target, RUN)
+    assert target.history.days() == []
+
+
 def test_the_default_mode_publishes_nothing_if_one_row_is_undecodable(target, broken):
     with pytest.raises(UndecodableRows, match="1 of 5 .* slot 2"):
         run_daily(broken, target, RUN)
