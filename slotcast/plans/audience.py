@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.ids import exact_id
 from slotcast.operators.staging import materialize
 from slotcast.plans.devices import device_profiles
-from slotcast.plans.slots import known_menus, live_segments
+from slotcast.plans.slots import known_menus, only_live
 from slotcast.sources import Tables
 
 
@@ -36,7 +36,7 @@ def listed_segments(devices: DataFrame) -> DataFrame:
 
 def memberships(devices: DataFrame, tables: Tables) -> DataFrame:
     """One row per device and live segment that it belongs to."""
-    return listed_segments(devices).join(live_segments(tables), "seg_id", "left_semi")
+    return only_live(listed_segments(devices), tables)
 
 
 def stored_members(tables: Tables) -> DataFrame:

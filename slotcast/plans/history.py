@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
-from slotcast.plans.slots import live_segments, per_active_day, with_spans
+from slotcast.plans.slots import only_live, per_active_day, with_spans
 from slotcast.sources import SCHEMAS, Tables
 
 # Each history table and the source table that it copies.
@@ -63,6 +63,6 @@ def sent_per_segment(history: Tables, tables: Tables) -> DataFrame:
             F.count_distinct("model").alias("models"),
             F.sum(F.when(once, F.col("rows"))).alias("row_count"),
         )
-        .join(live_segments(tables), "seg_id")
+        .transform(only_live, tables)
         .select("save_date", "seg_id", "slots", "models", "row_count")
     )

@@ -69,10 +69,18 @@ def only_slots(tables: Tables, slot_ids: DataFrame) -> Tables:
     return overlay(tables, **{name: tables[name].join(wanted, "slot_id", "semi") for name in names})
 
 
+def only_live(rows: DataFrame, tables: Tables) -> DataFrame:
+    """The rows whose ``seg_id`` is live. Where it can, this comes after an aggregate."""
+    return rows.join(live_segments(tables).select("seg_id"), "seg_id")
+
+
+def per_segment(slots: DataFrame, tables: Tables, *columns: str) -> DataFrame:
+    """``slot_id``, the slot's ``columns`` and ``seg_id``, once however often the link repeats."""
+    return slots.select("slot_id", *columns).join(tables["slot_seg"], "slot_id").distinct()
+
+
 def per_live_segment(slots: DataFrame, tables: Tables, *columns: str) -> DataFrame:
-    """``seg_id``, ``slot_id`` and the slot's ``columns``, once however often the link repeats."""
-    links = slots.select("slot_id", *columns).join(tables["slot_seg"], "slot_id").distinct()
-    return links.join(live_segments(tables).select("seg_id"), "seg_id")
+    return only_live(per_segment(slots, tables, *columns), tables)
 
 
 def join_live_segments(slots: DataFrame, tables: Tables) -> DataFrame:

@@ -16,7 +16,13 @@ from slotcast.plans.audience import (
     segment_sets,
     with_refusal,
 )
-from slotcast.plans.slots import known_menus, live_segments, per_live_segment, select_active
+from slotcast.plans.slots import (
+    known_menus,
+    live_segments,
+    only_live,
+    per_live_segment,
+    select_active,
+)
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.sources import Source, open_tables
 
@@ -46,7 +52,7 @@ def menu_opt_outs(spark: SparkSession, source: Source) -> DataFrame:
         listed_segments(current_devices(tables).withColumn("refused", refused_menus(tables)))
         .groupBy("seg_id", "refuses_all", "refused")
         .count()
-        .join(live_segments(tables), "seg_id")
+        .transform(only_live, tables)
     )
     refuses = F.col("refuses_all") | F.array_contains("refused", F.col("menu_id"))
     return (

@@ -20,8 +20,9 @@ from slotcast.functions.times import format_time, parse_time
 from slotcast.operators.ordered import before, scan_groups
 from slotcast.plans.slots import (
     live_segments,
+    only_live,
     per_active_day,
-    per_live_segment,
+    per_segment,
     with_periods,
     with_seconds,
     with_spans,
@@ -60,7 +61,7 @@ def schedule_calendar(
     tables = open_tables(spark, source)
     coming = run.coming_days(days)
     slots = with_spans(tables["slot"], coming, run.clock)
-    links = per_live_segment(slots, tables, "span", "nudge_id", "exposure_id")
+    links = per_segment(slots, tables, "span", "nudge_id", "exposure_id")
     scheduled = (
         per_active_day(links, coming, "target_day")
         .groupBy("target_day", "seg_id")
@@ -124,7 +125,7 @@ def segment_coverage_gaps(spark: SparkSession, source: Source, run: Run = EXAMPL
         .join(tables["slot_seg"], "slot_id")
         .groupBy("seg_id", F.greatest("starts", opens).alias("starts"))
         .agg(F.max("ends").alias("ends"))
-        .join(live_segments(tables), "seg_id", "left_semi")
+        .transform(only_live, tables)
     )
     # A period just past the month closes the last gap, also for a segment without any slot.
     month_ends = live_segments(tables).select(

@@ -9,9 +9,10 @@ from slotcast.operators.groups import set_digests
 from slotcast.operators.staging import materialize, materialize_all
 from slotcast.plans.audience import current_devices, listed_segments, refused_menus
 from slotcast.plans.slots import (
-    live_segments,
+    only_live,
     per_active_day,
     per_live_segment,
+    per_segment,
     with_menu,
     with_spans,
 )
@@ -40,7 +41,7 @@ def _willing_devices(tables: Tables) -> DataFrame:
 def audience_sketches(tables: Tables) -> DataFrame:
     """``(seg_id, sketch)``: the willing devices of each live segment, to be stored and reused."""
     sketches = listed_segments(_willing_devices(tables)).groupBy("seg_id").agg(_device_sketch())
-    return sketches.join(live_segments(tables), "seg_id").drop("seg")
+    return only_live(sketches, tables)
 
 
 def estimate_reach(links: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -90,9 +91,10 @@ def approx_daily_reach(spark: SparkSession, source: Source, run: Run = EXAMPLE_R
     # Slots collapse to the spans in which a menu serves a segment, and devices to one sketch per
     # segment and set of refused menus. Only these two summaries are joined.
     served = (
-        per_active_day(per_live_segment(slots, tables, "menu_id", "span"), days, "day")
+        per_active_day(per_segment(slots, tables, "menu_id", "span"), days, "day")
         .select("seg_id", "menu_id", F.explode(F.array("day", F.lit(WHOLE_WEEK))).alias("span"))
         .distinct()
+        .transform(only_live, tables)
     )
     audiences = (
         listed_segments(_willing_devices(tables).withColumn("refused", refused_menus(tables)))

@@ -3,9 +3,10 @@ import shutil
 
 import pytest
 
-from slotcast.cli import main
+from slotcast import cli
 from slotcast.jobs.daily import PolicyTarget, UndecodableRows
 from slotcast.streaming.devices import LiveProfiles
+from tests.fake_cluster import FakeCluster
 from tests.support import bag, report, slot
 
 NOON = ("--run-time", "2024-01-12T12:00:00")
@@ -20,7 +21,7 @@ def source(source_of):
 @pytest.fixture
 def call(spark, capsys):
     def run(*arguments):
-        main([str(argument) for argument in arguments])
+        cli.main([str(argument) for argument in arguments])
         return json.loads(capsys.readouterr().out or "null")
 
     return run
@@ -57,3 +58,17 @@ def test_a_stream_catches_up_with_its_inbox(spark, call, source, tmp_path):
     shutil.copy(f"{source}/stb_info.parquet", tmp_path / "stb_info")
     call("stream", "profiles", "--inbox", tmp_path, "--target", tmp_path / "out")
     assert LiveProfiles(spark, f"{tmp_path}/out").read().count() == 1
+
+
+def test_a_stream_for_one_day_insists_on_a_fixed_run_time(call, tmp_path):
+    with pytest.raises(SystemExit, match="--run-time"):
+        call("stream", "segment-history", "--inbox", tmp_path, "--target", tmp_path)
+
+
+def test_the_current_device_version_is_loaded_into_the_cluster(call, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(cli, "SearchCluster", FakeCluster)
+    settings = tmp_path / "cluster.json"
+    settings.write_text(json.dumps({"url": str(tmp_path)}))
+    call("devices", "--source", source, "--target", tmp_path / "out", *NOON)
+    live = call("search-load", "--cluster", settings, "--devices", tmp_path / "out")
+    assert live == {"index-nudge-stb-info": "index-nudge-stb-info-2024.01.12.120000"}

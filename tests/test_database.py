@@ -1,9 +1,11 @@
 """The JDBC source and sink, against an in-memory Derby inside Spark's own JVM. It opens no port."""
 
+import json
+
 import pytest
 
+from slotcast.cli import main
 from slotcast.jobs.history import History
-from slotcast.jobs.landing import extract_devices
 from slotcast.plans.history import HISTORY_TABLES
 from slotcast.reports.policy import policy_rows
 from slotcast.sinks.database import Database
@@ -52,8 +54,10 @@ def test_a_database_gives_the_same_results_as_files(spark, url, files, tmp_path)
         assert (database[table].dtypes, bag(database[table])) == (rows.dtypes, bag(rows))
     assert database["stb_info"].rdd.getNumPartitions() == 4
     assert bag(policy_rows(spark, database)) == bag(policy_rows(spark, files)) != bag([])
-    extract = extract_devices(spark, database, f"{tmp_path}/extract")
-    assert bag(extract.drop("range_no")) == bag(files["stb_info"])
+
+    (tmp_path / "admin.json").write_text(json.dumps({"url": url, "names": names}))
+    main(["extract", "--source", f"{tmp_path}/admin.json", "--target", f"{tmp_path}/extract"])
+    assert bag(spark.read.parquet(f"{tmp_path}/extract").drop("range_no")) == bag(files["stb_info"])
 
 
 def test_history_is_mirrored_a_day_at_a_time_and_all_or_nothing(spark, url, files, tmp_path):

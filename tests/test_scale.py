@@ -12,6 +12,7 @@ from slotcast.operators.ordered import CHUNK, in_chunks
 from slotcast.plans.devices import device_profiles
 from slotcast.plans.documents import render_policy
 from slotcast.reports.policy import active_slots, policy_rows
+from slotcast.reports.reach import leading_slots
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sources import open_tables, overlay
 from tests.support import settings, slot, stated
@@ -50,6 +51,11 @@ def test_profiles_take_one_shuffle_and_are_reduced_before_it(spark, sample_sourc
     assert plan.count(") Exchange") == 1 and "partial_max_by" in plan
 
 
+def test_leading_slots_are_cut_before_the_shuffle(spark, sample_source, plan_of, at_scale):
+    plan = plan_of(leading_slots(open_tables(spark, sample_source), RUN))
+    assert "row_number(), 3, Partial" in plan
+
+
 def test_a_filter_on_the_day_prunes_history_partitions(spark, awkward_source, tmp_path, plan_of):
     history = History(spark, str(tmp_path))
     history.replace_days(open_tables(spark, awkward_source), RUN.coming_days(2), RUN.clock)
