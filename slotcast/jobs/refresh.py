@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.groups import latest_per_key
-from slotcast.operators.staging import materialize, scratch_scope
+from slotcast.operators.staging import materialize, materialize_all, scratch_scope
 from slotcast.plans.slots import fan_out, only_slots, select_active
 from slotcast.run import Run
 from slotcast.sinks.deltas import DELTA, MAX_DELTAS, DeltaTables, Frames
@@ -97,7 +97,15 @@ class StoredPolicy:
 
     def apply(self, changes: Changes) -> int:
         """Replace the rows of the changed slots and segments, and return how many were inserted."""
-        edits, earlier = changes.edits(self._spark), self._store.read()
+        with scratch_scope():
+            edits = changes.edits(self._spark)
+            edits = dict(zip(edits, materialize_all(*edits.values())))
+            rows = self._rows(self._affected_tables(edits))
+            return self._store.append({"rows": rows, **edits})["rows"]
+
+    def _affected_tables(self, edits: Frames) -> Tables:
+        """The source after all edits so far, cut down to the links that these edits touch."""
+        earlier = self._store.read()
         edited = {
             table: _edited(_edited(self._tables[table], earlier[table], key), edits[table], key)
             for table, key in EDITED.items()
@@ -105,11 +113,8 @@ class StoredPolicy:
         links = self._tables["slot_seg"]
         of_slots = links.join(edits["slot"], "slot_id", "left_semi")
         of_segments = links.join(edits["seg"], "seg_id", "left_semi")
-        affected = of_slots.unionByName(_without(of_segments, edits["slot"], "slot_id"))
-        with scratch_scope():
-            affected = materialize(affected)
-            tables = only_slots(overlay(self._tables, slot_seg=affected, **edited), affected)
-            return self._store.append({"rows": self._rows(tables), **edits})["rows"]
+        touched = materialize(of_slots.unionByName(_without(of_segments, edits["slot"], "slot_id")))
+        return only_slots(overlay(self._tables, slot_seg=touched, **edited), touched)
 
     def _rows(self, tables: Tables) -> DataFrame:
         return fan_out(select_active(tables["slot"], self._run), tables)

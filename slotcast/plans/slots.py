@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.schedule import active_span, covers, effective_end, is_active, may_be_active
 from slotcast.functions.text import segment_label
 from slotcast.functions.times import parse_time
+from slotcast.operators.staging import materialize, materialize_all
 from slotcast.run import Run
 from slotcast.sources import Tables, overlay
 
@@ -63,10 +64,11 @@ def live_segments(tables: Tables) -> DataFrame:
 
 
 def only_slots(tables: Tables, slot_ids: DataFrame) -> Tables:
-    """The source cut down to a batch of slots, so that no other slot's links are shuffled."""
-    wanted = slot_ids.select("slot_id").distinct()
+    """The source cut down to a batch of slots, so that other slots' rows are read just once."""
+    wanted = materialize(slot_ids.select("slot_id").distinct())
     names = ("slot", "slot_seg", "slot_stb_model")
-    return overlay(tables, **{name: tables[name].join(wanted, "slot_id", "semi") for name in names})
+    cut = materialize_all(*(tables[name].join(wanted, "slot_id", "left_semi") for name in names))
+    return overlay(tables, **dict(zip(names, cut)))
 
 
 def only_live(rows: DataFrame, tables: Tables) -> DataFrame:

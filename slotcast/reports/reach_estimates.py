@@ -59,7 +59,7 @@ def estimate_reach(links: DataFrame, sketches: DataFrame) -> DataFrame:
         .limit(BROADCAST_SKETCHES)
         .selectExpr("seg_id", "sketch AS popular_sketch")
     )
-    others = sketches.join(popular, "seg_id", "left_anti")
+    others = sketches.join(F.broadcast(popular), "seg_id", "left_anti")
 
     def merged(parts: DataFrame) -> DataFrame:
         reach = F.hll_sketch_estimate(F.hll_union_agg(F.coalesce("sketch", "popular_sketch")))
