@@ -127,6 +127,8 @@ def versions(spark: SparkSession, args: Namespace) -> dict:
     store = VersionStore(spark, args.store)
     if args.switch_to:
         store.promote(args.switch_to)
+    if args.view:
+        store.update_view(args.view)
     current = store.current()
     sizes = {name: version.documents for name, version in store.versions().items()}
     return {"current": current and current.name, "documents": sizes}
@@ -227,6 +229,7 @@ def build_parser() -> ArgumentParser:
     sub = command(versions)
     sub.add_argument("store", help="a device target, or <daily target>/policy")
     sub.add_argument("--switch-to", metavar="VERSION", help="promote it, or roll back to it")
+    sub.add_argument("--view", help="a catalog view to point at the current version")
 
     sub = command(diff, "--target", "--output")
     sub.add_argument("before")

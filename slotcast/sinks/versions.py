@@ -96,6 +96,15 @@ class VersionStore:
         self.find(name)
         self._log.update(lambda state: {**state, "current": name})
 
+    def update_view(self, view: str) -> None:
+        """Point a catalog view at the version that is current now, for readers who use SQL."""
+        version = self.current()
+        if version is None:
+            raise UnknownVersion(f"{self._root} has no current version")
+        files = str(self._root / version.folder).replace("`", "``")
+        documents = f"SELECT value AS document FROM text.`{files}`"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {documents}")
+
     def _refuse_taken(self, state: dict, name: str) -> None:
         if name in state.get("versions", {}):
             raise FileExistsError(f"{self._root} already holds version {name}")

@@ -68,6 +68,16 @@ def test_readers_see_only_the_newest_version_and_older_ones_stay(spark, tmp_path
     assert texts(reader.read()) == ["a", "a"]
 
 
+def test_a_view_shows_sql_readers_the_current_version(spark, tmp_path):
+    store = VersionStore(spark, str(tmp_path))
+    with pytest.raises(UnknownVersion):
+        store.update_view("served")
+    for version in ("v1", "v2"):
+        store.publish(documents(spark, version), version)
+        store.update_view("served")
+        assert texts(spark.sql("SELECT * FROM served")) == [version]
+
+
 def test_empty_failed_and_unpromoted_writes_leave_the_pointer_alone(spark, tmp_path):
     store = VersionStore(spark, str(tmp_path))
     store.publish(documents(spark, "a"), "v1")
