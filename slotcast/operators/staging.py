@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,7 +17,7 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
+def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if folder:
@@ -33,7 +33,7 @@ def scratch_folder(spark: SparkSession) -> str:
 
     It lasts until the enclosing :func:`scratch_scope` ends, or else as long as the application.
     """
-    folder = OwnFolder(StoragePath(spark, _shared_folder(spark)), f"slotcast-{unique_name()}")
+    folder = OwnFolder(StoragePath(spark, shared_folder(spark)), f"slotcast-{unique_name()}")
     if (scoped := _scoped_folders.get()) is None:
         folder.remove_at_exit()
     else:
@@ -42,12 +42,19 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free the scratch folders made in this block at its end, as long-running work has to."""
+def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Free the scratch folders made in this block at its end, as long-running work has to.
+
+    The block is given a function that stores a result which has to outlive it::
+
+        with scratch_scope() as keep:
+            return keep(summarize(materialize(large)))
+    """
     folders: list[OwnFolder] = []
+    outside = copy_context()
     outer = _scoped_folders.set(folders)
     try:
-        yield
+        yield lambda rows: outside.copy().run(materialize, rows)
     finally:
         _scoped_folders.reset(outer)
         for folder in folders:
@@ -63,7 +70,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location)
+    rows.write.parquet(location, compression="zstd")
     return spark.read.schema(rows.schema).parquet(location)
 
 

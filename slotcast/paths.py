@@ -27,6 +27,10 @@ class StoragePath:
     def __truediv__(self, name: str) -> StoragePath:
         return StoragePath(self.spark, f"{self}/{name}")
 
+    def uri(self) -> str:
+        """The full address, with the scheme that clients other than Spark need."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -47,11 +51,14 @@ class StoragePath:
             stream.close()
 
     def create_text(self, text: str) -> bool:
+        return self.create(text.encode())
+
+    def create(self, content: bytes) -> bool:
         """Make this file appear with its whole content. False if the name is already taken."""
         draft = StoragePath(self.spark, f"{self._path.getParent()}/.draft-{unique_name()}")._path
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self.exists() and self._files.rename(draft, self._path):
@@ -78,5 +85,10 @@ class OwnFolder(StoragePath):
         """Remove one of the subfolders that were written here."""
         self._files.delete((self / name)._path, True)
 
+    def rename_part(self, name: str, target: StoragePath) -> None:
+        """Give one of the subfolders that were written here its lasting, so far unused name."""
+        if target.exists() or not self._files.rename((self / name)._path, target._path):
+            raise FileExistsError(str(target))
+
     def remove_at_exit(self) -> None:
         self._files.deleteOnExit(self._path)
