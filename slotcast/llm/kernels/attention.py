@@ -61,19 +61,23 @@ class Attention:
         query, value, output, self._bias, self._by_distance, _ = np.split(
             self.dense, np.cumsum(_dense_sizes(width, classes))
         )
-        self._query, self._value, self._output = (w.reshape(width, -1) for w in (query, value, output))
+        self._query, self._value, self._output = (
+            w.reshape(width, -1) for w in (query, value, output)
+        )
 
     def __reduce__(self):
         return Attention, (self.matrix, self.classes)
 
     @classmethod
-    def random(cls, tokens: int, class_shares: np.ndarray, width: int, dtype=np.float32) -> Attention:
-        """A model that starts out predicting about the classes' shares."""
+    def random(
+        cls, tokens: int, class_shares: np.ndarray, width: int, dtype=np.float32
+    ) -> Attention:
+        """A model that starts out near the classes' shares, attending to the nearest tokens."""
         rows = _dense_rows(width, len(class_shares)) + tokens
         matrix = np.random.default_rng(0).normal(0, 0.1, (rows, width)).astype(dtype)
         model = cls(matrix, len(class_shares))
         model._bias[:] = np.log(class_shares * len(class_shares))
-        model._by_distance[:] = 0
+        model._by_distance[:] = -0.5 * np.abs(np.arange(2 * STRIDE) - 1.5)
         return model
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
@@ -83,7 +87,7 @@ class Attention:
         return (np.log(chosen) * (targets != NO_TOKEN)).reshape(windows.targets.shape)
 
     def gradients(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """Of the summed cross entropy: by ``dense``, and by the embedding at each input position."""
+        """Of the summed cross entropy: by ``dense``, and by the embedding at each position."""
         seen, current, asked, attention, context, state, errors = self._forward(windows.inputs)
         targets, per_window = windows.targets.ravel(), asked.shape
         real = targets != NO_TOKEN
