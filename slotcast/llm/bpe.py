@@ -68,7 +68,9 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _broadcast(rows: DataFrame, vocabulary: Vocabulary) -> Broadcast:
     """Its size depends on the vocabulary alone: a few megabytes."""
-    return rows.sparkSession.sparkContext.broadcast((vocabulary.ranks, merge_table(vocabulary.ranks)))
+    return rows.sparkSession.sparkContext.broadcast(
+        (vocabulary.ranks, merge_table(vocabulary.ranks))
+    )
 
 
 def _chunks(texts: pa.Array) -> arrays.Words:
@@ -85,7 +87,9 @@ def _chunks(texts: pa.Array) -> arrays.Words:
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     chunks = arrays.pack(data, cuts).dictionary_encode()
-    return arrays.Words(chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets))
+    return arrays.Words(
+        chunks.dictionary, chunks.indices.to_numpy(), np.searchsorted(cuts, offsets)
+    )
 
 
 def _encode_chunks(database: MergeDatabase, chunks: list[bytes]) -> list[bytes]:

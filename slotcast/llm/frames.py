@@ -41,7 +41,7 @@ def document_key(*more: Column) -> Column:
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """For work in several steps. Only what the block passes to the yielded function stays on disk."""
+    """For work in several steps. Only what is passed to the yielded function stays on disk."""
     ship_package(spark)
     earlier = {name: spark.conf.get(name) for name in _WORKSPACE_SETTINGS}
     for name, value in _WORKSPACE_SETTINGS.items():

@@ -193,14 +193,16 @@ def _texts_with_circles(docs: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _in_parts(members: DataFrame, similarity: Similarity, settled: Column) -> DataFrame:
-    """Add each member's ``part`` of its circle. The first ``open`` of the ``parts`` are unsettled."""
+    """Add each member's ``part`` of its circle. The first ``open`` of ``parts`` are unsettled."""
 
     def parts(chosen: Column) -> Column:
         return F.ceil(F.sum(F.col("n_bytes") * chosen.cast("long")) / similarity.part_bytes)
 
     circles = (
         members.groupBy("circle")
-        .agg(F.count("*").alias("size"), parts(~settled).alias("open"), parts(settled).alias("rest"))
+        .agg(
+            F.count("*").alias("size"), parts(~settled).alias("open"), parts(settled).alias("rest")
+        )
         .where((F.col("size") > 1) & (F.col("open") > 0))
     )
     lot = F.xxhash64("circle", "item")
@@ -210,7 +212,9 @@ def _in_parts(members: DataFrame, similarity: Similarity, settled: Column) -> Da
     )
 
 
-def _all_tiles(members: DataFrame, similarity: Similarity, settled: Column | None = None) -> DataFrame:
+def _all_tiles(
+    members: DataFrame, similarity: Similarity, settled: Column | None = None
+) -> DataFrame:
     """Every two members of a circle meet in exactly one tile, unless both are ``settled``."""
     parted = _in_parts(members, similarity, F.lit(False) if settled is None else settled)
     met = F.when(F.col("part") < F.col("open"), F.col("parts")).otherwise(F.col("open"))

@@ -81,7 +81,9 @@ class Network(NamedTuple):
 
     def _states(self, rows: np.ndarray, tape: list | None = None) -> np.ndarray:
         """The state before the first step and after each."""
-        states = np.empty((len(rows) + 1, *rows.shape[1:], self.inputs.shape[-1]), self.inputs.dtype)
+        states = np.empty(
+            (len(rows) + 1, *rows.shape[1:], self.inputs.shape[-1]), self.inputs.dtype
+        )
         states[0] = 0
         for step, state in enumerate(states[:-1]):
             given, recalled = self.inputs.take(rows[step], axis=1), state @ self.recurrent
@@ -113,7 +115,7 @@ def _both_ways(segments: np.ndarray) -> np.ndarray:
 
 
 def cut_segments(texts: list[bytes], width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The texts, with A to Z lowered, as padded rows of ``width`` bytes; and each text's first row."""
+    """The texts, with A to Z lowered, as padded rows of ``width`` bytes, and their offsets."""
     counts = [-(-len(text) // width) for text in texts]
     padded = (text.ljust(n * width, bytes([PAD])) for text, n in zip(texts, counts, strict=True))
     segments = np.frombuffer(b"".join(padded).lower(), np.uint8).reshape(-1, width)

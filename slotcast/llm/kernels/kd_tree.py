@@ -1,4 +1,4 @@
-"""A KD-tree over integer vectors, for exact maximum inner product search by many queries at once."""
+"""A KD-tree over integer vectors, for exact maximum inner product search by many queries."""
 
 from __future__ import annotations
 
@@ -25,7 +25,9 @@ class Matches(NamedTuple):
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row. Python integers, which huge components need, are clipped to 64 bits."""
     products = left @ right.T
-    return (products.clip(LOWEST, HIGHEST) if products.dtype == object else products).astype(np.int64)
+    return (
+        (products.clip(LOWEST, HIGHEST) if products.dtype == object else products).astype(np.int64)
+    )
 
 
 class KdTree:
@@ -52,7 +54,12 @@ class KdTree:
                 self._members[2 * node], self._members[2 * node + 1] = halves
 
     def search(
-        self, ids: np.ndarray, queries: np.ndarray, k: int, kth_score: np.ndarray, kth_id: np.ndarray
+        self,
+        ids: np.ndarray,
+        queries: np.ndarray,
+        k: int,
+        kth_score: np.ndarray,
+        kth_id: np.ndarray,
     ) -> Matches:
         """Each query's best ``k`` points that beat its kth match so far and do not have its id.
 

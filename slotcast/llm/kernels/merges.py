@@ -70,7 +70,7 @@ def merge_table(ranks: Mapping[bytes, int]) -> pa.Table:
 
 
 class MergeDatabase:
-    """Holds the merge table and the tokens' spellings. Every query gets a bounded number of rows."""
+    """Holds the merge table and the spellings. Every query gets a bounded number of rows."""
 
     def __init__(self, ranks: Mapping[bytes, int], merges: pa.Table):
         self._ranks = ranks
@@ -88,7 +88,7 @@ class MergeDatabase:
         self._db.close()
 
     def encode(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """The ids of each word, as the bytes of an int32 array. A word that is a token stays whole."""
+        """The ids of each word as packed int32. A word that is a token stays whole."""
         codes, short, long = {}, [], []
         for word in words:
             if word in self._ranks:
@@ -134,16 +134,19 @@ class MergeDatabase:
             }
             result = self._query(CONTRACT_PAIRS, "letters", letters)
             counts = arrays.runs(result["word"].to_numpy())[1]
-            codes += arrays.objects(arrays.pack(result["token"].to_numpy(), arrays.offsets_of(counts)))
+            codes += arrays.objects(
+                arrays.pack(result["token"].to_numpy(), arrays.offsets_of(counts))
+            )
         return dict(zip(words, codes, strict=True))
 
     def _contract_long(self, words: list[bytes]) -> dict[bytes, bytes]:
         """The same result in linear time, where one step per pair would take quadratic time.
 
         Tokens are a word's encoding exactly if every two neighbours are the encoding of their own
-        bytes. So a word can grow piece by piece: its last few tokens are encoded again with the next
-        piece, and if the first of them comes out unchanged, all before it stand. Usually those last
-        tokens are the ones that the previous piece has on its own, so that is asked for in bulk.
+        bytes. So a word can grow piece by piece: its last few tokens are encoded again with the
+        next piece, and if the first of them comes out unchanged, all before it stand. Usually those
+        last tokens are the ones that the previous piece has on its own, so that is asked for in
+        bulk.
         """
 
         def cuts(word: bytes) -> list[int]:

@@ -30,7 +30,7 @@ class Parsing(NamedTuple):
 
 
 def parse_text(text: np.ndarray, window: int = WINDOW, period: int = PERIOD) -> Parsing:
-    """Bytes become the symbols 1 to 256, and a window of zeros closes the text as a last trigger."""
+    """Bytes become the symbols 1 to 256, and a window of zeros is added as a last trigger."""
     symbols = np.concatenate([text.astype(np.uint16) + 1, np.zeros(window, np.uint16)])
     triggers = np.flatnonzero(window_hashes(text, window)[1:] % np.uint64(period) == 0) + 1
     starts = np.concatenate([[0], triggers])

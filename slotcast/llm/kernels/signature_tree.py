@@ -45,7 +45,7 @@ class Incidence:
 
 @dataclass(eq=False)
 class Node:
-    """``members`` are the numbers of the sets below; ``hidden`` is the most tokens one lost to OR."""
+    """``members`` number the sets below. None has over ``hidden`` more tokens than bits."""
 
     members: np.ndarray
     signature: np.ndarray

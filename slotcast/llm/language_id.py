@@ -45,7 +45,9 @@ class LanguageIdentifier:
         def pool(slices: Iterator[pa.Array]) -> Iterator[dict]:
             for texts in slices:
                 segments, offsets = gru.cut_segments(arrays.objects(texts), SEGMENT_BYTES)
-                totals, owners = np.zeros((len(texts), len(self.languages))), arrays.row_numbers(offsets)
+                totals, owners = (
+                    np.zeros((len(texts), len(self.languages))), arrays.row_numbers(offsets)
+                )
                 for part, probabilities in self._labelled(segments):
                     np.add.at(totals, owners[part], probabilities.sum(axis=1).T)
                 yield {
@@ -60,10 +62,10 @@ class LanguageIdentifier:
         )
 
     def find_spans(self, docs: DataFrame) -> DataFrame:
-        """Add ``spans`` for mixed texts: the maximal ``[start, stop)`` byte ranges with one ``lang``.
+        """Add ``spans``, the maximal ``[start, stop)`` byte ranges with one ``lang``.
 
-        Every byte gets its likeliest language. Null and empty texts have no spans, and no text has
-        any if no language was learned.
+        Every byte gets its likeliest language, which places a border to within one segment. Null
+        and empty texts have no spans, and no text has any if no language was learned.
         """
         kind = "array<struct<start: long, stop: long, lang: string>>"
         if self.network is None:
@@ -75,7 +77,9 @@ class LanguageIdentifier:
                 labels, offsets = np.empty(segments.shape, np.int32), arrays.unpack(texts)[1]
                 for part, probabilities in self._labelled(segments):
                     labels[part] = probabilities.argmax(axis=0).T
-                labels = labels.ravel()[arrays.ranges(firsts[:-1] * SEGMENT_BYTES, np.diff(offsets))]
+                labels = labels.ravel()[
+                    arrays.ranges(firsts[:-1] * SEGMENT_BYTES, np.diff(offsets))
+                ]
                 rows = arrays.row_numbers(offsets)
                 starts, lengths = arrays.runs(rows, labels)
                 own = starts - offsets[rows[starts]]

@@ -88,7 +88,7 @@ class Subwords:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``class_of`` ends with an entry for ``NO_TOKEN``; ``log_shares`` is by previous class and id."""
+    """``class_of`` also maps ``NO_TOKEN``; ``log_shares`` is by previous class and id."""
 
     subwords: Subwords
     class_of: np.ndarray
@@ -166,8 +166,12 @@ def _encoded(docs: DataFrame, learn_from: Column, subwords: Subwords) -> DataFra
     def encode(slices: Iterator[pa.Array]) -> Iterator[dict]:
         return ({"ids": packed} for packed in map(shared.value.encoder(), slices))
 
-    marked = docs.withColumn(given, F.struct(document_key().alias("key"), learn_from.alias("learn")))
-    encoded = map_texts(marked.select(f"{given}.*", "text"), encode, "ids: binary").with_columns("ids")
+    marked = docs.withColumn(
+        given, F.struct(document_key().alias("key"), learn_from.alias("learn"))
+    )
+    encoded = (
+        map_texts(marked.select(f"{given}.*", "text"), encode, "ids: binary").with_columns("ids")
+    )
     tokens = (F.octet_length("ids") / subwords.dtype.itemsize + 1).cast("long")
     return materialize(encoded.select("key", "learn", "ids", tokens.alias("tokens")))
 
@@ -181,7 +185,9 @@ def _fit(encoded: DataFrame, subwords: Subwords, training: Training) -> Language
     # A token's share of its class after each class, drawn towards its share in the whole corpus.
     overall = _CONTEXT_SMOOTHING * counts / class_counts[class_of[:-1]]
     log_shares = [
-        np.log((row + overall) / (np.bincount(class_of[:-1], row) + _CONTEXT_SMOOTHING)[class_of[:-1]])
+        np.log(
+            (row + overall) / (np.bincount(class_of[:-1], row) + _CONTEXT_SMOOTHING)[class_of[:-1]]
+        )
         for row in _count_tokens(encoded, subwords, class_of)
     ]
 
@@ -195,7 +201,9 @@ def _fit(encoded: DataFrame, subwords: Subwords, training: Training) -> Language
         own = staged.where(F.col("stage") == stage).select(lot.alias("lot"), "ids")
         dealt = own.repartitionById(copies, F.pmod("lot", F.lit(copies)).cast("int"))
         pace = 1 - number / len(sizes)
-        attention = _train_stage(dealt.sortWithinPartitions("lot"), subwords, class_of, attention, pace)
+        attention = _train_stage(
+            dealt.sortWithinPartitions("lot"), subwords, class_of, attention, pace
+        )
     return LanguageModel(subwords, class_of, np.array(log_shares, np.float32), attention)
 
 

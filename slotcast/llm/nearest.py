@@ -39,7 +39,9 @@ def quantize(vector: Column, scale: float) -> Column:
     its inner products might not fit into 64 bits.
     """
     scaled = F.transform(vector, lambda x: x.cast("double") * scale)
-    squared_length = F.aggregate(scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2))
+    squared_length = F.aggregate(
+        scaled, F.lit(0.0), lambda total, x: total + F.pow(F.abs(x) + 1, 2)
+    )
     return F.when(squared_length < float(HIGHEST), F.transform(scaled, lambda x: F.floor(x)))
 
 
@@ -58,13 +60,17 @@ def top_k(
     spark = vectors.sparkSession
     with workspace(spark) as keep:
         queries, vectors = materialize_all(_one_per_id(queries), _one_per_id(vectors))
-        rows, width = vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        rows, width = (
+            vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
+        )
         busy = min(task_count(spark), rows // _MIN_SHARD_ROWS)
         shards = max(1, busy, ceil(rows * width / shard_values))
         home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
         points = vectors.withColumns({"shard": home, "asks": F.lit(False)})
 
-        best = spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+        best = (
+            spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
+        )
         visited = 0
         while visited < shards:
             wave = range(visited, min(shards, max(1, visited * _WAVE_GROWTH)))
@@ -88,7 +94,9 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(
+        F.col("rank") <= k
+    )
 
 
 def _search(rows: DataFrame, shards: int, width: int, k: int) -> DataFrame:
@@ -100,7 +108,9 @@ def _search(rows: DataFrame, shards: int, width: int, k: int) -> DataFrame:
             parts = (batch for _, batch in group)
             if not asks:
                 points = pa.Table.from_batches(parts)
-                trees = {shard: KdTree(points["vec_id"].to_numpy(), _matrix(points["vector"], width))}
+                trees = {
+                    shard: KdTree(points["vec_id"].to_numpy(), _matrix(points["vector"], width))
+                }
             elif shard in trees:
                 for batch in parts:
                     for start in range(0, len(batch), _QUERIES_PER_SEARCH):
@@ -125,5 +135,7 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     vectors = single_chunk(vectors)
     lengths = vectors.value_lengths().to_numpy()
     matrix = np.zeros((len(vectors), max(width, lengths.max())), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().fill_null(0).to_numpy()
+    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = (
+        vectors.flatten().fill_null(0).to_numpy()
+    )
     return matrix[:, :width]

@@ -25,8 +25,9 @@ class QualityRules:
     """A document needs ``min_words``, with at most ``max_repeat_share`` in repeated word triples.
 
     A line is boilerplate if more than ``max_host_share`` of its host's documents have it. It never
-    is with up to ``free_documents`` of them, and always with more than ``max_documents``. A document
-    is depleted if removing it takes over ``max_removed_share`` of the words or leaves too few.
+    is with up to ``free_documents`` of them, and always with more than ``max_documents``. A
+    document is depleted if removing it takes over ``max_removed_share`` of the words or leaves too
+    few.
     """
 
     min_words: int = 50
@@ -40,7 +41,9 @@ class QualityRules:
 WEB_TEXT = QualityRules()
 
 
-def check_quality(docs: DataFrame, rules: QualityRules = WEB_TEXT, host: str = "source") -> DataFrame:
+def check_quality(
+    docs: DataFrame, rules: QualityRules = WEB_TEXT, host: str = "source"
+) -> DataFrame:
     """Add the columns of :func:`text_statistics` and :func:`remove_boilerplate`, and the verdicts.
 
     ``base_failed`` marks texts that are too short or repetitive, which includes null and empty
@@ -48,7 +51,9 @@ def check_quality(docs: DataFrame, rules: QualityRules = WEB_TEXT, host: str = "
     """
     words = F.col("n_words")
     failed = (words < rules.min_words) | (F.col("n_repeat_words") > words * rules.max_repeat_share)
-    cleaned = _without_lines(text_statistics(docs), _find_boilerplate(docs, rules, host), rules, host)
+    cleaned = _without_lines(
+        text_statistics(docs), _find_boilerplate(docs, rules, host), rules, host
+    )
     return cleaned.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("depleted")})
 
 
@@ -56,7 +61,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     """Add five counts, all 0 for a null text. Words are split at ASCII white space.
 
     They are the words, the code points in them, the ``SYMBOL`` characters, the lines with a word
-    that equal an earlier line, and the words inside any three-word window that occurs twice or more.
+    that equal an earlier line, and the words inside any three-word window that occurs twice or
+    more.
     """
     text = whole_text()
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
@@ -97,7 +103,9 @@ def _find_boilerplate(docs: DataFrame, rules: QualityRules, host: str) -> DataFr
         return keep(_removals(_lines(docs, _key(host)), rules))
 
 
-def _without_lines(docs: DataFrame, removals: DataFrame, rules: QualityRules, host: str) -> DataFrame:
+def _without_lines(
+    docs: DataFrame, removals: DataFrame, rules: QualityRules, host: str
+) -> DataFrame:
     found = look_up(docs, _key(host), removals)
 
     def remaining(lines: Column) -> Column:
@@ -107,7 +115,9 @@ def _without_lines(docs: DataFrame, removals: DataFrame, rules: QualityRules, ho
     touched, removed, words = found["numbers"].isNotNull(), found["removed"], found["total"]
     depleted = (removed > words * rules.max_removed_share) | (words - removed < rules.min_words)
     return found.with_columns(
-        clean_text=F.when(touched, _once(F.split(whole_text(), "\n"), remaining)).otherwise(whole_text()),
+        clean_text=F.when(
+            touched, _once(F.split(whole_text(), "\n"), remaining)
+        ).otherwise(whole_text()),
         n_removed_lines=F.when(touched, F.size(found["numbers"])).otherwise(0).cast("long"),
         depleted=touched & depleted,
     )
@@ -152,7 +162,7 @@ def _lines(docs: DataFrame, key: Column) -> DataFrame:
 
 
 def _removals(documents: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per document with boilerplate: these lines' ``numbers``, and words ``removed`` and in total."""
+    """Per document with boilerplate: its line ``numbers``, and words ``removed`` and in total."""
     carried = F.explode(F.array_distinct(F.array_compact("lines.line")))
     spread = (
         documents.select("key.host", carried.alias("line"))
@@ -163,7 +173,9 @@ def _removals(documents: DataFrame, rules: QualityRules) -> DataFrame:
     limit = F.least(F.count("*") * rules.max_host_share, F.lit(rules.max_documents))
     limits = documents.groupBy("key.host").agg(limit.alias("limit"))
     boilerplate = (
-        materialize(spread).join(materialize(limits), "host").where(F.col("carriers") > F.col("limit"))
+        materialize(spread)
+        .join(materialize(limits), "host")
+        .where(F.col("carriers") > F.col("limit"))
     )
 
     total = F.aggregate("lines.words", F.lit(0).cast("long"), lambda total, n: total + n)

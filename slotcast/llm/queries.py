@@ -60,7 +60,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     learn_from = ~F.col("held_out")
     baseline = ("n_tokens", "n_known", "train_tokens", "base_score")
     scored = fit_and_score(docs, learn_from, Vocabulary.load())
-    return score_words(scored, learn_from).select("doc_id", "held_out", *baseline, "score", "n_subwords")
+    return score_words(scored, learn_from).select(
+        "doc_id", "held_out", *baseline, "score", "n_subwords"
+    )
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,11 +104,13 @@ def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's text statistics and verdicts, with its source as its host."""
     checked = check_quality(read_table(spark, folder, "documents"))
-    return checked.select("doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "depleted")
+    return checked.select(
+        "doc_id", *STATISTICS, "base_failed", "kept", "n_removed_lines", "depleted"
+    )
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """How much of each document repeats 50-byte strings of earlier ones, and a digest of the rest."""
+    """How much of each document repeats 50-byte strings of earlier ones, and what is left."""
     size = F.octet_length(text_bytes()).cast("long")
     return mark_repeats(read_table(spark, folder, "documents")).select(
         "doc_id",

@@ -192,7 +192,7 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> Iterator[pa.RecordBatch]:
 
 
 def _later_occurrences(rivals: DataFrame, min_bytes: int) -> DataFrame:
-    """``(key, start, stop)`` for strings that came first in their shard but not among all shards."""
+    """``(key, start, stop)`` for strings that came first in their shard but not overall."""
     shifts = F.sequence(F.lit(0), F.octet_length("text") - min_bytes)
     strings = rivals.withColumn("shift", F.explode(shifts)).select(
         "key",
@@ -200,7 +200,9 @@ def _later_occurrences(rivals: DataFrame, min_bytes: int) -> DataFrame:
         F.substring("text", F.col("shift") + 1, min_bytes).alias("string"),
         F.coalesce("key.doc_id", F.lit(_LAST_ID)).alias("turn"),
     )
-    earliest = strings.groupBy("string").agg(F.min("turn").alias("first"), F.max("turn").alias("last"))
+    earliest = strings.groupBy("string").agg(
+        F.min("turn").alias("first"), F.max("turn").alias("last")
+    )
     return (
         strings.join(materialize(earliest.where(F.col("first") < F.col("last"))), "string")
         .where(F.col("turn") > F.col("first"))

@@ -101,10 +101,10 @@ def fit_lexicon(
 ) -> Lexicon:
     """Extend and reweigh ``prior`` from ``labels``, which has ``doc_id`` and ``toxic`` (0 or 1).
 
-    At most ``max_examples`` labelled documents are used, chosen by hash. Up to ``max_entries`` words
-    and stems that are significantly more common in the toxic ones become entries, and a logistic
-    regression sets all weights. Null labels are ignored; an id with several labels or texts takes
-    the greatest. Without examples of both kinds, the prior is returned.
+    At most ``max_examples`` labelled documents are used, chosen by hash. Up to ``max_entries``
+    words and stems that are significantly more common in the toxic ones become entries, and a
+    logistic regression sets all weights. Null labels are ignored; an id with several labels or
+    texts takes the greatest. Without examples of both kinds, the prior is returned.
     """
     with workspace(docs.sparkSession):
         examples = _examples(docs, labels, max_examples)
@@ -211,8 +211,12 @@ def _telling(examples: DataFrame, max_entries: int) -> list[str]:
         return []
 
     word, seen, toxic = F.col("entry"), F.col("seen"), F.col("toxic")
-    stems = [F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LETTERS]
-    stems = words.withColumn("entry", F.explode(F.array(*stems))).dropna().groupBy("entry").agg(*sums)
+    stems = [
+        F.when(F.length(word) >= n, F.concat(word.substr(1, n), F.lit("*"))) for n in _STEM_LETTERS
+    ]
+    stems = (
+        words.withColumn("entry", F.explode(F.array(*stems))).dropna().groupBy("entry").agg(*sums)
+    )
 
     def surprise(count: Column, share: float) -> Column:
         return F.when(count > 0, count * F.log(count / seen / share)).otherwise(0)
@@ -239,7 +243,9 @@ def _reweighed(lexicon: Lexicon, matched: pa.Table) -> Lexicon:
     for step in range(_STEPS):
         loads = np.bincount(rows, values * weights[columns], len(toxic))
         errors = _logistic(weights[-1] + loads) - toxic
-        gradient = np.append(np.bincount(columns, values * errors[rows], len(entries)), errors.sum())
+        gradient = np.append(
+            np.bincount(columns, values * errors[rows], len(entries)), errors.sum()
+        )
         gradient += _PRIOR_STRENGTH * (weights - prior) + _SPARSITY * (prior == 0)
         optimizer.step([gradient], _LEARNING_RATE * (1 - step / _STEPS))
         weights[:-1] = weights[:-1].clip(min=0)

@@ -1,8 +1,8 @@
 """Writing pages as a sharded WARC archive, with the same bytes on every run, and reading it back.
 
-Pages are sorted by URL and id, and cut into shards at borders that depend on the pages alone. A task
-writes a shard, starting a new file whenever the next compressed record would not fit. Payloads are
-shuffled once: notes that turn a page into a revisit are sorted in right before it.
+Pages are sorted by URL and id, and cut into shards at borders that depend on the pages alone. A
+task writes a shard, starting a new file whenever the next compressed record would not fit. Payloads
+are shuffled once: notes that turn a page into a revisit are sorted in right before it.
 
 A file is written under a temporary name and renamed when it is complete. Its name holds its digest,
 so repeated or speculative tasks arrive at the same file. The archive exists once its manifest has
@@ -106,7 +106,9 @@ def write_archive(pages: DataFrame, folder: str, layout: Layout = STANDARD) -> D
 
     try:
         with workspace(spark):
-            files = _sorted(pages, layout).mapInArrow(write_shards, from_arrow_schema(_MANIFEST_SCHEMA))
+            files = _sorted(pages, layout).mapInArrow(
+                write_shards, from_arrow_schema(_MANIFEST_SCHEMA)
+            )
             files.write.json(str(drafts / "manifest"))
         drafts.rename_part("manifest", root / MANIFEST)
     finally:

@@ -47,7 +47,9 @@ def score_words(
         levels = sorted(levels.agg(F.count("*"), F.sum("count")).collect(), reverse=True)
         distinct, total = sum(row[1] for row in levels), sum(row[2] for row in levels)
         fitting = np.cumsum([row[1] for row in levels]) <= max_broadcast_words
-        lowest = min((row.level for row, fits in zip(levels, fitting, strict=True) if fits), default=64)
+        lowest = min(
+            (row.level for row, fits in zip(levels, fitting, strict=True) if fits), default=64
+        )
         short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
         frequent = short & (F.floor(F.log2("count")) >= lowest)
 
@@ -113,11 +115,15 @@ def _score_frequent(docs: DataFrame, frequent: pa.Table, smoothing: float) -> Da
                 "n_tokens": np.diff(offsets),
                 "known": np.diff(offsets - starts),
                 "gain": np.add.reduceat(gain, offsets[:-1]),
-                "others": pa.ListArray.from_arrays(starts.astype(np.int32), distinct.take(index[others])),
+                "others": pa.ListArray.from_arrays(
+                    starts.astype(np.int32), distinct.take(index[others])
+                ),
             }
 
     keyed = docs.select(document_key().alias("key"), "text")
-    scored = map_texts(keyed, score, "n_tokens: long, known: long, gain: double, others: array<binary>")
+    scored = map_texts(
+        keyed, score, "n_tokens: long, known: long, gain: double, others: array<binary>"
+    )
     number = F.monotonically_increasing_id()
     partial = scored.with_columns("n_tokens", "known", "gain", "others", number=number)
     partial = materialize(partial.drop("text"))
