@@ -83,7 +83,9 @@ def archived(pages):
     rows = []
     for page_id, payload in sorted(payloads.items()):
         digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
-        kind = ("response", None) if response[payload] == page_id else ("revisit", response[payload])
+        kind = (
+            ("response", None) if response[payload] == page_id else ("revisit", response[payload])
+        )
         rows.append((page_id, len(payload), digest, *kind))
     return rows
 
