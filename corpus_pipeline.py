@@ -1,7 +1,7 @@
 """From raw documents to the token ids of a training mix.
 
-Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. It works on
-all that the stage before kept, and all but the last return the columns that they were given.
+Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the tables. It works
+on all that the stage before kept, and all but the last return the columns that they were given.
 Null and empty texts pass through, and no documents give no documents.
 """
 
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is stored as Parquet and read again."""
+    """Apply the stages to the folder's documents. Each is stored as Parquet and reread."""
     docs = queries.read_table(spark, sf_dir, "documents")
     with scratch_scope() as keep_result:
         for _, stage in STAGES[:-1]:
