@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from slotcast.models.holdout import is_held_out
 from slotcast.operators.ordered import before, overall, scan_groups
-from slotcast.operators.staging import materialize
+from slotcast.operators.staging import frees_scratch, materialize
 from slotcast.plans.audience import current_devices, memberships, segment_sizes
 from slotcast.sources import Source, Tables, open_tables
 
 PAGE_SIZE = 16
 
 
+@frees_scratch
 def segment_lookalikes(spark: SparkSession, source: Source, suggestions: int = 5) -> DataFrame:
     """The best ``suggestions`` further segments of each device, with one membership held back.
 

@@ -4,17 +4,24 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from math import isqrt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
+from slotcast.session import task_count
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def merge_group(spark: SparkSession) -> Column:
+    """A key under which the tasks' sketches are merged first, so that no task gets all of them."""
+    return (F.spark_partition_id() % isqrt(task_count(spark))).alias("merge_group")
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """For each key, the whole row with the greatest ``order``."""
     others = [name for name in rows.columns if name not in keys]

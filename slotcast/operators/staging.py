@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,17 @@ def scratch_scope() -> Iterator[Callable[[DataFrame], DataFrame]]:
             folder.remove()
 
 
+def frees_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """For functions that store many steps: of all that a call writes, only its result stays."""
+
+    @wraps(build)
+    def scoped(*args, **options) -> DataFrame:
+        with scratch_scope() as keep:
+            return keep(build(*args, **options))
+
+    return scoped
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and continue from a stored copy.
 

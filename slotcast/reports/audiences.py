@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.ids import exact_id, split_ids
 from slotcast.operators.ordered import after, before, in_chunks, scan_chunks
-from slotcast.operators.staging import materialize
+from slotcast.operators.staging import frees_scratch, materialize
 from slotcast.plans.audience import (
     current_devices,
     listed_segments,
@@ -96,6 +96,7 @@ def _holders(links: DataFrame, holder: str, name: str) -> DataFrame:
     return everyone.join(sole, "seg_id", "left")
 
 
+@frees_scratch
 def segment_cover_plan(spark: SparkSession, source: Source, picks: int = 10) -> DataFrame:
     """Up to ``picks`` segments for a campaign, each adding the most willing, unreached devices.
 

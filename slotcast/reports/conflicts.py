@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from slotcast.functions.times import format_time
 from slotcast.operators.components import connected_components
 from slotcast.operators.groups import with_group_totals
-from slotcast.operators.ordered import before, in_chunks, scan_chunks, scan_groups
-from slotcast.operators.staging import materialize
+from slotcast.operators.ordered import before, scan_groups
+from slotcast.operators.staging import frees_scratch, materialize
 from slotcast.plans.slots import per_live_segment, with_periods
 from slotcast.sources import Source, Tables, open_tables
 
@@ -65,22 +65,19 @@ def placement_peak_load(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@frees_scratch
 def slot_conflict_groups(spark: SparkSession, source: Source) -> DataFrame:
     """The sets of slots that chains of double bookings tie together, across segments.
 
-    On each spot, overlapping periods form unbroken stretches. Linking every slot to the one that
-    opens its stretch connects the same slots as linking all rivals would.
+    On each spot, overlapping periods form unbroken stretches. Linking every slot to the earlier
+    rival that ends last connects the same slots as linking all rivals would.
     """
     tables = open_tables(spark, source)
-    order = ["starts", "slot_id"]
-    bookings = in_chunks(_bookings(tables, SPOT), SPOT, order)
-    swept = scan_chunks(bookings, SPOT, order, taken_until=before("max", F.col("ends")))
-    finds_spot_taken = (F.col("taken_until") >= F.col("starts")).eqNullSafe(True)
-    opening = F.when(~finds_spot_taken, F.struct(*order))
+    holder = before("max", F.struct("ends", "slot_id"))
     clashes = (
-        scan_chunks(swept, SPOT, order, opener=before("max", opening))
-        .where(finds_spot_taken)
-        .selectExpr("slot_id AS a", "opener.slot_id AS b")
+        scan_groups(_bookings(tables, SPOT), SPOT, ["starts", "slot_id"], holder=holder)
+        .where(F.col("holder.ends") >= F.col("starts"))
+        .selectExpr("slot_id AS a", "holder.slot_id AS b")
     )
     periods = with_periods(tables["slot"]).select("slot_id", "starts", "ends")
     members = connected_components(clashes).toDF("slot_id", "component").join(periods, "slot_id")

@@ -11,7 +11,7 @@ from slotcast.operators.components import connected_components
 from slotcast.operators.cooccurrence import count_together
 from slotcast.operators.groups import set_digests, with_group_totals
 from slotcast.operators.similarity import similar_sets
-from slotcast.operators.staging import materialize
+from slotcast.operators.staging import frees_scratch, materialize
 from slotcast.plans.audience import current_devices, segment_sets, segment_sizes, stored_members
 from slotcast.plans.slots import live_segments
 from slotcast.sources import Source, open_tables
@@ -44,6 +44,7 @@ def segment_overlap(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+@frees_scratch
 def approx_similar_segments(
     spark: SparkSession, source: Source, threshold: Fraction = HALF
 ) -> DataFrame:
@@ -57,6 +58,7 @@ def approx_similar_segments(
     return named.withColumn("similarity", _jaccard()).drop("shared")
 
 
+@frees_scratch
 def segment_families(spark: SparkSession, source: Source, threshold: Fraction = HALF) -> DataFrame:
     """Live segments grouped by chains of near copies, with each family's largest as its keeper."""
     tables = open_tables(spark, source)
@@ -90,6 +92,7 @@ def segment_families(spark: SparkSession, source: Source, threshold: Fraction =
     ).drop("component")
 
 
+@frees_scratch
 def segment_rules(
     spark: SparkSession,
     source: Source,

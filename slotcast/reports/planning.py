@@ -17,6 +17,7 @@ from slotcast.functions.schedule import (
     may_be_active,
 )
 from slotcast.functions.times import format_time, parse_time
+from slotcast.operators.groups import merge_group
 from slotcast.operators.ordered import before, scan_groups
 from slotcast.plans.slots import (
     live_segments,
@@ -31,8 +32,8 @@ from slotcast.run import EXAMPLE_RUN, Run, days_between
 from slotcast.sources import Source, open_tables
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-# A quantile's rank is off by at most one in this many.
-QUANTILE_ACCURACY = 2_000
+# With sketches of this size, a quantile's rank is off by about one in 2,500 at most.
+QUANTILE_SKETCH_SIZE = 8_192
 
 
 def history_daily_churn(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -> DataFrame:
@@ -179,12 +180,17 @@ def approx_schedule_quantiles(spark: SparkSession, source: Source) -> DataFrame:
         (F.col("ends") - F.col("starts")).alias("duration"),
         (F.col("starts") - parse_time(F.col("apply_dt"))).alias("lead"),
     )
-    sketch = F.percentile_approx("seconds", list(QUANTILES.values()), QUANTILE_ACCURACY)
+    sketch = F.kll_sketch_agg_bigint("seconds", QUANTILE_SKETCH_SIZE)
+    merged = F.kll_merge_agg_bigint("sketch", QUANTILE_SKETCH_SIZE)
+    quantiles = [
+        F.kll_sketch_get_quantile_bigint(merged, F.lit(rank)).alias(name)
+        for name, rank in QUANTILES.items()
+    ]
     return (
         measures.unpivot("nudge_id", ["duration", "lead"], "measure", "seconds")
+        .dropna(subset="seconds")
+        .groupBy("nudge_id", "measure", merge_group(spark))
+        .agg(F.count("*").alias("slots"), sketch.alias("sketch"))
         .groupBy("nudge_id", "measure")
-        .agg(F.count("seconds").alias("slots"), sketch.alias("quantiles"))
-        .where(F.col("slots") > 0)
-        .withColumns({name: F.col("quantiles")[at] for at, name in enumerate(QUANTILES)})
-        .drop("quantiles")
+        .agg(F.sum("slots").alias("slots"), *quantiles)
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.groups import set_digests
-from slotcast.operators.staging import materialize, materialize_all
+from slotcast.operators.staging import frees_scratch, materialize, materialize_all
 from slotcast.plans.audience import current_devices, listed_segments, refused_menus
 from slotcast.plans.slots import (
     only_live,
@@ -74,6 +74,7 @@ def estimate_reach(links: DataFrame, sketches: DataFrame) -> DataFrame:
     return sets.join(estimates, "digest").selectExpr("slot_id", "size AS segments", "reach")
 
 
+@frees_scratch
 def approx_slot_reach(spark: SparkSession, source: Source) -> DataFrame:
     """For every slot, past or planned, its live segments and about how many devices they hold."""
     tables = open_tables(spark, source)
