@@ -1,61 +1,102 @@
-"""Broad audiences, found by clustering the devices on their segments."""
+"""Broad audiences, found by k-means on the devices' segments.
+
+Segments grow with the data, so the centres are a table with a row per segment. A step joins it to
+the distinct segment sets, and only each cluster's size and squared length are ever collected.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.operators.staging import materialize
+from slotcast.models.sets import store_sets, sum_over_segments, with_marker_row
+from slotcast.operators.staging import frees_scratch, materialize
 from slotcast.plans.audience import current_devices, memberships, segment_sets
 from slotcast.sources import Source, open_tables
 
-# K-means runs on segments hashed into this many dimensions, which fixes the size of its centres.
-DIMENSIONS = 2**12
-MAX_ITERATIONS = 10
-SEED = 7
+log = logging.getLogger(__name__)
+
+TOLERANCE = 1e-3
+
+
+@dataclass(frozen=True)
+class _Centres:
+    """``counts`` has each segment's devices per cluster. A mean is such a count over the size."""
+
+    counts: DataFrame
+    sizes: list[int]
+    norms: list[float]
+
+    @property
+    def explained(self) -> float:
+        """By how much the summed squared distance falls short of the number of memberships."""
+        return sum(size * norm for size, norm in zip(self.sizes, self.norms, strict=True))
 
 
-def device_clusters(spark: SparkSession, source: Source, clusters: int = 8) -> DataFrame:
-    """The cluster of each device that has a segment, and its distance from the cluster's mean."""
+@frees_scratch
+def device_clusters(
+    spark: SparkSession, source: Source, clusters: int = 8, tolerance: float = TOLERANCE
+) -> DataFrame:
+    """The cluster of each device that has a segment, and its distance from the cluster's mean.
+
+    The most common segment sets are the seeds. Steps go on until one lowers the summed squared
+    distance by no more than ``tolerance`` of it.
+    """
     tables = open_tables(spark, source)
     devices = materialize(segment_sets(memberships(current_devices(tables), tables)))
-    return _with_distances(materialize(_with_clusters(devices, clusters)))
+    sets = store_sets(devices, F.count("*").alias("devices"))
+    total = sets.agg(F.sum(F.col("devices") * F.size("segments"))).first()[0] or 0
 
+    seeds = sets.orderBy(F.desc("devices"), "segments").limit(clusters).coalesce(1)
+    assigned = seeds.withColumn("cluster_id", F.monotonically_increasing_id())
+    centres, converged = _centres(assigned, clusters), False
+    while not converged:
+        nearest = F.array_position("distances", F.array_min("distances")).cast("int") - 1
+        assigned = (
+            _with_distances(sets, centres).withColumn("cluster_id", nearest).drop("distances")
+        )
+        earlier, centres = centres, _centres(assigned, clusters)
+        converged = (
+            centres.explained - earlier.explained <= tolerance * abs(total - centres.explained)
+        )
+        log.info("summed squared distance %.1f", total - centres.explained)
 
-def _with_clusters(devices: DataFrame, clusters: int) -> DataFrame:
-    if devices.isEmpty():
-        return devices.withColumn("cluster_id", F.lit(0))
-    hashing = HashingTF(inputCol="segments", outputCol="features", numFeatures=DIMENSIONS)
-    vectors = hashing.setBinary(True).transform(devices)
-    # Only the row solver copes with fewer distinct points than clusters.
-    learner = KMeans(
-        k=clusters, predictionCol="cluster_id", maxIter=MAX_ITERATIONS, seed=SEED, solver="row"
+    distance = F.greatest(F.col("distances")[F.col("cluster_id")], F.lit(0.0)).alias("distance")
+    placed = materialize(
+        _with_distances(assigned, centres).select("segments", "cluster_id", distance)
     )
-    return learner.fit(vectors).transform(vectors).drop("features")
+    segments = F.size("segments").alias("segments")
+    return devices.join(placed, "segments").select("stb_id", segments, "cluster_id", "distance")
 
 
-def _with_distances(devices: DataFrame) -> DataFrame:
-    """Squared distances over the real segments, as ``|x|^2 - 2 x.mean + |mean|^2``.
+def _centres(assigned: DataFrame, clusters: int) -> _Centres:
+    def per_cluster(value) -> Column:
+        return F.array(
+            *(F.coalesce(F.sum(value(cluster)), F.lit(0)) for cluster in range(clusters))
+        )
 
-    The means stay a table of ``(cluster_id, seg_id)`` rows, since segments grow with the data.
-    """
-    members = devices.select("stb_id", "cluster_id", F.explode("segments").alias("seg_id"))
-    sizes = devices.groupBy("cluster_id").agg(F.count("*").alias("size"))
-    means = materialize(
-        members.groupBy("cluster_id", "seg_id")
-        .count()
-        .join(sizes, "cluster_id")
-        .select("cluster_id", "seg_id", (F.col("count") / F.col("size")).alias("mean"))
-    )
-    norms = means.groupBy("cluster_id").agg(F.sum(F.col("mean") ** 2).alias("norm"))
-    distance = F.greatest(F.col("segments") - 2 * F.col("dot") + F.col("norm"), F.lit(0.0))
-    return (
-        members.join(means, ["cluster_id", "seg_id"])
-        .groupBy("stb_id", "cluster_id")
-        .agg(F.count("*").cast("int").alias("segments"), F.sum("mean").alias("dot"))
-        # One row per cluster.
-        .join(F.broadcast(norms), "cluster_id")
-        .select("stb_id", "segments", "cluster_id", distance.alias("distance"))
-    )
+    members = per_cluster(lambda cluster: F.when(F.col("cluster_id") == cluster, F.col("devices")))
+    counts = materialize(with_marker_row(assigned).groupBy("seg_id").agg(members.alias("counts")))
+    is_marker, count = F.col("seg_id").isNull(), F.col("counts")
+    sizes, squares = counts.agg(
+        per_cluster(lambda cluster: F.when(is_marker, count[cluster])),
+        per_cluster(lambda cluster: F.when(~is_marker, count[cluster] ** 2)),
+    ).first()
+    norms = [square / max(size, 1) ** 2 for size, square in zip(sizes, squares, strict=True)]
+    return _Centres(counts, sizes, norms)
+
+
+def _with_distances(sets: DataFrame, centres: _Centres) -> DataFrame:
+    """Add the squared ``distances`` to all means, as ``|x|^2 - 2 x.mean + |mean|^2``."""
+    shared = F.array(*(F.sum(F.col("counts")[cluster]) for cluster in range(len(centres.sizes))))
+    distances = [
+        F.size("segments") - 2 * F.col("shared")[cluster] / size + norm
+        if size
+        else F.lit(float("inf"))
+        for cluster, (size, norm) in enumerate(zip(centres.sizes, centres.norms, strict=True))
+    ]
+    summed = sum_over_segments(sets, centres.counts, shared.alias("shared"))
+    return summed.withColumn("distances", F.array(*distances)).drop("shared")

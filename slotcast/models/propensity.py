@@ -1,29 +1,39 @@
-"""How likely a device is to refuse all messages, given only its segments."""
+"""How likely a device is to refuse all messages, given only its segments.
+
+The model is a logistic regression with one weight per segment. Segments grow with the data, so the
+weights are a table, and a step joins it to the distinct segment sets.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import math
+from itertools import count
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.models.holdout import is_held_out
-from slotcast.operators.staging import materialize, scratch_folder
+from slotcast.models.sets import store_sets, sum_over_segments, with_marker_row
+from slotcast.operators.staging import frees_scratch, materialize
 from slotcast.plans.audience import current_devices, memberships, segment_sets
 from slotcast.sources import Source, open_tables
 
-# Segments are hashed into this many weights, so the model's size is fixed however many there are.
-WEIGHTS = 2**16
+log = logging.getLogger(__name__)
+
 # An L2 penalty that does not grow with the data. Small segments stay close to the overall rate.
 PRIOR_STRENGTH = 20.0
-MAX_ITERATIONS = 25
+TOLERANCE = 1e-4
 
 
-def opt_out_propensity(spark: SparkSession, source: Source) -> DataFrame:
+@frees_scratch
+def opt_out_propensity(
+    spark: SparkSession, source: Source, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Every device's chance of refusing all messages, from a logistic regression on its segments.
 
     Held-out devices are scored but not learned from, so their scores show how good the model is.
+    Fitting goes on until a step promises to lower the loss per device by less than ``tolerance``.
     """
     tables = open_tables(spark, source)
     devices = current_devices(tables)
@@ -35,21 +45,52 @@ def opt_out_propensity(spark: SparkSession, source: Source) -> DataFrame:
             F.coalesce("segments", F.array()).alias("segments"),
         )
     )
-    return _with_scores(examples).select("stb_id", "label", "held_out", "score")
-
-
-def _with_scores(examples: DataFrame) -> DataFrame:
-    vectors = HashingTF(inputCol="segments", outputCol="features", numFeatures=WEIGHTS)
-    training = examples.where(~F.col("held_out"))
-    devices, refusing = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if refusing in (0, devices):
-        # With a single outcome there is nothing to tell apart, only a smoothed overall rate.
-        return examples.withColumn("score", F.lit((refusing + 1) / (devices + 2)))
-    learner = LogisticRegression(
-        regParam=PRIOR_STRENGTH / devices, standardization=False, maxIter=MAX_ITERATIONS, tol=1e-4
+    learned = ~F.col("held_out")
+    refusing = F.count_if(learned & (F.col("label") == 1)).alias("refusing")
+    sets = store_sets(examples, F.count_if(learned).alias("devices"), refusing)
+    scores = materialize(_with_scores(sets, *_fit(sets, tolerance)).select("segments", "score"))
+    return examples.join(scores, "segments").select("stb_id", "label", "held_out", "score")
+
+
+def _with_scores(sets: DataFrame, weights: DataFrame, intercept: float) -> DataFrame:
+    log_odds = F.coalesce(F.sum("weight"), F.lit(0.0)) + intercept
+    return sum_over_segments(sets, weights, (1 / (1 + F.exp(-log_odds))).alias("score"))
+
+
+def _fit(sets: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
+    """The weights and the intercept, by Nesterov's method with a step size for each weight.
+
+    The row with a null id holds the intercept's distance from the overall log odds. All weights of
+    a set move at once, so each counts the set's curvature as many times as the set has weights.
+    """
+    devices, refusing = (
+        total or 0 for total in sets.agg(F.sum("devices"), F.sum("refusing")).first()
     )
-    # A fresh model holds on to its training session and cannot be sent to tasks. A loaded one can.
-    location = f"{scratch_folder(examples.sparkSession)}/model"
-    learner.fit(vectors.transform(training)).save(location)
-    scored = LogisticRegressionModel.load(location).transform(vectors.transform(examples))
-    return scored.withColumn("score", vector_to_array("probability")[1])
+    overall = intercept = math.log((refusing + 1) / (devices - refusing + 1))
+    weights = sets.sparkSession.range(0).selectExpr("id AS seg_id", "0D AS weight", "0D AS settled")
+
+    def total(name: str) -> Column:
+        return F.coalesce(F.sum(name), F.lit(0.0))
+
+    score, streak, promised = F.col("score"), 0, math.inf
+    terms = {
+        "slope": F.col("devices") * score - F.col("refusing"),
+        "curvature": F.col("devices") * score * (1 - score) * (F.size("segments") + 1),
+    }
+    slope = total("slope") + PRIOR_STRENGTH * total("weight")
+    step = F.tanh(slope / (total("curvature") + PRIOR_STRENGTH))
+    settled = total("weight") - step
+    for number in count(1):
+        ahead = settled + streak / (streak + 3) * (settled - total("settled"))
+        weights = materialize(
+            with_marker_row(_with_scores(sets, weights, intercept).withColumns(terms))
+            .unionByName(weights, allowMissingColumns=True)
+            .groupBy("seg_id")
+            .agg(ahead.alias("weight"), settled.alias("settled"), (slope * step / 2).alias("gain"))
+        )
+        shift = F.max(F.when(F.col("seg_id").isNull(), F.col("weight")))
+        gain, shift = (value or 0.0 for value in weights.agg(F.sum("gain"), shift).first())
+        streak, promised, intercept = streak + 1 if gain < promised else 0, gain, overall + shift
+        log.info("step %d promises to lower the loss by %.3g", number, gain)
+        if gain <= tolerance * devices:
+            return weights, intercept

@@ -3,6 +3,7 @@ from itertools import islice
 from statistics import mean
 
 import pytest
+from pyspark.ml.feature import HashingTF
 
 from slotcast.models.clusters import device_clusters
 from slotcast.models.lookalikes import segment_lookalikes
@@ -86,6 +87,25 @@ def test_fewer_kinds_of_device_than_clusters_are_fitted_exactly(spark, source_of
     assert {(row.cluster_id, row.distance) for row in rows} == {(n, 0) for n in range(len(lists))}
 
 
+def test_segments_that_feature_hashing_would_fold_together_are_told_apart(spark, source_of):
+    hashing = HashingTF(inputCol="ids", outputCol="bucket", numFeatures=2**16)
+    hashed = hashing.transform(spark.range(1, 2000).selectExpr("id", "array(id) AS ids")).collect()
+    by_bucket = sets_by(({"at": row.bucket.indices[0], "id": row.id} for row in hashed), "at", "id")
+    twins = sorted(max(by_bucket.values(), key=len))[:2]
+    source = source_of(
+        seg=[(seg_id, "twin", "N", "Y") for seg_id in twins],
+        stb_info=[
+            report(f"d{n}x", n, str(twins[n % 2]), exclude_all_yn="NY"[n % 2]) for n in range(1000)
+        ],
+    )
+    assert bag(device_clusters(spark, source).select("cluster_id", "distance")) == {
+        (0, 0): 500, (1, 0): 500
+    }
+    assert all(
+        abs(row.score - row.label) < 0.12 for row in opt_out_propensity(spark, source).collect()
+    )
+
+
 def visible_and_hidden(source: str) -> tuple[dict, dict]:
     visible, hidden = dict(segments_of(source)), {}
     for device in stated(source, "device"):
