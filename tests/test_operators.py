@@ -18,6 +18,8 @@ from slotcast.operators.groups import set_digests
 from slotcast.operators.ordered import after, before, overall, scan_groups
 from slotcast.operators.similarity import similar_sets
 from slotcast.operators.staging import materialize_all, scratch_folder, scratch_scope
+from slotcast.reports.conflicts import slot_conflict_groups
+from slotcast.reports.overlap import segment_families
 from tests.support import bag, settings
 
 pytestmark = pytest.mark.usefixtures("at_scale")
@@ -98,14 +100,14 @@ def test_the_similarity_join_misses_no_pair(spark, threshold):
     )
 
 
-@pytest.mark.parametrize("broad_share", [0, 1 / 8, 1e9], ids=["too_many", "some", "none"])
-def test_partner_counts_do_not_depend_on_which_keys_are_broad(spark, monkeypatch, broad_share):
-    monkeypatch.setattr(partners, "BROAD_SHARE", broad_share)
+@pytest.mark.parametrize("fan_out", [0, 4, 1e9], ids=["all_200", "some", "none"])
+def test_partner_counts_do_not_depend_on_which_keys_are_broad(spark, monkeypatch, fan_out):
+    monkeypatch.setattr(partners, "MAX_FAN_OUT", fan_out)
     random = Random(4)
 
     def side():
-        keys = [*range(90), *[0, 1, 2] * 20]
-        return [(set(random.choices(keys, k=4)), random.randint(0, 2)) for _ in range(200)]
+        keys, sizes = [*range(200), *[0, 1, 2] * 40], [4] * 180 + [12] * 18 + [900] * 2
+        return [(set(random.choices(keys, k=size)), random.randint(0, 2)) for size in sizes]
 
     def frame(entities):
         links = [(at, key, trait) for at, (keys, trait) in enumerate(entities) for key in keys]
@@ -138,6 +140,14 @@ def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     assert set(shared.iterdir()) == present and lasting in present
 
 
+@pytest.mark.parametrize("staged_report", [slot_conflict_groups, segment_families])
+def test_a_report_leaves_only_the_copy_that_its_result_reads(spark, awkward_source, staged_report):
+    shared = Path(scratch_folder(spark)).parent
+    present = set(shared.rglob("*.parquet"))
+    read = staged_report(spark, awkward_source).inputFiles()
+    assert {file.as_uri() for file in set(shared.rglob("*.parquet")) - present} == set(read)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     session = MagicMock()
     session.conf.get.return_value = session.sparkContext.getCheckpointDir.return_value = None
