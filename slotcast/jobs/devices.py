@@ -20,11 +20,12 @@ def export_devices(
     """Write every device's profile as a new version; with ``promote``, show it to readers.
 
     A failed export is raised and leaves no version, so it is simply run again. If the run's version
-    is complete already, it is kept and only promoted. Without devices nothing changes.
+    is complete already, it is kept and only promoted. Without devices nothing changes, and readers
+    who see a newer export keep it.
     """
     if version := target.versions().get(run.version):
         if promote:
-            target.promote(version.name)
+            target.advance(version.name)
         return version
     documents = device_documents(open_tables(target.spark, source)["stb_info"], run)
     return target.publish(documents, run.version, promote)

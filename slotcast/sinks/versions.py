@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from slotcast.paths import OwnFolder, StoragePath, unique_name
 from slotcast.sinks.commits import CommitLog
@@ -30,7 +31,8 @@ class VersionStore:
     """JSON-lines files under ``root/<version>-<attempt>``, and the pointer that readers follow.
 
     A version exists only once the commit log lists it, which happens after its write has ended.
-    Whatever a dead attempt leaves behind can thus be neither read nor promoted.
+    Whatever a dead attempt leaves behind can thus be neither read nor promoted. Names sort by run
+    time, and only :meth:`promote` ever moves the pointer to an earlier one.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -61,12 +63,21 @@ class VersionStore:
             return no_rows(self.spark, DOCUMENTS)
         return self.spark.read.text(str(self._root / version.folder)).toDF("document")
 
+    def read_all(self) -> DataFrame:
+        """``(version, document)`` for all complete versions, in one scan."""
+        folders = [str(self._root / version.folder) for version in self.versions().values()]
+        if not folders:
+            return no_rows(self.spark, DOCUMENTS).select(F.lit("").alias("version"), "document")
+        name = F.regexp_extract("_metadata.file_path", r"([^/]+)-\w+/documents/[^/]+$", 1)
+        return self.spark.read.text(folders).select(name, "value").toDF("version", "document")
+
     def publish(
         self, documents: DataFrame, name: str, promote: bool = True, notes: Mapping | None = None
     ) -> Version | None:
         """Store a new version and, with ``promote``, show it to readers in the same commit.
 
-        Without documents no version is made and readers keep the one they have.
+        Without documents no version is made and readers keep the one they have. They also keep a
+        newer one, so a run that is restarted late cannot set them back.
         """
         self._refuse_taken(self._log.state(), name)
         folder = f"{name}-{unique_name()}"
@@ -83,14 +94,17 @@ class VersionStore:
 
         def register(state: dict) -> dict:
             self._refuse_taken(state, name)
-            return {
-                "versions": {**state.get("versions", {}), name: asdict(version)},
-                "current": name if promote else state.get("current"),
-            }
+            state = {**state, "versions": {**state.get("versions", {}), name: asdict(version)}}
+            return _advanced(state, name) if promote else state
 
         self._log.update(register)
         return version
 
+    def advance(self, name: str) -> None:
+        """Point readers at a complete version, unless they see a newer one."""
+        self.find(name)
+        self._log.update(lambda state: _advanced(state, name))
+
     def promote(self, name: str) -> None:
         """Point readers at a complete version: a staged one, or an earlier one to roll back."""
         self.find(name)
@@ -108,3 +122,7 @@ class VersionStore:
     def _refuse_taken(self, state: dict, name: str) -> None:
         if name in state.get("versions", {}):
             raise FileExistsError(f"{self._root} already holds version {name}")
+
+
+def _advanced(state: dict, name: str) -> dict:
+    return {**state, "current": max(state.get("current") or name, name)}

@@ -34,6 +34,15 @@ def test_an_export_is_staged_first_and_promoted_by_running_it_again(spark, tmp_p
     ]
 
 
+def test_repeating_an_old_export_leaves_readers_on_the_new_one(spark, tmp_path, source_of):
+    source, target = (
+        source_of(stb_info=[report("d", 1)]), VersionStore(spark, f"{tmp_path}/devices")
+    )
+    for days in (-1, 0, -1):
+        export_devices(source, target, RUN.shifted(days=days))
+    assert target.current().name == RUN.version
+
+
 def test_late_and_replayed_reports_never_overwrite_a_newer_profile(spark, tmp_path):
     table = ProfileTable(spark, str(tmp_path), max_deltas=2)
     batch = reports(spark, report("a", 5, "1"), report("b", 2, "1", exclude_all_yn="Y"))
