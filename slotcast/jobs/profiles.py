@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.operators.batches import BatchKeys
 from slotcast.operators.groups import latest_per_key
 from slotcast.operators.staging import materialize, scratch_scope
 from slotcast.plans.audience import listed_segments, with_refusal
@@ -21,9 +22,9 @@ def _newest(profiles: DataFrame) -> DataFrame:
 def _advances(reports: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's profiles that are newer than the ``stored`` ones, with those as ``previous``.
 
-    Only the stored rows of the batch's devices are settled, not the whole table.
+    Only the stored rows of the batch's devices are shuffled and settled, not the whole table.
     """
-    affected = stored.join(reports.select("stb_id").distinct(), "stb_id", "left_semi")
+    affected = BatchKeys(reports, "stb_id").narrow(stored)
     previous = _newest(affected).select("stb_id", F.struct(*stored.columns).alias("previous"))
     paired = device_profiles(reports).join(previous, "stb_id", "left")
     return paired.where(F.col("previous").isNull() | (F.col("seq") > F.col("previous.seq")))
@@ -51,8 +52,9 @@ class ProfileTable:
         """Upsert a batch of reports, and return how many devices it changed."""
         writes = F.coalesce("previous.writes", F.lit(0)) + 1
         stored = self._store.deltas()["profiles"].select("stb_id", "seq", "writes")
-        changed = _advances(reports, stored).withColumn("writes", writes)
-        return self._store.append({"profiles": changed})["profiles"]
+        with scratch_scope():
+            changed = _advances(reports, stored).withColumn("writes", writes)
+            return self._store.append({"profiles": changed})["profiles"]
 
 
 class AudienceCounts:

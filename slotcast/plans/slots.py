@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from slotcast.functions.schedule import active_span, covers, effective_end, is_active, may_be_active
 from slotcast.functions.text import segment_label
 from slotcast.functions.times import parse_time
-from slotcast.operators.staging import materialize, materialize_all
+from slotcast.operators.batches import BatchKeys
+from slotcast.operators.staging import materialize_all
 from slotcast.run import Run
 from slotcast.sources import Tables, overlay
 
@@ -65,9 +66,9 @@ def live_segments(tables: Tables) -> DataFrame:
 
 def only_slots(tables: Tables, slot_ids: DataFrame) -> Tables:
     """The source cut down to a batch of slots, so that other slots' rows are read just once."""
-    wanted = materialize(slot_ids.select("slot_id").distinct())
+    wanted = BatchKeys(slot_ids, "slot_id")
     names = ("slot", "slot_seg", "slot_stb_model")
-    cut = materialize_all(*(tables[name].join(wanted, "slot_id", "left_semi") for name in names))
+    cut = materialize_all(*(wanted.narrow(tables[name]) for name in names))
     return overlay(tables, **dict(zip(names, cut)))
 
 
@@ -96,9 +97,10 @@ def group_links(slots: DataFrame, tables: Tables) -> DataFrame:
     An inner join with these gives what an outer join with the links would. Unlike that, it can be
     split by Spark when one slot holds a large part of the links.
     """
+    ids = slots.select("slot_id")
     links = tables["slot_stb_model"].withColumnRenamed("stb_type", "stb_group")
-    linked = links.select("slot_id").distinct()
-    unlinked = slots.select("slot_id").join(linked, "slot_id", "left_anti")
+    linked = links.join(ids, "slot_id", "left_semi").select("slot_id").distinct()
+    unlinked = ids.join(linked, "slot_id", "left_anti")
     return links.unionByName(unlinked, allowMissingColumns=True)
 
 

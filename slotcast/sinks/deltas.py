@@ -48,9 +48,13 @@ class DeltaTables:
         schemas = self._tables.schemas
         return {table: settled[table].select(schema.names) for table, schema in schemas.items()}
 
-    def append(self, frames: Frames) -> dict[str, int]:
+    def has_batch(self, number: int) -> bool:
+        """Whether a stream's micro-batch has been appended already, and only comes again."""
+        return number <= self._newest()[1]
+
+    def append(self, frames: Frames, batch: int | None = None) -> dict[str, int]:
         """Add one delta to all tables at once, and return the rows written per table."""
-        written = self._add(frames, in_place_of=[])
+        written = self._add(frames, in_place_of=[], batch=batch)
         if len(self._tables.partitions()) > self._max_deltas:
             newest = self._worth_merging()
             self._add(self._settle(self._tables.read_all(newest)), in_place_of=newest)
@@ -60,12 +64,22 @@ class DeltaTables:
         """Start over with these rows, and return how many were written per table."""
         return self._add(frames, in_place_of=self._tables.partitions())
 
-    def _add(self, frames: Frames, in_place_of: Sequence[Partition]) -> dict[str, int]:
+    def _newest(self) -> tuple[int, int]:
+        """A delta is named by its number and, in a stream, by the last micro-batch up to it."""
+        (name,) = max(self._tables.partitions(), default=("0",))
+        number, _, batch = name.partition("_")
+        return int(number), int(batch or -1)
+
+    def _add(
+        self, frames: Frames, in_place_of: Sequence[Partition], batch: int | None = None
+    ) -> dict[str, int]:
         if in_place_of:
             # Replaced files are freed one replacement later, which gives slow readers time.
             self._tables.purge()
-        last = max((int(number) for (number,) in self._tables.partitions()), default=0)
-        return self._tables.replace([(f"{last + 1:010d}",)], frames, drop=in_place_of)
+        number, last_batch = self._newest()
+        batch = last_batch if batch is None else batch
+        name = f"{number + 1:010d}" + (f"_{batch}" if batch >= 0 else "")
+        return self._tables.replace([(name,)], frames, drop=in_place_of)
 
     def _worth_merging(self) -> list[Partition]:
         """The newest deltas, back to the first that has more rows than they have together."""

@@ -6,40 +6,78 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from slotcast.plans.slots import select_active
+from slotcast.functions.schedule import is_active
+from slotcast.operators.batches import BatchKeys
+from slotcast.operators.staging import materialize, scratch_scope
 from slotcast.run import Run
+from slotcast.sinks.deltas import MAX_DELTAS, DeltaTables, Frames
 from slotcast.streaming.feeds import resumable
 
-SALTS = 8
+_SCHEMAS = {
+    "slot_seg_hist": "save_date string, slot_id bigint, seg_id bigint",
+    "arrived": "slot_id bigint, active boolean",
+    "pending": "slot_id bigint, seg_id bigint",
+}
 
 
 class LiveSegmentHistory:
-    """A Parquet table that gains each link of an active slot once both have arrived.
+    """A table that gains each link of an active slot once both have arrived.
 
-    Streams get no adaptive skew handling, so a slot's links are spread over ``salts`` state keys.
-    That number must stay the same for the life of a stream.
+    A link may come any time before or after its slot, so no watermark could end the wait. The state
+    is instead stored beside the result: a flag per arrived slot, and the links whose slot has not
+    arrived. Batches are joined as ordinary tables, so Spark splits a slot with very many links.
     """
 
-    def __init__(self, spark: SparkSession, root: str, salts: int = SALTS):
+    def __init__(self, spark: SparkSession, root: str, max_deltas: int = MAX_DELTAS):
+        self._store = DeltaTables(spark, root, _SCHEMAS, self._settle, max_deltas)
         self.root = root
-        self._spark = spark
-        self._table = f"{root}/slot_seg_hist"
-        self._salts = salts
+
+    @staticmethod
+    def _settle(deltas: Frames) -> Frames:
+        waiting = deltas["pending"].join(
+            deltas["arrived"].select("slot_id"), "slot_id", "left_anti"
+        )
+        return {**deltas, "pending": waiting}
 
     def read(self) -> DataFrame:
-        schema = "save_date string, slot_id bigint, seg_id bigint"
-        return self._spark.read.schema(schema).parquet(self._table)
+        return self._store.read()["slot_seg_hist"]
+
+    def pending(self) -> DataFrame:
+        """The links that still wait for their slot."""
+        return self._store.read()["pending"]
 
     def follow(self, slots: DataFrame, links: DataFrame, run: Run) -> DataStreamWriter:
-        """Join the two streams.
-
-        A link may come any time before or after its slot, so the join has no watermark. Its state
-        ends with the stream, which serves a single day.
-        """
-        every_salt = F.explode(F.lit(list(range(self._salts)))).alias("salt")
-        active = select_active(slots, run).select("slot_id", every_salt)
-        salted = links.withColumn("salt", F.pmod(F.hash("seg_id"), F.lit(self._salts)))
-        history = salted.join(active, ["slot_id", "salt"]).select(
-            F.lit(run.day).alias("save_date"), "slot_id", "seg_id"
+        """Take in both streams. If a slot comes again in a later batch, its first form stands."""
+        flags = slots.select(
+            "slot_id", is_active(run.day, run.clock).eqNullSafe(True).alias("active")
+        )
+        arrivals = flags.unionByName(links, allowMissingColumns=True).dropna(subset="slot_id")
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            if not self._store.has_batch(number):
+                with scratch_scope():
+                    self._store.append(self._changes(batch, run), batch=number)
+
+        return resumable(arrivals, self.root).foreachBatch(take_in)
+
+    def _changes(self, batch: DataFrame, run: Run) -> Frames:
+        keys, stored = BatchKeys(batch, "slot_id"), self._store.deltas()
+        earlier = keys.narrow(stored["arrived"]).selectExpr("slot_id", "active AS was_active")
+        slots = materialize(
+            batch.dropna(subset="active")
+            .unionByName(earlier, allowMissingColumns=True)
+            .groupBy("slot_id")
+            .agg(
+                F.coalesce(F.max("was_active"), F.max("active")).alias("active"),
+                F.max("was_active").isNull().alias("is_new"),
+            )
         )
-        return resumable(history, self.root).format("parquet").option("path", self._table)
+        new = slots.where("is_new")
+        links = batch.where(F.col("active").isNull()).drop("active").join(slots, "slot_id", "left")
+        released = keys.narrow(stored["pending"]).join(new, "slot_id")
+        matched = links.unionByName(released, allowMissingColumns=True).where("active")
+        return {
+            "slot_seg_hist": matched.withColumn("save_date", F.lit(run.day)),
+            "arrived": new.sortWithinPartitions("slot_id"),
+            "pending": links.where(F.col("active").isNull()).sortWithinPartitions("slot_id"),
+        }

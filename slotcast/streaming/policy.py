@@ -5,31 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from slotcast.operators.staging import scratch_scope
+from slotcast.operators.batches import BatchKeys
+from slotcast.operators.staging import materialize_all, scratch_scope
 from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, document_fields, render_policy
-from slotcast.plans.slots import only_slots
+from slotcast.plans.slots import select_active
 from slotcast.run import Run
-from slotcast.sinks.files import DOCUMENTS
-from slotcast.sinks.partitions import PartitionedTables
+from slotcast.sinks.deltas import MAX_DELTAS, DeltaTables
 from slotcast.sources import Tables, overlay
 from slotcast.streaming.feeds import resumable
 
+_LINK_TABLES = ("slot_seg", "slot_stb_model")
+
 
 class PolicyFeed:
-    """The documents and rejected rows of one day's stream of slots, a partition per micro-batch.
+    """The documents and rejected rows of one day's stream of slots.
 
-    A batch that is delivered again replaces its own partition, so nothing is appended twice.
+    A micro-batch is committed together with its number, so nothing is appended twice.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
-        schemas = {"documents": DOCUMENTS, "rejected": StructType.fromDDL(REJECTED_SCHEMA)}
-        self._store = PartitionedTables(spark, root, schemas, ["batch"])
+    def __init__(self, spark: SparkSession, root: str, max_deltas: int = MAX_DELTAS):
+        schemas = {"documents": "document string", "rejected": REJECTED_SCHEMA}
+        self._store = DeltaTables(spark, root, schemas, lambda appended: appended, max_deltas)
         self.root = root
 
     def read(self) -> RenderedPolicy:
-        return RenderedPolicy(**self._store.read_all())
+        return RenderedPolicy(**self._store.read())
 
     def per_slot(self) -> DataFrame:
         """For every slot that has yielded rows, its stored ``documents`` and ``rejected`` rows."""
@@ -46,11 +47,19 @@ class PolicyFeed:
         )
 
     def follow(self, slots: DataFrame, tables: Tables, run: Run) -> DataStreamWriter:
-        """Render each batch of ``slots`` against the other, static ``tables``."""
+        """Render each batch of ``slots`` against the other, static ``tables``.
+
+        The link tables are sorted by slot once, so a batch reads only the range of its own slots.
+        """
+        links = materialize_all(*(tables[name].orderBy("slot_id") for name in _LINK_TABLES))
 
         def append(batch: DataFrame, number: int) -> None:
+            if self._store.has_batch(number):
+                return
             with scratch_scope():
-                rendered = render_policy(only_slots(overlay(tables, slot=batch), batch), run)
-                self._store.replace([(f"{number:010d}",)], rendered._asdict())
+                active = BatchKeys(select_active(batch, run), "slot_id")
+                own_links = dict(zip(_LINK_TABLES, map(active.narrow, links)))
+                rendered = render_policy(overlay(tables, slot=batch, **own_links), run)
+                self._store.append(rendered._asdict(), batch=number)
 
         return resumable(slots, self.root).foreachBatch(append)

@@ -1,5 +1,6 @@
 """Each stream is fed out of order, stopped, and made to redo a batch as it would after a crash."""
 
+import json
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -62,8 +63,9 @@ def test_audiences_end_as_a_full_count(spark, tmp_path, drive, awkward_source):
 
 
 def test_the_policy_feed_holds_every_policy_row_once(spark, tmp_path, drive, awkward_source):
-    feed, tables = PolicyFeed(spark, f"{tmp_path}/out"), open_tables(spark, awkward_source)
+    feed, tables = PolicyFeed(spark, f"{tmp_path}/out", 2), open_tables(spark, awkward_source)
     drive(feed.root, lambda slots: feed.follow(slots, tables, RUN), slot=ROWS["slot"])
+    assert len(json.loads(max(Path(feed.root).glob("_commits/*.json")).read_text())) <= 2
     repairs = stated(awkward_source, "policy_quarantine")
     lost = Counter({row["slot_id"]: row["lost_rows"] for row in repairs})
     assert bag(feed.per_slot()) == bag(
@@ -74,7 +76,7 @@ def test_the_policy_feed_holds_every_policy_row_once(spark, tmp_path, drive, awk
 
 
 def test_links_meet_their_slots_whichever_comes_first(spark, tmp_path, drive, awkward_source):
-    live = LiveSegmentHistory(spark, f"{tmp_path}/out")
+    live = LiveSegmentHistory(spark, f"{tmp_path}/out", max_deltas=2)
     drive(
         live.root,
         lambda slots, links: live.follow(slots, links, RUN),
@@ -83,6 +85,11 @@ def test_links_meet_their_slots_whichever_comes_first(spark, tmp_path, drive, aw
     )
     expected = stated(awkward_source, "segment_history")
     assert bag(live.read()) == bag(tuple(row.values()) for row in expected)
+    tables = open_tables(spark, awkward_source)
+    unknown = tables["slot_seg"].dropna(subset="slot_id").join(
+        tables["slot"], "slot_id", "left_anti"
+    )
+    assert bag(live.pending()) == bag(unknown) != bag([])
 
 
 def test_edit_counts_take_in_rows_that_are_years_late(spark, tmp_path, drive):
