@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+from slotcast.functions.json_text import KIND_BY_OPENING, parse, render
+from slotcast.shipping import ship_package
 
 # Possessive quantifiers keep matching linear and off the call stack, whatever the text's length.
 _SPACE = r"[ \t\r\n]*+"
@@ -18,15 +24,6 @@ _LIST_DIALECT = {
     "allowUnquotedControlChars": "true",
 }
 
-_KIND_BY_OPENING = {
-    "{": "object",
-    "[": "array",
-    '"': "string",
-    "t": "boolean",
-    "f": "boolean",
-    "n": "null",
-}
-
 
 def decode_text(text: Column) -> Column:
     """The items of exactly one bracketed list of single- or double-quoted strings.
@@ -38,7 +35,27 @@ def decode_text(text: Column) -> Column:
 
 
 def decode_json(text: Column) -> Column:
-    """Exactly one JSON value as a variant.
+    """Exactly one JSON value as a single line, with its strings and numbers spelled as they were.
+
+    A repeated key keeps only its last value. Texts that Spark's parser accepts never leave the JVM.
+    Those it refuses may just be very deep, very long or repeat a key, and are read again in Python.
+    """
+    ship_package(SparkSession.active())
+
+    @F.arrow_udf(StringType())
+    def read_again(texts: pa.Array) -> pa.Array:
+        values = map(parse, texts.drop_null().to_pylist())
+        lines = pa.array(("" if value is None else render(value) for value in values), texts.type)
+        return pc.replace_with_mask(texts, texts.is_valid(), lines)
+
+    rewritten = read_again(F.when(json_variant(text).isNull(), F.make_valid_utf8(text)))
+    # Inside strings these three characters are escaped, so all raw ones are mere spacing.
+    one_line = F.trim(F.regexp_replace(text, r"[\t\r\n]", ""))
+    return F.when(rewritten.isNull(), one_line).when(rewritten != "", rewritten)
+
+
+def json_variant(text: Column) -> Column:
+    """Exactly one JSON value as a variant, if it repeats no key and is within the parser's limits.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed as
     the first item of an array whose second item is the text's own digest: the parser only finds
@@ -52,5 +69,5 @@ def decode_json(text: Column) -> Column:
 
 def json_kind(text: Column) -> Column:
     """Which of JSON's six types a valid JSON text holds."""
-    kinds = F.map_from_arrays(F.lit(list(_KIND_BY_OPENING)), F.lit(list(_KIND_BY_OPENING.values())))
+    kinds = F.map_from_arrays(F.lit(list(KIND_BY_OPENING)), F.lit(list(KIND_BY_OPENING.values())))
     return F.coalesce(kinds[F.regexp_substr(text, F.lit(r"\S"))], F.lit("number"))

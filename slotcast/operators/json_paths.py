@@ -2,32 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.operators.groups import union_all
+from slotcast.functions.json_text import parse, walk
+from slotcast.functions.payloads import json_variant
 from slotcast.operators.staging import materialize
+from slotcast.shipping import ship_package
+
+LEVELS_IN_SPARK = 5
 
-LEVELS_PER_PASS = 5
+_ROWS_PER_BATCH = 1_000
 
 
-def json_values(documents: DataFrame, key: str, document: Column) -> DataFrame:
-    """``(key, path, json_type)`` for each value of each variant document, containers included.
+def json_values(documents: DataFrame, key: str, text: Column) -> DataFrame:
+    """``(key, path, json_type)`` for each value of each valid JSON text, containers included.
 
-    The root is ``$``, a member adds ``.name`` and an item adds ``[]``. A pass opens several levels
-    without a shuffle, and only containers that lie deeper still go into another one.
+    The root is ``$``, a member adds ``.name`` and an item adds ``[]``. The upper levels are opened
+    as variants. What lies deeper still, and texts that Spark's parser refuses, are walked in
+    Python.
     """
-    nodes = documents.select(key, F.lit("$").alias("path"), document.alias("unopened"))
-    nodes = nodes.withColumn("json_type", F.lit(None).cast("string"))
-    finished = []
-    while True:
-        for _ in range(LEVELS_PER_PASS):
-            nodes = _open_one_level(nodes, key)
-        nodes = materialize(nodes)
-        finished.append(nodes.where(F.col("json_type").isNotNull()))
-        nodes = nodes.where(F.col("unopened").isNotNull())
-        if nodes.isEmpty():
-            return union_all(finished).select(key, "path", "json_type")
+    parsed = materialize(
+        documents.select(key, text.alias("text"), json_variant(text).alias("unopened"))
+        .withColumn("text", F.when(F.col("unopened").isNull(), F.make_valid_utf8("text")))
+        .withColumn("path", F.lit("$"))
+    )
+    nodes = parsed.withColumn("json_type", F.lit(None).cast("string"))
+    for _ in range(LEVELS_IN_SPARK):
+        nodes = _open_one_level(nodes, key)
+    nodes = materialize(nodes.withColumn("unopened", F.col("unopened").isNotNull()))
+
+    def walk_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            schema = pa.schema(
+                [batch.field(key), ("path", pa.string()), ("json_type", pa.string())]
+            )
+            found = (
+                {key: row[key], "path": path.encode(errors="replace"), "json_type": kind}
+                for row in batch.to_pylist()
+                if (value := parse(row["text"])) is not None
+                for path, kind in walk(value, "$")
+            )
+            while rows := list(islice(found, _ROWS_PER_BATCH)):
+                yield pa.RecordBatch.from_pylist(rows, schema)
+
+    ship_package(documents.sparkSession)
+    deep = nodes.where("unopened").select(key).distinct()
+    opened = nodes.dropna(subset="json_type").join(deep, key, "left_anti").drop("unopened")
+    refused = parsed.dropna(subset="text").select(key, "text")
+    rest = refused.union(documents.join(deep, key).select(key, F.make_valid_utf8(text)))
+    return opened.union(rest.mapInArrow(walk_texts, opened.schema))
 
 
 def _open_one_level(nodes: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
-"""Joining wide rows onto narrow ones whose keys may be hot.
+"""Multiplying wide rows by narrow ones whose keys may be hot.
 
 Spark splits a skewed join by the bytes that go into it. When each narrow row picks up kilobytes, a
-key can be far too hot long before that. Here it is split by its number of rows instead.
+key can be far too hot long before that. Here it is split by the number of rows that come out.
 """
 
 from __future__ import annotations
@@ -11,24 +11,58 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
 
-ROWS_PER_SALT = 1_000
+ROWS_PER_CELL = 1_000
 
+_AXES = ("_line", "_column")
 
-class SaltedRows:
-    """Narrow rows, stored once, with each key spread over as many salts as it needs."""
 
-    def __init__(self, rows: DataFrame, key: str, rows_per_salt: int = ROWS_PER_SALT):
-        self._key = key
+class SaltedProduct:
+    """Two narrow tables, stored once, whose rows are to be combined within each key.
+
+    A key with many combinations is laid over a grid. Its ``required`` rows are dealt to the lines
+    and its ``optional`` rows to the columns, so every combination arises in exactly one cell.
+    """
+
+    def __init__(
+        self, required: DataFrame, optional: DataFrame, key: str, rows_per_cell: int = ROWS_PER_CELL
+    ):
+        is_required = F.col("_required").isNotNull()
+        both = required.withColumn("_required", F.lit(True)).unionByName(optional, True)
         # Numbering the rows as they are stored also parts equal rows, the same way on every retry.
-        self._rows = materialize(rows.withColumn("_number", F.monotonically_increasing_id()))
-        salts = self._rows.groupBy(key).agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
-        self._hot_keys = materialize(salts.where(F.col("_salts") > 1))
+        stored = materialize(both.withColumn("_number", F.monotonically_increasing_id()))
+        self._key = key
+        self._required = stored.where(is_required).select(*required.columns, "_number")
+        self._optional = stored.where(~is_required).select(*optional.columns, "_number")
+
+        down = F.count_if(is_required).cast("double")
+        across = F.greatest(F.count_if(~is_required), F.lit(1))
+        cells = F.ceil(down * across / rows_per_cell)
+        lines = F.greatest(F.least(cells, F.ceil(down / rows_per_cell**0.5)), F.lit(1))
+        grids = stored.groupBy(key).agg(
+            lines.alias("_line"), F.ceil(cells / lines).alias("_column")
+        )
+        self._grids = materialize(grids.where(F.col("_line") * F.col("_column") > 1))
 
     def join(self, wide: DataFrame) -> DataFrame:
-        """The inner join on the key. Only the wide rows of hot keys are copied, once per salt."""
-        salts = F.coalesce("_salts", F.lit(1))
-        narrow, wide = (side.join(self._hot_keys, self._key, "left") for side in (self._rows, wide))
-        narrow = narrow.withColumn("_salt", F.col("_number") % salts).drop("_number", "_salts")
-        wide = wide.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
+        """``wide``, inner-joined with the required rows and left-joined with the optional ones."""
+        cell = [self._key, *_AXES]
         # Long texts compress so well that their file size would wrongly invite a broadcast.
-        return narrow.join(wide.hint("merge"), [self._key, "_salt"]).drop("_salt")
+        return (
+            self._placed(wide)
+            .hint("merge")
+            .join(self._placed(self._required, "_line"), cell)
+            .join(self._placed(self._optional, "_column"), cell, "left")
+            .drop(*_AXES)
+        )
+
+    def _placed(self, rows: DataFrame, dealt_along: str | None = None) -> DataFrame:
+        rows = rows.join(self._grids, self._key, "left")
+        for axis in _AXES:
+            places = f"coalesce({axis}, 1)"
+            place = (
+                f"_number % {places}"
+                if axis == dealt_along
+                else f"explode(sequence(0, {places} - 1))"
+            )
+            rows = rows.withColumn(axis, F.expr(place))
+        return rows.drop("_number")

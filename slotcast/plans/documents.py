@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.payloads import decode_json, decode_text
-from slotcast.operators.salting import SaltedRows
 from slotcast.operators.staging import materialize
 from slotcast.plans.policy import (
     ADDRESS_COLUMNS,
@@ -43,6 +42,9 @@ REJECTED_COLUMNS = {
 }
 REJECTED_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in REJECTED_COLUMNS.items())
 
+# The extra data ends a document as text, so no parser has to carry it or can alter it.
+_EXT_INFO_OPENING = ',"ext_info":'
+
 
 class RenderedPolicy(NamedTuple):
     """Every policy row of a run, either as a JSON ``document`` or as a rejected row."""
@@ -96,10 +98,8 @@ def _json_object(fields: Mapping[str, Column]) -> Column:
 
 
 def _message_fields(run: Run) -> dict[str, Column]:
-    ext_value, blank = F.col("ext_value"), F.lit("").cast("variant")
-    fields = {name: blank_null(name) for name in MESSAGE_COLUMNS}
+    fields = {name: blank_null(name) for name in MESSAGE_COLUMNS if name != "ext_info"}
     fields["txt"] = F.col("txt_items")
-    fields["ext_info"] = F.when(F.is_variant_null(ext_value), blank).otherwise(ext_value)
     fields["@timestamp"] = F.lit(run.time.isoformat())
     fields["polling_time"] = F.lit(run.polling_time)
     return prune_by_menu(fields)
@@ -109,7 +109,9 @@ def _rendered_slots(tables: Tables, run: Run) -> DataFrame:
     """Each active slot as a ``message``, its JSON after the opening brace, or as ``broken``."""
     decoded = with_decoded_payloads(slot_messages(tables, run))
     is_ok = F.col("status") == OK
-    message = F.substr(_json_object(_message_fields(run)), F.lit(2))
+    members = F.btrim(_json_object(_message_fields(run)), F.lit("{}"))
+    ext_info = F.when(F.col("ext_value") == "null", '""').otherwise(F.col("ext_value"))
+    message = F.concat(members, F.lit(_EXT_INFO_OPENING), ext_info, F.lit("}"))
     broken = F.struct(*(name for name in REJECTED_COLUMNS if name not in ADDRESS_COLUMNS))
     return decoded.withColumn("reason", F.col("status")).select(
         "slot_id",
@@ -127,7 +129,7 @@ def render_policy(tables: Tables, run: Run) -> RenderedPolicy:
     """
     steps = (
         lambda: materialize(_rendered_slots(tables, run)),
-        lambda: SaltedRows(slot_addresses(tables, run), "slot_id"),
+        lambda: slot_addresses(tables, run),
     )
     slots, addresses = concurrently(tables["slot"].sparkSession, call, steps)
     sound = slots.where(F.col("message").isNotNull()).drop("broken")
@@ -155,7 +157,8 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     Each slot's documents are reduced to a count and a checksum before anything is shuffled.
     """
     content = F.map_filter("fields", lambda name, _: ~name.isin(*RUN_STAMPS))
-    checksum = F.xxhash64(F.sort_array(F.map_entries(content))).cast("decimal(20)")
+    ext_info = F.substr("document", F.instr("document", _EXT_INFO_OPENING))
+    checksum = F.xxhash64(F.sort_array(F.map_entries(content)), ext_info).cast("decimal(20)")
     change = (
         F.when(F.col("documents_before") == 0, "added")
         .when(F.col("documents_after") == 0, "removed")
@@ -164,7 +167,7 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     return (
         before.withColumn("is_new", F.lit(False))
         .unionByName(after.withColumn("is_new", F.lit(True)))
-        .withColumn("fields", F.from_json("document", "map<string, string>"))
+        .withColumn("fields", F.from_json(without_extra_data(), "map<string, string>"))
         .groupBy(F.col("fields.slot_id").cast("bigint").alias("slot_id"))
         .agg(
             F.count_if(~F.col("is_new")).alias("documents_before"),
@@ -176,7 +179,14 @@ def compare_versions(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
+def without_extra_data() -> Column:
+    """The ``document`` with null for its ``ext_info``, which may be more than a parser can take."""
+    document, opening = F.col("document"), _EXT_INFO_OPENING
+    emptied = F.concat(F.substring_index(document, opening, 1), F.lit(opening + "null}"))
+    return F.when(document.contains(opening), emptied).otherwise(document)
+
+
 def document_fields(documents: DataFrame, schema: str) -> DataFrame:
     """Add the keys named in the DDL ``schema`` to stored documents as columns."""
-    parsed = documents.withColumn("fields", F.from_json("document", schema))
+    parsed = documents.withColumn("fields", F.from_json(without_extra_data(), schema))
     return parsed.select(*documents.columns, "fields.*")

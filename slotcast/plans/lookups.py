@@ -64,12 +64,14 @@ def with_text(slots: DataFrame, tables: Tables) -> DataFrame:
     halves = template_halves(F.col("front_text"), F.col("back_text"), base, accent)
     wording = F.coalesce(F.to_json("halves"), manual_text(F.col("manual_text"), base, accent))
     fault = F.when(F.col("colors.ambiguous"), "system_setting has several rows for one colour")
+    # Slots with manual text go by their own id, or a shuffle would send them all to one task.
+    matches = (F.coalesce("text_id", "slot_id") == F.col("template")) & F.col("text_id").isNotNull()
     return (
-        slots.join(tables["nudge_text"], "text_id", "left")
+        slots.join(tables["nudge_text"].withColumnRenamed("text_id", "template"), matches, "left")
         .withColumn("colors", _colors(tables["system_setting"]))
         .withColumn("halves", F.when(F.col("text_id").isNotNull(), halves))
         .withColumns({"txt": wording, "text_fault": fault})
-        .drop("colors", "front_text", "back_text")
+        .drop("colors", "template", "front_text", "back_text")
     )
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.schedule import specific_time
 from slotcast.functions.text import image_url
+from slotcast.operators.salting import SaltedProduct
 from slotcast.plans.lookups import fail_on_fault, with_display_rules, with_text
-from slotcast.plans.slots import fan_out, select_active
+from slotcast.plans.slots import join_live_segments, join_models, select_active
 from slotcast.run import Run
 from slotcast.sources import SCHEMAS, Tables
 
@@ -90,9 +91,16 @@ def slot_messages(tables: Tables, run: Run) -> DataFrame:
     )
 
 
-def slot_addresses(tables: Tables, run: Run) -> DataFrame:
-    """``slot_id`` and the address columns of every policy row. No text goes through these joins."""
-    return fan_out(select_active(tables["slot"], run).select("slot_id"), tables)
+def slot_addresses(tables: Tables, run: Run) -> SaltedProduct:
+    """The live segments and the models of the active slots, from one scan of each link table.
+
+    No text goes through these joins, and the links of other slots go no further than the first.
+    """
+    active = select_active(tables["slot"], run).select("slot_id")
+    groups = active.join(
+        tables["slot_stb_model"].withColumnRenamed("stb_type", "stb_group"), "slot_id"
+    )
+    return SaltedProduct(join_live_segments(active, tables), join_models(groups, tables), "slot_id")
 
 
 def check_lookups(rows: DataFrame) -> DataFrame:
@@ -102,5 +110,5 @@ def check_lookups(rows: DataFrame) -> DataFrame:
 
 def build_policy(tables: Tables, run: Run) -> DataFrame:
     """The run's policy rows. Nothing is deduplicated, decoded or sorted."""
-    rows = slot_addresses(tables, run).join(slot_messages(tables, run), "slot_id")
+    rows = slot_addresses(tables, run).join(slot_messages(tables, run))
     return check_lookups(rows).select(*POLICY_COLUMNS)

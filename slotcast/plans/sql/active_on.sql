@@ -1,7 +1,8 @@
 -- Every slot with each day and build clock at which it is active.
 SELECT day, clock, slot.*
 FROM (
-    SELECT strftime(range, '%Y%m%d') AS day, unnest(['120000', '180000', '210000']) AS clock
+    SELECT
+        strftime(range, '%Y%m%d') AS day, unnest(['060000', '120000', '180000', '210000']) AS clock
     FROM range(DATE '2023-12-31', DATE '2024-02-12', INTERVAL 1 DAY)
 )
 JOIN slot ON CASE

@@ -13,7 +13,9 @@ from slotcast.sources import Source
 
 def source_snapshot(spark: SparkSession, source: Source) -> DataFrame:
     """Land all twelve tables, and profile every column of the copy."""
-    return column_profile(spark, land_snapshot(spark, source, scratch_folder(spark)))
+    profile = column_profile(spark, land_snapshot(spark, source, scratch_folder(spark)))
+    counts = ("row_count", "null_count", "empty_count", "distinct_count")
+    return profile.select("table_name", "column_name", *counts)
 
 
 def device_range_scan(spark: SparkSession, source: Source) -> DataFrame:

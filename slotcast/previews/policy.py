@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, publish_policy, run_daily
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.operators.staging import scratch_folder
-from slotcast.plans.documents import compare_versions, document_fields, repair_list
+from slotcast.plans.documents import (
+    compare_versions,
+    document_fields,
+    repair_list,
+    without_extra_data,
+)
 from slotcast.plans.lookups import RULE_COLUMNS
 from slotcast.plans.policy import POLICY_TABLES
 from slotcast.run import EXAMPLE_RUN, Run
@@ -64,7 +69,7 @@ def policy_documents(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN
         "slot_id bigint, seg_id bigint, seg string, stb_group string, stb_model string, "
         f"menu_id string, txt array<string>, {rules}, polling_time string",
     )
-    key_count = F.size(F.json_object_keys("document")).alias("key_count")
+    key_count = F.size(F.json_object_keys(without_extra_data())).alias("key_count")
     return documents.select(*documents.drop("document").columns, key_count, "document")
 
 

@@ -1,2 +1,3 @@
 -- uses: column_profile
-SELECT * FROM column_profile
+SELECT table_name, column_name, row_count, null_count, empty_count, distinct_count
+FROM column_profile

@@ -9,7 +9,7 @@ from slotcast.functions.payloads import json_kind
 from slotcast.functions.schedule import active_at_midnight, starts_on_day, timed_on_day
 from slotcast.plans.documents import with_decoded_payloads
 from slotcast.plans.lookups import RULE_COLUMNS, fail_on_fault, with_display_rules, with_text
-from slotcast.plans.policy import NO_EXT_INFO, POLICY_TABLES, build_policy
+from slotcast.plans.policy import POLICY_TABLES, build_policy
 from slotcast.plans.slots import group_links, join_live_segments, join_models, select_active
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.sources import Source, Tables, open_tables
@@ -67,7 +67,7 @@ def slot_display_rules(spark: SparkSession, source: Source) -> DataFrame:
 def decode_slot_payloads(spark: SparkSession, source: Source) -> DataFrame:
     """Every slot's decoded wording, and whether the slot would break a build once it is active."""
     decoded = with_decoded_payloads(_worded_slots(open_tables(spark, source)))
-    ext_kind = json_kind(F.coalesce("ext_info", F.lit(NO_EXT_INFO)))
+    ext_kind = json_kind(F.col("ext_value"))
     return decoded.select(
         "slot_id",
         "status",

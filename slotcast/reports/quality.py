@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from slotcast.functions.payloads import decode_json
 from slotcast.functions.schedule import is_timed
 from slotcast.functions.times import parse_time
-from slotcast.operators.groups import set_digests, union_all
+from slotcast.operators.groups import merge_group, set_digests, union_all
 from slotcast.operators.json_paths import json_values
-from slotcast.operators.staging import materialize
+from slotcast.operators.staging import frees_scratch, materialize
 from slotcast.plans.audience import current_devices
 from slotcast.plans.slots import is_live
 from slotcast.sources import SCHEMAS, Source, open_tables
@@ -81,7 +80,11 @@ def reference_audit(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def column_profile(spark: SparkSession, source: Source) -> DataFrame:
-    """Rows, nulls, empty texts and exact distinct values of every column of every table."""
+    """Rows, nulls, empty texts and exact distinct values of every column of every table.
+
+    It also counts the values padded with white space, which match nothing, and gives the greatest
+    length, and the most frequent value with its rows, which shows the keys that will be hot.
+    """
     tables = open_tables(spark, source, SCHEMAS)
 
     def cells(table: str) -> DataFrame:
@@ -97,6 +100,7 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
         )
 
     value, rows = F.col("value"), F.col("rows")
+    top = F.min(F.when(value.isNotNull(), F.struct((-rows).alias("order"), value, rows)))
     return (
         union_all(map(cells, SCHEMAS))
         .groupBy("table_name", "column_name", "value")
@@ -107,10 +111,15 @@ def column_profile(spark: SparkSession, source: Source) -> DataFrame:
             F.sum(F.when(value.isNull(), rows).otherwise(0)).alias("null_count"),
             F.sum(F.when(value == "", rows).otherwise(0)).alias("empty_count"),
             F.count(value).alias("distinct_count"),
+            F.sum(F.when(value.rlike(r"\A\s|\s\z"), rows).otherwise(0)).alias("padded_count"),
+            F.max(F.length(value)).alias("max_length"),
+            top["value"].alias("top_value"),
+            top["rows"].alias("top_count"),
         )
     )
 
 
+@frees_scratch
 def ext_info_field_types(spark: SparkSession, source: Source) -> DataFrame:
     """The fields found in the slots' extra data, and whether the type of each varies.
 
@@ -118,7 +127,7 @@ def ext_info_field_types(spark: SparkSession, source: Source) -> DataFrame:
     """
     slots = open_tables(spark, source)["slot"].where(F.col("ext_info").isNotNull())
     fields = (
-        json_values(slots, "slot_id", decode_json(F.col("ext_info")))
+        json_values(slots, "slot_id", F.col("ext_info"))
         .groupBy("path", "json_type")
         .agg(F.count("*").alias("occurrences"), F.count_distinct("slot_id").alias("slots"))
     )
@@ -126,6 +135,7 @@ def ext_info_field_types(spark: SparkSession, source: Source) -> DataFrame:
     return fields.withColumn("mixed", types > 1)
 
 
+@frees_scratch
 def duplicate_slots(spark: SparkSession, source: Source) -> DataFrame:
     """Slots with the same schedule, content and targets as another, and the one to keep.
 
@@ -189,14 +199,20 @@ def approx_heavy_hitters(spark: SparkSession, source: Source, share: float = 0.0
     """
     tables = open_tables(spark, source)
     cut = 0.75 * share
-    sketch = f"approx_top_k(item, {int(2 / share)}, {int(100 / share)})"
+    tracked = int(100 / share)
+    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked})")
+    top = F.expr(
+        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
+    )
 
     def frequent(table: str, column: str) -> DataFrame:
         return (
             tables[table]
             .select(F.col(column).cast("string").alias("item"))
             .dropna()
-            .agg(F.expr(sketch).alias("top"), F.count("*").alias("total_rows"))
+            .groupBy(merge_group(spark))
+            .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
+            .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
             .select(
                 F.lit(f"{table}.{column}").alias("source_column"),
                 F.inline("top").alias("item", "row_estimate"),

@@ -11,15 +11,24 @@ WITH profiled AS (
     UNION ALL SELECT 'nudge', to_json(nudge) FROM nudge
     UNION ALL SELECT 'suggest', to_json(suggest) FROM suggest
     UNION ALL SELECT 'system_setting', to_json(system_setting) FROM system_setting
+),
+counted AS (
+    SELECT table_name, column_name, cells ->> column_name AS value, count(cells) AS held
+    FROM information_schema.columns LEFT JOIN profiled USING (table_name)
+    WHERE table_name IN (
+        'slot', 'slot_seg', 'slot_stb_model', 'seg', 'nudge_text', 'stb_info', 'stb_model',
+        'exposure', 'exposure_slot_attr', 'nudge', 'suggest', 'system_setting'
+    )
+    GROUP BY 1, 2, 3
 )
 SELECT
-    table_name, column_name, count(cells) AS row_count,
-    count(cells) - count(cells ->> column_name) AS null_count,
-    count(*) FILTER ((cells ->> column_name) = '') AS empty_count,
-    count(DISTINCT cells ->> column_name) AS distinct_count
-FROM information_schema.columns LEFT JOIN profiled USING (table_name)
-WHERE table_name IN (
-    'slot', 'slot_seg', 'slot_stb_model', 'seg', 'nudge_text', 'stb_info', 'stb_model', 'exposure',
-    'exposure_slot_attr', 'nudge', 'suggest', 'system_setting'
-)
+    table_name, column_name, sum(held)::BIGINT AS row_count,
+    sum(if(value IS NULL, held, 0))::BIGINT AS null_count,
+    sum(if(value = '', held, 0))::BIGINT AS empty_count,
+    count(value) AS distinct_count,
+    sum(if(regexp_matches(value, '^[[:space:]]|[[:space:]]$'), held, 0))::BIGINT AS padded_count,
+    max(length(value)) AS max_length,
+    first(value ORDER BY held DESC, value) FILTER (value IS NOT NULL) AS top_value,
+    max(held) FILTER (value IS NOT NULL) AS top_count
+FROM counted
 GROUP BY 1, 2

@@ -14,8 +14,8 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 REQUIRED_SETTINGS = {
-    # A key that editors repeat in a JSON object keeps its last value instead of being an error.
-    "spark.sql.variant.allowDuplicateKeys": "true",
+    # JSON with a repeated key has to be refused at first, so that it is rewritten without it.
+    "spark.sql.variant.allowDuplicateKeys": "false",
     # Hot join keys are split even where a later join or aggregate then needs its own shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }

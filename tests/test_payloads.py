@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.ids import exact_id, split_ids
 from slotcast.functions.payloads import decode_json, decode_text
+from slotcast.previews.policy import policy_documents
 from slotcast.reports.policy import decode_slot_payloads
+from slotcast.reports.quality import ext_info_field_types
 from tests.support import bag, slot
 
 BAD = object()
@@ -74,7 +76,7 @@ def test_json_decoding_agrees_with_a_strict_parser_on_mutated_documents(spark):
             inserted = random.choice(["", *'[]{},:"\\ \n1x'])
             text = text[:at] + inserted + text[at + random.randint(0, 1) :]
         texts.add(text)
-    decoded = apply(spark, lambda text: F.to_json(decode_json(text)), texts)
+    decoded = apply(spark, decode_json, texts)
     assert {text: strict_json(value) for text, value in decoded.items()} == {
         text: strict_json(text) for text in texts
     }
@@ -97,6 +99,35 @@ def test_extra_data_is_classified_only_if_it_is_sound(spark, source_of):
     assert bag(decoded) == bag(enumerate(kinds.values()))
 
 
+def test_documents_carry_extra_data_as_it_was_spelled_however_deep_or_long(spark, source_of):
+    unchanged = ["[1.0,100.0,1e400,-0]", "1" * 43, "9" * 1200, r'"\ud83d"', "[" * 5000 + "]" * 5000]
+    published = {text: text for text in unchanged} | {
+        '\n{"ext_info":\t[1, "a b"]}\r\n': '{"ext_info":[1, "a b"]}',
+        r'{"a": 1, "b": {"c": 1, "c": 2.50}, "\u0061": 1.0}': r'{"\u0061":1.0,"b":{"c":2.50}}',
+        " null ": '""',
+    }
+    wording = json.dumps([',"ext_info":'])
+    slots = [slot(at, ext_info=text, manual_text=wording) for at, text in enumerate(published)]
+    source = source_of(slot=slots, slot_seg=[(at, 1) for at in range(len(slots))])
+    rows = policy_documents(spark, source).orderBy("slot_id").collect()
+    for row, ext_info in zip(rows, published.values(), strict=True):
+        assert row.document.endswith(f',"ext_info":{ext_info}}}')
+        assert (row.key_count, row.txt) == (33, json.loads(wording))
+
+
+def test_field_types_cover_what_sparks_parser_refuses(spark, source_of):
+    texts = [
+        "[" * 1500 + "7" + "]" * 1500, '{"a":"x","a":%s}' % ("9" * 1200), "[[[[[[[7]]]]]]]", "[1"
+    ]
+    source = source_of(slot=[slot(at, ext_info=text) for at, text in enumerate(texts)])
+    expected = [("$" + "[]" * depth, "array", 1 + (depth < 7)) for depth in range(1500)]
+    expected += [("$" + "[]" * depth, "number", 1) for depth in (7, 1500)]
+    expected += [("$", "object", 1), ("$.a", "number", 1)]
+    assert bag(
+        ext_info_field_types(spark, source).select("path", "json_type", "occurrences")
+    ) == bag(expected)
+
+
 def test_id_lists_are_split_without_cleaning(spark):
     expected = {None: [], "": [""], "3,3": ["3", "3"], "x,, y,": ["x", "", " y", ""]}
     assert apply(spark, split_ids, expected) == expected

@@ -1,6 +1,7 @@
 """Properties of the physical plans, and of failing tasks, that matter on a large cluster."""
 
 import re
+from collections import Counter
 
 import pytest
 from pyspark import TaskContext
@@ -8,19 +9,17 @@ from pyspark.sql import functions as F
 
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, run_daily
 from slotcast.jobs.history import History
+from slotcast.operators import salting
+from slotcast.operators.batches import BatchKeys
 from slotcast.operators.ordered import CHUNK, in_chunks
+from slotcast.operators.staging import materialize
 from slotcast.plans.devices import device_profiles
 from slotcast.plans.documents import render_policy
 from slotcast.reports.policy import active_slots, policy_rows
 from slotcast.reports.reach import leading_slots
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sources import open_tables, overlay
-from tests.support import settings, slot, stated
-
-TINY_SKEW_LIMITS = {
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
-}
+from tests.support import slot, stated
 
 
 @pytest.fixture
@@ -46,6 +45,41 @@ def test_the_policy_needs_no_python_no_product_and_no_broadcast(
     assert not re.search("Python|Cartesian|Broadcast", plan_of(policy_rows(spark, sample_source)))
 
 
+def test_the_policy_scans_slots_twice_and_each_link_table_once(
+    spark, sample_source, monkeypatch, at_scale
+):
+    scans = Counter()
+
+    def count_scans(rows):
+        rows.collect()
+        nodes = [rows._jdf.queryExecution().executedPlan()]
+        while nodes:
+            node = nodes.pop()
+            if node.nodeName().startswith("Scan"):
+                scans[node.relation().location().rootPaths().head().getName()] += 1
+            elif node.nodeName() == "AdaptiveSparkPlan":
+                nodes.append(node.executedPlan())
+            elif node.nodeName().endswith("QueryStage"):
+                nodes.append(node.plan())
+            nodes += map(node.children().apply, range(node.children().size()))
+        return rows
+
+    monkeypatch.setattr(salting, "materialize", lambda rows: materialize(count_scans(rows)))
+    count_scans(policy_rows(spark, sample_source))
+    assert (
+        [scans[f"{table}.parquet"] for table in ("slot", "slot_seg", "slot_stb_model")] == [2, 1, 1]
+    )
+
+
+def test_a_batch_finds_its_rows_without_shuffling_the_stored_table(spark, plan_of, at_scale):
+    stored, batch = materialize(spark.range(1000)), spark.range(100, 200, 10)
+    found = BatchKeys(batch, "id").narrow(stored)
+    assert ") Exchange" not in plan_of(found) and "LessThanOrEqual(id,190)" in plan_of(found)
+    too_large = BatchKeys(batch, "id", max_broadcast_keys=9).narrow(stored)
+    assert "Broadcast" not in plan_of(too_large)
+    assert sorted(found.collect()) == sorted(too_large.collect()) == batch.collect()
+
+
 def test_profiles_take_one_shuffle_and_are_reduced_before_it(spark, sample_source, plan_of):
     plan = plan_of(device_profiles(open_tables(spark, sample_source)["stb_info"]))
     assert plan.count(") Exchange") == 1 and "partial_max_by" in plan
@@ -71,9 +105,8 @@ def test_the_rows_of_a_hot_slot_come_from_many_tasks(spark, source_of, at_scale,
     links = [(number, 1) for number in range(30)]
     tables = open_tables(spark, source_of(slot=map(slot, range(30)), slot_seg=links))
     hot = tables[table].union(spark.range(0, 80_000, 1, 8).selectExpr("7L", target))
-    with settings(spark, TINY_SKEW_LIMITS):
-        rows = policy_rows(spark, overlay(tables, **{table: hot}))
-        tasks = rows.select(F.spark_partition_id().alias("task")).toPandas().task
+    rows = policy_rows(spark, overlay(tables, **{table: hot}))
+    tasks = rows.select(F.spark_partition_id().alias("task")).toPandas().task
     assert len(tasks) > 80_000 and tasks.value_counts(normalize=True).max() < 0.3
 
 
