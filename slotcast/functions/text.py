@@ -16,7 +16,8 @@ IMAGE_URL = "/nudge/{file}"
 # Tokens that editors type into manual text where a colour belongs.
 ACCENT_TOKEN = "ㅴacc_colorㅴ"
 BASE_TOKEN = "ㅴbase_colorㅴ"
-ANY_TOKEN = r"ㅴ\w+ㅴ"
+# What is left of any token: a short name between two delimiters, or one with the word after it.
+ANY_TOKEN = r"ㅴ(?:[^ㅴ\"'<>]{0,40}ㅴ|[A-Za-z0-9_-]*)"
 
 
 def fill(pattern: str, **values: Column) -> Column:

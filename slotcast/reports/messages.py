@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 from slotcast.functions.schedule import is_active
 from slotcast.functions.text import ANY_TOKEN
 from slotcast.plans.documents import prune_by_menu
-from slotcast.plans.lookups import RULE_COLUMNS, fail_on_fault, with_display_rules, with_text
+from slotcast.plans.lookups import (
+    PLACEMENT_RULES,
+    RULE_COLUMNS,
+    fail_on_fault,
+    with_display_rules,
+    with_text,
+)
 from slotcast.plans.slots import group_links, join_models, select_active, with_menu
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.sources import Source, open_tables
@@ -17,7 +23,8 @@ from slotcast.sources import Source, open_tables
 def unresolved_color_tokens(spark: SparkSession, source: Source) -> DataFrame:
     """Colour tokens that are still in a slot's rendered wording, and so reach the screen.
 
-    Only two tokens are replaced, only in their exact spelling, and never inside a template.
+    Only two tokens are replaced, only in their exact spelling, and never inside a template. Every
+    delimiter that remains is reported, also one that is never closed.
     """
     tables = open_tables(spark, source)
     slots = fail_on_fault(with_text(tables["slot"], tables), "text_fault", ["slot_id"])
@@ -33,7 +40,8 @@ def display_rule_gaps(spark: SparkSession, source: Source, run: Run = EXAMPLE_RU
 
     Timings follow the placement but a document's keys follow the menu, and nothing keeps the two in
     step. A key can thus go out ``blank``, or a timing can be ``dropped``. An ``ambiguous`` timing
-    will fail the first build that uses it.
+    will fail the first build that uses it. The zapping key is in every document, but only one
+    placement is meant to fill it.
     """
     tables = open_tables(spark, source)
     placements = (
@@ -44,13 +52,15 @@ def display_rule_gaps(spark: SparkSession, source: Source, run: Run = EXAMPLE_RU
             F.count_if(is_active(run.day, run.clock)).alias("active_slots"),
         )
     )
-    display_keys = [name for name in RULE_COLUMNS if name.startswith("display_")]
+    expected = prune_by_menu(dict.fromkeys(RULE_COLUMNS, F.lit(True)))
+    zaps = F.col("exposure_id") == PLACEMENT_RULES["zapping_policy"].exposure_id
+    expected["zapping_policy"] = F.when(zaps, True)
     problems = [
         F.when(shown.isNull() & F.col(name).isNotNull(), "dropped")
         .when(shown & F.col("rule_fault").isNotNull(), "ambiguous")
         .when(shown & F.col(name).isNull(), "blank")
         .alias(name)
-        for name, shown in prune_by_menu(dict.fromkeys(display_keys, F.lit(True))).items()
+        for name, shown in expected.items()
     ]
     kept = ["exposure_id", "menu_id", "slots", "active_slots"]
     return (
