@@ -17,11 +17,12 @@ from slotcast.catalog import all_queries
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, run_daily
 from slotcast.jobs.devices import export_bulk_files, export_devices
 from slotcast.jobs.landing import DEVICE_RANGES, extract_devices, land_snapshot
-from slotcast.jobs.search import current_loads, go_live
+from slotcast.jobs.search import SearchTarget, current_loads, go_live
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.plans.documents import compare_versions
 from slotcast.run import DAY_FORMAT, Run
 from slotcast.sinks.database import Database
+from slotcast.sinks.handover import BulkHandover
 from slotcast.sinks.search import SearchCluster
 from slotcast.sinks.versions import VersionStore
 from slotcast.sources import JdbcSource, Tables, open_tables
@@ -43,6 +44,7 @@ OPTIONS = {
     "--day-offset": {"type": int, "default": 1, "help": "1 builds tomorrow, 0 rebuilds today"},
     "--stb-ver": {"default": Run.stb_ver, "help": "the device software version to stamp"},
     "--on-invalid": {"choices": [mode.value for mode in OnInvalid], "default": OnInvalid.FAIL},
+    "--search": {"help": "a JSON file of cluster settings, or a folder to hand bulk files to"},
     "--promote": {"action": BooleanOptionalAction, "default": True},
     "--clock": {"type": time.fromisoformat, "default": time(12), "help": "the daily build's time"},
     "--output": {"help": "a new folder for the whole result; without it the first rows are shown"},
@@ -59,6 +61,12 @@ def _tables(spark: SparkSession, args: Namespace) -> Tables:
     return open_tables(spark, args.source)
 
 
+def _search(spark: SparkSession, args: Namespace) -> SearchTarget | None:
+    if args.search and args.search.endswith(".json"):
+        return SearchCluster(**_settings(args.search))
+    return args.search and BulkHandover(spark, args.search)
+
+
 def _run(args: Namespace) -> Run:
     chosen = {name: getattr(args, name) for name in ("day_offset", "stb_ver") if name in args}
     run = Run(args.run_time or datetime.now().replace(microsecond=0), **chosen)
@@ -74,12 +82,24 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 
 def daily(spark: SparkSession, args: Namespace) -> dict:
-    """Build, validate and publish a day's policy; for tomorrow's, also write history."""
-    run, target = _run(args), PolicyTarget(spark, args.target)
-    counts = run_daily(_tables(spark, args), target, run, args.on_invalid)
+    """Build, validate, publish and deliver a day's policy; for tomorrow's, then write history."""
+    run, target, search = _run(args), PolicyTarget(spark, args.target), _search(spark, args)
+    database = args.database and Database(spark, **_settings(args.database))
+    counts = run_daily(_tables(spark, args), target, run, args.on_invalid, search, database)
     return {"version": run.version, **counts.metrics()}
 
 
+def rollback(spark: SparkSession, args: Namespace) -> dict:
+    """Point the readers of a daily target back at an earlier complete policy version."""
+    PolicyTarget(spark, args.target).roll_back(args.version, _search(spark, args))
+    return {"current": args.version}
+
+
+def audit(spark: SparkSession, args: Namespace) -> None:
+    """Hold every stored policy version against its day's history, slot by slot."""
+    _deliver(PolicyTarget(spark, args.target).audit(), args)
+
+
 def status(spark: SparkSession, args: Namespace) -> None:
     """Show the rows and slots that a daily target holds per dataset and day."""
     _deliver(PolicyTarget(spark, args.target).inventory(), args)
@@ -104,10 +124,12 @@ def withdraw_day(spark: SparkSession, args: Namespace) -> dict:
     return {"unreferenced": history.store.unreferenced()}
 
 
-def mirror_day(spark: SparkSession, args: Namespace) -> None:
+def mirror_day(spark: SparkSession, args: Namespace) -> dict:
     """Copy a day of a daily target's history into a database, in place of what it holds for it."""
     database = Database(spark, **_settings(args.database))
-    PolicyTarget(spark, args.target).history.mirror_day(args.day.strftime(DAY_FORMAT), database)
+    history = PolicyTarget(spark, args.target).history
+    replaced = history.mirror_day(args.day.strftime(DAY_FORMAT), database)
+    return {table: asdict(rows) for table, rows in replaced.items()}
 
 
 def devices(spark: SparkSession, args: Namespace) -> dict | None:
@@ -205,7 +227,11 @@ def build_parser() -> ArgumentParser:
         return sub
 
     run = ("--run-time", "--day-offset", "--stb-ver")
-    command(daily, "--source", "--target", *run, "--on-invalid")
+    sub = command(daily, "--source", "--target", *run, "--on-invalid", "--search")
+    sub.add_argument("--database", help="a JSON file of database settings to mirror history to")
+
+    command(rollback, "--target", "--search").add_argument("version")
+    command(audit, "--target", "--output")
     command(status, "--target", "--output")
     command(replace_day, "--source", "--target", *run, "--on-invalid")
     command(devices, "--source", "--target", "--run-time", "--promote")

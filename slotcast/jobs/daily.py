@@ -1,4 +1,4 @@
-"""The daily job: build, validate and publish a day's policy, then record it in history."""
+"""The daily job: build, validate, publish and deliver a day's policy, then record it."""
 
 from __future__ import annotations
 
@@ -11,16 +11,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from slotcast.jobs.history import History, Replaced
+from slotcast.jobs.landing import fixed_state
+from slotcast.jobs.search import SearchTarget, current_loads, go_live
 from slotcast.operators.groups import union_all
 from slotcast.operators.staging import scratch_scope
+from slotcast.paths import StoragePath
 from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, document_fields, render_policy
 from slotcast.plans.history import HISTORY_TABLES
 from slotcast.plans.policy import POLICY_TABLES
 from slotcast.run import Run
+from slotcast.sinks.database import Database
 from slotcast.sinks.partitions import PartitionedTables
 from slotcast.sinks.run_log import RunLog
 from slotcast.sinks.versions import VersionStore
-from slotcast.sources import Source, Tables, open_tables
+from slotcast.sources import Source, Tables
 
 log = logging.getLogger(__name__)
 
@@ -78,6 +82,25 @@ class PolicyTarget:
         rejected = {"rejected": StructType.fromDDL(REJECTED_SCHEMA)}
         self.quarantine = PartitionedTables(spark, f"{root}/quarantine", rejected, ["version"])
         self.runs = RunLog(spark, f"{root}/runs")
+        self._deliveries = StoragePath(spark, f"{root}/deliveries")
+
+    def deliver(self, version: str, search: SearchTarget) -> bool:
+        """Take the current version live, once. False for one that was displaced before that."""
+        receipt = self._deliveries / version
+        if not receipt.exists() and self.policy.current().name == version:
+            receipt.create_text(
+                "\n".join(go_live(search, current_loads(self.policy, None)).values())
+            )
+        return receipt.exists()
+
+    def roll_back(self, version: str, search: SearchTarget | None = None) -> None:
+        """Point readers, and ``search`` if given, at a complete version. Nothing else changes.
+
+        An incomplete or absent version is refused with ``UnknownVersion``.
+        """
+        self.policy.promote(version)
+        if search:
+            go_live(search, current_loads(self.policy, None))
 
     def rejected(self, version: str) -> DataFrame:
         """The rows that the run with this version name set aside."""
@@ -98,6 +121,39 @@ class PolicyTarget:
             F.count("*").alias("row_count"), F.count_distinct("slot_id").alias("slots")
         )
 
+    def audit(self) -> DataFrame:
+        """For every complete version, the slots that it served or that its day's history records.
+
+        A slot is ``unrecorded`` if history lacks it, and else ``matched`` if it has documents. One
+        without was either ``quarantined`` by that run or ``unpublished`` for another reason.
+        """
+        days = self.list_versions().select(
+            "version", F.translate("log_time", ".", "").alias("save_date")
+        )
+        traces = {
+            "document": document_fields(self.policy.read_all(), "slot_id bigint"),
+            "rejected": self.quarantine.read("rejected"),
+            # One row per version, of which the commit log holds a list as well.
+            "recorded": self.history.read()["slot_hist"].join(F.broadcast(days), "save_date"),
+        }
+        documents, rejected, recorded = (F.count_if(F.col("trace") == name) for name in traces)
+        status = (
+            F.when(documents > 0, F.when(recorded > 0, "matched").otherwise("unrecorded"))
+            .when((recorded > 0) & (rejected > 0), "quarantined")
+            .when(recorded > 0, "unpublished")
+        )
+        return (
+            union_all(
+                rows.select("version", "slot_id", F.lit(name).alias("trace"))
+                for name, rows in traces.items()
+            )
+            .groupBy("version", "slot_id")
+            .agg(documents.alias("documents"), status.alias("status"))
+            .dropna(subset="status")
+            .join(F.broadcast(days), "version")
+            .select("version", "save_date", "slot_id", "documents", "status")
+        )
+
     def list_versions(self) -> DataFrame:
         """Every stored policy: its target day, its size, and whether readers see it."""
         current = self.policy.current()
@@ -123,7 +179,7 @@ def publish_policy(
     """Write the run's documents as a new version and point readers at it, unless it is empty.
 
     If an earlier attempt of this run got that far, its version stands and the pointer stays where
-    it is, so a late restart cannot displace a newer policy.
+    it is. Nor does the pointer move if readers see a newer policy already.
     """
     purpose = {"log_time": run.log_time, "stb_ver": run.stb_ver}
     if version := target.policy.versions().get(run.version):
@@ -147,18 +203,29 @@ def publish_policy(
 
 
 def run_daily(
-    source: Source, target: PolicyTarget, run: Run, on_invalid: str = OnInvalid.FAIL
+    source: Source,
+    target: PolicyTarget,
+    run: Run,
+    on_invalid: str = OnInvalid.FAIL,
+    search: SearchTarget | None = None,
+    database: Database | None = None,
 ) -> RunCounts:
     """Publish the policy and, for tomorrow's build, replace that day in the history tables.
 
-    Any failure is raised. Calling this again with the same ``run`` finishes what is missing.
+    All of it comes from one state of the source. With ``search``, the policy is delivered there,
+    and history is written only once it is live. With ``database``, the day is then mirrored into
+    that. Any failure is raised. Calling this again with the same ``run`` finishes what is missing.
     """
-    tables = open_tables(target.spark, source, POLICY_TABLES)
-    counts = publish_policy(tables, target, run, on_invalid)
-    if not counts.published:
-        log.warning("no documents for %s: the published policy and history stay", run.day)
-    elif run.day_offset == HISTORY_DAY_OFFSET:
-        history = target.history.replace_days(tables, [run.day], run.clock)
-        counts = RunCounts(counts.published, counts.rejected, history)
+    with fixed_state(target.spark, source, POLICY_TABLES) as tables:
+        counts = publish_policy(tables, target, run, on_invalid)
+        if not counts.published:
+            log.warning("no documents for %s: the published policy and history stay", run.day)
+        elif search and not target.deliver(run.version, search):
+            log.warning("version %s was displaced before it went live: history stays", run.version)
+        elif run.day_offset == HISTORY_DAY_OFFSET:
+            history = target.history.replace_days(tables, [run.day], run.clock)
+            counts = RunCounts(counts.published, counts.rejected, history)
+            if database:
+                target.history.mirror_day(run.day, database)
     target.runs.record(run, counts.metrics())
     return counts

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.groups import union_all
+from slotcast.paths import StoragePath
 from slotcast.plans.history import HISTORY_TABLES, snapshot
 from slotcast.run import days_between
+from slotcast.sinks.commits import CommitLog
 from slotcast.sinks.database import Database
 from slotcast.sinks.partitions import PartitionedTables
 from slotcast.sources import SCHEMAS, Tables
@@ -46,6 +48,7 @@ class History:
     def __init__(self, spark: SparkSession, root: str, keep: Iterable[str] = HISTORY_TABLES):
         schemas = {table: SCHEMAS[HISTORY_TABLES[table]] for table in keep}
         self.store = PartitionedTables(spark, root, schemas, ["save_date"])
+        self.mirrors = CommitLog(StoragePath(spark, root) / "_mirrors")
 
     def days(self) -> list[str]:
         """The days that have a snapshot, even an empty one."""
@@ -89,9 +92,17 @@ class History:
         self.store.drop([(day,)])
         self.store.purge()
 
-    def mirror_day(self, day: str, database: Database) -> None:
-        """Make the database's history tables equal these for one day, stored or withdrawn."""
-        database.replace_where("save_date", day, self.read([day]))
+    def mirror_day(self, day: str, database: Database) -> dict[str, Replaced]:
+        """Make the database's history tables equal these for one day, stored or withdrawn.
+
+        The counts are returned, and recorded as the next entry of ``mirrors``.
+        """
+        counts = database.replace_where("save_date", day, self.read([day]))
+        replaced = {table: Replaced(*rows) for table, rows in counts.items()}
+        record = {"save_date": day, **{table: asdict(rows) for table, rows in replaced.items()}}
+        self.mirrors.update(lambda _: record)
+        log.info("mirrored %s", record)
+        return replaced
 
     def backfill(
         self, tables: Tables, first: date, last: date, clock: str, step: int = DAYS_PER_STEP

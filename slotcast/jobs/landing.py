@@ -2,26 +2,70 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from slotcast.operators.staging import scratch_folder, scratch_scope
 from slotcast.session import concurrently
-from slotcast.sources import SCHEMAS, ParquetSource, Source, open_tables
+from slotcast.sources import SCHEMAS, ChangingTables, ParquetSource, Source, Tables, open_tables
 from slotcast.sources.ranges import KeyRanges
 
 DEVICE_RANGES = 16
 
 
-def land_snapshot(spark: SparkSession, source: Source, folder: str) -> ParquetSource:
-    """Copy all tables to a new folder, and return it as a source.
+class SourceChanged(RuntimeError):
+    """An editor saved while the tables were being copied. The job only has to be run again."""
+
+
+def land_snapshot(
+    spark: SparkSession, source: Source, folder: str, names: Collection[str] = tuple(SCHEMAS)
+) -> ParquetSource:
+    """Copy the tables to a new folder, and return it as a source.
 
-    Every schema is checked before the first row is copied.
+    Every schema is checked before the first row is copied. Parallel connections cannot share a
+    transaction, so a source that can change must show that it did not: by its revision, or else by
+    having the copy's checksums once the last table is copied.
     """
-    tables = open_tables(spark, source, SCHEMAS)
+    changing = isinstance(source, ChangingTables)
+    revision = source.revision() if changing else None
+    scan = source.scan if changing else open_tables(spark, source).__getitem__
+    tables = dict(zip(names, concurrently(spark, scan, names)))
     snapshot = ParquetSource(spark, folder)
-    concurrently(spark, lambda name: tables[name].write.parquet(snapshot.location(name)), SCHEMAS)
+    concurrently(spark, lambda name: tables[name].write.parquet(snapshot.location(name)), names)
+
+    def differs(name: str) -> bool:
+        return _checksum(snapshot[name]) != _checksum(scan(name))
+
+    if revision is not None:
+        changed = source.revision() != revision
+    else:
+        changed = changing and any(concurrently(spark, differs, names))
+    if changed:
+        raise SourceChanged(f"the source changed while it was copied to {folder}")
     return snapshot
 
 
+@contextmanager
+def fixed_state(spark: SparkSession, source: Source, names: Collection[str]) -> Iterator[Tables]:
+    """The tables as of one moment, however often the block scans them.
+
+    A source that can change is copied to scratch space for the block. Parquet files need no copy:
+    Spark lists them when a table is opened, and fails if one of them is replaced.
+    """
+    with scratch_scope():
+        if isinstance(source, ChangingTables):
+            source = land_snapshot(spark, source, scratch_folder(spark), names)
+        yield open_tables(spark, source, names)
+
+
+def _checksum(rows: DataFrame) -> tuple:
+    hashes = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20)")
+    return rows.agg(F.count("*"), F.sum(hashes)).first()
+
+
 def extract_devices(
     spark: SparkSession, source: Source, folder: str, ranges: int = DEVICE_RANGES
 ) -> DataFrame:

@@ -10,12 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.jobs.devices import DEVICE_ALIAS
+from slotcast.sinks.handover import BulkHandover
 from slotcast.sinks.search import SearchCluster, SearchError
 from slotcast.sinks.versions import Version, VersionStore
 
 # The alias under which devices of one software version search their policy.
 POLICY_ALIAS = "index-nudge-policy-{stb_ver}"
 
+SearchTarget = SearchCluster | BulkHandover
+
 
 @dataclass(frozen=True)
 class IndexLoad:
@@ -46,7 +49,7 @@ def current_loads(policy: VersionStore | None, devices: VersionStore | None) ->
     return loads
 
 
-def go_live(cluster: SearchCluster, loads: Sequence[IndexLoad]) -> dict[str, str]:
+def go_live(cluster: SearchTarget, loads: Sequence[IndexLoad]) -> dict[str, str]:
     """Load each version into a new index, then switch all aliases at once. Returns their indexes.
 
     No alias moves unless every index holds exactly its version's documents. An index left by an

@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.paths import unique_name
+from slotcast.sources.jdbc import connection_for, read_in_ranges
 
 
 class Database:
@@ -22,36 +23,47 @@ class Database:
         connections: int = 16,
     ):
         self._spark = spark
-        self._url = url
-        self._properties = dict(properties or {})
+        self._url, self._properties = connection_for(url, properties)
         self._names = dict(names or {})
         self._connections = connections
 
-    def replace_where(self, column: str, value: str, frames: Mapping[str, DataFrame]) -> None:
+    def read(self, table: str, key: str) -> DataFrame:
+        """A whole table with its column names in lower case, read by ranges of an integer key."""
+        connection, name = (self._spark, self._url, self._properties), self._names.get(table, table)
+        rows = read_in_ranges(*connection, name, key, self._connections)
+        return rows.toDF(*map(str.lower, rows.columns))
+
+    def replace_where(
+        self, column: str, value: str, frames: Mapping[str, DataFrame]
+    ) -> dict[str, tuple[int, int]]:
         """In each table, put its frame in place of the rows whose ``column`` equals ``value``.
 
         Executors load staging tables in parallel, and the database then moves the rows in a single
         transaction. A task that committed and was still retried leaves too many staged rows, which
         rolls everything back. The frames are read twice, so they should come from storage.
+        Returns the rows deleted and inserted per table.
         """
-        staging = {}
+        targets, staging = {table: self._names.get(table, table) for table in frames}, {}
         try:
             for table, rows in frames.items():
-                name = f"{self._names.get(table, table)}_{unique_name()[:12]}"
+                name = f"{targets[table]}_{unique_name()[:12]}"
                 rows.limit(0).write.jdbc(self._url, name, properties=self._properties)
                 staging[table] = name
-                writer = rows.coalesce(self._connections).write
+                writer = rows.repartition(self._connections).write
                 writer.jdbc(self._url, name, "append", self._properties)
             expected = {table: rows.count() for table, rows in frames.items()}
 
             with self.transaction() as execute:
+                deleted = {
+                    table: execute(f"DELETE FROM {target} WHERE {column} = ?", value)
+                    for table, target in targets.items()
+                }
                 for table, rows in frames.items():
-                    target, columns = self._names.get(table, table), ", ".join(rows.columns)
-                    execute(f"DELETE FROM {target} WHERE {column} = ?", value)
-                    staged = f"SELECT * FROM {staging[table]}"
-                    moved = execute(f"INSERT INTO {target} ({columns}) {staged}")
+                    columns, staged = ", ".join(rows.columns), f"SELECT * FROM {staging[table]}"
+                    moved = execute(f"INSERT INTO {targets[table]} ({columns}) {staged}")
                     if moved != expected[table]:
                         raise RuntimeError(f"{table} got {moved} rows instead of {expected[table]}")
+            return {table: (deleted[table], expected[table]) for table in frames}
         finally:
             with self.transaction() as execute:
                 for name in staging.values():

@@ -57,7 +57,7 @@ class SearchCluster:
                 self._post(chunk)
             return iter(())
 
-        pairs.coalesce(self.writers).mapInArrow(post_partition, "nothing int").collect()
+        pairs.repartition(self.writers).mapInArrow(post_partition, "nothing int").collect()
         self._request("POST", f"/{index}/_refresh")
         return self._request("GET", f"/{index}/_count")["count"]
 

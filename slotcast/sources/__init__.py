@@ -2,10 +2,18 @@
 
 from slotcast.sources.jdbc import JdbcSource
 from slotcast.sources.schemas import SCHEMAS, SchemaMismatch
-from slotcast.sources.tables import ParquetSource, Source, Tables, open_tables, overlay
+from slotcast.sources.tables import (
+    ChangingTables,
+    ParquetSource,
+    Source,
+    Tables,
+    open_tables,
+    overlay,
+)
 
 __all__ = [
     "SCHEMAS",
+    "ChangingTables",
     "JdbcSource",
     "ParquetSource",
     "SchemaMismatch",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from slotcast.sources.ranges import KeyRanges
 from slotcast.sources.schemas import SCHEMAS, check_schema
-from slotcast.sources.tables import DeclaredTables
+from slotcast.sources.tables import ChangingTables
 
 # The tables that grow, with the integer column by which each is split for reading.
 SPLIT_KEYS = {
@@ -25,12 +25,38 @@ FETCH_ROWS = 10_000
 MAX_BROADCAST_ROWS = 10_000
 
 
-class JdbcSource(DeclaredTables):
+def connection_for(url: str, properties: Mapping[str, str] | None) -> tuple[str, dict[str, str]]:
+    """The address and properties under which Spark speaks the database's own dialect.
+
+    Spark does not know ``jdbc:mariadb:`` and would put column names in double quotes, which MariaDB
+    reads as text. MariaDB's connector also answers to the MySQL scheme once it is permitted to.
+    """
+    if not url.startswith("jdbc:mariadb:"):
+        return url, dict(properties or {})
+    address = url.replace("jdbc:mariadb:", "jdbc:mysql:", 1)
+    permitted = f"{address}{'&' if '?' in address else '?'}permitMysqlScheme"
+    return permitted, {"driver": "org.mariadb.jdbc.Driver", **(properties or {})}
+
+
+def read_in_ranges(
+    spark: SparkSession, url: str, properties: dict[str, str], relation: str, key: str, count: int
+) -> DataFrame:
+    """A table or subquery, read over ``count`` connections by ranges of an integer column."""
+    relation = f"{relation} source_rows"
+    bounds = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {relation}) bounds"
+    low, high = spark.read.jdbc(url, bounds, properties=properties).first()
+    ranges = KeyRanges(key, int(low or 0), int(high or 0), count)
+    properties = {"fetchsize": str(FETCH_ROWS), **properties}
+    return spark.read.jdbc(url, relation, predicates=ranges.predicates(), properties=properties)
+
+
+class JdbcSource(ChangingTables):
     """Tables in a relational database, the growing ones read over ``connections`` key ranges.
 
     ``names`` maps a table to what the database calls it: a qualified name, or a subquery in
     parentheses. ``properties`` go to Spark's JDBC reader. Every Spark action queries the database
-    anew, so land a snapshot first if editors may save while a job runs.
+    anew, which is why the daily job works from a copy. ``revision_query`` is a statement whose one
+    row changes with every save; it spares that copy a second pass to prove itself consistent.
     """
 
     def __init__(
@@ -40,17 +66,21 @@ class JdbcSource(DeclaredTables):
         properties: Mapping[str, str] | None = None,
         names: Mapping[str, str] | None = None,
         connections: int = 16,
+        revision_query: str | None = None,
     ):
         super().__init__(spark)
-        self._url = url
-        self._properties = {"fetchsize": str(FETCH_ROWS), **(properties or {})}
+        self._url, self._properties = connection_for(url, properties)
+        self._revision_query = revision_query
         self._names = dict(names or {})
         self._connections = connections
 
     def scan(self, table: str) -> DataFrame:
-        relation = f"{self._names.get(table, table)} source_rows"
-        key = SPLIT_KEYS.get(table)
-        rows = self._read(relation, self._ranges(relation, key).predicates() if key else None)
+        relation, key = self._names.get(table, table), SPLIT_KEYS.get(table)
+        if key:
+            connection = self.spark, self._url, self._properties
+            rows = read_in_ranges(*connection, relation, key, self._connections)
+        else:
+            rows = self._read(relation)
         check_schema(table, rows.schema)
         declared = rows.select(
             [F.col(field.name).cast(field.dataType).alias(field.name) for field in SCHEMAS[table]]
@@ -59,12 +89,10 @@ class JdbcSource(DeclaredTables):
         is_short = key is None and rows.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS
         return F.broadcast(declared) if is_short else declared
 
-    def _ranges(self, relation: str, key: str) -> KeyRanges:
-        bounds = f"(SELECT MIN({key}) AS low_key, MAX({key}) AS high_key FROM {relation}) bounds"
-        low, high = self._read(bounds).first()
-        return KeyRanges(key, int(low or 0), int(high or 0), self._connections)
+    def revision(self) -> tuple | None:
+        return self._read(f"({self._revision_query})").first() if self._revision_query else None
 
-    def _read(self, relation: str, predicates: list[str] | None = None) -> DataFrame:
+    def _read(self, relation: str) -> DataFrame:
         return self.spark.read.jdbc(
-            self._url, relation, predicates=predicates, properties=self._properties
+            self._url, f"{relation} source_rows", properties=self._properties
         )

@@ -40,6 +40,14 @@ class DeclaredTables(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
 
+class ChangingTables(DeclaredTables):
+    """Tables that editors may save to at any moment, so that two scans need not agree."""
+
+    def revision(self) -> object | None:
+        """A value that every save changes, if the source can tell one."""
+        return None
+
+
 class ParquetSource(DeclaredTables):
     """A folder that holds each table as a file or folder named ``<table>.parquet``."""
 

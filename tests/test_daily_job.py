@@ -6,8 +6,11 @@ import pytest
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, UndecodableRows, run_daily
 from slotcast.jobs.history import History, Replaced
 from slotcast.jobs.shared_store import SharedPolicyStore
+from slotcast.paths import OwnFolder
 from slotcast.plans.documents import compare_versions
 from slotcast.run import EXAMPLE_RUN as RUN
+from slotcast.sinks.handover import BulkHandover
+from slotcast.sinks.versions import UnknownVersion
 from slotcast.sources import open_tables, overlay
 from tests.support import bag, failing_at, slot
 
@@ -86,8 +89,11 @@ def test_a_late_restart_completes_history_without_displacing_a_newer_policy(
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
         patch.setattr(target.history.store, "replace", dying)
+        # A killed process cleans nothing up.
+        patch.setattr(OwnFolder, "remove", lambda _: None)
         run_daily(sound, target, RUN)
     assert [rows.count() for rows in target.history.read().values()] == [0, 0, 0]
+    assert len(target.history.store.unreferenced()) >= 2
 
     rebuild = replace(RUN.shifted(hours=1), day_offset=0)
     run_daily(sound, target, rebuild)
@@ -96,6 +102,50 @@ def test_a_late_restart_completes_history_without_displacing_a_newer_policy(
     assert target.policy.current().name == rebuild.version
 
 
+def test_a_run_that_is_completed_late_never_sets_readers_back(spark, target, sound, tmp_path):
+    search, older = BulkHandover(spark, f"{tmp_path}/search"), RUN.shifted(days=-1)
+    for run in (RUN, older):
+        run_daily(sound, target, run, search=search)
+    assert list(target.policy.versions()) == [older.version, RUN.version]
+    assert (target.policy.current().name, target.history.days()) == (RUN.version, [RUN.day])
+
+    with pytest.raises(UnknownVersion):
+        target.roll_back("2024.01.01.120000", search)
+    assert list(search.aliases().values()) == [f"index-nudge-policy-v532-{RUN.version}"]
+    target.roll_back(older.version, search)
+    assert target.policy.current().name == older.version
+    assert list(search.aliases().values()) == [f"index-nudge-policy-v532-{older.version}"]
+
+
+def test_history_waits_until_the_policy_is_delivered(spark, target, sound, tmp_path, monkeypatch):
+    search = BulkHandover(spark, f"{tmp_path}/search")
+    load = search.load
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="task lost"):
+        patch.setattr(
+            search, "load", lambda rows, index: load(failing_at(rows, "doc_id", "0"), index)
+        )
+        run_daily(sound, target, RUN, search=search)
+    assert (search.aliases(), target.history.days()) == ({}, [])
+
+    run_daily(sound, target, RUN, search=search)
+    (index,) = search.aliases().values()
+    assert bag(search.read(index).select("document")) == bag(target.policy.read())
+    assert target.history.days() == [RUN.day]
+
+
+def test_the_audit_tells_why_documents_and_history_differ(target, source_of):
+    broken = source_of(slot=[slot(1), slot(2, manual_text="prose"), slot(3)], **LINKS)
+    unrecorded = replace(RUN.shifted(hours=1), day_offset=2)
+    for run in (RUN, unrecorded):
+        run_daily(broken, target, run, OnInvalid.QUARANTINE)
+    assert sorted(target.audit().collect()) == [
+        (RUN.version, "20240115", 1, 4, "matched"),
+        (RUN.version, "20240115", 2, 0, "quarantined"),
+        (RUN.version, "20240115", 3, 0, "unpublished"),
+        (unrecorded.version, "20240116", 1, 4, "unrecorded"),
+    ]
+
+
 def test_a_backfill_equals_single_days_and_spares_those_that_exist(spark, tmp_path, awkward_source):
     tables = open_tables(spark, awkward_source)
     filled, daily = History(spark, f"{tmp_path}/filled"), History(spark, f"{tmp_path}/daily")

@@ -5,11 +5,16 @@ import json
 import pytest
 
 from slotcast.cli import main
-from slotcast.jobs.history import History
+from slotcast.jobs import daily, landing
+from slotcast.jobs.daily import OnInvalid, PolicyTarget, run_daily
+from slotcast.jobs.history import History, Replaced
+from slotcast.jobs.landing import SourceChanged, land_snapshot
 from slotcast.plans.history import HISTORY_TABLES
 from slotcast.reports.policy import policy_rows
+from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sinks.database import Database
 from slotcast.sources import SCHEMAS, JdbcSource, open_tables, overlay
+from slotcast.sources.jdbc import connection_for
 from tests.support import bag, report, slot
 
 
@@ -40,13 +45,27 @@ def files(spark, source_of):
     return open_tables(spark, source)
 
 
-def test_a_database_gives_the_same_results_as_files(spark, url, files, tmp_path):
+@pytest.fixture
+def names(spark, url, files):
+    """Fills the database from the files, and gives the tables' names there."""
     with Database(spark, url).transaction() as execute:
         for table, rows in files.items():
             execute(f"CREATE TABLE admin.{table} ({column_list(table)})")
             for row in rows.collect():
                 execute(f"INSERT INTO admin.{table} VALUES ({', '.join(map(literal, row))})")
-    names = {table: f"admin.{table}" for table in SCHEMAS}
+    return {table: f"admin.{table}" for table in SCHEMAS}
+
+
+@pytest.fixture
+def database(spark, url):
+    database = Database(spark, url, connections=2)
+    with database.transaction() as execute:
+        for table, source in HISTORY_TABLES.items():
+            execute(f"CREATE TABLE {table} (save_date VARCHAR(8), {column_list(source)})")
+    return database
+
+
+def test_a_database_gives_the_same_results_as_files(spark, url, files, names, tmp_path):
     names["stb_info"] = "(SELECT * FROM admin.stb_info)"
     database = JdbcSource(spark, url, names=names, connections=4)
 
@@ -60,11 +79,54 @@ def test_a_database_gives_the_same_results_as_files(spark, url, files, tmp_path)
     assert bag(spark.read.parquet(f"{tmp_path}/extract").drop("range_no")) == bag(files["stb_info"])
 
 
-def test_history_is_mirrored_a_day_at_a_time_and_all_or_nothing(spark, url, files, tmp_path):
-    database, history = Database(spark, url), History(spark, f"{tmp_path}/history")
-    with database.transaction() as execute:
-        for table, source in HISTORY_TABLES.items():
-            execute(f"CREATE TABLE {table} (save_date VARCHAR(8), {column_list(source)})")
+def test_a_save_after_the_read_reaches_neither_documents_nor_history(
+    spark, url, names, database, tmp_path, monkeypatch
+):
+    publish = daily.publish_policy
+
+    def save_and_publish(*args):
+        with database.transaction() as execute:
+            execute("DELETE FROM admin.slot")
+        return publish(*args)
+
+    monkeypatch.setattr(daily, "publish_policy", save_and_publish)
+    source, target = (
+        JdbcSource(spark, url, names=names, connections=2), PolicyTarget(spark, str(tmp_path))
+    )
+    assert run_daily(source, target, RUN, OnInvalid.QUARANTINE, database=database).published == 8
+    assert database.read("slot_hist", "slot_id").count() == 20
+
+
+@pytest.mark.parametrize(
+    "revision_query", [None, "SELECT MAX(seg_id) AS saves FROM admin.slot_seg"]
+)
+def test_a_save_during_the_read_fails_it(spark, url, names, tmp_path, monkeypatch, revision_query):
+    concurrently = landing.concurrently
+
+    def save_after_each_step(*args):
+        results = concurrently(*args)
+        with Database(spark, url).transaction() as execute:
+            execute("UPDATE admin.slot_seg SET seg_id = seg_id + 1 WHERE slot_id = 2")
+        return results
+
+    source = JdbcSource(spark, url, names=names, connections=2, revision_query=revision_query)
+    assert land_snapshot(spark, source, f"{tmp_path}/calm", ["slot_seg"])["slot_seg"].count() == 26
+    monkeypatch.setattr(landing, "concurrently", save_after_each_step)
+    with pytest.raises(SourceChanged):
+        land_snapshot(spark, source, f"{tmp_path}/disturbed", ["slot_seg"])
+
+
+def test_a_mariadb_address_gets_a_dialect_that_quotes_columns_correctly(spark):
+    url, properties = connection_for("jdbc:mariadb://db.example/admin?useSsl=true", {"user": "u"})
+    assert url == "jdbc:mysql://db.example/admin?useSsl=true&permitMysqlScheme"
+    assert properties == {"user": "u", "driver": "org.mariadb.jdbc.Driver"}
+    assert spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier("a") == "`a`"
+
+
+def test_history_is_mirrored_a_day_at_a_time_and_all_or_nothing(
+    spark, url, files, database, tmp_path
+):
+    history = History(spark, f"{tmp_path}/history")
 
     def mirrored():
         return [bag(spark.read.jdbc(url, table)) for table in HISTORY_TABLES]
@@ -81,7 +143,8 @@ def test_history_is_mirrored_a_day_at_a_time_and_all_or_nothing(spark, url, file
         history.mirror_day("20240115", Database(spark, url, names={"slot_stb_model_hist": "gone"}))
     assert mirrored() == complete
 
-    history.mirror_day("20240115", database)
+    assert history.mirror_day("20240115", database)["slot_hist"] == Replaced(20, 5)
+    assert history.mirrors.state()["slot_hist"] == {"deleted": 20, "inserted": 5}
     history.delete_day("20240114")
     history.mirror_day("20240114", database)
     assert mirrored() == list(map(bag, history.read().values())) != complete
