@@ -6,7 +6,7 @@ has not met before, and puts the ids back in order. They equal tiktoken's ``enco
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import closing
 
 import numpy as np
@@ -20,9 +20,13 @@ from pyspark.sql import functions as F
 from slotcast.llm.frames import SLICE_BYTES, map_texts
 from slotcast.llm.kernels import arrays
 from slotcast.llm.kernels.merges import MergeDatabase, merge_table
-from slotcast.llm.vocabulary import SPLIT_PATTERN, Vocabulary, WordMemo
+from slotcast.llm.vocabulary import SPLIT_PATTERN, Vocabulary
 from slotcast.shipping import ship_package
 
+MEMO_BYTES = 64 << 20
+
+_BYTES_PER_MEMO_ENTRY = 120
+
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False) -> DataFrame:
     """Add ``ids``, which are empty for a null or empty text. There are no special tokens.
@@ -34,7 +38,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, decode_again: bool = False)
 
     def encode_slices(slices: Iterator[pa.Array]) -> Iterator[dict]:
         with closing(MergeDatabase(*tables.value)) as database:
-            memo = WordMemo(lambda chunks: _encode_chunks(database, chunks), np.int32)
+            memo = _Memo(lambda chunks: _encode_chunks(database, chunks))
             for texts in slices:
                 ids, offsets = memo.ids(*_chunks(texts))
                 columns = {"ids": pa.ListArray.from_arrays(offsets.astype(np.int32), ids)}
@@ -104,3 +108,33 @@ def _encode_chunks(database: MergeDatabase, chunks: list[bytes]) -> list[bytes]:
     words = [words_of(chunk) for chunk in chunks]
     codes = database.encode({word for own in words for word in own})
     return [b"".join([codes[word] for word in own]) for own in words]
+
+
+class _Memo:
+    """Remembers the ids of the words that a task has met, starting over at ``MEMO_BYTES``.
+
+    ``encode`` turns a list of new words into their ids, each as the bytes of an int32 array.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], list[bytes]]):
+        self._encode = encode
+        self._known: dict[bytes, bytes] = {}
+        self._size = 0
+
+    def ids(
+        self, distinct: pa.Array, index: np.ndarray, offsets: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words ``distinct[index]``, and ``offsets`` turned from words into ids."""
+        if self._size > MEMO_BYTES:
+            self._known, self._size = {}, 0
+        words = arrays.objects(distinct)
+        codes = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        if codes.null_count:
+            missing = np.flatnonzero(codes.is_null())
+            new = [words[place] for place in missing.tolist()]
+            fresh = self._encode(new)
+            self._known.update(zip(new, fresh, strict=True))
+            self._size += sum(map(len, new + fresh)) + _BYTES_PER_MEMO_ENTRY * len(new)
+            codes = pc.replace_with_mask(codes, codes.is_null(), pa.array(fresh, codes.type))
+        ids, starts = arrays.unpack(codes.take(index), np.int32)
+        return ids, starts[offsets]

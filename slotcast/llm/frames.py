@@ -17,6 +17,8 @@ from slotcast.shipping import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2 << 20
+# For work that is done per distinct word, and so gets cheaper the more text it sees at once.
+WORD_SLICE_BYTES = 32 << 20
 
 _WORKSPACE_SETTINGS = {
     # Every step ends in a stored table, so its shuffle files are never read again.
@@ -94,18 +96,21 @@ def look_up(rows: DataFrame, key: Column, results: DataFrame) -> Annotated:
 
 
 def map_texts(
-    rows: DataFrame, compute: Callable[[Iterator[pa.Array]], Iterator[dict]], schema: str
+    rows: DataFrame,
+    compute: Callable[[Iterator[pa.Array]], Iterator[dict]],
+    schema: str,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Annotated:
     """Annotate rows from their texts alone; no other column leaves the JVM.
 
-    ``compute`` is called once per task. It gets slices of UTF-8 texts of about ``SLICE_BYTES`` and
+    ``compute`` is called once per task. It gets slices of UTF-8 texts of about ``slice_bytes`` and
     yields, for each, the columns of ``schema`` by name.
     """
     ship_package(rows.sparkSession)
 
     @F.arrow_udf(f"struct<{schema}>")
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        slices = (texts[part] for texts in batches for part in byte_slices(texts, SLICE_BYTES))
+        slices = (texts[part] for texts in batches for part in byte_slices(texts, slice_bytes))
         for columns in compute(slices):
             yield pa.record_batch(columns).to_struct_array()
 

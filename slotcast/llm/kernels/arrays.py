@@ -7,8 +7,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-_WHITE_SPACE = b" \t\n\v\f\r"
+_CACHED_BYTES = 1 << 20
 # The multipliers of the SplitMix64 generator.
 _BASE, _SCRAMBLE = 0x9E3779B97F4A7C15, np.uint64(0xBF58476D1CE4E5B9)
 
@@ -135,13 +136,26 @@ class Words(NamedTuple):
 
 
 def lower_case_words(texts: pa.Array | pa.ChunkedArray) -> Words:
-    """Split at ASCII white space and lower the letters A to Z."""
-    data, offsets = unpack(texts)
-    solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = solid[1:] & solid[:-1]
-    joined[offsets] = False
-    starts, lasts = np.flatnonzero(solid & ~joined[:-1]), np.flatnonzero(solid & ~joined[1:])
-    letters = np.frombuffer(data.tobytes().lower().translate(None, _WHITE_SPACE), np.uint8)
-    words = pack(letters, offsets_of(lasts - starts + 1)).dictionary_encode()
-    return Words(words.dictionary, words.indices.to_numpy(), np.searchsorted(starts, offsets))
+    """Split at ASCII white space and lower the letters A to Z.
+
+    Slices that fit the processor's cache are cut where words start, without copying. Only their
+    distinct stretches are then trimmed and lowered, and merged into one list.
+    """
+    texts = single_chunk(texts)
+    stretches, indexes, counts = [pa.array([], pa.binary())], [np.empty(0, int)], [np.empty(0, int)]
+    for part in byte_slices(texts, _CACHED_BYTES):
+        data, offsets = unpack(texts[part])
+        solid = (data != 0x20) & (data - np.uint8(0x09) > 0x0D - 0x09)
+        follows = np.concatenate([[False], solid])
+        follows[offsets] = False
+        starts = np.flatnonzero(solid > follows[:-1])
+        encoded = pack(data, np.append(starts, len(data))).dictionary_encode()
+        stretches.append(encoded.dictionary)
+        indexes.append(encoded.indices.to_numpy())
+        counts.append(np.diff(np.searchsorted(starts, offsets)))
+
+    trimmed = pc.ascii_rtrim_whitespace(pa.concat_arrays(stretches).view(pa.string()))
+    words = pc.ascii_lower(trimmed).view(pa.binary()).dictionary_encode()
+    numbers = np.split(words.indices.to_numpy(), np.cumsum([len(s) for s in stretches[:-1]]))
+    index = np.concatenate([own[index] for own, index in zip(numbers, indexes, strict=True)])
+    return Words(words.dictionary, index, offsets_of(np.concatenate(counts)))

@@ -32,7 +32,9 @@ class Windows(NamedTuple):
     targets: np.ndarray
 
     def take(self, chosen: slice | np.ndarray) -> Windows:
-        return Windows(self.inputs[chosen], self.targets[chosen])
+        if isinstance(chosen, slice):
+            return Windows(self.inputs[chosen], self.targets[chosen])
+        return Windows(self.inputs.take(chosen, axis=0), self.targets.take(chosen, axis=0))
 
 
 def cut_windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[Windows, np.ndarray]:
@@ -58,12 +60,11 @@ class Attention:
         self.matrix, self.classes, width = matrix, classes, matrix.shape[1]
         dense_rows = _dense_rows(width, classes)
         self.dense, self.embeddings = matrix[:dense_rows].reshape(-1), matrix[dense_rows:]
-        query, value, output, self._bias, self._by_distance, _ = np.split(
+        query, value, output, self._by_distance, _ = np.split(
             self.dense, np.cumsum(_dense_sizes(width, classes))
         )
-        self._query, self._value, self._output = (
-            w.reshape(width, -1) for w in (query, value, output)
-        )
+        self._query, self._value = query.reshape(width, width), value.reshape(width, width)
+        self._output = output.reshape(width + 1, classes)
 
     def __reduce__(self):
         return Attention, (self.matrix, self.classes)
@@ -76,25 +77,25 @@ class Attention:
         rows = _dense_rows(width, len(class_shares)) + tokens
         matrix = np.random.default_rng(0).normal(0, 0.1, (rows, width)).astype(dtype)
         model = cls(matrix, len(class_shares))
-        model._bias[:] = np.log(class_shares * len(class_shares))
+        model._output[-1] = np.log(class_shares * len(class_shares))
         model._by_distance[:] = -0.5 * np.abs(np.arange(2 * STRIDE) - 1.5)
         return model
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """Of the classes given as targets, and 0 where there is no target."""
         weights, targets = self._forward(windows.inputs)[-1], windows.targets.ravel()
-        chosen = weights[np.arange(len(targets)), targets] / _row_sums(weights)
+        chosen = weights.take(_cells(targets)) / _row_sums(weights.T)
         return (np.log(chosen) * (targets != NO_TOKEN)).reshape(windows.targets.shape)
 
     def gradients(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """Of the summed cross entropy: by ``dense``, and by the embedding at each position."""
         seen, current, asked, attention, context, state, errors = self._forward(windows.inputs)
         targets, per_window = windows.targets.ravel(), asked.shape
-        real = targets != NO_TOKEN
-        errors *= (real / _row_sums(errors))[:, None]
-        errors[np.arange(len(targets)), targets] -= real
+        real = (targets != NO_TOKEN).astype(errors.dtype)
+        errors *= real / _row_sums(errors.T)
+        errors.reshape(-1)[_cells(targets)] -= real
 
-        by_state = errors @ self._output.T
+        by_state = errors.T @ self._output[:-1].T
         by_context = by_state @ self._value.T
         expected = _row_sums(by_context * context).reshape(-1, STRIDE, 1)
         by_context = by_context.reshape(per_window)
@@ -102,34 +103,38 @@ class Attention:
         by_score -= expected
         by_score *= attention
         by_asked = (by_score @ seen).reshape(current.shape)
-        by_seen = attention.swapaxes(1, 2) @ by_context + by_score.swapaxes(1, 2) @ asked
-        by_seen[:, STRIDE:] += (by_state + by_asked @ self._query.T).reshape(per_window)
+        by_seen = attention.swapaxes(1, 2) @ by_context
+        by_seen += by_score.swapaxes(1, 2) @ asked
+        by_seen[:, STRIDE:] += (by_asked @ self._query.T + by_state).reshape(per_window)
 
+        by_pair = _row_sums(by_score.reshape(len(seen), -1).T)
         parts = (
             current.T @ by_asked,
             context.T @ by_state,
-            state.T @ errors,
-            _row_sums(errors.T),
-            np.bincount(_DISTANCES[_CAUSAL], by_score.sum(axis=0)[_CAUSAL]),
+            (errors @ state.T).T,
+            np.bincount(_DISTANCES[_CAUSAL], by_pair[_CAUSAL.ravel()]),
         )
-        by_dense = np.concatenate([part.ravel() for part in parts], dtype=self.dense.dtype)
-        return np.pad(by_dense, (0, len(self.dense) - len(by_dense))), by_seen
+        by_dense = np.zeros_like(self.dense)
+        np.concatenate(parts, axis=None, out=by_dense[: sum(part.size for part in parts)])
+        return by_dense, by_seen
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The state and the class weights have a column per token, all else a row."""
         seen = self.embeddings.take(inputs, axis=0)
         current = seen[:, STRIDE:].reshape(-1, seen.shape[-1])
         asked = (current @ self._query).reshape(len(inputs), STRIDE, -1)
         attention = asked @ seen.swapaxes(1, 2)
-        attention += self._by_distance[_DISTANCES]
         _exponentiate(attention)
-        attention *= _CAUSAL.astype(attention.dtype)
+        attention *= np.exp(self._by_distance)[_DISTANCES] * _CAUSAL
         attention[inputs[:, 0] == NO_TOKEN, :, :STRIDE] = 0
         attention /= _row_sums(attention.reshape(len(current), -1)).reshape(-1, STRIDE, 1)
         context = (attention @ seen).reshape(current.shape)
-        state = context @ self._value
-        state += current
-        weights = state @ self._output
-        weights += self._bias
+        # The last row of ones picks up the classes' biases.
+        state = np.empty((len(self._output), len(current)), seen.dtype)
+        np.matmul(self._value.T, context.T, out=state[:-1])
+        state[:-1] += current.T
+        state[-1] = 1
+        weights = self._output.T @ state
         _exponentiate(weights)
         return seen, current, asked, attention, context, state, weights
 
@@ -140,29 +145,40 @@ class Trainer:
     def __init__(self, model: Attention):
         self._model, self._adam = model, Adam([model.dense])
         self._squares = np.full(len(model.embeddings), 1.0, np.float32)
+        self._places = np.zeros(len(model.embeddings), np.intp)
 
     def step(self, windows: Windows, dense_rate: float, embedding_rate: float) -> None:
         by_dense, by_seen = self._model.gradients(windows)
         self._adam.step([by_dense], dense_rate)
-        width = by_seen.shape[-1]
-        tokens, places = np.unique(windows.inputs, return_inverse=True)
-        cells = places.reshape(-1, 1) * width + np.arange(width)
+
+        # Positions without a token have no gradient, so they may count as token 0.
+        read, width = np.maximum(windows.inputs, 0).ravel(), by_seen.shape[-1]
+        tokens = np.sort(read)
+        tokens = tokens[arrays.changes(tokens)].astype(np.intp)
+        self._places[tokens] = np.arange(len(tokens))
         gradient = np.zeros((len(tokens), width), by_seen.dtype)
+        cells = np.arange(gradient.size).reshape(-1, width).take(self._places.take(read), axis=0)
         np.add.at(gradient.reshape(-1), cells.ravel(), by_seen.ravel())
-        tokens, gradient = tokens[tokens != NO_TOKEN], gradient[tokens != NO_TOKEN]
-        self._squares[tokens] += _row_sums(gradient * gradient) / width
-        gradient *= (embedding_rate / np.sqrt(self._squares[tokens]))[:, None]
-        self._model.embeddings[tokens] -= gradient
+
+        squares = self._squares[tokens] + _row_sums(gradient * gradient) / width
+        gradient *= (embedding_rate / np.sqrt(squares))[:, None]
+        self._squares[tokens] = squares
+        self._model.embeddings[tokens] = self._model.embeddings.take(tokens, axis=0) - gradient
 
 
 def _dense_sizes(width: int, classes: int) -> list[int]:
-    return [width * width, width * width, width * classes, classes, 2 * STRIDE]
+    return [width * width, width * width, (width + 1) * classes, 2 * STRIDE]
 
 
 def _dense_rows(width: int, classes: int) -> int:
     return -(-sum(_dense_sizes(width, classes)) // width)
 
 
+def _cells(targets: np.ndarray) -> np.ndarray:
+    """Where each token's target lies in the flattened class weights."""
+    return targets * len(targets) + np.arange(len(targets))
+
+
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
     """A product is many times faster than ``sum`` along short rows."""
     return matrix @ np.ones(matrix.shape[1], matrix.dtype)

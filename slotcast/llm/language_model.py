@@ -11,7 +11,6 @@ the counts leave the executors, and the vocabulary bounds both.
 
 from __future__ import annotations
 
-from array import array
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from math import ceil
@@ -22,7 +21,14 @@ import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.frames import document_key, look_up, map_texts, private_name, workspace
+from slotcast.llm.frames import (
+    WORD_SLICE_BYTES,
+    document_key,
+    look_up,
+    map_texts,
+    private_name,
+    workspace,
+)
 from slotcast.llm.kernels import arrays
 from slotcast.llm.kernels.attention import (
     NO_TOKEN,
@@ -32,13 +38,14 @@ from slotcast.llm.kernels.attention import (
     Windows,
     cut_windows,
 )
-from slotcast.llm.vocabulary import SPLIT_PATTERN, Vocabulary, WordMemo
+from slotcast.llm.vocabulary import Vocabulary
 from slotcast.operators.staging import materialize
 
 _WINDOWS_PER_STEP = 256
 _WINDOWS_PER_PASS = 512
 _SLICE_BYTES = 2 << 20
-_LONG_WORD_CHARACTERS = 256
+# Merging is quadratic in a word's length, so an endless word is merged in pieces.
+_WORD_PIECE = " ?[^ ]{1,256}"
 _TOKEN_SMOOTHING, _CONTEXT_SMOOTHING = 0.01, 20.0
 _DENSE_RATE, _EMBEDDING_RATE = 0.02, 0.3
 _SCORES = "score: double, n_subwords: long"
@@ -63,22 +70,25 @@ class Subwords:
     def __init__(self, vocabulary: Vocabulary):
         self.ranks, self.end = vocabulary.ranks, max(vocabulary.ranks.values()) + 1
         self.dtype = np.dtype(np.uint16 if self.end < 1 << 16 else np.uint32)
+        self._opens_word = np.zeros(self.end, bool)
+        self._opens_word[[rank for token, rank in self.ranks.items() if token[0] == 0x20]] = True
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:
         """A function from texts to their packed ids, without end marks."""
-        encode = tiktoken.Encoding(
-            "subwords", pat_str=SPLIT_PATTERN, mergeable_ranks=self.ranks, special_tokens={}
-        ).encode_ordinary
+        merger = tiktoken.Encoding(
+            "subwords", pat_str=_WORD_PIECE, mergeable_ranks=self.ranks, special_tokens={}
+        )
 
-        def encode_word(word: bytes) -> bytes:
-            text, ids = f" {word.decode(errors='replace')}", array(self.dtype.char)
-            # Merging is quadratic in a word's length, so an endless word goes in pieces.
-            for start in range(0, len(text), _LONG_WORD_CHARACTERS):
-                ids.fromlist(encode(text[start : start + _LONG_WORD_CHARACTERS]))
-            return ids.tobytes()
+        def encode(texts: pa.Array) -> pa.Array:
+            distinct, index, offsets = arrays.lower_case_words(texts)
+            letters, starts = arrays.unpack(distinct)
+            spaced = np.insert(letters, starts[:-1], 0x20).tobytes().decode(errors="replace")
+            ids = np.array(merger.encode_ordinary(spaced), self.dtype)
+            codes = arrays.pack(ids, np.append(np.flatnonzero(self._opens_word[ids]), len(ids)))
+            ids, starts = arrays.unpack(codes.take(index), self.dtype)
+            return arrays.pack(ids, starts[offsets])
 
-        memo = WordMemo(lambda words: list(map(encode_word, words)), self.dtype)
-        return lambda texts: arrays.pack(*memo.ids(*arrays.lower_case_words(texts)))
+        return encode
 
     def windows(self, packed: pa.Array) -> Iterator[tuple[Windows, np.ndarray]]:
         """:func:`cut_windows` for one bounded slice of the packed ids after the other."""
@@ -106,22 +116,24 @@ class LanguageModel:
             for packed in map(shared.value.subwords.encoder(), slices):
                 yield from shared.value.score_ids(packed)
 
-        return map_texts(docs, score_texts, _SCORES).with_columns("score", "n_subwords")
+        scored = map_texts(docs, score_texts, _SCORES, WORD_SLICE_BYTES)
+        return scored.with_columns("score", "n_subwords")
 
     def score_ids(self, packed: pa.Array) -> Iterator[dict]:
         """The columns that :meth:`score` adds, for consecutive slices of packed ids."""
-        for windows, firsts in self.subwords.windows(packed):
-            sums = np.empty(firsts[-1])
-            for start in range(0, len(sums), _WINDOWS_PER_PASS):
+        for (inputs, targets), firsts in self.subwords.windows(packed):
+            windows = Windows(inputs, self.class_of.take(targets))
+            contexts = self.class_of.take(inputs[:, STRIDE:])
+            logs = self.log_shares.take(contexts * self.log_shares.shape[1] + targets)
+            real = targets != NO_TOKEN
+            logs *= real
+            for start in range(0, len(logs), _WINDOWS_PER_PASS):
                 part = slice(start, start + _WINDOWS_PER_PASS)
-                inputs, targets = windows.take(part)
-                logs = self.attention.log_probabilities(Windows(inputs, self.class_of[targets]))
-                shares = self.log_shares[self.class_of[inputs[:, STRIDE:]], targets]
-                sums[part] = (logs + shares * (targets != NO_TOKEN)) @ np.ones(STRIDE)
-            counts = np.count_nonzero(windows.targets != NO_TOKEN, axis=1)
+                logs[part] += self.attention.log_probabilities(windows.take(part))
+            starts = firsts[:-1] * STRIDE
             yield {
-                "score": np.add.reduceat(sums, firsts[:-1]) / np.log(10),
-                "n_subwords": np.add.reduceat(counts, firsts[:-1]),
+                "score": np.add.reduceat(logs.ravel(), starts, dtype=np.float64) / np.log(10),
+                "n_subwords": np.add.reduceat(real.ravel(), starts, dtype=np.int64),
             }
 
 
@@ -169,9 +181,8 @@ def _encoded(docs: DataFrame, learn_from: Column, subwords: Subwords) -> DataFra
     marked = docs.withColumn(
         given, F.struct(document_key().alias("key"), learn_from.alias("learn"))
     )
-    encoded = (
-        map_texts(marked.select(f"{given}.*", "text"), encode, "ids: binary").with_columns("ids")
-    )
+    texts = marked.select(f"{given}.*", "text")
+    encoded = map_texts(texts, encode, "ids: binary", WORD_SLICE_BYTES).with_columns("ids")
     tokens = (F.octet_length("ids") / subwords.dtype.itemsize + 1).cast("long")
     return materialize(encoded.select("key", "learn", "ids", tokens.alias("tokens")))
 
@@ -227,9 +238,10 @@ def _count_tokens(encoded: DataFrame, subwords: Subwords, class_of: np.ndarray)
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(shape[::-1], np.int64)
         for batch in batches:
-            for (inputs, targets), _ in subwords.windows(batch["ids"]):
-                cells = targets * shape[0] + class_of[inputs[:, STRIDE:]]
-                np.add.at(counts.reshape(-1), cells[targets != NO_TOKEN], 1)
+            for part in arrays.byte_slices(batch["ids"], _SLICE_BYTES):
+                ids, offsets = arrays.unpack(batch["ids"][part], subwords.dtype)
+                marked = np.insert(ids, offsets, subwords.end).astype(np.intp)
+                np.add.at(counts.reshape(-1), marked[1:] * shape[0] + class_of[marked[:-1]], 1)
         yield _filled_rows(counts)
 
     return _sum_matrices(encoded.select("ids"), count, shape[::-1]).T

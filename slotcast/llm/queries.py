@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm import bpe, warc
-from slotcast.llm.frames import text_bytes
+from slotcast.llm.frames import document_key, look_up, text_bytes
 from slotcast.llm.jaccard import link_documents
 from slotcast.llm.language_id import fit_identifier
 from slotcast.llm.language_model import fit_and_score
@@ -58,11 +58,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under the word baseline and under the attention model."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", _held_out(10, 0))
     learn_from = ~F.col("held_out")
-    baseline = ("n_tokens", "n_known", "train_tokens", "base_score")
+    # Both models read the plain table. Chained, the second would shuffle the texts on every pass.
     scored = fit_and_score(docs, learn_from, Vocabulary.load())
-    return score_words(scored, learn_from).select(
-        "doc_id", "held_out", *baseline, "score", "n_subwords"
-    )
+    scores = scored.select(document_key().alias("key"), "score", "n_subwords").distinct()
+    both = look_up(score_words(docs, learn_from), document_key(), scores)
+    return both.with_columns("score", "n_subwords").drop("text")
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

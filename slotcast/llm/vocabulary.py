@@ -1,24 +1,15 @@
-"""Byte-level BPE vocabularies, and encoding that looks at each distinct word only once."""
+"""Byte-level BPE vocabularies."""
 
 from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
 
-import numpy as np
-import pyarrow as pa
-
-from slotcast.llm.kernels.arrays import objects, unpack
-
 RANK_FILE = "byte_bpe_50k.tiktoken"
 # How the rank files expect a text to be split into words before bytes are merged.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-MEMO_BYTES = 64 << 20
-
-_BYTES_PER_MEMO_ENTRY = 120
 
 
 @dataclass(frozen=True)
@@ -37,30 +28,3 @@ class Vocabulary:
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], RANK_FILE)).read_bytes().splitlines()
         pairs = (line.split() for line in lines if line)
         return cls({base64.b64decode(token): int(rank) for token, rank in pairs})
-
-
-class WordMemo:
-    """Remembers the ids of the words that a task has met, starting over at ``MEMO_BYTES``.
-
-    ``encode`` turns a list of new words into their ids, each as the bytes of a ``dtype`` array.
-    """
-
-    def __init__(self, encode: Callable[[list[bytes]], list[bytes]], dtype: type):
-        self._encode, self._dtype = encode, dtype
-        self._known: dict[bytes, bytes] = {}
-        self._size = 0
-
-    def ids(
-        self, distinct: pa.Array, index: np.ndarray, offsets: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of the words ``distinct[index]``, and ``offsets`` turned from words into ids."""
-        if self._size > MEMO_BYTES:
-            self._known, self._size = {}, 0
-        words, known = objects(distinct), self._known
-        if new := [word for word in words if word not in known]:
-            codes = self._encode(new)
-            known.update(zip(new, codes, strict=True))
-            self._size += sum(map(len, new + codes)) + _BYTES_PER_MEMO_ENTRY * len(new)
-        codes = pa.array([known[word] for word in words], pa.large_binary())
-        ids, starts = unpack(codes.take(index), self._dtype)
-        return ids, starts[offsets]

@@ -16,7 +16,14 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.frames import document_key, look_up, map_texts, text_bytes, workspace
+from slotcast.llm.frames import (
+    WORD_SLICE_BYTES,
+    document_key,
+    look_up,
+    map_texts,
+    text_bytes,
+    workspace,
+)
 from slotcast.llm.kernels import arrays
 from slotcast.operators.staging import materialize
 
@@ -24,7 +31,6 @@ SMOOTHING = 0.1
 MAX_BROADCAST_WORDS = 300_000
 
 _MAX_BROADCAST_WORD_BYTES = 64
-_COUNTING_BYTES = 8 << 20
 
 
 def score_words(
@@ -89,7 +95,7 @@ def _tokens(texts: pa.Array) -> arrays.Words:
 def _count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in arrays.byte_slices(batch["text"], _COUNTING_BYTES):
+            for part in arrays.byte_slices(batch["text"], WORD_SLICE_BYTES):
                 distinct, index, _ = _tokens(batch["text"][part])
                 yield pa.record_batch({"word": distinct, "count": np.bincount(index)})
 
@@ -121,9 +127,8 @@ def _score_frequent(docs: DataFrame, frequent: pa.Table, smoothing: float) -> Da
             }
 
     keyed = docs.select(document_key().alias("key"), "text")
-    scored = map_texts(
-        keyed, score, "n_tokens: long, known: long, gain: double, others: array<binary>"
-    )
+    schema = "n_tokens: long, known: long, gain: double, others: array<binary>"
+    scored = map_texts(keyed, score, schema, WORD_SLICE_BYTES)
     number = F.monotonically_increasing_id()
     partial = scored.with_columns("n_tokens", "known", "gain", "others", number=number)
     partial = materialize(partial.drop("text"))

@@ -60,16 +60,14 @@ def test_batched_attention_equals_one_token_at_a_time(small):
         first = max(0, (at // STRIDE - 1) * STRIDE)
         seen = read[first : at + 1]
         weights = np.exp(seen @ (read[at] @ small._query) + small._by_distance[at - first :: -1])
-        logits = (
-            (read[at] + weights @ seen / weights.sum() @ small._value) @ small._output + small._bias
-        )
+        state = read[at] + weights @ seen / weights.sum() @ small._value
+        logits = np.append(state, 1) @ small._output
         assert found[at] == pytest.approx(logits[target] - np.log(np.exp(logits).sum()))
 
 
 def test_gradients_match_finite_differences(small):
-    windows, _ = cut_windows(
-        np.random.default_rng(3).integers(END, size=25), np.array([0, 5, 25]), END
-    )
+    ids = np.random.default_rng(3).integers(END, size=25)
+    windows, _ = cut_windows(ids, np.array([0, 5, 25]), END)
     by_dense, by_seen = small.gradients(windows)
     by_embedding = np.zeros_like(small.embeddings)
     np.add.at(by_embedding, windows.inputs, by_seen)
