@@ -194,31 +194,31 @@ def stale_device_segments(spark: SparkSession, source: Source) -> DataFrame:
 def approx_heavy_hitters(spark: SparkSession, source: Source, share: float = 0.01) -> DataFrame:
     """Device ids, segments and templates that hold at least ``share`` of their column's rows.
 
-    Each column takes one pass with a frequent-items sketch and no shuffle of its values. The sketch
-    is off by under a twentieth of ``share``, so cutting a quarter below ``share`` misses nothing.
+    Each column takes one pass with frequent-items sketches and no shuffle of its values. Groups of
+    tasks merge their sketches, and the groups' leading items are added up. That is off by under a
+    tenth of ``share``, so cutting a quarter below ``share`` misses nothing.
     """
     tables = open_tables(spark, source)
     cut = 0.75 * share
-    tracked = int(100 / share)
-    sketch = F.expr(f"approx_top_k_accumulate(item, {tracked})")
-    top = F.expr(
-        f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {int(2 / share)})"
-    )
+    sketch = f"approx_top_k(item, {int(20 / share)}, {int(100 / share)})"
 
-    def frequent(table: str, column: str) -> DataFrame:
+    def leading(table: str, column: str) -> DataFrame:
         return (
             tables[table]
             .select(F.col(column).cast("string").alias("item"))
             .dropna()
             .groupBy(merge_group(spark))
-            .agg(sketch.alias("sketch"), F.count("*").alias("rows"))
-            .agg(top.alias("top"), F.sum("rows").alias("total_rows"))
-            .select(
-                F.lit(f"{table}.{column}").alias("source_column"),
-                F.inline("top").alias("item", "row_estimate"),
-                "total_rows",
-            )
+            .agg(F.expr(sketch).alias("top"), F.count("*").alias("rows"))
+            .withColumn("source_column", F.lit(f"{table}.{column}"))
         )
 
-    found = union_all(frequent(table, column) for table, column in HOT_KEY_COLUMNS)
-    return found.where(F.col("row_estimate") >= F.col("total_rows") * cut)
+    groups = materialize(union_all(leading(table, column) for table, column in HOT_KEY_COLUMNS))
+    return (
+        groups.select("source_column", F.inline("top"))
+        .groupBy("source_column", "item")
+        .agg(F.sum("count").alias("row_estimate"))
+        .join(
+            groups.groupBy("source_column").agg(F.sum("rows").alias("total_rows")), "source_column"
+        )
+        .where(F.col("row_estimate") >= F.col("total_rows") * cut)
+    )
