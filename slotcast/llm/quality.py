@@ -114,10 +114,9 @@ def _without_lines(
 
     touched, removed, words = found["numbers"].isNotNull(), found["removed"], found["total"]
     depleted = (removed > words * rules.max_removed_share) | (words - removed < rules.min_words)
+    shortened = _once(F.split(whole_text(), "\n"), remaining)
     return found.with_columns(
-        clean_text=F.when(
-            touched, _once(F.split(whole_text(), "\n"), remaining)
-        ).otherwise(whole_text()),
+        clean_text=F.when(touched, shortened).otherwise(whole_text()),
         n_removed_lines=F.when(touched, F.size(found["numbers"])).otherwise(0).cast("long"),
         depleted=touched & depleted,
     )

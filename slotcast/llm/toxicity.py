@@ -249,5 +249,8 @@ def _reweighed(lexicon: Lexicon, matched: pa.Table) -> Lexicon:
         gradient += _PRIOR_STRENGTH * (weights - prior) + _SPARSITY * (prior == 0)
         optimizer.step([gradient], _LEARNING_RATE * (1 - step / _STEPS))
         weights[:-1] = weights[:-1].clip(min=0)
+    if weights[-1] < lexicon.bias < 0:
+        # Entries that no example shows must keep their effect against the lower bias.
+        weights[np.setdiff1d(np.arange(len(entries)), columns)] *= weights[-1] / lexicon.bias
     useful = {entry: float(w) for entry, w in zip(entries, weights[:-1], strict=True) if w > 0}
     return replace(lexicon, weights=useful, bias=float(weights[-1]))

@@ -83,10 +83,9 @@ def test_labels_teach_new_words_and_their_stems(spark):
     lexicon = fit_lexicon(
         docs, labels(spark, known + [(12, 1), (1, 0), (5, None), (None, 1), (999, 1)])
     )
-    unseen = [
-        f"{prose(-1, 40)} {words}" for words in ("BL4RG snorfy", "snorfed snorfing blarg", "")
-    ]
-    assert [row.predicted for row in scored(spark, unseen, lexicon)] == [1, 1, 0]
+    insults = ("BL4RG snorfy", "snorfed snorfing blarg", "you cretin, you fool", "")
+    unseen = [f"{prose(-1, 40)} {words}" for words in insults]
+    assert [row.predicted for row in scored(spark, unseen, lexicon)] == [1, 1, 1, 0]
 
 
 @pytest.mark.parametrize(
