@@ -7,6 +7,7 @@ the distinct segment sets, and only each cluster's size and squared length are e
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,10 +60,9 @@ def device_clusters(
             _with_distances(sets, centres).withColumn("cluster_id", nearest).drop("distances")
         )
         earlier, centres = centres, _centres(assigned, clusters)
-        converged = (
-            centres.explained - earlier.explained <= tolerance * abs(total - centres.explained)
-        )
-        log.info("summed squared distance %.1f", total - centres.explained)
+        remaining = abs(total - centres.explained)
+        converged = centres.explained - earlier.explained <= tolerance * remaining
+        log.info("summed squared distance %.1f", remaining)
 
     distance = F.greatest(F.col("distances")[F.col("cluster_id")], F.lit(0.0)).alias("distance")
     placed = materialize(
@@ -72,18 +72,19 @@ def device_clusters(
     return devices.join(placed, "segments").select("stb_id", segments, "cluster_id", "distance")
 
 
-def _centres(assigned: DataFrame, clusters: int) -> _Centres:
-    def per_cluster(value) -> Column:
-        return F.array(
-            *(F.coalesce(F.sum(value(cluster)), F.lit(0)) for cluster in range(clusters))
-        )
+def _sums(clusters: int, value: Callable[[int], Column]) -> Column:
+    """An array with the sum of ``value`` for each cluster, which is 0 over no rows."""
+    return F.array(*(F.coalesce(F.sum(value(cluster)), F.lit(0)) for cluster in range(clusters)))
+
 
-    members = per_cluster(lambda cluster: F.when(F.col("cluster_id") == cluster, F.col("devices")))
+def _centres(assigned: DataFrame, clusters: int) -> _Centres:
+    own, devices = F.col("cluster_id"), F.col("devices")
+    members = _sums(clusters, lambda cluster: F.when(own == cluster, devices))
     counts = materialize(with_marker_row(assigned).groupBy("seg_id").agg(members.alias("counts")))
     is_marker, count = F.col("seg_id").isNull(), F.col("counts")
     sizes, squares = counts.agg(
-        per_cluster(lambda cluster: F.when(is_marker, count[cluster])),
-        per_cluster(lambda cluster: F.when(~is_marker, count[cluster] ** 2)),
+        _sums(clusters, lambda cluster: F.when(is_marker, count[cluster])),
+        _sums(clusters, lambda cluster: F.when(~is_marker, count[cluster] ** 2)),
     ).first()
     norms = [square / max(size, 1) ** 2 for size, square in zip(sizes, squares, strict=True)]
     return _Centres(counts, sizes, norms)
@@ -91,12 +92,14 @@ def _centres(assigned: DataFrame, clusters: int) -> _Centres:
 
 def _with_distances(sets: DataFrame, centres: _Centres) -> DataFrame:
     """Add the squared ``distances`` to all means, as ``|x|^2 - 2 x.mean + |mean|^2``."""
-    shared = F.array(*(F.sum(F.col("counts")[cluster]) for cluster in range(len(centres.sizes))))
-    distances = [
-        F.size("segments") - 2 * F.col("shared")[cluster] / size + norm
-        if size
-        else F.lit(float("inf"))
-        for cluster, (size, norm) in enumerate(zip(centres.sizes, centres.norms, strict=True))
-    ]
-    summed = sum_over_segments(sets, centres.counts, shared.alias("shared"))
-    return summed.withColumn("distances", F.array(*distances)).drop("shared")
+
+    def distance(cluster: int) -> Column:
+        if not centres.sizes[cluster]:
+            return F.lit(float("inf"))
+        dot = F.col("shared")[cluster] / centres.sizes[cluster]
+        return F.size("segments") - 2 * dot + centres.norms[cluster]
+
+    clusters = len(centres.sizes)
+    shared = _sums(clusters, lambda cluster: F.col("counts")[cluster]).alias("shared")
+    summed = sum_over_segments(sets, centres.counts, shared)
+    return summed.withColumn("distances", F.array(*map(distance, range(clusters)))).drop("shared")

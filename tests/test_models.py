@@ -74,9 +74,12 @@ def test_cluster_distances_are_exact_and_equal_devices_stay_together(spark, any_
         assert [row.distance for row in members] == pytest.approx(exact, abs=1e-9)
 
 
-def test_clusters_explain_more_than_a_single_mean(spark, sample_source):
+def test_clusters_improve_with_every_step_and_beat_a_single_mean(spark, sample_source, caplog):
+    caplog.set_level("INFO", "slotcast.models.clusters")
     single = sum(squared_distances(list(segments_of(sample_source).values())))
     clustered = sum(row.distance for row in device_clusters(spark, sample_source).collect())
+    steps = [record.args[0] for record in caplog.records if record.name.endswith("clusters")]
+    assert steps == sorted(steps, reverse=True) and steps[-1] == pytest.approx(clustered)
     assert clustered <= 0.88 * single
 
 
