@@ -27,7 +27,7 @@ from slotcast.operators.staging import materialize
 from slotcast.session import task_count
 
 BLOCK_BYTES = 4 << 20
-TEXT_BYTES_PER_BUCKET = 8 << 20
+FINGERPRINTS_PER_BUCKET = 1 << 20
 
 _SLOT_BITS = 12
 _BLOCKS_PER_TASK_BITS = 24
@@ -70,13 +70,16 @@ def visit_blocks(
     fingerprint: Callable[[pa.Array], Fingerprints],
     visit: Callable[[pa.Table, Callable[[np.ndarray], Sharing]], pa.Table],
     schema: str,
+    bytes_per_fingerprint: float,
 ) -> DataFrame:
     """Count the fingerprints of all ``stored`` texts, then turn each block into rows of ``schema``.
 
     ``visit`` gets a block and a function that tells the :class:`Sharing` of its fingerprints.
+    ``bytes_per_fingerprint`` is their expected distance in a text, by which buckets are sized.
     """
     total_bytes = stored.agg(F.sum("n_bytes")).first()[0] or 0
-    codes = _Codes(max(task_count(stored.sparkSession), total_bytes // TEXT_BYTES_PER_BUCKET))
+    buckets = int(total_bytes / bytes_per_fingerprint / FINGERPRINTS_PER_BUCKET)
+    codes = _Codes(max(buckets, task_count(stored.sparkSession)))
 
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -32,6 +32,9 @@ from slotcast.llm.kernels import arrays, signature_tree
 from slotcast.operators.components import connected_components
 from slotcast.operators.staging import materialize, scratch_scope
 
+_BYTES_PER_WORD = 6
+_MEMBER_COLUMNS = ("item", "weight", "n_bytes", "circles", "text")
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -147,9 +150,6 @@ def _groups(docs: DataFrame, similarity: Similarity, count_links: bool) -> DataF
     )
 
 
-_MEMBER_COLUMNS = ("item", "weight", "n_bytes", "circles", "text")
-
-
 def _texts_with_circles(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct texts and the circles each has to visit. ``text`` is null if there are none."""
     words, ratio = similarity.words, similarity.ratio
@@ -188,6 +188,7 @@ def _texts_with_circles(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 choose_circles,
                 "key binary, item long, weight long, first_id long, n_bytes long, n_shingles long, "
                 "circles array<long>, text binary",
+                _BYTES_PER_WORD,
             )
         )
 

@@ -132,6 +132,7 @@ def _shared_passages(pieces: DataFrame, min_bytes: int, anchor_bytes: int) -> Da
                 lambda texts: _anchors(texts, min_bytes, anchor_bytes)[0],
                 passages,
                 f"{_KEY}, start long, text binary, owner long",
+                bytes_per_fingerprint=(min_bytes - anchor_bytes) / 2 + 1,
             )
         )
 
