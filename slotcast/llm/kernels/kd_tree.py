@@ -25,9 +25,9 @@ class Matches(NamedTuple):
 def inner_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Row by row. Python integers, which huge components need, are clipped to 64 bits."""
     products = left @ right.T
-    return (
-        (products.clip(LOWEST, HIGHEST) if products.dtype == object else products).astype(np.int64)
-    )
+    if products.dtype == object:
+        products = products.clip(LOWEST, HIGHEST)
+    return products.astype(np.int64)
 
 
 class KdTree:

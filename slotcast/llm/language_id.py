@@ -45,9 +45,8 @@ class LanguageIdentifier:
         def pool(slices: Iterator[pa.Array]) -> Iterator[dict]:
             for texts in slices:
                 segments, offsets = gru.cut_segments(arrays.objects(texts), SEGMENT_BYTES)
-                totals, owners = (
-                    np.zeros((len(texts), len(self.languages))), arrays.row_numbers(offsets)
-                )
+                owners = arrays.row_numbers(offsets)
+                totals = np.zeros((len(texts), len(self.languages)))
                 for part, probabilities in self._labelled(segments):
                     np.add.at(totals, owners[part], probabilities.sum(axis=1).T)
                 yield {
@@ -77,9 +76,7 @@ class LanguageIdentifier:
                 labels, offsets = np.empty(segments.shape, np.int32), arrays.unpack(texts)[1]
                 for part, probabilities in self._labelled(segments):
                     labels[part] = probabilities.argmax(axis=0).T
-                labels = labels.ravel()[
-                    arrays.ranges(firsts[:-1] * SEGMENT_BYTES, np.diff(offsets))
-                ]
+                labels = labels.take(arrays.ranges(firsts[:-1] * SEGMENT_BYTES, np.diff(offsets)))
                 rows = arrays.row_numbers(offsets)
                 starts, lengths = arrays.runs(rows, labels)
                 own = starts - offsets[rows[starts]]

@@ -191,22 +191,21 @@ def _fit(encoded: DataFrame, subwords: Subwords, training: Training) -> Language
     counts = _count_tokens(encoded, subwords, np.zeros(subwords.end + 2, np.int32))[0]
     counts = counts + _TOKEN_SMOOTHING
     class_of = _classes(subwords, counts, training.classes)
-    class_counts = np.bincount(class_of[:-1], counts)
+    classes = class_of[:-1]
+    class_counts = np.bincount(classes, counts)
 
-    # A token's share of its class after each class, drawn towards its share in the whole corpus.
-    overall = _CONTEXT_SMOOTHING * counts / class_counts[class_of[:-1]]
-    log_shares = [
-        np.log(
-            (row + overall) / (np.bincount(class_of[:-1], row) + _CONTEXT_SMOOTHING)[class_of[:-1]]
-        )
-        for row in _count_tokens(encoded, subwords, class_of)
-    ]
+    def shares(after_one_class: np.ndarray) -> np.ndarray:
+        """Of each token in its class, drawn towards its share in the whole corpus."""
+        smoothed = after_one_class + _CONTEXT_SMOOTHING * counts / class_counts[classes]
+        return smoothed / np.bincount(classes, smoothed)[classes]
+
+    log_shares = [np.log(shares(row)) for row in _count_tokens(encoded, subwords, class_of)]
 
     attention = Attention.random(len(counts), class_counts / counts.sum(), training.width)
     staged = encoded.withColumn("stage", F.pmod(F.xxhash64("key"), F.lit(training.stages)))
     sizes = staged.groupBy("stage").sum("tokens").collect()
     for number, (stage, tokens) in enumerate(sorted(sizes)):
-        # Ranges of a hash mix the documents alike on every run, whatever their layout was.
+        # A hash deals and orders the documents alike on every run, whatever their layout was.
         lot = F.xxhash64(F.lit(stage), "key")
         copies = ceil(tokens / training.tokens_per_copy)
         own = staged.where(F.col("stage") == stage).select(lot.alias("lot"), "ids")

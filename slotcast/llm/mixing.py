@@ -89,9 +89,8 @@ def _planned(docs: DataFrame, mixture: Mixture) -> Annotated:
         offset = (F.pmod(F.xxhash64(F.lit(mixture.seed), "source"), 10**9) / 10**9).cast(_EXACT)
         start = offset + F.col("passed")
         copies = (F.floor(start + expected) - F.floor(start)).cast("long").alias("copies")
-        return look_up(
-            docs, key, keep(lined_up.select("key", "size", "source_size", "target", copies))
-        )
+        plan = keep(lined_up.select("key", "size", "source_size", "target", copies))
+    return look_up(docs, key, plan)
 
 
 def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
@@ -111,12 +110,11 @@ def _targets(sources: DataFrame, mixture: Mixture) -> DataFrame:
         full_size=before("sum", F.when(weight > 0, size)),
         full_weight=before("sum", weight),
     )
-    left = (
-        F.col("total_size") * float(mixture.budget) - F.col("full_size") * float(mixture.max_epochs)
-    )
+    budget, max_epochs = float(mixture.budget), float(mixture.max_epochs)
+    left = F.col("total_size") * budget - F.col("full_size") * max_epochs
     level = F.when(weight > 0, left / (F.col("total_weight") - F.col("full_weight")))
     highest = filling.agg(F.max(level)).first()[0] or 0.0
-    target = F.least(size * float(mixture.max_epochs), weight * highest)
+    target = F.least(size * max_epochs, weight * highest)
     return materialize(filling.select("source", "source_size", target.alias("target")))
 
 

@@ -30,6 +30,7 @@ SHARD_VALUES = 1 << 22
 _MIN_SHARD_ROWS = 4096
 _QUERIES_PER_SEARCH = 512
 _WAVE_GROWTH = 16
+_RESULT = "query_id long, rank int, vec_id long, score long"
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -60,18 +61,14 @@ def top_k(
     spark = vectors.sparkSession
     with workspace(spark) as keep:
         queries, vectors = materialize_all(_one_per_id(queries), _one_per_id(vectors))
-        rows, width = (
-            vectors.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first()
-        )
+        longest = F.greatest(F.max(F.size("vector")), F.lit(1))
+        rows, width = vectors.agg(F.count("*"), longest).first()
         busy = min(task_count(spark), rows // _MIN_SHARD_ROWS)
         shards = max(1, busy, ceil(rows * width / shard_values))
         home = F.pmod(F.xxhash64("vec_id"), F.lit(shards))
         points = vectors.withColumns({"shard": home, "asks": F.lit(False)})
 
-        best = (
-            spark.createDataFrame([], "query_id long, rank int, vec_id long, score long").limit(0)
-        )
-        visited = 0
+        best, visited = spark.createDataFrame([], _RESULT).limit(0), 0
         while visited < shards:
             wave = range(visited, min(shards, max(1, visited * _WAVE_GROWTH)))
             kth = best.where(F.col("rank") == k).drop("rank").toDF("vec_id", "kth_id", "kth_score")
@@ -94,9 +91,8 @@ def _one_per_id(rows: DataFrame) -> DataFrame:
 
 def _ranked(matches: DataFrame, k: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.select("query_id", rank.alias("rank"), "vec_id", "score").where(
-        F.col("rank") <= k
-    )
+    ranked = matches.select("query_id", rank.alias("rank"), "vec_id", "score")
+    return ranked.where(F.col("rank") <= k)
 
 
 def _search(rows: DataFrame, shards: int, width: int, k: int) -> DataFrame:

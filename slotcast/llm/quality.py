@@ -51,9 +51,8 @@ def check_quality(
     """
     words = F.col("n_words")
     failed = (words < rules.min_words) | (F.col("n_repeat_words") > words * rules.max_repeat_share)
-    cleaned = _without_lines(
-        text_statistics(docs), _find_boilerplate(docs, rules, host), rules, host
-    )
+    removals = _find_boilerplate(docs, rules, host)
+    cleaned = _without_lines(text_statistics(docs), removals, rules, host)
     return cleaned.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("depleted")})
 
 

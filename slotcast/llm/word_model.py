@@ -52,10 +52,8 @@ def score_words(
         levels = counts.groupBy(F.floor(F.log2("count")).alias("level"))
         levels = sorted(levels.agg(F.count("*"), F.sum("count")).collect(), reverse=True)
         distinct, total = sum(row[1] for row in levels), sum(row[2] for row in levels)
-        fitting = np.cumsum([row[1] for row in levels]) <= max_broadcast_words
-        lowest = min(
-            (row.level for row, fits in zip(levels, fitting, strict=True) if fits), default=64
-        )
+        fitting = np.count_nonzero(np.cumsum([row[1] for row in levels]) <= max_broadcast_words)
+        lowest = levels[fitting - 1].level if fitting else 64
         short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
         frequent = short & (F.floor(F.log2("count")) >= lowest)
 
