@@ -55,9 +55,9 @@ def test_odd_and_random_texts_match_tiktoken_and_decode_to_themselves(spark, voc
         (n, "".join(random.choices(pieces, k=random.randint(1, 12)))) for n in range(3000)
     ]
     ids = bpe.encode(documents(spark, rows, ids=[""] * len(rows)), vocabulary)
-    reference = plain.tokenizer(vocabulary)
+    tokenize = plain.tokenizer(vocabulary)
     for row, (_, text) in zip(in_order(bpe.decode(ids, vocabulary)), rows, strict=True):
-        assert (row.ids, row.decoded) == (reference(text or ""), (text or "").encode())
+        assert (row.ids, row.decoded) == (tokenize(text or ""), (text or "").encode())
 
 
 def test_bytes_that_are_not_utf8_survive_and_no_rows_give_none(spark, vocabulary):
@@ -81,10 +81,10 @@ def test_a_vocabulary_must_cover_every_byte():
 
 
 def test_the_sample_table_matches_tiktoken(spark, sample_source, sample_documents, vocabulary):
-    reference = plain.tokenizer(vocabulary)
+    tokenize = plain.tokenizer(vocabulary)
     for row, doc in zip(
         sorted(token_round_trip(spark, sample_source).collect()), sample_documents, strict=True
     ):
-        ids = reference(doc.text)
+        ids = tokenize(doc.text)
         digests = plain.sha256(" ".join(map(str, ids)).encode()), plain.sha256(doc.text.encode())
         assert row == (doc.doc_id, len(ids), *digests)
