@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
 
+HOT_ROWS = 20_000
 ROWS_PER_CELL = 1_000
 
 _AXES = ("_line", "_column")
@@ -19,13 +20,11 @@ _AXES = ("_line", "_column")
 class SaltedProduct:
     """Two narrow tables, stored once, whose rows are to be combined within each key.
 
-    A key with many combinations is laid over a grid. Its ``required`` rows are dealt to the lines
-    and its ``optional`` rows to the columns, so every combination arises in exactly one cell.
+    A key with over ``HOT_ROWS`` combinations is laid over a grid. Its ``required`` rows are dealt
+    to the lines and its ``optional`` rows to the columns, so each combination has exactly one cell.
     """
 
-    def __init__(
-        self, required: DataFrame, optional: DataFrame, key: str, rows_per_cell: int = ROWS_PER_CELL
-    ):
+    def __init__(self, required: DataFrame, optional: DataFrame, key: str):
         is_required = F.col("_required").isNotNull()
         both = required.withColumn("_required", F.lit(True)).unionByName(optional, True)
         # Numbering the rows as they are stored also parts equal rows, the same way on every retry.
@@ -36,33 +35,24 @@ class SaltedProduct:
 
         down = F.count_if(is_required).cast("double")
         across = F.greatest(F.count_if(~is_required), F.lit(1))
-        cells = F.ceil(down * across / rows_per_cell)
-        lines = F.greatest(F.least(cells, F.ceil(down / rows_per_cell**0.5)), F.lit(1))
-        grids = stored.groupBy(key).agg(
-            lines.alias("_line"), F.ceil(cells / lines).alias("_column")
-        )
-        self._grids = materialize(grids.where(F.col("_line") * F.col("_column") > 1))
+        cells = F.ceil(down * across / ROWS_PER_CELL)
+        lines = F.when(down * across > HOT_ROWS, F.least(cells, F.ceil(down / ROWS_PER_CELL**0.5)))
+        grids = stored.groupBy(key).agg(lines, F.ceil(cells / lines)).toDF(key, *_AXES).dropna()
+        self._grids = None if grids.isEmpty() else materialize(grids)
 
     def join(self, wide: DataFrame) -> DataFrame:
         """``wide``, inner-joined with the required rows and left-joined with the optional ones."""
-        cell = [self._key, *_AXES]
-        # Long texts compress so well that their file size would wrongly invite a broadcast.
-        return (
-            self._placed(wide)
-            .hint("merge")
-            .join(self._placed(self._required, "_line"), cell)
-            .join(self._placed(self._optional, "_column"), cell, "left")
-            .drop(*_AXES)
-        )
+        required, optional, cell = self._required, self._optional, [self._key]
+        if self._grids is not None:
+            required, optional = self._placed(required, "_line"), self._placed(optional, "_column")
+            # Only a shuffle takes a key's cells to different tasks.
+            wide, cell = self._placed(wide).hint("merge"), [self._key, *_AXES]
+        return wide.join(required, cell).join(optional, cell, "left").drop("_number", *_AXES)
 
     def _placed(self, rows: DataFrame, dealt_along: str | None = None) -> DataFrame:
         rows = rows.join(self._grids, self._key, "left")
         for axis in _AXES:
-            places = f"coalesce({axis}, 1)"
-            place = (
-                f"_number % {places}"
-                if axis == dealt_along
-                else f"explode(sequence(0, {places} - 1))"
-            )
-            rows = rows.withColumn(axis, F.expr(place))
-        return rows.drop("_number")
+            places = F.coalesce(axis, F.lit(1))
+            one, every = F.col("_number") % places, F.explode(F.sequence(F.lit(0), places - 1))
+            rows = rows.withColumn(axis, one if axis == dealt_along else every)
+        return rows

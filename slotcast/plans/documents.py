@@ -132,6 +132,8 @@ def render_policy(tables: Tables, run: Run) -> RenderedPolicy:
         lambda: slot_addresses(tables, run),
     )
     slots, addresses = concurrently(tables["slot"].sparkSession, call, steps)
+    # Long texts compress so well that their file size would wrongly invite a broadcast.
+    slots = slots.hint("merge")
     sound = slots.where(F.col("message").isNotNull()).drop("broken")
     broken = slots.where(F.col("broken").isNotNull()).select("lookup_fault", "broken.*")
 

@@ -11,6 +11,7 @@ from slotcast.operators.salting import SaltedProduct
 from slotcast.plans.lookups import fail_on_fault, with_display_rules, with_text
 from slotcast.plans.slots import join_live_segments, join_models, select_active
 from slotcast.run import Run
+from slotcast.session import concurrently
 from slotcast.sources import SCHEMAS, Tables
 
 POLICY_TABLES = tuple(table for table in SCHEMAS if table != "stb_info")
@@ -110,5 +111,6 @@ def check_lookups(rows: DataFrame) -> DataFrame:
 
 def build_policy(tables: Tables, run: Run) -> DataFrame:
     """The run's policy rows. Nothing is deduplicated, decoded or sorted."""
-    rows = slot_addresses(tables, run).join(slot_messages(tables, run))
-    return check_lookups(rows).select(*POLICY_COLUMNS)
+    spark, steps = tables["slot"].sparkSession, (slot_addresses, slot_messages)
+    addresses, messages = concurrently(spark, lambda step: step(tables, run), steps)
+    return check_lookups(addresses.join(messages)).select(*POLICY_COLUMNS)
