@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from slotcast.llm.kernels.arrays import byte_slices, changes, offsets_of, pack, runs, unpack
+from slotcast.llm.kernels.memory import releases_memory
 from slotcast.operators.staging import materialize
 from slotcast.session import task_count
 
@@ -53,6 +54,7 @@ def store_in_blocks(rows: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     The number also names the row's block. Being stored, it stays the same when tasks are repeated.
     """
 
+    @releases_memory
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << _BLOCKS_PER_TASK_BITS
         for batch in batches:
@@ -81,6 +83,7 @@ def visit_blocks(
     buckets = int(total_bytes / bytes_per_fingerprint / FINGERPRINTS_PER_BUCKET)
     codes = _Codes(max(buckets, task_count(stored.sparkSession)))
 
+    @releases_memory
     def post(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             items = batch["item"].to_numpy()

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm.kernels.arrays import byte_slices
+from slotcast.llm.kernels.memory import releases_memory
 from slotcast.operators.staging import scratch_scope
 from slotcast.paths import unique_name
 from slotcast.shipping import ship_package
@@ -109,6 +110,7 @@ def map_texts(
     ship_package(rows.sparkSession)
 
     @F.arrow_udf(f"struct<{schema}>")
+    @releases_memory
     def from_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         slices = (texts[part] for texts in batches for part in byte_slices(texts, slice_bytes))
         for columns in compute(slices):

@@ -29,6 +29,7 @@ from xxhash import xxh3_64_intdigest
 from slotcast.llm.fingerprints import Fingerprints, Sharing, store_in_blocks, visit_blocks
 from slotcast.llm.frames import look_up, private_name, text_bytes, workspace
 from slotcast.llm.kernels import arrays, signature_tree
+from slotcast.llm.kernels.memory import releases_memory
 from slotcast.operators.components import connected_components
 from slotcast.operators.staging import materialize, scratch_scope
 
@@ -255,6 +256,7 @@ def _join_tiles(tiles: DataFrame, similarity: Similarity) -> DataFrame:
     """``(item, root, links)`` for each member that has links in a tile."""
     words, ratio = similarity.words, similarity.ratio
 
+    @releases_memory
     def join_tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in arrays.whole_groups(batches, "tile", similarity.part_bytes // 2 + 1):
             yield _link_members(table, words, ratio)

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from slotcast.llm.fingerprints import Fingerprints, Sharing, store_in_blocks, visit_blocks
 from slotcast.llm.frames import Annotated, document_key, look_up, text_bytes, workspace
 from slotcast.llm.kernels import arrays
+from slotcast.llm.kernels.memory import releases_memory
 from slotcast.llm.kernels.prefix_free import agrees_with_previous, suffix_array
 from slotcast.operators.staging import materialize, scratch_scope
 
@@ -160,6 +161,7 @@ def _search_shards(passages: DataFrame, min_bytes: int, shard_bytes: int) -> Dat
         .select("group", "spread", "key", "start", "text")
     )
 
+    @releases_memory
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in arrays.whole_groups(batches, "group", shard_bytes // 4):
             yield from _search_shard(shard.combine_chunks(), min_bytes)
@@ -242,4 +244,6 @@ def _without(spans: Column, whole_characters: bool) -> Column:
 
     touched = F.size(spans) > 0
     sent = F.when(touched, text_bytes()).otherwise(F.lit(b""))
-    return F.when(touched, outside(sent, spans["start"], spans["stop"])).otherwise(text_bytes())
+    # Spark would otherwise copy the call into filters on its result, with a Python worker for each.
+    rest = outside.asNondeterministic()(sent, spans["start"], spans["stop"])
+    return F.when(touched, rest).otherwise(text_bytes())

@@ -21,6 +21,7 @@ from slotcast.llm.frames import SLICE_BYTES, Annotated, map_texts, text_bytes, w
 from slotcast.llm.kernels import arrays
 from slotcast.llm.kernels.adam import Adam
 from slotcast.llm.kernels.folding import fold
+from slotcast.llm.kernels.memory import releases_memory
 from slotcast.operators.staging import materialize
 
 THRESHOLD = 0.7
@@ -191,6 +192,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 def _telling(examples: DataFrame, max_entries: int) -> list[str]:
     """The words and stems whose share of toxic occurrences is too high to be chance."""
 
+    @releases_memory
     def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.byte_slices(batch["text"], 4 * SLICE_BYTES):

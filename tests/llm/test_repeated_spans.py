@@ -74,7 +74,9 @@ def test_passages_that_overflow_their_shards_are_still_exact(spark, at_scale, mi
 def test_removal_leaves_valid_text_and_drops_only_emptied_documents(spark):
     shared = prose(1, 30)
     rows = [(1, f"Ä{shared}ä"), (2, f"own Ą{shared}ö end"), (3, shared), (4, None), (5, "")]
-    kept = in_order(remove_repeats(documents(spark, rows)))
+    result = remove_repeats(documents(spark, rows))
+    assert result._jdf.queryExecution().optimizedPlan().toString().count("EvalPython") == 1
+    kept = in_order(result)
     assert [(row.doc_id, row.text) for row in kept] == [rows[0], (2, "own  end"), *rows[3:]]
 
 
