@@ -41,8 +41,9 @@ from slotcast.llm.kernels.attention import (
 from slotcast.llm.vocabulary import Vocabulary
 from slotcast.operators.staging import materialize
 
-_WINDOWS_PER_STEP = 256
-_WINDOWS_PER_PASS = 512
+# With a power of two, all rows of the output layer would compete for the same cache lines.
+_WINDOWS_PER_STEP = 250
+_WINDOWS_PER_PASS = 502
 _SLICE_BYTES = 2 << 20
 # Merging is quadratic in a word's length, so an endless word is merged in pieces.
 _WORD_PIECE = " ?[^ ]{1,256}"
