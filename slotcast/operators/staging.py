@@ -73,7 +73,7 @@ def frees_scratch(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return scoped
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str = "zstd") -> DataFrame:
     """Compute the rows once and continue from a stored copy.
 
     Besides cutting the lineage, a Parquet copy has a known size and no partitioning of its own.
@@ -82,7 +82,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     location = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(location, compression="zstd")
+    rows.write.parquet(location, compression=compression)
     return spark.read.schema(rows.schema).parquet(location)
 
 
