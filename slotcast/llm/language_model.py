@@ -185,7 +185,8 @@ def _encoded(docs: DataFrame, learn_from: Column, subwords: Subwords) -> DataFra
     texts = marked.select(f"{given}.*", "text")
     encoded = map_texts(texts, encode, "ids: binary", WORD_SLICE_BYTES).with_columns("ids")
     tokens = (F.octet_length("ids") / subwords.dtype.itemsize + 1).cast("long")
-    return materialize(encoded.select("key", "learn", "ids", tokens.alias("tokens")))
+    # Packed ids shrink little and are read on every pass, so compressing them does not pay.
+    return materialize(encoded.select("key", "learn", "ids", tokens.alias("tokens")), "none")
 
 
 def _fit(encoded: DataFrame, subwords: Subwords, training: Training) -> LanguageModel:
