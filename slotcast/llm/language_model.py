@@ -155,6 +155,14 @@ def fit_and_score(
     Texts are split into subwords only once for both. Repeated rows are learned from each time, and
     the result does not depend on the order or the partitioning of the rows.
     """
+    scores = document_scores(docs, learn_from, vocabulary, training)
+    return look_up(docs, document_key(), scores).with_columns("score", "n_subwords")
+
+
+def document_scores(
+    docs: DataFrame, learn_from: Column, vocabulary: Vocabulary, training: Training = SMALL
+) -> DataFrame:
+    """The columns that :func:`fit_and_score` adds, stored with one row per document ``key``."""
     with workspace(docs.sparkSession) as keep:
         subwords = Subwords(vocabulary)
         encoded = _encoded(docs, learn_from, subwords)
@@ -170,7 +178,7 @@ def fit_and_score(
         scores = encoded.select("key", score_ids("ids").alias("found")).select("key", "found.*")
         scores = keep(scores.dropDuplicates(["key"]))
         shared.destroy()
-    return look_up(docs, document_key(), scores).with_columns("score", "n_subwords")
+    return scores
 
 
 def _encoded(docs: DataFrame, learn_from: Column, subwords: Subwords) -> DataFrame:

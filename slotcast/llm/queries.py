@@ -14,7 +14,7 @@ from slotcast.llm import bpe, warc
 from slotcast.llm.frames import document_key, look_up, text_bytes
 from slotcast.llm.jaccard import link_documents
 from slotcast.llm.language_id import fit_identifier
-from slotcast.llm.language_model import fit_and_score
+from slotcast.llm.language_model import document_scores
 from slotcast.llm.mixing import Mixture, plan_mix
 from slotcast.llm.nearest import quantize, top_k
 from slotcast.llm.quality import STATISTICS, check_quality
@@ -59,8 +59,7 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents").select("doc_id", "text", _held_out(10, 0))
     learn_from = ~F.col("held_out")
     # Both models read the plain table. Chained, the second would shuffle the texts on every pass.
-    scored = fit_and_score(docs, learn_from, Vocabulary.load())
-    scores = scored.select(document_key().alias("key"), "score", "n_subwords").distinct()
+    scores = document_scores(docs, learn_from, Vocabulary.load())
     both = look_up(score_words(docs, learn_from), document_key(), scores)
     return both.with_columns("score", "n_subwords").drop("text")
 
