@@ -10,6 +10,7 @@ much as everything else (Goodman, "Classes for fast maximum entropy training", 2
 
 from __future__ import annotations
 
+from math import e, log2, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,12 @@ from slotcast.llm.kernels.adam import Adam
 STRIDE = 8
 NO_TOKEN = -1
 
-_MAX_LOGIT = 30.0
-_DISTANCES = STRIDE + np.arange(STRIDE)[:, None] - np.arange(2 * STRIDE)
+# Logits are taken in bits, because powers of two are the cheapest to compute.
+_BITS = log2(e)
+_MAX_LOGIT = 30 * _BITS
+_CACHE_LINE = 64
+# By position read and token predicted.
+_DISTANCES = STRIDE + np.arange(STRIDE) - np.arange(2 * STRIDE)[:, None]
 _CAUSAL = _DISTANCES >= 0
 
 
@@ -81,62 +86,72 @@ class Attention:
         model._by_distance[:] = -0.5 * np.abs(np.arange(2 * STRIDE) - 1.5)
         return model
 
+    def copy(self) -> Attention:
+        """An independent model, laid out so that an embedding is quick to fetch."""
+        matrix = _aligned(self.matrix.shape, self.matrix.dtype)
+        matrix[:] = self.matrix
+        return Attention(matrix, self.classes)
+
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """Of the classes given as targets, and 0 where there is no target."""
         weights, targets = self._forward(windows.inputs)[-1], windows.targets.ravel()
-        chosen = weights.take(_cells(targets)) / _row_sums(weights.T)
+        priors = np.exp(self._output[-1])
+        chosen = weights.take(self._cells(targets)) * priors.take(targets) / (weights @ priors)
         return (np.log(chosen) * (targets != NO_TOKEN)).reshape(windows.targets.shape)
 
     def gradients(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
         """Of the summed cross entropy: by ``dense``, and by the embedding at each position."""
-        seen, current, asked, attention, context, state, errors = self._forward(windows.inputs)
-        targets, per_window = windows.targets.ravel(), asked.shape
-        real = (targets != NO_TOKEN).astype(errors.dtype)
-        errors *= real / _row_sums(errors.T)
-        errors.reshape(-1)[_cells(targets)] -= real
-
-        by_state = errors.T @ self._output[:-1].T
-        by_context = by_state @ self._value.T
-        expected = _row_sums(by_context * context).reshape(-1, STRIDE, 1)
-        by_context = by_context.reshape(per_window)
-        by_score = by_context @ seen.swapaxes(1, 2)
-        by_score -= expected
+        seen, current, attention, context, state, errors = self._forward(windows.inputs)
+        targets, per_window = windows.targets.ravel(), (len(seen), STRIDE, -1)
+        real, priors = (targets != NO_TOKEN).astype(errors.dtype), np.exp(self._output[-1])
+        # The errors lack the factor ``priors``, which is cheaper to apply to the small matrices.
+        errors *= (real / (errors @ priors))[:, None]
+        errors.reshape(-1)[self._cells(targets)] -= real / priors.take(targets)
+
+        by_state = _project(errors, (self._output[:-1] * priors).T)
+        by_score = _compare(seen, self._value @ by_state.T)
+        by_score -= np.einsum("pt,pt->t", by_score, attention)
         by_score *= attention
-        by_asked = (by_score @ seen).reshape(current.shape)
-        by_seen = attention.swapaxes(1, 2) @ by_context
-        by_seen += by_score.swapaxes(1, 2) @ asked
-        by_seen[:, STRIDE:] += (by_asked @ self._query.T + by_state).reshape(per_window)
-
-        by_pair = _row_sums(by_score.reshape(len(seen), -1).T)
+        by_asked = _product(_by_window(by_score).mT, seen).reshape(current.shape)
+        by_context, asked = _project(by_state, self._value.T), _project(current, self._query)
+        by_current = _project(by_asked, self._query.T)
+        by_current += by_state
+        by_seen = _product(_by_window(attention), by_context.reshape(per_window))
+        by_seen += _product(_by_window(by_score), asked.reshape(per_window))
+        by_seen[:, STRIDE:] += by_current.reshape(per_window)
+
+        by_pair = np.ones(len(seen), seen.dtype) @ by_score.reshape(2 * STRIDE, -1, STRIDE)
         parts = (
-            current.T @ by_asked,
-            context.T @ by_state,
-            (errors @ state.T).T,
-            np.bincount(_DISTANCES[_CAUSAL], by_pair[_CAUSAL.ravel()]),
+            _summed_outer(current, by_asked),
+            _summed_outer(context, by_state),
+            _summed_outer(state, errors) * priors,
+            _row_sums(errors.T) * priors,
+            np.bincount(_DISTANCES[_CAUSAL], by_pair[_CAUSAL]),
         )
         by_dense = np.zeros_like(self.dense)
         np.concatenate(parts, axis=None, out=by_dense[: sum(part.size for part in parts)])
         return by_dense, by_seen
 
     def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The state and the class weights have a column per token, all else a row."""
-        seen = self.embeddings.take(inputs, axis=0)
+        """The attention has a column per token, all else a row. Class weights lack their bias."""
+        seen = _aligned((*inputs.shape, len(self._query)), self.matrix.dtype)
+        self.embeddings.take(inputs, axis=0, out=seen, mode="wrap")
         current = seen[:, STRIDE:].reshape(-1, seen.shape[-1])
-        asked = (current @ self._query).reshape(len(inputs), STRIDE, -1)
-        attention = asked @ seen.swapaxes(1, 2)
+        attention = _compare(seen, (_BITS * self._query.T) @ current.T)
         _exponentiate(attention)
-        attention *= np.exp(self._by_distance)[_DISTANCES] * _CAUSAL
-        attention[inputs[:, 0] == NO_TOKEN, :, :STRIDE] = 0
-        attention /= _row_sums(attention.reshape(len(current), -1)).reshape(-1, STRIDE, 1)
-        context = (attention @ seen).reshape(current.shape)
-        # The last row of ones picks up the classes' biases.
-        state = np.empty((len(self._output), len(current)), seen.dtype)
-        np.matmul(self._value.T, context.T, out=state[:-1])
-        state[:-1] += current.T
-        state[-1] = 1
-        weights = self._output.T @ state
+        attention *= np.tile(np.exp(self._by_distance)[_DISTANCES] * _CAUSAL, len(inputs))
+        _by_window(attention)[inputs[:, 0] == NO_TOKEN, :STRIDE] = 0
+        attention *= 1 / _row_sums(attention.T)
+        context = _product(_by_window(attention).mT, seen).reshape(current.shape)
+        state = _project(context, self._value)
+        state += current
+        weights = _project(state, _BITS * self._output[:-1])
         _exponentiate(weights)
-        return seen, current, asked, attention, context, state, weights
+        return seen, current, attention, context, state, weights
+
+    def _cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each token's target, or else its first class, lies in the flattened weights."""
+        return np.arange(0, len(targets) * self.classes, self.classes) + np.maximum(targets, 0)
 
 
 class Trainer:
@@ -156,11 +171,9 @@ class Trainer:
         tokens = np.sort(read)
         tokens = tokens[arrays.changes(tokens)].astype(np.intp)
         self._places[tokens] = np.arange(len(tokens))
-        gradient = np.zeros((len(tokens), width), by_seen.dtype)
-        cells = np.arange(gradient.size).reshape(-1, width).take(self._places.take(read), axis=0)
-        np.add.at(gradient.reshape(-1), cells.ravel(), by_seen.ravel())
+        gradient = _sum_rows_at(self._places.take(read), by_seen.reshape(-1, width), len(tokens))
 
-        squares = self._squares[tokens] + _row_sums(gradient * gradient) / width
+        squares = self._squares.take(tokens) + _row_sums(gradient * gradient) / width
         gradient *= (embedding_rate / np.sqrt(squares))[:, None]
         self._squares[tokens] = squares
         self._model.embeddings[tokens] = self._model.embeddings.take(tokens, axis=0) - gradient
@@ -174,9 +187,52 @@ def _dense_rows(width: int, classes: int) -> int:
     return -(-sum(_dense_sizes(width, classes)) // width)
 
 
-def _cells(targets: np.ndarray) -> np.ndarray:
-    """Where each token's target lies in the flattened class weights."""
-    return targets * len(targets) + np.arange(len(targets))
+def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """An empty array that starts on a cache line, so that short rows do not straddle two."""
+    room = np.empty(prod(shape) * dtype.itemsize + _CACHE_LINE, np.uint8)
+    return np.ndarray(shape, dtype, room, -room.ctypes.data % _CACHE_LINE)
+
+
+def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.matmul(left, right, out=_aligned((*left.shape[:-1], right.shape[-1]), left.dtype))
+
+
+def _blocks(rows: np.ndarray) -> np.ndarray:
+    """BLAS multiplies small blocks where they lie, while it first repacks a large matrix."""
+    return rows.reshape(STRIDE, -1, rows.shape[-1])
+
+
+def _project(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``rows @ weights``."""
+    return _product(_blocks(rows), np.ascontiguousarray(weights)).reshape(len(rows), -1)
+
+
+def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """``left.T @ right``."""
+    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
+
+
+def _by_window(columns: np.ndarray) -> np.ndarray:
+    """A view of a matrix with a column per token as one small matrix per window."""
+    return columns.reshape(len(columns), -1, STRIDE).swapaxes(0, 1)
+
+
+def _compare(seen: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    """The inner products of each token's column with the positions of its window."""
+    products = _aligned((2 * STRIDE, columns.shape[1]), seen.dtype)
+    np.matmul(seen, _by_window(columns), out=_by_window(products))
+    return products
+
+
+def _sum_rows_at(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    """For each of ``count`` places, the sum of its rows."""
+    sums = np.zeros((count, rows.shape[1]), rows.dtype)
+    # ``add.at`` takes its time per element, and one complex element adds two values.
+    element = rows.dtype if rows.shape[1] % 2 else np.result_type(rows.dtype, np.complex64)
+    flat = sums.view(element).reshape(-1)
+    cells = np.arange(flat.size).reshape(count, -1).take(places, axis=0)
+    np.add.at(flat, cells.ravel(), rows.view(element).ravel())
+    return sums
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -185,4 +241,6 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 
 def _exponentiate(logits: np.ndarray) -> None:
-    np.exp(logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _MAX_LOGIT:
+        logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
+    np.exp2(logits, out=logits)

@@ -41,7 +41,7 @@ from slotcast.llm.kernels.attention import (
 from slotcast.llm.vocabulary import Vocabulary
 from slotcast.operators.staging import materialize
 
-# With a power of two, all rows of the output layer would compete for the same cache lines.
+# With a power of two, all rows of the attention would compete for the same cache lines.
 _WINDOWS_PER_STEP = 250
 _WINDOWS_PER_PASS = 502
 _SLICE_BYTES = 2 << 20
@@ -122,6 +122,7 @@ class LanguageModel:
 
     def score_ids(self, packed: pa.Array) -> Iterator[dict]:
         """The columns that :meth:`score` adds, for consecutive slices of packed ids."""
+        attention = self.attention.copy()
         for (inputs, targets), firsts in self.subwords.windows(packed):
             windows = Windows(inputs, self.class_of.take(targets))
             contexts = self.class_of.take(inputs[:, STRIDE:])
@@ -130,7 +131,7 @@ class LanguageModel:
             logs *= real
             for start in range(0, len(logs), _WINDOWS_PER_PASS):
                 part = slice(start, start + _WINDOWS_PER_PASS)
-                logs[part] += self.attention.log_probabilities(windows.take(part))
+                logs[part] += attention.log_probabilities(windows.take(part))
             starts = firsts[:-1] * STRIDE
             yield {
                 "score": np.add.reduceat(logs.ravel(), starts, dtype=np.float64) / np.log(10),
@@ -262,7 +263,7 @@ def _train_stage(
     """Train a copy on each partition, and average the changes over the copies that made them."""
 
     def train_copy(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, rng = Attention(start.matrix.copy(), start.classes), np.random.default_rng(0)
+        model, rng = start.copy(), np.random.default_rng(0)
         trainer = Trainer(model)
         for batch in batches:
             for (inputs, targets), _ in subwords.windows(batch["ids"]):
