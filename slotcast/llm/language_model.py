@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.frames import (
     WORD_SLICE_BYTES,
+    Annotated,
+    annotate,
     document_key,
     look_up,
     map_texts,
@@ -39,6 +41,7 @@ from slotcast.llm.kernels.attention import (
     cut_windows,
 )
 from slotcast.llm.vocabulary import Vocabulary
+from slotcast.llm.word_model import PARTIAL_COLUMNS, PARTIAL_SCHEMA, WORD_COLUMNS, WordModel
 from slotcast.operators.staging import materialize
 
 # With a power of two, all rows of the attention would compete for the same cache lines.
@@ -49,7 +52,7 @@ _SLICE_BYTES = 2 << 20
 _WORD_PIECE = " ?[^ ]{1,256}"
 _TOKEN_SMOOTHING, _CONTEXT_SMOOTHING = 0.01, 20.0
 _DENSE_RATE, _EMBEDDING_RATE = 0.02, 0.3
-_SCORES = "score: double, n_subwords: long"
+_SCORES, _SCORE_COLUMNS = "score: double, n_subwords: long", ("score", "n_subwords")
 
 
 @dataclass(frozen=True)
@@ -74,14 +77,14 @@ class Subwords:
         self._opens_word = np.zeros(self.end, bool)
         self._opens_word[[rank for token, rank in self.ranks.items() if token[0] == 0x20]] = True
 
-    def encoder(self) -> Callable[[pa.Array], pa.Array]:
-        """A function from texts to their packed ids, without end marks."""
+    def encoder(self) -> Callable[[arrays.Words], pa.Array]:
+        """A function from the words of texts to their packed ids, without end marks."""
         merger = tiktoken.Encoding(
             "subwords", pat_str=_WORD_PIECE, mergeable_ranks=self.ranks, special_tokens={}
         )
 
-        def encode(texts: pa.Array) -> pa.Array:
-            distinct, index, offsets = arrays.lower_case_words(texts)
+        def encode(words: arrays.Words) -> pa.Array:
+            distinct, index, offsets = words
             letters, starts = arrays.unpack(distinct)
             spaced = np.insert(letters, starts[:-1], 0x20).tobytes().decode(errors="replace")
             ids = np.array(merger.encode_ordinary(spaced), self.dtype)
@@ -114,11 +117,12 @@ class LanguageModel:
         shared = docs.sparkSession.sparkContext.broadcast(self)
 
         def score_texts(slices: Iterator[pa.Array]) -> Iterator[dict]:
-            for packed in map(shared.value.subwords.encoder(), slices):
+            words = map(arrays.lower_case_words, slices)
+            for packed in map(shared.value.subwords.encoder(), words):
                 yield from shared.value.score_ids(packed)
 
         scored = map_texts(docs, score_texts, _SCORES, WORD_SLICE_BYTES)
-        return scored.with_columns("score", "n_subwords")
+        return scored.with_columns(*_SCORE_COLUMNS)
 
     def score_ids(self, packed: pa.Array) -> Iterator[dict]:
         """The columns that :meth:`score` adds, for consecutive slices of packed ids."""
@@ -156,46 +160,75 @@ def fit_and_score(
     Texts are split into subwords only once for both. Repeated rows are learned from each time, and
     the result does not depend on the order or the partitioning of the rows.
     """
-    scores = document_scores(docs, learn_from, vocabulary, training)
-    return look_up(docs, document_key(), scores).with_columns("score", "n_subwords")
+    with workspace(docs.sparkSession) as keep:
+        subwords = Subwords(vocabulary)
+        scored = _scored(_encoded(docs, learn_from, subwords), subwords, training)
+        scores = keep(scored.select("key", *_SCORE_COLUMNS).dropDuplicates(["key"]))
+    return look_up(docs, document_key(), scores).with_columns(*_SCORE_COLUMNS)
 
 
-def document_scores(
+def score_against_baseline(
     docs: DataFrame, learn_from: Column, vocabulary: Vocabulary, training: Training = SMALL
 ) -> DataFrame:
-    """The columns that :func:`fit_and_score` adds, stored with one row per document ``key``."""
+    """Replace ``text`` by the columns that ``score_words`` and :func:`fit_and_score` would add.
+
+    The two models share one split of the texts, and the other columns travel with the ids, so that
+    no result is joined back to the documents. Each row gives one row.
+    """
     with workspace(docs.sparkSession) as keep:
-        subwords = Subwords(vocabulary)
-        encoded = _encoded(docs, learn_from, subwords)
-        model = _fit(encoded.where("learn"), subwords, training)
-        shared = docs.sparkSession.sparkContext.broadcast(model)
+        subwords, baseline = Subwords(vocabulary), WordModel(docs.where(learn_from))
+        shared = docs.sparkSession.sparkContext.broadcast(subwords)
+        score_frequent = baseline.frequent_scorer()
+
+        def read(slices: Iterator[pa.Array]) -> Iterator[dict]:
+            encode = shared.value.encoder()
+            for words in map(arrays.lower_case_words, slices):
+                yield {"ids": encode(words), **score_frequent(words)}
+
+        texts = _marked(docs, learn_from, F.struct("*").dropFields("text").alias("given"))
+        split = map_texts(texts, read, f"ids: binary, {PARTIAL_SCHEMA}", WORD_SLICE_BYTES)
+        split = split.with_columns("ids", *PARTIAL_COLUMNS, number=F.monotonically_increasing_id())
+        scored = baseline.complete(_scored(_store_ids(split, subwords), subwords, training))
+        added, name = (*WORD_COLUMNS, *_SCORE_COLUMNS), private_name()
+        rows = scored.select("given.*", F.struct(*added).alias(name))
+        return keep(Annotated(rows, name).with_columns(*added))
 
-        @F.arrow_udf(f"struct<{_SCORES}>")
-        def score_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for packed in batches:
-                for columns in shared.value.score_ids(packed):
-                    yield pa.record_batch(columns).to_struct_array()
 
-        scores = encoded.select("key", score_ids("ids").alias("found")).select("key", "found.*")
-        scores = keep(scores.dropDuplicates(["key"]))
-        shared.destroy()
-    return scores
+def _marked(docs: DataFrame, learn_from: Column, *more: Column) -> DataFrame:
+    """Only ``key``, ``learn``, the further columns and ``text``, whatever the caller's names."""
+    marks, name = (document_key().alias("key"), learn_from.alias("learn"), *more), private_name()
+    return docs.withColumn(name, F.struct(*marks)).select(f"{name}.*", "text")
 
 
 def _encoded(docs: DataFrame, learn_from: Column, subwords: Subwords) -> DataFrame:
-    shared, given = docs.sparkSession.sparkContext.broadcast(subwords), private_name()
+    shared = docs.sparkSession.sparkContext.broadcast(subwords)
 
     def encode(slices: Iterator[pa.Array]) -> Iterator[dict]:
-        return ({"ids": packed} for packed in map(shared.value.encoder(), slices))
+        words = map(arrays.lower_case_words, slices)
+        return ({"ids": packed} for packed in map(shared.value.encoder(), words))
 
-    marked = docs.withColumn(
-        given, F.struct(document_key().alias("key"), learn_from.alias("learn"))
-    )
-    texts = marked.select(f"{given}.*", "text")
-    encoded = map_texts(texts, encode, "ids: binary", WORD_SLICE_BYTES).with_columns("ids")
+    encoded = map_texts(_marked(docs, learn_from), encode, "ids: binary", WORD_SLICE_BYTES)
+    return _store_ids(encoded.with_columns("ids"), subwords)
+
+
+def _store_ids(encoded: DataFrame, subwords: Subwords) -> DataFrame:
     tokens = (F.octet_length("ids") / subwords.dtype.itemsize + 1).cast("long")
     # Packed ids shrink little and are read on every pass, so compressing them does not pay.
-    return materialize(encoded.select("key", "learn", "ids", tokens.alias("tokens")), "none")
+    return materialize(encoded.drop("text").withColumn("tokens", tokens), "none")
+
+
+def _scored(encoded: DataFrame, subwords: Subwords, training: Training) -> DataFrame:
+    """Train on the rows marked ``learn``, and add the model's scores to all."""
+    model = _fit(encoded.where("learn"), subwords, training)
+    shared = encoded.sparkSession.sparkContext.broadcast(model)
+
+    @F.arrow_udf(f"struct<{_SCORES}>")
+    def score_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for packed in batches:
+            for columns in shared.value.score_ids(packed):
+                yield pa.record_batch(columns).to_struct_array()
+
+    return annotate(encoded, score_ids("ids")).with_columns(*_SCORE_COLUMNS)
 
 
 def _fit(encoded: DataFrame, subwords: Subwords, training: Training) -> LanguageModel:

@@ -11,17 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.llm import bpe, warc
-from slotcast.llm.frames import document_key, look_up, text_bytes
+from slotcast.llm.frames import text_bytes
 from slotcast.llm.jaccard import link_documents
 from slotcast.llm.language_id import fit_identifier
-from slotcast.llm.language_model import document_scores
+from slotcast.llm.language_model import score_against_baseline
 from slotcast.llm.mixing import Mixture, plan_mix
 from slotcast.llm.nearest import quantize, top_k
 from slotcast.llm.quality import STATISTICS, check_quality
 from slotcast.llm.repeated_spans import mark_repeats
 from slotcast.llm.toxicity import Lexicon, fit_lexicon, score_toxicity
 from slotcast.llm.vocabulary import Vocabulary
-from slotcast.llm.word_model import score_words
 from slotcast.operators.staging import scratch_folder, scratch_scope
 
 TRAINING_MIXTURE = Mixture(weights=(3, 1, 2), budget=1.5, max_epochs=2)
@@ -57,11 +56,7 @@ def tokenized(docs: DataFrame) -> DataFrame:
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's log10 probability under the word baseline and under the attention model."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", _held_out(10, 0))
-    learn_from = ~F.col("held_out")
-    # Both models read the plain table. Chained, the second would shuffle the texts on every pass.
-    scores = document_scores(docs, learn_from, Vocabulary.load())
-    both = look_up(score_words(docs, learn_from), document_key(), scores)
-    return both.with_columns("score", "n_subwords").drop("text")
+    return score_against_baseline(docs, ~F.col("held_out"), Vocabulary.load())
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ the join without hot keys.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from math import log10
 
 import numpy as np
@@ -25,10 +25,14 @@ from slotcast.llm.frames import (
     workspace,
 )
 from slotcast.llm.kernels import arrays
+from slotcast.llm.kernels.memory import releases_memory
 from slotcast.operators.staging import materialize
 
 SMOOTHING = 0.1
 MAX_BROADCAST_WORDS = 300_000
+WORD_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
+PARTIAL_COLUMNS = {"n_tokens": "long", "known": "long", "gain": "double", "others": "array<binary>"}
+PARTIAL_SCHEMA = ", ".join(f"{name}: {kind}" for name, kind in PARTIAL_COLUMNS.items())
 
 _MAX_BROADCAST_WORD_BYTES = 64
 
@@ -47,7 +51,30 @@ def score_words(
     smoothing ``s``. A token is known if ``c > 0``. Repeated rows are counted each time.
     """
     with workspace(docs.sparkSession) as keep:
-        counts = _count_words(docs.where(learn_from))
+        model = WordModel(docs.where(learn_from), smoothing, max_broadcast_words)
+        score_frequent = model.frequent_scorer()
+
+        def score(slices: Iterator[pa.Array]) -> Iterator[dict]:
+            return map(score_frequent, map(arrays.lower_case_words, slices))
+
+        keyed = docs.select(document_key().alias("key"), "text")
+        scored = map_texts(keyed, score, PARTIAL_SCHEMA, WORD_SLICE_BYTES)
+        partial = scored.with_columns(*PARTIAL_COLUMNS, number=F.monotonically_increasing_id())
+        scores = model.complete(materialize(partial.drop("text"))).select("key", *WORD_COLUMNS)
+        found = look_up(docs, document_key(), keep(scores.dropDuplicates(["key"])))
+    return found.with_columns(*WORD_COLUMNS)
+
+
+class WordModel:
+    """The word counts of some documents, for one scoring in two steps within a ``workspace``."""
+
+    def __init__(
+        self,
+        docs: DataFrame,
+        smoothing: float = SMOOTHING,
+        max_broadcast_words: int = MAX_BROADCAST_WORDS,
+    ):
+        counts = _count_words(docs)
         # By powers of two, so that there are at most 64 rows.
         levels = counts.groupBy(F.floor(F.log2("count")).alias("level"))
         levels = sorted(levels.agg(F.count("*"), F.sum("count")).collect(), reverse=True)
@@ -57,32 +84,39 @@ def score_words(
         short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
         frequent = short & (F.floor(F.log2("count")) >= lowest)
 
-        partial = _score_frequent(docs, counts.where(frequent).toArrow(), smoothing)
+        gains = counts.withColumn("gain", F.log10(F.col("count") / smoothing + 1))
+        table = gains.where(frequent).drop("count").toArrow().combine_chunks()
+        self._frequent = docs.sparkSession.sparkContext.broadcast(table)
+        self._rare, self._total = gains.where(~frequent), total
+        self._unseen = log10(smoothing / (total + smoothing * (distinct + 1)))
+
+    def frequent_scorer(self) -> Callable[[arrays.Words], dict]:
+        """For tasks: what a text's frequent tokens gain over unseen ones, and its other tokens."""
+        shared = self._frequent
+        return lambda words: _score_frequent(words, shared.value)
+
+    def complete(self, partial: DataFrame) -> DataFrame:
+        """Add ``WORD_COLUMNS`` to rows with stored ``PARTIAL_COLUMNS`` and a unique ``number``."""
+        self._frequent.destroy()
         rest = (
             partial.select("number", F.explode("others").alias("word"))
-            .join(counts.where(~frequent), "word")
+            .join(self._rare, "word")
             .groupBy("number")
-            .agg(
-                F.count("*").alias("known_too"),
-                F.sum(F.log10(F.col("count") / smoothing + 1)).alias("gain_too"),
-            )
+            .agg(F.count("*").alias("known_too"), F.sum("gain").alias("gain_too"))
         )
-        unseen = log10(smoothing / (total + smoothing * (distinct + 1)))
         scores = partial.join(rest, "number", "left").fillna(0, ["known_too", "gain_too"])
-        scores = scores.select(
-            "key",
-            "n_tokens",
-            (F.col("known") + F.col("known_too")).alias("n_known"),
-            F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("n_tokens") * unseen + F.col("gain") + F.col("gain_too")).alias("base_score"),
+        return scores.withColumns(
+            {
+                "n_known": F.col("known") + F.col("known_too"),
+                "train_tokens": F.lit(self._total).cast("long"),
+                "base_score": F.col("n_tokens") * self._unseen + F.col("gain") + F.col("gain_too"),
+            }
         )
-        found = look_up(docs, document_key(), keep(scores.dropDuplicates(["key"])))
-    return found.with_columns("n_tokens", "n_known", "train_tokens", "base_score")
 
 
-def _tokens(texts: pa.Array) -> arrays.Words:
+def _tokens(words: arrays.Words) -> arrays.Words:
     """The words of each text and then the end mark, which is the empty word."""
-    distinct, index, offsets = arrays.lower_case_words(texts)
+    distinct, index, offsets = words
     return arrays.Words(
         pa.concat_arrays([distinct, pa.array([b""])]),
         np.insert(index, offsets[1:], len(distinct)),
@@ -91,44 +125,28 @@ def _tokens(texts: pa.Array) -> arrays.Words:
 
 
 def _count_words(docs: DataFrame) -> DataFrame:
+    @releases_memory
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in arrays.byte_slices(batch["text"], WORD_SLICE_BYTES):
-                distinct, index, _ = _tokens(batch["text"][part])
+                distinct, index, _ = _tokens(arrays.lower_case_words(batch["text"][part]))
                 yield pa.record_batch({"word": distinct, "count": np.bincount(index)})
 
     counted = docs.select(text_bytes().alias("text")).mapInArrow(count, "word binary, count long")
     return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def _score_frequent(docs: DataFrame, frequent: pa.Table, smoothing: float) -> DataFrame:
-    """Per numbered row: what its frequent tokens gain over unseen ones, and its other tokens."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent.combine_chunks())
-
-    def score(slices: Iterator[pa.Array]) -> Iterator[dict]:
-        gains = np.log10(shared.value["count"].to_numpy() / smoothing + 1)
-        for texts in slices:
-            distinct, index, offsets = _tokens(texts)
-            places = pc.index_in(shared.value["word"], distinct).fill_null(-1).to_numpy()
-            gain = np.zeros(len(distinct))
-            gain[places[places >= 0]] = gains[places >= 0]
-            gain = gain[index]
-            others = np.flatnonzero(gain == 0)
-            starts = np.searchsorted(others, offsets)
-            yield {
-                "n_tokens": np.diff(offsets),
-                "known": np.diff(offsets - starts),
-                "gain": np.add.reduceat(gain, offsets[:-1]),
-                "others": pa.ListArray.from_arrays(
-                    starts.astype(np.int32), distinct.take(index[others])
-                ),
-            }
-
-    keyed = docs.select(document_key().alias("key"), "text")
-    schema = "n_tokens: long, known: long, gain: double, others: array<binary>"
-    scored = map_texts(keyed, score, schema, WORD_SLICE_BYTES)
-    number = F.monotonically_increasing_id()
-    partial = scored.with_columns("n_tokens", "known", "gain", "others", number=number)
-    partial = materialize(partial.drop("text"))
-    shared.destroy()
-    return partial
+def _score_frequent(words: arrays.Words, frequent: pa.Table) -> dict:
+    distinct, index, offsets = _tokens(words)
+    places = pc.index_in(frequent["word"], distinct).fill_null(-1).to_numpy()
+    gain = np.zeros(len(distinct))
+    gain[places[places >= 0]] = frequent["gain"].to_numpy()[places >= 0]
+    gain = gain[index]
+    others = np.flatnonzero(gain == 0)
+    starts = np.searchsorted(others, offsets)
+    return {
+        "n_tokens": np.diff(offsets),
+        "known": np.diff(offsets - starts),
+        "gain": np.add.reduceat(gain, offsets[:-1]),
+        "others": pa.ListArray.from_arrays(starts.astype(np.int32), distinct.take(index[others])),
+    }

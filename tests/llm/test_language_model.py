@@ -6,13 +6,19 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.llm.kernels.attention import NO_TOKEN, STRIDE, Attention, Windows, cut_windows
-from slotcast.llm.language_model import Training, fit_and_score, fit_language_model
+from slotcast.llm.language_model import (
+    Training,
+    fit_and_score,
+    fit_language_model,
+    score_against_baseline,
+)
 from slotcast.llm.queries import language_model_scores
 from slotcast.llm.vocabulary import Vocabulary
 from slotcast.llm.word_model import score_words
 from tests.llm import plain
 from tests.llm.gradients import assert_is_gradient
 from tests.llm.rows import ODD_ROWS, documents, in_order
+from tests.support import bag
 
 BYTES = Vocabulary({bytes([byte]): byte for byte in range(256)})
 TWO_COPIES = Training(stages=2, tokens_per_copy=300_000)
@@ -154,3 +160,15 @@ def test_the_sample_table_has_exact_baselines_and_beats_subword_frequencies(
     counts = np.bincount(ids[~unseen], minlength=len(vocabulary.ranks)) + 0.01
     by_frequency = np.log10(counts / counts.sum())[ids[unseen]].sum()
     assert sum(row.score for row in rows if row.held_out) > 0.8 * by_frequency
+
+
+def test_scoring_with_both_models_at_once_equals_one_after_the_other(spark):
+    clashing = dict.fromkeys(("given", "key", "ids", "number", "gain", "score"), F.lit("own"))
+    docs = documents(spark, [*ODD_ROWS, *ODD_ROWS[:3]]).withColumns(clashing)
+    learn_from, once = F.col("doc_id") % 2 == 0, Training(stages=1)
+    together = score_against_baseline(docs, learn_from, BYTES, once)
+    apart = fit_and_score(score_words(docs, learn_from), learn_from, BYTES, once).drop("text")
+    assert together.dtypes == apart.dtypes
+    assert bag(together.drop("score")) == bag(apart.drop("score"))
+    scores = [sorted(row.score for row in rows.collect()) for rows in (together, apart)]
+    assert scores[0] == pytest.approx(scores[1], rel=1e-5)
