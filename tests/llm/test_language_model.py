@@ -172,3 +172,7 @@ def test_scoring_with_both_models_at_once_equals_one_after_the_other(spark):
     assert bag(together.drop("score")) == bag(apart.drop("score"))
     scores = [sorted(row.score for row in rows.collect()) for rows in (together, apart)]
     assert scores[0] == pytest.approx(scores[1], rel=1e-5)
+
+
+def test_scoring_no_documents_with_both_models_gives_no_rows(spark):
+    assert score_against_baseline(documents(spark, []), F.lit(True), BYTES).isEmpty()
