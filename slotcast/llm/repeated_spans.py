@@ -9,6 +9,7 @@ nowhere. So the corpus is first reduced to bounded shards in which all equal str
    mostly share the owner and travel together as one passage.
 3. A shard holds the passages of some owners, that is, originals with all their copies. Prefix-free
    parsing sorts the suffixes of this highly repetitive text, which puts equal strings side by side.
+   The larger the corpus, the more passages share just an anchor by chance. Those are not sorted.
 4. An owner with more passages than fit into a shard is spread over several. The first occurrences
    that these shards find are then held against one another.
 
@@ -35,6 +36,7 @@ MIN_BYTES = 50
 SHARD_BYTES = 1 << 20
 
 _PIECES_PER_SHARD = 32
+_CACHED_STRINGS = 1 << 14
 _KEY = "key struct<doc_id: long, text_hash: long>"
 _NO_SPANS = "CAST(array() AS array<struct<start: long, stop: long>>)"
 _LAST_ID = np.iinfo(np.int64).max
@@ -93,16 +95,25 @@ def _pieces(docs: DataFrame, min_bytes: int, piece_bytes: int) -> DataFrame:
     return texts.withColumn("start", F.explode(starts)).select("key", "start", piece.alias("text"))
 
 
+def _least_hashes(data: np.ndarray, min_bytes: int, anchor_bytes: int) -> np.ndarray:
+    """The least window hash in every string, found in stretches that fit the processor's cache."""
+    elected = np.empty(max(len(data) - min_bytes + 1, 0), np.uint64)
+    for start in range(0, len(elected), _CACHED_STRINGS):
+        stretch = data[start : start + _CACHED_STRINGS + min_bytes - 1]
+        least, reach = arrays.window_hashes(stretch, anchor_bytes), anchor_bytes
+        while reach < min_bytes:
+            step = min(reach - anchor_bytes + 1, min_bytes - reach)
+            least, reach = np.minimum(least[:-step], least[step:]), reach + step
+        elected[start : start + _CACHED_STRINGS] = least
+    return elected
+
+
 def _anchors(
     texts: pa.Array, min_bytes: int, anchor_bytes: int
 ) -> tuple[Fingerprints, np.ndarray, np.ndarray]:
     """The anchors, each with the first position that elects it and how many in a row do."""
     data, offsets = arrays.unpack(texts)
-    elected, reach = arrays.window_hashes(data, anchor_bytes), anchor_bytes
-    while reach < min_bytes:
-        step = min(reach - anchor_bytes + 1, min_bytes - reach)
-        elected, reach = np.minimum(elected[:-step], elected[step:]), reach + step
-
+    elected = _least_hashes(data, min_bytes, anchor_bytes)
     stops = offsets[1:] - min_bytes + 1
     fresh = arrays.changes(elected)
     fresh[offsets[offsets < len(fresh)]] = True
@@ -174,15 +185,16 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> Iterator[pa.RecordBatch]:
     text, offsets = arrays.unpack(shard["text"])
     rows = arrays.row_numbers(offsets)
     whole = np.arange(len(text)) + min_bytes <= offsets[1:][rows]
-    order = suffix_array(text)
-    order = order[whole[order]]
-
-    doc_ids = arrays.single_chunk(shard["key"]).field("doc_id").fill_null(_LAST_ID).to_numpy()
-    doc_ids = doc_ids[rows[order]]
-    firsts = np.flatnonzero(~agrees_with_previous(text, order, min_bytes))
-    earliest = np.minimum.reduceat(doc_ids, firsts)
+    searched = np.flatnonzero(_may_repeat(text, rows, whole, min_bytes)[rows])
     repeated = np.zeros(len(text), bool)
-    repeated[order] = doc_ids > np.repeat(earliest, np.diff(firsts, append=len(order)))
+    if len(searched):
+        order = searched[suffix_array(text[searched])]
+        order = order[whole[order]]
+        doc_ids = arrays.single_chunk(shard["key"]).field("doc_id").fill_null(_LAST_ID).to_numpy()
+        doc_ids = doc_ids[rows[order]]
+        firsts = np.flatnonzero(~agrees_with_previous(text, order, min_bytes))
+        earliest = np.minimum.reduceat(doc_ids, firsts)
+        repeated[order] = doc_ids > np.repeat(earliest, np.diff(firsts, append=len(order)))
     contested = whole & ~repeated & shard["spread"].to_numpy()[rows]
 
     for marked in (repeated, contested):
@@ -194,6 +206,19 @@ def _search_shard(shard: pa.Table, min_bytes: int) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch(columns | {"stop": columns["start"] + sizes})
 
 
+def _may_repeat(
+    text: np.ndarray, rows: np.ndarray, whole: np.ndarray, min_bytes: int
+) -> np.ndarray:
+    """Per passage, whether the hash of one of its strings occurs twice in the shard."""
+    starts = np.flatnonzero(whole)
+    hashes = _least_hashes(text, min_bytes, min_bytes)[starts]
+    order = np.argsort(hashes)
+    counts = arrays.runs(hashes[order])[1]
+    found = np.zeros(rows[-1] + 1, bool)
+    found[rows[starts[order[np.repeat(counts > 1, counts)]]]] = True
+    return found
+
+
 def _later_occurrences(rivals: DataFrame, min_bytes: int) -> DataFrame:
     """``(key, start, stop)`` for strings that came first in their shard but not overall."""
     shifts = F.sequence(F.lit(0), F.octet_length("text") - min_bytes)

@@ -1,10 +1,12 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from slotcast.llm import repeated_spans
 from slotcast.llm.kernels.prefix_free import parse_text, suffix_array
 from slotcast.llm.queries import repeated_bytes
 from slotcast.llm.repeated_spans import mark_repeats, remove_repeats
@@ -37,6 +39,26 @@ def test_repetitive_text_has_a_small_dictionary():
     assert len(dictionary) + len(parse) < len(text) / 10
 
 
+@pytest.mark.parametrize("copies", [0, 1])
+def test_passages_that_share_only_an_anchor_are_not_sorted(monkeypatch, copies):
+    texts = [f"{number:012d}{'-' * 36}{number:012d}".encode() for number in range(200)]
+    texts += texts[:copies]
+    keys = [{"doc_id": number, "text_hash": 0} for number in range(len(texts))]
+    shard = pa.Table.from_pylist(
+        [dict(key=key, start=0, text=text, spread=False) for key, text in zip(keys, texts)]
+    )
+    sorted_bytes = []
+
+    def counting(text):
+        sorted_bytes.append(len(text))
+        return suffix_array(text)
+
+    monkeypatch.setattr(repeated_spans, "suffix_array", counting)
+    found = [row for batch in repeated_spans._search_shard(shard, 50) for row in batch.to_pylist()]
+    assert found == [dict(key=keys[-1], start=0, text=None, stop=60)] * copies
+    assert sum(sorted_bytes) == 120 * copies
+
+
 def test_only_earlier_documents_count_and_matches_stay_inside_them(spark):
     text = prose(1, 100).replace("é", "u")
     rows = [
