@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.sinks.files import DOCUMENTS_PER_FILE
+
 # How every action line begins. A line feed never occurs inside a JSON line, so this marks a pair.
 _ACTION_OPENING = '{"index":{"_index":'
 
-DOCUMENTS_PER_FILE = 100_000
-
 
 def bulk_pair(index: str, doc_id: Column, document: Column) -> Column:
     """Both lines as one value, so that no split into tasks, files or requests can part them."""
@@ -18,11 +18,16 @@ def bulk_pair(index: str, doc_id: Column, document: Column) -> Column:
 
 
 def write_bulk_files(
-    documents: DataFrame, index: str, key: str, folder: str, per_file: int = DOCUMENTS_PER_FILE
+    documents: DataFrame,
+    index: str,
+    key: str,
+    folder: str,
+    per_file: int = DOCUMENTS_PER_FILE,
+    compression: str | None = None,
 ) -> None:
     """Write documents, identified by column ``key``, to a new folder in files of request size."""
     pairs = documents.select(bulk_pair(index, F.col(key), F.col("document")))
-    pairs.write.option("maxRecordsPerFile", per_file).text(folder)
+    pairs.write.option("maxRecordsPerFile", per_file).text(folder, compression=compression)
 
 
 def read_bulk_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The two file layouts of the sinks: JSON lines for documents and Parquet for all other rows."""
+"""The two file layouts of the sinks: gzipped JSON lines for documents, Parquet for other rows."""
 
 from __future__ import annotations
 
@@ -10,6 +10,11 @@ from pyspark.sql.types import StringType, StructType
 
 DOCUMENTS = StructType().add("document", StringType())
 
+# A slot's documents differ only in their address, so they shrink to a small fraction. A gzip file
+# cannot be split, and its bounded length is what lets many tasks share the reading.
+DOCUMENT_COMPRESSION = "gzip"
+DOCUMENTS_PER_FILE = 100_000
+
 
 def file_format(schema: StructType) -> str:
     return "text" if schema == DOCUMENTS else "parquet"
@@ -27,5 +32,10 @@ def write_rows(
     """Write to an empty folder and return the number of rows, counted during the write itself."""
     written = Observation()
     counted = rows.select(*schema.names, *partition_by).observe(written, F.count("*").alias("rows"))
-    counted.write.save(location, file_format(schema), "append", list(partition_by))
+    writer = counted.write
+    if schema == DOCUMENTS:
+        writer = writer.options(
+            compression=DOCUMENT_COMPRESSION, maxRecordsPerFile=DOCUMENTS_PER_FILE
+        )
+    writer.save(location, file_format(schema), "append", list(partition_by))
     return written.get["rows"]

@@ -9,12 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.paths import StoragePath
 from slotcast.sinks.bulk import read_bulk_files, write_bulk_files
 from slotcast.sinks.commits import CommitLog
+from slotcast.sinks.files import DOCUMENT_COMPRESSION
 
 
 class BulkHandover:
     """Takes a search cluster's place: an index is a folder of bulk-load files, an alias a pointer.
 
-    Consumers follow :meth:`aliases`, so they never meet the files of an unfinished load.
+    Consumers follow :meth:`aliases`, so they never meet the files of an unfinished load. The files
+    are gzipped, and can be posted as they are with ``Content-Encoding: gzip``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -32,7 +34,8 @@ class BulkHandover:
 
     def load(self, documents: DataFrame, index: str) -> int:
         """Write ``(doc_id, document)`` rows as a new index, and return how many it then holds."""
-        write_bulk_files(documents, index, "doc_id", str(self._root / index))
+        folder = str(self._root / index)
+        write_bulk_files(documents, index, "doc_id", folder, compression=DOCUMENT_COMPRESSION)
         return self.read(index).count()
 
     def switch_aliases(self, indexes: Mapping[str, str]) -> None:
