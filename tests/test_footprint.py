@@ -6,8 +6,10 @@ import json
 import pytest
 
 from slotcast.jobs.daily import PolicyTarget, run_daily
+from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sinks.handover import BulkHandover
+from slotcast.sources import open_tables
 from tests.support import slot
 
 
@@ -30,3 +32,9 @@ def test_published_and_delivered_documents_are_compressed(spark, fanned_out, tmp
     published = compressed_lines(tmp_path / "policy")
     delivered = compressed_lines(tmp_path / "handover")[1::2]
     assert len(published) == 2000 and sorted(map(str, delivered)) == sorted(map(str, published))
+
+
+def test_the_shared_store_compresses_its_documents(spark, fanned_out, tmp_path):
+    store, tables = SharedPolicyStore(spark, str(tmp_path)), open_tables(spark, fanned_out)
+    store.replace_day(tables, RUN)
+    assert len(compressed_lines(tmp_path / "documents")) == store.documents().count() == 2000
