@@ -7,10 +7,14 @@ import pytest
 
 from slotcast.jobs.daily import PolicyTarget, run_daily
 from slotcast.jobs.shared_store import SharedPolicyStore
+from slotcast.operators import staging
+from slotcast.operators.sizing import bounded_tasks
+from slotcast.plain_sql import plain_sql
+from slotcast.reports import reach
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sinks.handover import BulkHandover
 from slotcast.sources import open_tables
-from tests.support import slot
+from tests.support import assert_matches_sql, bag, report, settings, slot
 
 
 @pytest.fixture
@@ -38,3 +42,59 @@ def test_the_shared_store_compresses_its_documents(spark, fanned_out, tmp_path):
     store, tables = SharedPolicyStore(spark, str(tmp_path)), open_tables(spark, fanned_out)
     store.replace_day(tables, RUN)
     assert len(compressed_lines(tmp_path / "documents")) == store.documents().count() == 2000
+
+
+@pytest.fixture
+def crowded(source_of):
+    """600 devices in two segments, both of which are shown the same 30 slots."""
+    return source_of(
+        slot=[slot(number, exposure_id=str(number % 5 + 1)) for number in range(30)],
+        slot_seg=[(number, seg_id) for number in range(30) for seg_id in (1, 2)],
+        stb_info=[report(f"box{number}", number, "1,2") for number in range(600)],
+    )
+
+
+def shuffled_bytes(rows):
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply("dataSize").value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total
+
+
+def test_slots_of_large_segments_are_not_shuffled_per_device(spark, crowded, monkeypatch, at_scale):
+    sizes, store = [], staging.materialize
+
+    def measured(rows):
+        sizes.append(shuffled_bytes(rows))
+        return store(rows)
+
+    monkeypatch.setattr(staging, "materialize", measured)
+    assert measured(reach.device_menu_lineup(spark, crowded)).count() == 600 * 5
+    assert sum(sizes) < 600 * 500
+
+
+def test_lineups_merge_held_and_joined_segments(spark, awkward_source, monkeypatch):
+    monkeypatch.setattr(reach, "HELD_SEGMENTS", 2)
+    lineups = reach.device_menu_lineup(spark, awkward_source)
+    assert_matches_sql(lineups, awkward_source, plain_sql("device_menu_lineup"))
+
+
+def test_bounded_tasks_keep_smaller_sizes_and_restore_the_session(spark):
+    sizes = {
+        "spark.sql.files.maxPartitionBytes": "1g",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
+    }
+    with settings(spark, sizes):
+        with bounded_tasks(spark.range(1)) as keep:
+            assert [int(spark.conf.get(name)) for name in sizes] == [8 << 20, 16 << 10]
+            kept = keep(spark.range(1))
+        assert {name: spark.conf.get(name) for name in sizes} == sizes
+    assert bag(kept) == {(0,): 1}
