@@ -10,6 +10,7 @@ from slotcast.jobs.search import current_loads, go_live
 from slotcast.operators.staging import scratch_folder
 from slotcast.run import EXAMPLE_RUN, Run
 from slotcast.sinks.bulk import read_bulk_files, write_bulk_files
+from slotcast.sinks.files import DOCUMENT_COMPRESSION
 from slotcast.sinks.search import SearchCluster
 from slotcast.sinks.versions import VersionStore
 from slotcast.sources import Source, open_tables
@@ -39,7 +40,9 @@ def search_index_load(
         rows = []
         for load in loads:
             folder = f"{scratch}/{load.index}"
-            write_bulk_files(load.documents, load.index, "doc_id", folder)
+            write_bulk_files(
+                load.documents, load.index, "doc_id", folder, compression=DOCUMENT_COMPRESSION
+            )
             rows.append((load.alias, load.index, read_bulk_files(spark, folder).count(), False))
     return spark.createDataFrame(
         rows, "alias string, index_name string, documents bigint, live boolean"

@@ -10,6 +10,7 @@ from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.operators import staging
 from slotcast.operators.sizing import bounded_tasks
 from slotcast.plain_sql import plain_sql
+from slotcast.previews import search
 from slotcast.reports import reach
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sinks.handover import BulkHandover
@@ -98,3 +99,9 @@ def test_bounded_tasks_keep_smaller_sizes_and_restore_the_session(spark):
             kept = keep(spark.range(1))
         assert {name: spark.conf.get(name) for name in sizes} == sizes
     assert bag(kept) == {(0,): 1}
+
+
+def test_a_trial_load_compresses_its_request_files(spark, fanned_out, tmp_path, monkeypatch):
+    monkeypatch.setattr(search, "scratch_folder", lambda _: str(tmp_path))
+    load = search.search_index_load(spark, fanned_out).first()
+    assert len(compressed_lines(tmp_path / load.index_name)) == 2 * load.documents == 4000
