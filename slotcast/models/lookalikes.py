@@ -12,21 +12,23 @@ from pyspark.sql import functions as F
 
 from slotcast.models.holdout import is_held_out
 from slotcast.operators.ordered import before, overall, scan_groups
-from slotcast.operators.staging import frees_scratch, materialize
+from slotcast.operators.sizing import bounded_tasks
+from slotcast.operators.staging import materialize
 from slotcast.plans.audience import current_devices, memberships, segment_sizes
 from slotcast.sources import Source, Tables, open_tables
 
 PAGE_SIZE = 16
 
 
-@frees_scratch
 def segment_lookalikes(spark: SparkSession, source: Source, suggestions: int = 5) -> DataFrame:
     """The best ``suggestions`` further segments of each device, with one membership held back.
 
     How often a held-out device is suggested its hidden segment shows how good the model is. Use
     :func:`suggest_segments` directly to learn from all memberships.
     """
-    return suggest_segments(visible_members(open_tables(spark, source)), suggestions)
+    tables = open_tables(spark, source)
+    with bounded_tasks(tables["stb_info"]) as keep:
+        return keep(suggest_segments(visible_members(tables), suggestions))
 
 
 def visible_members(tables: Tables) -> DataFrame:

@@ -7,7 +7,8 @@ import pytest
 
 from slotcast.jobs.daily import PolicyTarget, run_daily
 from slotcast.jobs.shared_store import SharedPolicyStore
-from slotcast.operators import staging
+from slotcast.models.lookalikes import segment_lookalikes
+from slotcast.operators import sizing, staging
 from slotcast.operators.sizing import bounded_tasks
 from slotcast.plain_sql import plain_sql
 from slotcast.previews import search
@@ -105,3 +106,14 @@ def test_a_trial_load_compresses_its_request_files(spark, fanned_out, tmp_path,
     monkeypatch.setattr(search, "scratch_folder", lambda _: str(tmp_path))
     load = search.search_index_load(spark, fanned_out).first()
     assert len(compressed_lines(tmp_path / load.index_name)) == 2 * load.documents == 4000
+
+
+@pytest.fixture
+def tiny_tasks(monkeypatch, at_scale):
+    """Makes the crowded source ask for more tasks than the session's eight."""
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 50)
+
+
+def test_more_devices_give_lookalikes_more_tasks(spark, crowded, tiny_tasks):
+    suggested = segment_lookalikes(spark, crowded)
+    assert len(suggested.inputFiles()) > 8 and suggested.count() == 240
