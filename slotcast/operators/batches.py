@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.staging import materialize
 
-MAX_BROADCAST_KEYS = 8_000_000
+MAX_BROADCAST_KEYS = 250_000
 
 
 class BatchKeys:
@@ -18,6 +18,13 @@ class BatchKeys:
         count, self._low, self._high = self._keys.agg(F.count("*"), F.min(key), F.max(key)).first()
         self._is_small = count <= max_broadcast_keys
 
+    def sized(self, rows: DataFrame) -> DataFrame:
+        """Mark a table with a row per key to be joined by a shuffle, if the batch is large.
+
+        Keys compress so well that Spark would otherwise send millions of them to every executor.
+        """
+        return rows if self._is_small else rows.hint("merge")
+
     def narrow(self, stored: DataFrame) -> DataFrame:
         """The stored rows with these keys, and very rarely others whose key has the same hash.
 
@@ -27,7 +34,7 @@ class BatchKeys:
         """
         hashes = self._keys.select(F.xxhash64(self._key).alias("_wanted"))
         return stored.where(F.col(self._key).between(F.lit(self._low), F.lit(self._high))).join(
-            F.broadcast(hashes) if self._is_small else hashes,
+            F.broadcast(hashes) if self._is_small else self.sized(hashes),
             F.xxhash64(self._key) == F.col("_wanted"),
             "left_semi",
         )

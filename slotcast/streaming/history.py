@@ -72,6 +72,7 @@ class LiveSegmentHistory:
                 F.max("was_active").isNull().alias("is_new"),
             )
         )
+        slots = keys.sized(slots)
         new = slots.where("is_new")
         links = batch.where(F.col("active").isNull()).drop("active").join(slots, "slot_id", "left")
         released = keys.narrow(stored["pending"]).join(new, "slot_id")

@@ -14,8 +14,11 @@ from slotcast.plain_sql import plain_sql
 from slotcast.previews import search
 from slotcast.reports import reach
 from slotcast.run import EXAMPLE_RUN as RUN
+from slotcast.sinks.deltas import DeltaTables
 from slotcast.sinks.handover import BulkHandover
 from slotcast.sources import open_tables
+from slotcast.streaming.feeds import catch_up, read_feed
+from slotcast.streaming.history import LiveSegmentHistory
 from tests.support import assert_matches_sql, bag, report, settings, slot
 
 
@@ -117,3 +120,27 @@ def tiny_tasks(monkeypatch, at_scale):
 def test_more_devices_give_lookalikes_more_tasks(spark, crowded, tiny_tasks):
     suggested = segment_lookalikes(spark, crowded)
     assert len(suggested.inputFiles()) > 8 and suggested.count() == 240
+
+
+@pytest.fixture
+def appended_plans(monkeypatch):
+    plans, append = [], DeltaTables.append
+
+    def recording(store, frames, **options):
+        plans.extend(rows._jdf.queryExecution().executedPlan() for rows in frames.values())
+        return append(store, frames, **options)
+
+    monkeypatch.setattr(DeltaTables, "append", recording)
+    return lambda: "".join(plan.toString() for plan in plans)
+
+
+def test_a_large_batch_of_slots_is_not_broadcast(spark, fanned_out, tmp_path, appended_plans):
+    ids = spark.range(300_000).toDF("slot_id")
+    slots = ids.crossJoin(open_tables(spark, fanned_out)["slot"].drop("slot_id"))
+    slots.write.parquet(str(tmp_path / "slot"))
+    ids.selectExpr("slot_id", "1L AS seg_id").write.parquet(str(tmp_path / "slot_seg"))
+    history = LiveSegmentHistory(spark, str(tmp_path / "history"))
+    feeds = [read_feed(spark, name, str(tmp_path / name)) for name in ("slot", "slot_seg")]
+    catch_up(history.follow(*feeds, RUN))
+    assert history.read().count() == 300_000
+    assert "Join" in appended_plans() and "Broadcast" not in appended_plans()
