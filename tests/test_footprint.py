@@ -144,3 +144,9 @@ def test_a_large_batch_of_slots_is_not_broadcast(spark, fanned_out, tmp_path, ap
     catch_up(history.follow(*feeds, RUN))
     assert history.read().count() == 300_000
     assert "Join" in appended_plans() and "Broadcast" not in appended_plans()
+
+
+def test_more_devices_give_reach_more_tasks(spark, crowded, tiny_tasks):
+    counts = reach.slot_reach(spark, crowded)
+    assert len(counts.inputFiles()) > 8
+    assert bag(counts.select("targeted", "reachable")) == {(600, 600): 30}
