@@ -150,3 +150,8 @@ def test_more_devices_give_reach_more_tasks(spark, crowded, tiny_tasks):
     counts = reach.slot_reach(spark, crowded)
     assert len(counts.inputFiles()) > 8
     assert bag(counts.select("targeted", "reachable")) == {(600, 600): 30}
+
+
+def test_more_devices_give_message_load_more_tasks(spark, crowded, tiny_tasks):
+    counts = reach.device_message_load(spark, crowded)
+    assert len(counts.inputFiles()) > 8 and bag(counts.drop("stb_id")) == {(30, 30): 600}
