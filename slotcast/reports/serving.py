@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.schedule import DAY_CLOSES, is_active, may_be_active
 from slotcast.functions.text import image_url
 from slotcast.operators.ordered import before, overall, scan_groups
+from slotcast.operators.sizing import bounded_tasks
 from slotcast.plans.slots import (
     fan_out,
     group_links,
@@ -19,7 +20,7 @@ from slotcast.plans.slots import (
     with_menu,
 )
 from slotcast.run import EXAMPLE_RUN, Run
-from slotcast.sources import Source, open_tables
+from slotcast.sources import Source, Tables, open_tables
 
 
 def _blank(name: str) -> Column:
@@ -68,7 +69,13 @@ def policy_fanout(spark: SparkSession, source: Source, run: Run = EXAMPLE_RUN) -
     The rows are a product of segments and device targets, so they are multiplied, not produced.
     """
     tables = open_tables(spark, source)
-    slots = select_active(tables["slot"], run).select("slot_id")
+    with bounded_tasks(tables["slot_seg"], tables["slot_stb_model"]) as keep:
+        return keep(_fanout_counts(tables, run))
+
+
+def _fanout_counts(tables: Tables, run: Run) -> DataFrame:
+    # Spark would judge the ids small enough to broadcast long after they have ceased to be.
+    slots = select_active(tables["slot"], run).select("slot_id").hint("merge")
     live = live_segments(tables).select("seg_id", F.lit(True).alias("live"))
     segments = (
         tables["slot_seg"]

@@ -13,6 +13,7 @@ from slotcast.operators.sizing import bounded_tasks
 from slotcast.plain_sql import plain_sql
 from slotcast.previews import search
 from slotcast.reports import reach
+from slotcast.reports.serving import policy_fanout
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sinks.deltas import DeltaTables
 from slotcast.sinks.handover import BulkHandover
@@ -155,3 +156,10 @@ def test_more_devices_give_reach_more_tasks(spark, crowded, tiny_tasks):
 def test_more_devices_give_message_load_more_tasks(spark, crowded, tiny_tasks):
     counts = reach.device_message_load(spark, crowded)
     assert len(counts.inputFiles()) > 8 and bag(counts.drop("stb_id")) == {(30, 30): 600}
+
+
+def test_more_links_give_the_fanout_report_more_tasks(spark, source_of, tiny_tasks):
+    links = [(number, 1) for number in range(300)] * 2
+    counts = policy_fanout(spark, source_of(slot=map(slot, range(300)), slot_seg=links))
+    assert len(counts.inputFiles()) > 8
+    assert bag(counts.drop("slot_id")) == {(2, 2, 2, 1, "selected"): 300}
