@@ -22,11 +22,12 @@ def _newest(profiles: DataFrame) -> DataFrame:
 def _advances(reports: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch's profiles that are newer than the ``stored`` ones, with those as ``previous``.
 
-    Only the stored rows of the batch's devices are shuffled and settled, not the whole table.
+    Only the stored rows of the batch's devices are settled. A small batch shuffles no others.
     """
-    affected = BatchKeys(reports, "stb_id").narrow(stored)
+    keys = BatchKeys(reports, "stb_id")
+    affected = keys.narrow(stored)
     previous = _newest(affected).select("stb_id", F.struct(*stored.columns).alias("previous"))
-    paired = device_profiles(reports).join(previous, "stb_id", "left")
+    paired = device_profiles(reports).join(keys.sized(previous), "stb_id", "left")
     return paired.where(F.col("previous").isNull() | (F.col("seq") > F.col("previous.seq")))
 
 

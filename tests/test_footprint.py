@@ -6,6 +6,7 @@ import json
 import pytest
 
 from slotcast.jobs.daily import PolicyTarget, run_daily
+from slotcast.jobs.profiles import ProfileTable
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.models.lookalikes import segment_lookalikes
 from slotcast.operators import sizing, staging
@@ -163,3 +164,12 @@ def test_more_links_give_the_fanout_report_more_tasks(spark, source_of, tiny_tas
     counts = policy_fanout(spark, source_of(slot=map(slot, range(300)), slot_seg=links))
     assert len(counts.inputFiles()) > 8
     assert bag(counts.drop("slot_id")) == {(2, 2, 2, 1, "selected"): 300}
+
+
+def test_a_large_batch_of_reports_is_not_broadcast(spark, crowded, tmp_path, appended_plans):
+    stored = open_tables(spark, crowded)["stb_info"]
+    ids = spark.range(300_000).selectExpr("concat('box', id) AS stb_id", "id AS seq")
+    reports = ids.unionByName(stored.limit(0), allowMissingColumns=True)
+    profiles = ProfileTable(spark, str(tmp_path / "profiles"))
+    assert [profiles.merge(reports), profiles.merge(reports)] == [300_000, 0]
+    assert "Join" in appended_plans() and "Broadcast" not in appended_plans()
