@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from slotcast.jobs.daily import OnInvalid, require_decodable
 from slotcast.jobs.history import Replaced
+from slotcast.operators.prefilter import prefiltered_joins
 from slotcast.operators.staging import scratch_scope
 from slotcast.plans.documents import REJECTED_SCHEMA, render_policy
 from slotcast.run import Run
@@ -37,7 +38,7 @@ class SharedPolicyStore:
         """Put the run's documents, even none, in place of those for its day and version."""
         day = [(run.stb_ver, run.log_time)]
         deleted = self.store.count(day)["documents"]
-        with scratch_scope():
+        with scratch_scope(), prefiltered_joins(self.store.spark):
             rendered = render_policy(tables, run)
             if OnInvalid(on_invalid) is OnInvalid.FAIL:
                 require_decodable(rendered)

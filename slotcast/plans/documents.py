@@ -135,7 +135,8 @@ def render_policy(tables: Tables, run: Run) -> RenderedPolicy:
     # Long texts compress so well that their file size would wrongly invite a broadcast.
     slots = slots.hint("merge")
     sound = slots.where(F.col("message").isNotNull()).drop("broken")
-    broken = slots.where(F.col("broken").isNotNull()).select("lookup_fault", "broken.*")
+    # Unlike a test for null, a comparison lets Spark prefilter the addresses by these few slots.
+    broken = slots.where(F.col("broken.reason") != OK).select("lookup_fault", "broken.*")
 
     address = _json_object({name: blank_null(name) for name in ADDRESS_COLUMNS})
     document = F.concat(F.btrim(address, F.lit("}")), F.lit(","), "message")

@@ -6,11 +6,13 @@ from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from random import Random
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -83,6 +85,17 @@ def write_source(folder: Path, **rows: Iterable[dict | tuple]) -> str:
     return str(folder)
 
 
+def write_stale_links(folder: Path) -> str:
+    """A sound and an undecodable slot, among 150,000 links of each kind to slots that are gone."""
+    ids = [1, 2, *Random(0).sample(range(3, 2**62), 150_000)]
+    return write_source(
+        folder,
+        slot=[slot(1), slot(2, ext_info="{")],
+        slot_seg=[(slot_id, 1) for slot_id in ids],
+        slot_stb_model=[(slot_id, "G0") for slot_id in ids],
+    )
+
+
 def _hashable(value):
     if isinstance(value, list | tuple):
         return tuple(map(_hashable, value))
@@ -126,6 +139,39 @@ def failing_at(rows: DataFrame, column: str, value) -> DataFrame:
     return rows.repartition(2).withColumn(column, broken)
 
 
+def shuffle_metric(rows: DataFrame, name: str) -> int:
+    """Compute the rows, and sum a metric over the shuffles that this took."""
+    rows.collect()
+    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "Exchange":
+            total += node.metrics().apply(name).value()
+        elif node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += map(node.children().apply, range(node.children().size()))
+    return total
+
+
+@contextmanager
+def shuffled_rows() -> Iterator[list[int]]:
+    """Yields a list that gains the number of shuffled rows of every write in the block."""
+    counts = []
+
+    def counting(write):
+        def counted(writer, *args, **options):
+            counts.append(shuffle_metric(writer._df, "shuffleRecordsWritten"))
+            return write(writer, *args, **options)
+
+        return counted
+
+    writes = {name: counting(getattr(DataFrameWriter, name)) for name in ("save", "parquet")}
+    with patch.multiple(DataFrameWriter, **writes):
+        yield counts
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name) for name in values}

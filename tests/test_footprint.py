@@ -21,7 +21,7 @@ from slotcast.sinks.handover import BulkHandover
 from slotcast.sources import open_tables
 from slotcast.streaming.feeds import catch_up, read_feed
 from slotcast.streaming.history import LiveSegmentHistory
-from tests.support import assert_matches_sql, bag, report, settings, slot
+from tests.support import assert_matches_sql, bag, report, settings, shuffle_metric, slot
 
 
 @pytest.fixture
@@ -62,18 +62,7 @@ def crowded(source_of):
 
 
 def shuffled_bytes(rows):
-    rows.collect()
-    nodes, total = [rows._jdf.queryExecution().executedPlan()], 0
-    while nodes:
-        node = nodes.pop()
-        if node.nodeName() == "Exchange":
-            total += node.metrics().apply("dataSize").value()
-        elif node.nodeName() == "AdaptiveSparkPlan":
-            nodes.append(node.executedPlan())
-        elif node.nodeName().endswith("QueryStage"):
-            nodes.append(node.plan())
-        nodes += map(node.children().apply, range(node.children().size()))
-    return total
+    return shuffle_metric(rows, "dataSize")
 
 
 def test_slots_of_large_segments_are_not_shuffled_per_device(spark, crowded, monkeypatch, at_scale):
