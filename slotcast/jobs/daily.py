@@ -14,6 +14,7 @@ from slotcast.jobs.history import History, Replaced
 from slotcast.jobs.landing import fixed_state
 from slotcast.jobs.search import SearchTarget, current_loads, go_live
 from slotcast.operators.groups import union_all
+from slotcast.operators.prefilter import prefiltered_joins
 from slotcast.operators.staging import scratch_scope
 from slotcast.paths import StoragePath
 from slotcast.plans.documents import REJECTED_SCHEMA, RenderedPolicy, document_fields, render_policy
@@ -189,7 +190,7 @@ def publish_policy(
         return RunCounts(version.documents, version.notes["rejected"])
 
     strict = OnInvalid(on_invalid) is OnInvalid.FAIL
-    with scratch_scope():
+    with scratch_scope(), prefiltered_joins(target.spark):
         rendered = render_policy(tables, run)
         rejected = 0
         if strict:

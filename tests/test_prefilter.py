@@ -2,7 +2,7 @@
 
 import pytest
 
-from slotcast.jobs.daily import OnInvalid
+from slotcast.jobs.daily import OnInvalid, PolicyTarget, publish_policy
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.operators.prefilter import prefiltered_joins
 from slotcast.plans.documents import render_policy
@@ -35,3 +35,12 @@ def test_the_session_is_restored_after_a_failure(spark):
         with pytest.raises(OSError), prefiltered_joins(spark):
             raise OSError
         assert spark.conf.get(SCAN_SIZE) == "5g"
+
+
+def test_publishing_does_not_shuffle_stale_links(spark, tmp_path, at_scale):
+    tables = open_tables(spark, write_stale_links(tmp_path / "source"))
+    target = PolicyTarget(spark, str(tmp_path / "target"))
+    with shuffled_rows() as counts:
+        publish_policy(tables, target, RUN, OnInvalid.QUARANTINE)
+    assert (target.policy.read().count(), target.rejected(RUN.version).count()) == (2, 2)
+    assert 0 < sum(counts) < 1000
