@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.groups import union_all
+from slotcast.operators.prefilter import prefiltered_joins
 from slotcast.paths import StoragePath
 from slotcast.plans.history import HISTORY_TABLES, snapshot
 from slotcast.run import days_between
@@ -83,7 +84,8 @@ class History:
         partitions = [(day,) for day in days]
         frames = {table: snapshot(tables, table, days, clock) for table in self.store.schemas}
         deleted = self.store.count(partitions)
-        inserted = self.store.replace(partitions, frames)
+        with prefiltered_joins(self.store.spark):
+            inserted = self.store.replace(partitions, frames)
         log.info("history of %s: deleted %s, inserted %s", days, deleted, inserted)
         return {table: Replaced(deleted[table], inserted[table]) for table in frames}
 

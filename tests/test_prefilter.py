@@ -3,6 +3,7 @@
 import pytest
 
 from slotcast.jobs.daily import OnInvalid, PolicyTarget, publish_policy
+from slotcast.jobs.history import History
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.operators.prefilter import prefiltered_joins
 from slotcast.plans.documents import render_policy
@@ -44,3 +45,12 @@ def test_publishing_does_not_shuffle_stale_links(spark, tmp_path, at_scale):
         publish_policy(tables, target, RUN, OnInvalid.QUARANTINE)
     assert (target.policy.read().count(), target.rejected(RUN.version).count()) == (2, 2)
     assert 0 < sum(counts) < 1000
+
+
+def test_history_does_not_shuffle_stale_links(spark, tmp_path, at_scale):
+    tables = open_tables(spark, write_stale_links(tmp_path / "source"))
+    history = History(spark, str(tmp_path / "history"))
+    with shuffled_rows() as counts:
+        history.replace_days(tables, RUN.coming_days(2), RUN.clock)
+    assert [rows.count() for rows in history.read().values()] == [4, 4, 4]
+    assert 0 < sum(counts) < 1000
