@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from slotcast.operators.staging import scratch_folder, scratch_scope
 from slotcast.session import concurrently
+from slotcast.sinks.files import PARQUET_COMPRESSION
 from slotcast.sources import SCHEMAS, ChangingTables, ParquetSource, Source, Tables, open_tables
 from slotcast.sources.ranges import KeyRanges
 
@@ -34,11 +35,14 @@ def land_snapshot(
     scan = source.scan if changing else open_tables(spark, source).__getitem__
     tables = dict(zip(names, concurrently(spark, scan, names)))
     snapshot = ParquetSource(spark, folder)
-    concurrently(spark, lambda name: tables[name].write.parquet(snapshot.location(name)), names)
+
+    def copy(name: str) -> None:
+        tables[name].write.parquet(snapshot.location(name), compression=PARQUET_COMPRESSION)
 
     def differs(name: str) -> bool:
         return _checksum(snapshot[name]) != _checksum(scan(name))
 
+    concurrently(spark, copy, names)
     if revision is not None:
         changed = source.revision() != revision
     else:

@@ -3,9 +3,12 @@
 import gzip
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from slotcast.jobs.daily import PolicyTarget, run_daily
+from slotcast.jobs.history import History
+from slotcast.jobs.landing import land_snapshot
 from slotcast.jobs.profiles import ProfileTable
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.models.lookalikes import segment_lookalikes
@@ -162,3 +165,12 @@ def test_a_large_batch_of_reports_is_not_broadcast(spark, crowded, tmp_path, app
     profiles = ProfileTable(spark, str(tmp_path / "profiles"))
     assert [profiles.merge(reports), profiles.merge(reports)] == [300_000, 0]
     assert "Join" in appended_plans() and "Broadcast" not in appended_plans()
+
+
+def test_source_copies_and_history_are_stored_with_zstd(spark, fanned_out, tmp_path):
+    copy = land_snapshot(spark, fanned_out, str(tmp_path / "copy"))
+    History(spark, str(tmp_path / "history")).replace_days(copy, [RUN.day], RUN.clock)
+    for folder in ("copy", "history"):
+        files = map(pq.read_metadata, (tmp_path / folder).rglob("part-*"))
+        codecs = {file.row_group(0).column(0).compression for file in files if file.num_rows}
+        assert codecs == {"ZSTD"}
