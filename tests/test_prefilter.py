@@ -6,10 +6,19 @@ from slotcast.jobs.daily import OnInvalid, PolicyTarget, publish_policy
 from slotcast.jobs.history import History
 from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.operators.prefilter import prefiltered_joins
+from slotcast.plain_sql import plain_sql
 from slotcast.plans.documents import render_policy
+from slotcast.previews.policy import rebuild_today
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sources import open_tables
-from tests.support import settings, shuffle_metric, shuffled_rows, slot, write_stale_links
+from tests.support import (
+    assert_matches_sql,
+    settings,
+    shuffle_metric,
+    shuffled_rows,
+    slot,
+    write_stale_links,
+)
 
 SCAN_SIZE = "spark.sql.optimizer.runtime.bloomFilter.applicationSideScanSizeThreshold"
 
@@ -54,3 +63,12 @@ def test_history_does_not_shuffle_stale_links(spark, tmp_path, at_scale):
         history.replace_days(tables, RUN.coming_days(2), RUN.clock)
     assert [rows.count() for rows in history.read().values()] == [4, 4, 4]
     assert 0 < sum(counts) < 1000
+
+
+@pytest.mark.parametrize("preview", [rebuild_today])
+def test_repeated_builds_do_not_shuffle_stale_links(spark, tmp_path, at_scale, preview):
+    source = write_stale_links(tmp_path)
+    with shuffled_rows() as counts:
+        result = preview(spark, source)
+    assert_matches_sql(result, source, plain_sql(preview.__name__))
+    assert 0 < sum(counts) < 1000
