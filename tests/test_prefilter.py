@@ -8,7 +8,7 @@ from slotcast.jobs.shared_store import SharedPolicyStore
 from slotcast.operators.prefilter import prefiltered_joins
 from slotcast.plain_sql import plain_sql
 from slotcast.plans.documents import render_policy
-from slotcast.previews.policy import rebuild_today
+from slotcast.previews.policy import policy_version_diff, rebuild_today
 from slotcast.run import EXAMPLE_RUN as RUN
 from slotcast.sources import open_tables
 from tests.support import (
@@ -65,7 +65,7 @@ def test_history_does_not_shuffle_stale_links(spark, tmp_path, at_scale):
     assert 0 < sum(counts) < 1000
 
 
-@pytest.mark.parametrize("preview", [rebuild_today])
+@pytest.mark.parametrize("preview", [rebuild_today, policy_version_diff])
 def test_repeated_builds_do_not_shuffle_stale_links(spark, tmp_path, at_scale, preview):
     source = write_stale_links(tmp_path)
     with shuffled_rows() as counts:
