@@ -28,6 +28,7 @@ _CACHE_LINE = 64
 # By position read and token predicted.
 _DISTANCES = STRIDE + np.arange(STRIDE) - np.arange(2 * STRIDE)[:, None]
 _CAUSAL = _DISTANCES >= 0
+_CAUSAL_DISTANCES = _DISTANCES[_CAUSAL]
 
 
 class Windows(NamedTuple):
@@ -58,8 +59,55 @@ def cut_windows(ids: np.ndarray, offsets: np.ndarray, end: int) -> tuple[Windows
     return Windows(np.hstack([context, current]), targets.reshape(-1, STRIDE)), firsts
 
 
+class _Rows:
+    """A ``matrix`` with a row per token, also viewed as ``blocks`` and as ``windows``.
+
+    BLAS multiplies small blocks where they lie, while it first repacks a large matrix.
+    """
+
+    def __init__(self, matrix: np.ndarray):
+        self.matrix, width = matrix, matrix.shape[1]
+        self.blocks = matrix.reshape(STRIDE, -1, width)
+        self.windows = matrix.reshape(-1, STRIDE, width)
+
+
+class _Columns:
+    """A ``matrix`` with a column per token, also viewed as one small matrix per window."""
+
+    def __init__(self, matrix: np.ndarray):
+        self.matrix = matrix
+        self.windows = matrix.reshape(len(matrix), -1, STRIDE).swapaxes(0, 1)
+
+
+class _Workspace:
+    """The arrays of a pass over ``size`` windows. Using them again keeps them in the cache."""
+
+    def __init__(self, size: int, width: int, classes: int, dtype: np.dtype):
+        self.size, tokens, span = size, size * STRIDE, 2 * STRIDE
+        self.seen = _aligned((size, span, width), dtype)
+        self.attention = _Columns(_aligned((span, tokens), dtype))
+        self.current, self.context, self.state = map(_Rows, _aligned((3, tokens, width), dtype))
+        self.ones = np.ones(max(tokens, span), dtype)
+        self.first_cells = np.arange(0, tokens * classes, classes)
+
+        # Only needed before the context is computed and after its last use.
+        self.columns = _Columns(self.context.matrix.reshape(width, tokens))
+        # Only needed after the last use of the class weights.
+        shared = _aligned((max(classes, span + 2 * width), tokens), dtype)
+        self.weights = _Rows(shared[:classes].reshape(tokens, classes))
+        self.by_score = _Columns(shared[:span])
+        self.by_key = shared[span : span + 2 * width].reshape(self.seen.shape)
+
+    def cells(self, targets: np.ndarray) -> np.ndarray:
+        """Where each token's target, or else its first class, lies in the flattened weights."""
+        return self.first_cells + np.maximum(targets, 0)
+
+
 class Attention:
-    """All weights are views of one ``matrix``, so that copies of a model are easily averaged."""
+    """All weights are views of one ``matrix``, so that copies of a model are easily averaged.
+
+    A model works in arrays of its own, so each thread needs a :meth:`copy`.
+    """
 
     def __init__(self, matrix: np.ndarray, classes: int):
         self.matrix, self.classes, width = matrix, classes, matrix.shape[1]
@@ -70,6 +118,7 @@ class Attention:
         )
         self._query, self._value = query.reshape(width, width), value.reshape(width, width)
         self._output = output.reshape(width + 1, classes)
+        self._work: _Workspace | None = None
 
     def __reduce__(self):
         return Attention, (self.matrix, self.classes)
@@ -94,64 +143,69 @@ class Attention:
 
     def log_probabilities(self, windows: Windows) -> np.ndarray:
         """Of the classes given as targets, and 0 where there is no target."""
-        weights, targets = self._forward(windows.inputs)[-1], windows.targets.ravel()
-        priors = np.exp(self._output[-1])
-        chosen = weights.take(self._cells(targets)) * priors.take(targets) / (weights @ priors)
+        work, targets = self._forward(windows.inputs), windows.targets.ravel()
+        weights, priors = work.weights.matrix, np.exp(self._output[-1])
+        chosen = weights.take(work.cells(targets)) * priors.take(targets) / (weights @ priors)
         return (np.log(chosen) * (targets != NO_TOKEN)).reshape(windows.targets.shape)
 
     def gradients(self, windows: Windows) -> tuple[np.ndarray, np.ndarray]:
-        """Of the summed cross entropy: by ``dense``, and by the embedding at each position."""
-        seen, current, attention, context, state, errors = self._forward(windows.inputs)
-        targets, per_window = windows.targets.ravel(), (len(seen), STRIDE, -1)
-        real, priors = (targets != NO_TOKEN).astype(errors.dtype), np.exp(self._output[-1])
+        """Of the summed cross entropy: by ``dense``, and by the embedding at each position.
+
+        The model's next pass overwrites the latter.
+        """
+        work, targets = self._forward(windows.inputs), windows.targets.ravel()
+        seen, attention, errors = work.seen, work.attention, work.weights
+        real, priors = (targets != NO_TOKEN).astype(seen.dtype), np.exp(self._output[-1])
         # The errors lack the factor ``priors``, which is cheaper to apply to the small matrices.
-        errors *= (real / (errors @ priors))[:, None]
-        errors.reshape(-1)[self._cells(targets)] -= real / priors.take(targets)
-
-        by_state = _project(errors, (self._output[:-1] * priors).T)
-        by_score = _compare(seen, self._value @ by_state.T)
-        by_score -= np.einsum("pt,pt->t", by_score, attention)
-        by_score *= attention
-        by_asked = _product(_by_window(by_score).mT, seen).reshape(current.shape)
-        by_context, asked = _project(by_state, self._value.T), _project(current, self._query)
-        by_current = _project(by_asked, self._query.T)
-        by_current += by_state
-        by_seen = _product(_by_window(attention), by_context.reshape(per_window))
-        by_seen += _product(_by_window(by_score), asked.reshape(per_window))
-        by_seen[:, STRIDE:] += by_current.reshape(per_window)
-
-        by_pair = np.ones(len(seen), seen.dtype) @ by_score.reshape(2 * STRIDE, -1, STRIDE)
-        parts = (
-            _summed_outer(current, by_asked),
-            _summed_outer(context, by_state),
-            _summed_outer(state, errors) * priors,
-            _row_sums(errors.T) * priors,
-            np.bincount(_DISTANCES[_CAUSAL], by_pair[_CAUSAL]),
-        )
-        by_dense = np.zeros_like(self.dense)
-        np.concatenate(parts, axis=None, out=by_dense[: sum(part.size for part in parts)])
+        errors.matrix *= (real / (errors.matrix @ priors))[:, None]
+        np.subtract.at(errors.matrix.reshape(-1), work.cells(targets), real / priors.take(targets))
+        by_prior = (errors.matrix.T @ work.ones[: len(targets)]) * priors
+        by_output = _summed_outer(work.state, errors) * priors
+
+        # From here on, each result takes the place of an array that has had its last use.
+        by_state = _project(errors, (self._output[:-1] * priors).T, work.state)
+        by_value = _summed_outer(work.context, by_state)
+        np.matmul(self._value, by_state.matrix.T, out=work.columns.matrix)
+        by_score = _compare(seen, work.columns, work.by_score)
+        by_score.matrix -= np.einsum("pt,pt->t", by_score.matrix, attention.matrix)
+        by_score.matrix *= attention.matrix
+        by_pair = work.ones[: work.size] @ by_score.windows.swapaxes(0, 1)
+
+        by_context = _project(by_state, self._value.T, work.context)
+        by_asked = _Rows(work.by_key.reshape(2, len(targets), -1)[0])
+        np.matmul(by_score.windows.mT, seen, out=by_asked.windows)
+        by_seen = np.matmul(attention.windows, by_context.windows, out=seen)
+        by_query = _summed_outer(work.current, by_asked)
+        by_state.matrix += _project(by_asked, self._query.T, work.context).matrix
+        asked = _project(work.current, self._query, work.context)
+        by_seen += np.matmul(by_score.windows, asked.windows, out=work.by_key)
+        by_seen[:, STRIDE:] += by_state.windows
+
+        by_distance = np.bincount(_CAUSAL_DISTANCES, by_pair[_CAUSAL])
+        parts = np.concatenate((by_query, by_value, by_output, by_prior, by_distance), axis=None)
+        by_dense = np.zeros(len(self.dense), seen.dtype)
+        by_dense[: len(parts)] = parts
         return by_dense, by_seen
 
-    def _forward(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The attention has a column per token, all else a row. Class weights lack their bias."""
-        seen = _aligned((*inputs.shape, len(self._query)), self.matrix.dtype)
-        self.embeddings.take(inputs, axis=0, out=seen, mode="wrap")
-        current = seen[:, STRIDE:].reshape(-1, seen.shape[-1])
-        attention = _compare(seen, (_BITS * self._query.T) @ current.T)
-        _exponentiate(attention)
-        attention *= np.tile(np.exp(self._by_distance)[_DISTANCES] * _CAUSAL, len(inputs))
-        _by_window(attention)[inputs[:, 0] == NO_TOKEN, :STRIDE] = 0
-        attention *= 1 / _row_sums(attention.T)
-        context = _product(_by_window(attention).mT, seen).reshape(current.shape)
-        state = _project(context, self._value)
-        state += current
-        weights = _project(state, _BITS * self._output[:-1])
-        _exponentiate(weights)
-        return seen, current, attention, context, state, weights
-
-    def _cells(self, targets: np.ndarray) -> np.ndarray:
-        """Where each token's target, or else its first class, lies in the flattened weights."""
-        return np.arange(0, len(targets) * self.classes, self.classes) + np.maximum(targets, 0)
+    def _forward(self, inputs: np.ndarray) -> _Workspace:
+        """Fill the workspace up to the class weights, which lack their bias."""
+        if self._work is None or self._work.size != len(inputs):
+            self._work = _Workspace(len(inputs), len(self._query), self.classes, self.matrix.dtype)
+        work = self._work
+        seen = self.embeddings.take(inputs, axis=0, out=work.seen, mode="wrap")
+        work.current.windows[:] = seen[:, STRIDE:]
+        np.matmul(_BITS * self._query.T, work.current.matrix.T, out=work.columns.matrix)
+        attention = _compare(seen, work.columns, work.attention)
+        _exponentiate(attention.matrix)
+        bias = np.exp(self._by_distance).take(_DISTANCES) * _CAUSAL
+        attention.matrix *= bias.repeat(work.size, axis=0).reshape(attention.matrix.shape)
+        attention.windows[inputs[:, 0] == NO_TOKEN, :STRIDE] = 0
+        attention.matrix *= 1 / (attention.matrix.T @ work.ones[: 2 * STRIDE])
+        np.matmul(attention.windows.mT, seen, out=work.context.windows)
+        state = _project(work.context, self._value, work.state)
+        state.matrix += work.current.matrix
+        _exponentiate(_project(state, _BITS * self._output[:-1], work.weights).matrix)
+        return work
 
 
 class Trainer:
@@ -161,22 +215,26 @@ class Trainer:
         self._model, self._adam = model, Adam([model.dense])
         self._squares = np.full(len(model.embeddings), 1.0, np.float32)
         self._places = np.zeros(len(model.embeddings), np.intp)
+        # With each row as one element, storing it is a single copy.
+        self._whole_rows = model.embeddings.view(f"V{model.embeddings[0].nbytes}")
 
     def step(self, windows: Windows, dense_rate: float, embedding_rate: float) -> None:
         by_dense, by_seen = self._model.gradients(windows)
         self._adam.step([by_dense], dense_rate)
 
         # Positions without a token have no gradient, so they may count as token 0.
-        read, width = np.maximum(windows.inputs, 0).ravel(), by_seen.shape[-1]
-        tokens = np.sort(read)
-        tokens = tokens[arrays.changes(tokens)].astype(np.intp)
+        read, width = np.maximum(windows.inputs, 0).ravel().astype(np.intp), by_seen.shape[-1]
+        is_read = np.zeros(len(self._places), bool)
+        is_read[read] = True
+        (tokens,) = is_read.nonzero()
         self._places[tokens] = np.arange(len(tokens))
         gradient = _sum_rows_at(self._places.take(read), by_seen.reshape(-1, width), len(tokens))
 
         squares = self._squares.take(tokens) + _row_sums(gradient * gradient) / width
         gradient *= (embedding_rate / np.sqrt(squares))[:, None]
         self._squares[tokens] = squares
-        self._model.embeddings[tokens] = self._model.embeddings.take(tokens, axis=0) - gradient
+        moved = np.subtract(self._model.embeddings.take(tokens, axis=0), gradient, out=gradient)
+        self._whole_rows.put(tokens, moved.view(self._whole_rows.dtype))
 
 
 def _dense_sizes(width: int, classes: int) -> list[int]:
@@ -193,35 +251,21 @@ def _aligned(shape: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
     return np.ndarray(shape, dtype, room, -room.ctypes.data % _CACHE_LINE)
 
 
-def _product(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return np.matmul(left, right, out=_aligned((*left.shape[:-1], right.shape[-1]), left.dtype))
-
-
-def _blocks(rows: np.ndarray) -> np.ndarray:
-    """BLAS multiplies small blocks where they lie, while it first repacks a large matrix."""
-    return rows.reshape(STRIDE, -1, rows.shape[-1])
-
-
-def _project(rows: np.ndarray, weights: np.ndarray) -> np.ndarray:
+def _project(rows: _Rows, weights: np.ndarray, out: _Rows) -> _Rows:
     """``rows @ weights``."""
-    return _product(_blocks(rows), np.ascontiguousarray(weights)).reshape(len(rows), -1)
+    np.matmul(rows.blocks, np.ascontiguousarray(weights), out=out.blocks)
+    return out
 
 
-def _summed_outer(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+def _summed_outer(left: _Rows, right: _Rows) -> np.ndarray:
     """``left.T @ right``."""
-    return (_blocks(left).mT @ _blocks(right)).sum(axis=0)
-
-
-def _by_window(columns: np.ndarray) -> np.ndarray:
-    """A view of a matrix with a column per token as one small matrix per window."""
-    return columns.reshape(len(columns), -1, STRIDE).swapaxes(0, 1)
+    return (left.blocks.mT @ right.blocks).sum(axis=0)
 
 
-def _compare(seen: np.ndarray, columns: np.ndarray) -> np.ndarray:
+def _compare(seen: np.ndarray, columns: _Columns, out: _Columns) -> _Columns:
     """The inner products of each token's column with the positions of its window."""
-    products = _aligned((2 * STRIDE, columns.shape[1]), seen.dtype)
-    np.matmul(seen, _by_window(columns), out=_by_window(products))
-    return products
+    np.matmul(seen, columns.windows, out=out.windows)
+    return out
 
 
 def _sum_rows_at(places: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:

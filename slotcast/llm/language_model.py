@@ -41,7 +41,7 @@ from slotcast.llm.kernels.attention import (
     cut_windows,
 )
 from slotcast.llm.vocabulary import Vocabulary
-from slotcast.llm.word_model import PARTIAL_COLUMNS, PARTIAL_SCHEMA, WORD_COLUMNS, WordModel
+from slotcast.llm.word_model import WORD_COLUMNS, score_split, split_texts
 from slotcast.operators.staging import materialize
 
 # With a power of two, all rows of the attention would compete for the same cache lines.
@@ -79,15 +79,17 @@ class Subwords:
 
     def encoder(self) -> Callable[[arrays.Words], pa.Array]:
         """A function from the words of texts to their packed ids, without end marks."""
+        # The search for special tokens needs one to look for. No word holds a line break.
+        special = {"\n": self.end}
         merger = tiktoken.Encoding(
-            "subwords", pat_str=_WORD_PIECE, mergeable_ranks=self.ranks, special_tokens={}
+            "subwords", pat_str=_WORD_PIECE, mergeable_ranks=self.ranks, special_tokens=special
         )
 
         def encode(words: arrays.Words) -> pa.Array:
             distinct, index, offsets = words
             letters, starts = arrays.unpack(distinct)
             spaced = np.insert(letters, starts[:-1], 0x20).tobytes().decode(errors="replace")
-            ids = np.array(merger.encode_ordinary(spaced), self.dtype)
+            ids = merger.encode_to_numpy(spaced, disallowed_special=()).astype(self.dtype)
             codes = arrays.pack(ids, np.append(np.flatnonzero(self._opens_word[ids]), len(ids)))
             ids, starts = arrays.unpack(codes.take(index), self.dtype)
             return arrays.pack(ids, starts[offsets])
@@ -176,19 +178,12 @@ def score_against_baseline(
     no result is joined back to the documents. Each row gives one row.
     """
     with workspace(docs.sparkSession) as keep:
-        subwords, baseline = Subwords(vocabulary), WordModel(docs.where(learn_from))
+        subwords = Subwords(vocabulary)
         shared = docs.sparkSession.sparkContext.broadcast(subwords)
-        score_frequent = baseline.frequent_scorer()
-
-        def read(slices: Iterator[pa.Array]) -> Iterator[dict]:
-            encode = shared.value.encoder()
-            for words in map(arrays.lower_case_words, slices):
-                yield {"ids": encode(words), **score_frequent(words)}
-
         texts = _marked(docs, learn_from, F.struct("*").dropFields("text").alias("given"))
-        split = map_texts(texts, read, f"ids: binary, {PARTIAL_SCHEMA}", WORD_SLICE_BYTES)
-        split = split.with_columns("ids", *PARTIAL_COLUMNS, number=F.monotonically_increasing_id())
-        scored = baseline.complete(_scored(_store_ids(split, subwords), subwords, training))
+        split = _store_ids(split_texts(texts, ids=lambda: shared.value.encoder()), subwords)
+        baseline = score_split(split)
+        scored = _scored(split, subwords, training).join(baseline, "number", "left")
         added, name = (*WORD_COLUMNS, *_SCORE_COLUMNS), private_name()
         rows = scored.select("given.*", F.struct(*added).alias(name))
         return keep(Annotated(rows, name).with_columns(*added))

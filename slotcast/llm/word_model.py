@@ -1,14 +1,19 @@
 """A smoothed unigram model over words: the baseline that a language model is measured against.
 
-The counts cover the whole corpus and grow with it, so they stay a table. A bounded number of
-frequent words is sent to every task, and all other words are joined. That is exact, and it leaves
-the join without hot keys.
+The counts cover the whole corpus and grow with it, so they stay a table. Each slice of texts is
+split once, into a list of its distinct words and each text's places in that list. The lists are
+dealt into buckets of a bounded size, where equal words meet, and the counts then go back to their
+slices. Words travel packed, many to a row, and only once per slice, so none is a hot key.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from hashlib import sha256
+from itertools import groupby
 from math import log10
+from operator import itemgetter
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -18,23 +23,29 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.frames import (
     WORD_SLICE_BYTES,
+    annotate,
     document_key,
     look_up,
-    map_texts,
     text_bytes,
     workspace,
 )
 from slotcast.llm.kernels import arrays
 from slotcast.llm.kernels.memory import releases_memory
-from slotcast.operators.staging import materialize
+from slotcast.operators.staging import frees_scratch, materialize
 
 SMOOTHING = 0.1
 MAX_BROADCAST_WORDS = 300_000
+BUCKET_BYTES = 2 << 20
 WORD_COLUMNS = ("n_tokens", "n_known", "train_tokens", "base_score")
-PARTIAL_COLUMNS = {"n_tokens": "long", "known": "long", "gain": "double", "others": "array<binary>"}
-PARTIAL_SCHEMA = ", ".join(f"{name}: {kind}" for name, kind in PARTIAL_COLUMNS.items())
 
-_MAX_BROADCAST_WORD_BYTES = 64
+# A slice's first row holds its list: the ``words``, each before a space, and their ``counts``.
+_SPLIT_COLUMNS = {"row": "long", "places": "binary", "words": "binary", "counts": "binary"}
+_DEALT = "bucket long, slice long, places binary, words binary, counts binary"
+_TOTALS = "slice long, places binary, counts binary, types long, tokens long"
+_GAINS = "number long, n_tokens long, n_known long, gain double"
+_MAX_LISTED_WORD_BYTES = 256
+# Above these bits, ``monotonically_increasing_id`` holds the number of the row's partition.
+_ROW_BITS = 33
 
 
 def score_words(
@@ -51,67 +62,67 @@ def score_words(
     smoothing ``s``. A token is known if ``c > 0``. Repeated rows are counted each time.
     """
     with workspace(docs.sparkSession) as keep:
-        model = WordModel(docs.where(learn_from), smoothing, max_broadcast_words)
-        score_frequent = model.frequent_scorer()
-
-        def score(slices: Iterator[pa.Array]) -> Iterator[dict]:
-            return map(score_frequent, map(arrays.lower_case_words, slices))
-
-        keyed = docs.select(document_key().alias("key"), "text")
-        scored = map_texts(keyed, score, PARTIAL_SCHEMA, WORD_SLICE_BYTES)
-        partial = scored.with_columns(*PARTIAL_COLUMNS, number=F.monotonically_increasing_id())
-        scores = model.complete(materialize(partial.drop("text"))).select("key", *WORD_COLUMNS)
+        marked = docs.select(document_key().alias("key"), learn_from.alias("learn"), "text")
+        split = materialize(split_texts(marked))
+        scores = split.join(score_split(split, smoothing, max_broadcast_words), "number", "left")
+        scores = scores.select("key", *WORD_COLUMNS)
         found = look_up(docs, document_key(), keep(scores.dropDuplicates(["key"])))
     return found.with_columns(*WORD_COLUMNS)
 
 
-class WordModel:
-    """The word counts of some documents, for one scoring in two steps within a ``workspace``."""
-
-    def __init__(
-        self,
-        docs: DataFrame,
-        smoothing: float = SMOOTHING,
-        max_broadcast_words: int = MAX_BROADCAST_WORDS,
-    ):
-        counts = _count_words(docs)
-        # By powers of two, so that there are at most 64 rows.
-        levels = counts.groupBy(F.floor(F.log2("count")).alias("level"))
-        levels = sorted(levels.agg(F.count("*"), F.sum("count")).collect(), reverse=True)
-        distinct, total = sum(row[1] for row in levels), sum(row[2] for row in levels)
-        fitting = np.count_nonzero(np.cumsum([row[1] for row in levels]) <= max_broadcast_words)
-        lowest = levels[fitting - 1].level if fitting else 64
-        short = F.octet_length("word") <= _MAX_BROADCAST_WORD_BYTES
-        frequent = short & (F.floor(F.log2("count")) >= lowest)
-
-        gains = counts.withColumn("gain", F.log10(F.col("count") / smoothing + 1))
-        table = gains.where(frequent).drop("count").toArrow().combine_chunks()
-        self._frequent = docs.sparkSession.sparkContext.broadcast(table)
-        self._rare, self._total = gains.where(~frequent), total
-        self._unseen = log10(smoothing / (total + smoothing * (distinct + 1)))
-
-    def frequent_scorer(self) -> Callable[[arrays.Words], dict]:
-        """For tasks: what a text's frequent tokens gain over unseen ones, and its other tokens."""
-        shared = self._frequent
-        return lambda words: _score_frequent(words, shared.value)
-
-    def complete(self, partial: DataFrame) -> DataFrame:
-        """Add ``WORD_COLUMNS`` to rows with stored ``PARTIAL_COLUMNS`` and a unique ``number``."""
-        self._frequent.destroy()
-        rest = (
-            partial.select("number", F.explode("others").alias("word"))
-            .join(self._rare, "word")
-            .groupBy("number")
-            .agg(F.count("*").alias("known_too"), F.sum("gain").alias("gain_too"))
-        )
-        scores = partial.join(rest, "number", "left").fillna(0, ["known_too", "gain_too"])
-        return scores.withColumns(
-            {
-                "n_known": F.col("known") + F.col("known_too"),
-                "train_tokens": F.lit(self._total).cast("long"),
-                "base_score": F.col("n_tokens") * self._unseen + F.col("gain") + F.col("gain_too"),
-            }
-        )
+def split_texts(
+    rows: DataFrame, **encoders: Callable[[], Callable[[arrays.Words], pa.Array]]
+) -> DataFrame:
+    """Replace ``text`` by what :func:`score_split` reads. Only rows marked ``learn`` are counted.
+
+    Each of ``encoders`` adds a binary column from the same words, and is set up once per task.
+    """
+    columns = _SPLIT_COLUMNS | dict.fromkeys(encoders, "binary")
+    schema = ", ".join(f"{name}: {kind}" for name, kind in columns.items())
+
+    @F.arrow_udf(f"struct<{schema}>")
+    @releases_memory
+    def split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        ready = {name: set_up() for name, set_up in encoders.items()}
+        for batch in batches:
+            texts, learn = batch.flatten()
+            for part in arrays.byte_slices(texts, WORD_SLICE_BYTES):
+                words = arrays.lower_case_words(texts[part])
+                encoded = {name: encode(words) for name, encode in ready.items()}
+                listed = _listed(words, learn[part].to_numpy(zero_copy_only=False))
+                yield pa.record_batch(listed | encoded).to_struct_array()
+
+    results = annotate(rows, split(F.struct(text_bytes(), F.col("learn").eqNullSafe(True))))
+    return results.with_columns(*columns, number=F.monotonically_increasing_id()).drop("text")
+
+
+@frees_scratch
+def score_split(
+    split: DataFrame, smoothing: float = SMOOTHING, max_broadcast_words: int = MAX_BROADCAST_WORDS
+) -> DataFrame:
+    """``number`` and ``WORD_COLUMNS`` for each stored row of :func:`split_texts`.
+
+    If all lists together have at most ``max_broadcast_words``, the texts are not shuffled.
+    """
+    split = split.withColumn("slice", F.col("number") - F.col("row"))
+    lists = split.where("row = 0").select("slice", "words", "counts")
+    sizes = F.sum(F.octet_length("words")), F.sum(F.octet_length("counts") / 4), F.max("slice")
+    size, listed, last = (value or 0 for value in lists.agg(*sizes).first())
+    dealt = lists.mapInArrow(lambda batches: _deal(batches, size // BUCKET_BYTES + 1), _DEALT)
+    totals = materialize(dealt.groupBy("bucket").applyInArrow(_add_up, _TOTALS))
+    types, tokens = (value or 0 for value in totals.agg(F.sum("types"), F.sum("tokens")).first())
+
+    texts, counts = split.select("slice", "number", "places"), totals.drop("types", "tokens")
+    if listed <= max_broadcast_words:
+        gains = _gains_by_broadcast(texts, counts, smoothing)
+    else:
+        gains = _gains_by_shuffle(texts, counts, smoothing, (last >> _ROW_BITS) + 1)
+    unseen = log10(smoothing / (tokens + smoothing * (types + 1)))
+    scores = {
+        "train_tokens": F.lit(tokens).cast("long"),
+        "base_score": F.col("n_tokens") * unseen + F.col("gain"),
+    }
+    return gains.withColumns(scores).drop("gain")
 
 
 def _tokens(words: arrays.Words) -> arrays.Words:
@@ -124,29 +135,131 @@ def _tokens(words: arrays.Words) -> arrays.Words:
     )
 
 
-def _count_words(docs: DataFrame) -> DataFrame:
+def _listed(words: arrays.Words, learn: np.ndarray) -> dict:
+    distinct, index, offsets = _tokens(words)
+    counts = np.bincount(index[learn.repeat(np.diff(offsets))], minlength=len(distinct))
+    letters, starts = arrays.unpack(_shortened(distinct))
+    spaced, in_first_row = np.insert(letters, starts[1:], 0x20), np.arange(len(offsets)) > 0
+    width = _place_bytes(len(distinct))
+    digits = index.astype("<u4").view(np.uint8)
+    places = np.stack([digits[digit::4] for digit in range(width)], axis=1)
+    return {
+        "row": np.arange(len(learn)),
+        "places": arrays.pack(places.ravel(), offsets * width),
+        "words": arrays.pack(spaced, in_first_row * len(spaced)),
+        "counts": arrays.pack(counts.astype(np.int32), in_first_row * len(counts)),
+    }
+
+
+def _place_bytes(listed: int) -> int:
+    """The bytes that a text spends on each place in a list of this many words."""
+    return (listed.bit_length() + 7) // 8
+
+
+def _shortened(words: pa.Array) -> pa.Array:
+    """An endless word would swell its bucket. It goes by a tab, which no word has, and a digest."""
+    endless = pc.greater(pc.binary_length(words), _MAX_LISTED_WORD_BYTES)
+    names = [f"\t{sha256(word).hexdigest()}" for word in arrays.objects(words.filter(endless))]
+    return pc.replace_with_mask(words, endless, pa.array(names, pa.binary())) if names else words
+
+
+def _separated(lists: pa.Array | pa.ChunkedArray) -> pa.Array:
+    """The words of some lists, each with its space."""
+    letters = arrays.unpack(lists)[0]
+    return arrays.pack(letters, np.append(0, np.flatnonzero(letters == 0x20) + 1))
+
+
+def _deal(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    """Cut each list into one row per bucket, with the places that its words came from."""
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        words = _separated(row["words"])
+        bucket = np.fromiter(map(crc32, arrays.objects(words)), np.int64, len(words)) % buckets
+        order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+        starts = arrays.runs(bucket[order])[0]
+        cuts, (letters, offsets) = np.append(starts, len(order)), arrays.unpack(words.take(order))
+        yield pa.record_batch(
+            {
+                "bucket": bucket[order[starts]],
+                "slice": pa.repeat(row["slice"][0], len(starts)),
+                "places": arrays.pack(order.astype(np.int32), cuts),
+                "words": arrays.pack(letters, offsets[cuts]),
+                "counts": arrays.pack(arrays.unpack(row["counts"], np.int32)[0][order], cuts),
+            }
+        )
+
+
+def _add_up(bucket: pa.Table) -> pa.Table:
+    """Give every word its count in the corpus. The first row gets the bucket's types and tokens."""
+    words = _separated(bucket["words"]).dictionary_encode().indices.to_numpy()
+    counts, offsets = arrays.unpack(bucket["counts"], np.int32)
+    totals, is_first = np.bincount(words, counts).astype(np.int64), np.arange(len(bucket)) == 0
+    return pa.table(
+        {
+            "slice": bucket["slice"],
+            "places": bucket["places"],
+            "counts": arrays.pack(totals.take(words), offsets),
+            "types": is_first * np.count_nonzero(totals),
+            "tokens": is_first * totals.sum(),
+        }
+    )
+
+
+def _gains_by_broadcast(texts: DataFrame, counts: DataFrame, smoothing: float) -> DataFrame:
+    lists = _groups(counts.toArrow().sort_by("slice").to_batches(), "slice")
+    gains = {key: _word_gains(rows, smoothing) for key, rows in lists}
+    shared = texts.sparkSession.sparkContext.broadcast(gains)
+
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for key, rows in arrays.keyed_slices(batches, "slice"):
+            yield _text_gains(rows, shared.value[key])
+
+    return texts.mapInArrow(score, _GAINS)
+
+
+def _gains_by_shuffle(
+    texts: DataFrame, counts: DataFrame, smoothing: float, partitions: int
+) -> DataFrame:
     @releases_memory
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in arrays.byte_slices(batch["text"], WORD_SLICE_BYTES):
-                distinct, index, _ = _tokens(arrays.lower_case_words(batch["text"][part]))
-                yield pa.record_batch({"word": distinct, "count": np.bincount(index)})
+    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gains = None
+        for (_, is_text), parts in _groups(batches, "slice", "is_text"):
+            if is_text:
+                yield from (_text_gains(rows, gains) for rows in parts)
+            else:
+                gains = _word_gains(parts, smoothing)
 
-    counted = docs.select(text_bytes().alias("text")).mapInArrow(count, "word binary, count long")
-    return materialize(counted.groupBy("word").agg(F.sum("count").alias("count")))
+    both = texts.unionByName(counts, True).withColumn("is_text", F.col("counts").isNull())
+    # Slices are too few for a hash to spread them evenly, so they keep their first partitions.
+    dealt = both.repartitionById(partitions, F.shiftright("slice", _ROW_BITS).cast("int"))
+    return dealt.sortWithinPartitions("slice", "is_text").mapInArrow(score, _GAINS)
 
 
-def _score_frequent(words: arrays.Words, frequent: pa.Table) -> dict:
-    distinct, index, offsets = _tokens(words)
-    places = pc.index_in(frequent["word"], distinct).fill_null(-1).to_numpy()
-    gain = np.zeros(len(distinct))
-    gain[places[places >= 0]] = frequent["gain"].to_numpy()[places >= 0]
-    gain = gain[index]
-    others = np.flatnonzero(gain == 0)
-    starts = np.searchsorted(others, offsets)
-    return {
-        "n_tokens": np.diff(offsets),
-        "known": np.diff(offsets - starts),
-        "gain": np.add.reduceat(gain, offsets[:-1]),
-        "others": pa.ListArray.from_arrays(starts.astype(np.int32), distinct.take(index[others])),
-    }
+def _groups(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, Iterator]]:
+    for key, parts in groupby(arrays.keyed_slices(batches, *keys), itemgetter(0)):
+        yield key, map(itemgetter(1), parts)
+
+
+def _word_gains(parts: Iterable[pa.RecordBatch], smoothing: float) -> np.ndarray:
+    """What each word of one list gains over an unseen word."""
+    rows = pa.Table.from_batches(parts)
+    places = arrays.unpack(rows["places"], np.int32)[0]
+    gains = np.empty(len(places))
+    gains[places] = np.log10(arrays.unpack(rows["counts"], np.int64)[0] / smoothing + 1)
+    return gains
+
+
+def _text_gains(texts: pa.RecordBatch, gains: np.ndarray) -> pa.RecordBatch:
+    (digits, offsets), width = arrays.unpack(texts["places"]), _place_bytes(len(gains))
+    places, offsets = np.zeros(len(digits) // width, "<u4"), offsets // width
+    for digit in range(width):
+        places.view(np.uint8)[digit::4] = digits[digit::width]
+    gain = gains[places]
+    unknown = np.searchsorted(np.flatnonzero(gain == 0), offsets)
+    return pa.record_batch(
+        {
+            "number": texts["number"],
+            "n_tokens": np.diff(offsets),
+            "n_known": np.diff(offsets - unknown),
+            "gain": np.add.reduceat(gain, offsets[:-1]),
+        }
+    )

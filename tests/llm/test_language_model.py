@@ -1,3 +1,4 @@
+import tracemalloc
 from random import Random
 from zlib import crc32
 
@@ -5,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from slotcast.llm import word_model
 from slotcast.llm.kernels.attention import NO_TOKEN, STRIDE, Attention, Windows, cut_windows
 from slotcast.llm.language_model import (
     Training,
@@ -18,7 +20,7 @@ from slotcast.llm.word_model import score_words
 from tests.llm import plain
 from tests.llm.gradients import assert_is_gradient
 from tests.llm.rows import ODD_ROWS, documents, in_order
-from tests.support import bag
+from tests.support import bag, settings, shuffled_rows
 
 BYTES = Vocabulary({bytes([byte]): byte for byte in range(256)})
 TWO_COPIES = Training(stages=2, tokens_per_copy=300_000)
@@ -83,6 +85,29 @@ def test_gradients_match_finite_differences(small):
         )
 
 
+@pytest.mark.parametrize("method", [Attention.gradients, Attention.log_probabilities])
+def test_a_further_pass_works_in_the_arrays_of_the_first(method):
+    model = Attention.random(END + 1, np.full(48, 1 / 48), width=16)
+    windows, _ = cut_windows(np.arange(1999) % END, np.array([0, 1999]), END)
+    method(model, windows)
+    tracemalloc.start()
+    try:
+        method(model, windows)
+        _, allocated = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert allocated < model.embeddings[windows.inputs].nbytes
+
+
+def test_a_pass_leaves_no_trace_in_later_ones(small):
+    rng = np.random.default_rng(4)
+    for lengths in ([30], [3, 20], [0], [30]):
+        ids = rng.integers(END, size=sum(lengths))
+        windows, _ = cut_windows(ids, np.cumsum([0, *lengths]), END)
+        for method in (Attention.gradients, Attention.log_probabilities):
+            np.testing.assert_equal(method(small, windows), method(small.copy(), windows))
+
+
 def test_the_probabilities_of_all_next_ids_add_up_to_one(trained):
     ids = np.arange(257)
     inputs = np.tile([*b"axe bxf cxg dxh "], (257, 1))
@@ -141,6 +166,29 @@ def test_word_scores_are_exact_wherever_the_broadcast_ends(spark, broadcast_word
         )
 
 
+@pytest.mark.parametrize("broadcast_words", [0, 10**6])
+def test_word_counts_meet_across_slices_and_buckets(spark, monkeypatch, broadcast_words):
+    monkeypatch.setattr(word_model, "BUCKET_BYTES", 20_000)
+    # Made-up words: lists whose places take one, two and three bytes, and two endless words.
+    texts = [" ".join(f"w{word}" for word in range(size)) for size in (0, 3, 255, 256, 70_000, 9)]
+    texts += ["x" * 999, f"w1 {'X' * 999}", "x" * 998 + "y", "unseen w1"]
+    docs = documents(spark, list(enumerate(texts))).repartition(2)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "2"}):
+        scored = in_order(score_words(docs, F.col("doc_id") < 7, 0.1, broadcast_words))
+    for row, wanted in zip(scored, plain.word_scores(texts, texts[:7]), strict=True):
+        assert (
+            (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == pytest.approx(wanted)
+        )
+
+
+def test_words_are_not_shuffled_one_to_a_row(spark, at_scale):
+    docs = documents(spark, [(1, " ".join(f"w{word}" for word in range(5000))), (2, "w1 new")])
+    with shuffled_rows() as counts:
+        scored = score_words(docs, F.col("doc_id") == 1, max_broadcast_words=0)
+    assert [row.n_known for row in in_order(scored)] == [5001, 2]
+    assert 0 < sum(counts) < 100
+
+
 def test_the_sample_table_has_exact_baselines_and_beats_subword_frequencies(
     spark, sample_source, sample_documents, vocabulary
 ):
